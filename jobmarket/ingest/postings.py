@@ -4,6 +4,8 @@ A *batch* has one row per vacancy: the warehouse columns, the employer's ``websi
 ``skill_names``, and ``seq``, a unique value of any orderable type that tells what came first.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,10 @@ def latest_versions(postings: DataFrame) -> DataFrame:
     return first_per_key(identified(postings), ["h_id"], [F.desc("seq")])
 
 
-def flatten(documents: DataFrame, home_country: str = fields.HOME_COUNTRY) -> DataFrame:
-    """Apply the field rules to each document that has a ``seq`` and an ``h_id``."""
+def flatten(
+    documents: DataFrame, home_country: str = fields.HOME_COUNTRY, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Apply the field rules to documents with a ``seq`` and an ``h_id``; ``keep`` passes through."""
     country, city = fields.country_and_city(F.col("area.name"), home_country)
     category = fields.category(F.col("professional_roles"), F.col("specializations"))
     return documents.withColumns(
@@ -55,6 +59,7 @@ def flatten(documents: DataFrame, home_country: str = fields.HOME_COUNTRY) -> Da
         "salary.currency",
         F.col("employer.alternate_url").alias("website"),
         "skill_names",
+        *keep,
     )
 
 
@@ -64,6 +69,11 @@ def clean_batch(postings: DataFrame, home_country: str = fields.HOME_COUNTRY) ->
 
 
 def preview(postings: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` vacancies of the batch in arrival order."""
-    earliest = first_versions(postings).orderBy("seq").limit(n)
-    return flatten(earliest).select("seq", *VACANCIES.columns)
+    """The first ``n`` vacancies of the batch in arrival order.
+
+    They are picked from the id columns alone, and only their own documents are then read whole.
+    """
+    arrivals = identified(postings).groupBy("h_id").agg(F.min("seq").alias("seq"))
+    earliest = [row.seq for row in arrivals.orderBy("seq").take(n)]
+    batch = clean_batch(postings.where(F.col("seq").isin(earliest)))
+    return batch.select("seq", *VACANCIES.columns).orderBy("seq")

@@ -29,12 +29,11 @@ def predict_skill_types(skills: DataFrame, taxonomy: DataFrame, test_every: int
 
     Names are short and mostly unseen, so they are compared by runs of three to five letters.
     """
-    letters = F.split(F.concat(F.lit("^"), F.lower("name"), F.lit("$")), "")
-    terms = F.concat(*(features.runs_of(F.col("letters"), length, "") for length in (3, 4, 5)))
+    framed = F.concat(F.lit("^"), F.lower("name"), F.lit("$"))
+    terms = F.concat(*(features.letter_runs(framed, length) for length in (3, 4, 5)))
     rows = (
         classify(skills, taxonomy, default=None)
         .withColumn("split", features.split(F.col("skill_type").isNotNull(), "id", test_every))
-        .withColumn("letters", letters)
         .withColumn("terms", terms)
     )
     return predict_labels(rows, "skill_type", "predicted_type", fallback=TECHNICAL).select(

@@ -19,9 +19,14 @@ def training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == TRAIN)
 
 
-def runs_of(parts: Column, length: int, separator: str) -> Column:
-    """Every run of ``length`` neighbouring elements of an array, joined. The last ones are shorter."""
-    return F.transform(parts, lambda _, at: F.array_join(F.slice(parts, at + 1, length), separator))
+def word_runs(word_list: Column, length: int) -> Column:
+    """The phrase of ``length`` words that starts at each word; the last ones are shorter."""
+    return F.transform(word_list, lambda _, at: F.concat_ws(" ", F.slice(word_list, at + 1, length)))
+
+
+def letter_runs(text: Column, length: int) -> Column:
+    """Every run of ``length`` neighbouring characters."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
 
 
 def tagged(tag: str, terms: Column) -> Column:
@@ -33,7 +38,7 @@ def with_job_terms(vacancies: DataFrame) -> DataFrame:
     """Add ``terms``: the words and word pairs of the title, and the skills, all in lower case."""
     title_words = F.col("title_words")
     skills = F.array_remove(split_list(F.lower(F.coalesce("skills", F.lit("")))), "")
-    terms = F.concat(title_words, runs_of(title_words, 2, " "), tagged("skill", skills))
+    terms = F.concat(title_words, word_runs(title_words, 2), tagged("skill", skills))
     return vacancies.withColumn("title_words", words("title")).withColumn("terms", terms)
 
 

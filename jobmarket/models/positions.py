@@ -79,7 +79,7 @@ def _best_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _with_phrases(titles: DataFrame) -> DataFrame:
     lengths = range(1, MAX_PHRASE_WORDS + 1)
-    phrases = F.concat(*(features.runs_of(F.col("words"), length, " ") for length in lengths))
+    phrases = F.concat(*(features.word_runs(F.col("words"), length) for length in lengths))
     return (
         titles.withColumn("words", words("title"))
         .withColumn("phrase", F.explode(F.array_distinct(phrases)))

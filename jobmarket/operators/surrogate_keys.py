@@ -25,7 +25,7 @@ def new_members(
     )
     highest_id = 0
     if stored is not None:
-        members = members.join(stored.select(*key), list(key), "anti")
+        members = members.join(stored.select(*key).distinct(), list(key), "anti")
         highest_id = stored.agg(F.max("id")).first()[0] or 0
     return number_rows(members, order, "id").select(
         (F.col("id") + highest_id).alias("id"),

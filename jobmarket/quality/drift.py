@@ -18,18 +18,17 @@ COMPARED_COLUMNS = {
 
 def stale_vacancies(postings: DataFrame, vacancies: DataFrame) -> DataFrame:
     """Stored vacancies that differ from their latest posting, with a flag for each kind of change."""
-    latest = cleaning.flatten(cleaning.latest_versions(postings))
-
-    def values(side: str, columns: list[str]) -> Column:
-        return F.struct(*(f"{side}.{column}" for column in columns))
-
+    stored = vacancies.select(
+        "h_id", *(F.struct(*columns).alias(flag) for flag, columns in COMPARED_COLUMNS.items())
+    )
+    # Joining first spares the cleaning of postings that have no stored vacancy.
+    refetched = cleaning.latest_versions(postings).join(stored, "h_id")
     flags = [
-        (~values("latest", columns).eqNullSafe(values("stored", columns))).alias(flag)
+        (~F.struct(*columns).eqNullSafe(F.col(flag))).alias(flag)
         for flag, columns in COMPARED_COLUMNS.items()
     ]
     return (
-        latest.alias("latest")
-        .join(vacancies.alias("stored"), "h_id")
+        cleaning.flatten(refetched, keep=list(COMPARED_COLUMNS))
         .select("h_id", F.col("seq").alias("latest_seq"), *flags)
         .where(F.greatest(*COMPARED_COLUMNS))
     )

@@ -161,7 +161,7 @@ WITH {RELEVANT}
 SELECT name AS skill_name, count(*) AS n_vacancies, count(min_cents) AS n_disclosed,
        median(min_cents) / 100 AS median_min_usd,
        median_min_usd / nullif((SELECT median(min_cents) / 100 FROM labelled), 0) AS pay_ratio
-FROM vacancy_skill JOIN labelled USING (h_id) JOIN skills ON id = skill_id
+FROM (SELECT DISTINCT * FROM vacancy_skill) JOIN labelled USING (h_id) JOIN skills ON id = skill_id
 GROUP BY name HAVING n_disclosed > 0
 """
 
@@ -251,7 +251,7 @@ FROM counts c QUALIFY rank <= 10
 SKILL_MONTHLY_TREND_SQL = f"""
 WITH {MENTIONS},
 counts AS (
-    SELECT skill_name, date_trunc('month', publish_date)::DATE AS month, count(*) AS n
+    SELECT skill_name, date_trunc('month', publish_date)::DATE AS month, count(DISTINCT h_id) AS n
     FROM mentions WHERE publish_date IS NOT NULL GROUP BY ALL
 )
 SELECT c.*,
@@ -265,7 +265,10 @@ LEFT JOIN counts earlier
 
 SKILL_PAIRS_SQL = f"""
 WITH {MENTIONS},
-counted AS (SELECT h_id, skill_name, count(*) OVER (PARTITION BY skill_id) AS n FROM mentions)
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY skill_name) AS n
+    FROM (SELECT DISTINCT h_id, skill_name FROM mentions)
+)
 SELECT a.skill_name AS skill_a, b.skill_name AS skill_b, count(*) AS n_both, a.n AS n_a, b.n AS n_b,
        n_both * (SELECT count(DISTINCT h_id) FROM mentions) / (a.n * b.n) AS lift
 FROM counted a JOIN counted b ON a.h_id = b.h_id AND a.skill_name < b.skill_name

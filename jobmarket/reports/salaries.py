@@ -65,7 +65,7 @@ def by_skill(
     pay = vacancies.select("h_id", policy.to_usd("min_salary").alias("usd"))
     market_median = medians(pay, "usd").select("median").scalar()
     return (
-        medians(links.join(pay, "h_id"), "usd", by=["skill_id"])
+        medians(links.join(pay, "h_id").distinct(), "usd", by=["skill_id"])
         .where(F.col("n_values") > 0)
         .join(skills, F.col("skill_id") == F.col("id"))
         .select(

@@ -91,6 +91,7 @@ def monthly_trend(vacancies: DataFrame, skills: DataFrame, links: DataFrame) ->
     month_sizes = F.broadcast(dated.groupBy("month").count())
     return (
         links.join(dated, "h_id")
+        .distinct()
         .groupBy(F.col("skill_id").alias("id"), "month")
         .agg(F.count("*").alias("n"))
         .withColumn("change", F.col("n") - month_before)
@@ -110,7 +111,7 @@ def asked_together(
     vacancies: DataFrame, skills: DataFrame, links: DataFrame, min_vacancies: int = 5
 ) -> DataFrame:
     """Pairs of skills that share ``min_vacancies`` or more, and their lift over chance."""
-    sound = checkpoint(curation.links_of(curation.links_to(links, skills), vacancies))
+    sound = checkpoint(curation.links_of(curation.links_to(links, skills), vacancies).distinct())
     in_use = checkpoint(curation.linked_skills(skills, sound))
     common = in_use.where(F.col("n_links") >= min_vacancies)
     contents = sound.select(F.col("h_id").alias("basket"), F.col("skill_id").alias("item")).join(
