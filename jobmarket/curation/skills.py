@@ -4,10 +4,10 @@ Links are the largest table and one skill may hold a large share of them. So the
 vacancy only, and meet the skills table after they have been counted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmarket.operators.joins import broadcast_if_small, join_back
+from jobmarket.operators.joins import broadcast_if_small
 
 # In order of precedence, for a name that is listed under several.
 TECHNICAL, SOFT, LANGUAGE = SKILL_TYPES = ("Technical", "Soft", "Language")
@@ -19,9 +19,11 @@ def merged_skills(skills: DataFrame) -> DataFrame:
 
 
 def canonical_ids(skills: DataFrame) -> DataFrame:
-    """``(id, name, canonical_id)``: the merged skill that each skill becomes part of."""
-    merged = merged_skills(skills).withColumnRenamed("id", "canonical_id")
-    return join_back(skills, merged, "name").select("id", "name", "canonical_id")
+    """Add ``canonical_id``, the merged skill that each skill becomes part of.
+
+    Stored names are unique, so a name is shared only by as many skills as translate to it.
+    """
+    return skills.withColumn("canonical_id", F.min("id").over(Window.partitionBy("name")))
 
 
 def redirect_links(links: DataFrame, canonical: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from jobmarket.curation.skills import TECHNICAL, classify
 from jobmarket.models import features
 
-N_FEATURES = 2**15
-# Most hashed features never occur, so a full pseudo-count for each would drown the small classes.
-SMOOTHING = 0.05
+# Most terms are rare, so a full pseudo-count for each would drown the small classes.
+SMOOTHING = 0.2
 # Bounds the model to 128 MB. A job board's catalogue of categories is far shorter.
 MAX_CLASSES = 500
 
@@ -51,8 +50,8 @@ def predict_labels(rows: DataFrame, label: str, into: str, fallback: str | None
     if len(labels) < 2:
         return rows.withColumn(into, F.lit(labels[0] if labels else fallback).cast("string"))
 
-    hashed = features.with_features(rows, N_FEATURES)
+    encoded = features.with_features(rows)
     indexer = StringIndexerModel.from_labels(labels, label, "label", handleInvalid="skip")
-    model = NaiveBayes(smoothing=SMOOTHING).fit(indexer.transform(features.training_rows(hashed)))
+    model = NaiveBayes(smoothing=SMOOTHING).fit(indexer.transform(features.training_rows(encoded)))
     naming = IndexToString(inputCol="prediction", outputCol=into, labels=labels)
-    return naming.transform(model.transform(hashed))
+    return naming.transform(model.transform(encoded))

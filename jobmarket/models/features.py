@@ -1,6 +1,6 @@
 """Splits and text features shared by the models."""
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +8,9 @@ from jobmarket.functions.text import split_list, words
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
+# Fixes the size of a model, however many rows it learns from.
+VOCABULARY_SIZE = 2**15
+
 
 def split(labelled: Column, key: str, test_every: int) -> Column:
     """Hold out by key rather than at random, so that a row stays in its split from run to run."""
@@ -42,7 +45,14 @@ def with_job_terms(vacancies: DataFrame) -> DataFrame:
     return vacancies.withColumn("title_words", words("title")).withColumn("terms", terms)
 
 
-def with_features(rows: DataFrame, n_features: int) -> DataFrame:
-    """Hash ``terms`` into ``features``. No vocabulary is gathered, so a model's size is fixed."""
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
-    return hashing.transform(rows)
+def with_features(rows: DataFrame) -> DataFrame:
+    """Turn ``terms`` into ``features``, over the commonest terms of the training rows.
+
+    A term that no training row has is ignored, so a row with only such terms gets the overall guess.
+    """
+    # The empty term is in every row, so that there is a vocabulary even if no row has any text.
+    rows = rows.withColumn("terms", F.array_append("terms", ""))
+    vectorizer = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+    )
+    return vectorizer.fit(training_rows(rows)).transform(rows)

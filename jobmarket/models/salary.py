@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from jobmarket.functions.money import CURATED, CurrencyPolicy
 from jobmarket.models import features
 
-N_FEATURES = 2**16
 MAX_ITERATIONS = 25
 # A term's effect is halved until about this many vacancies vouch for it.
 PRIOR_VACANCIES = 10
@@ -42,13 +41,13 @@ def estimate_minimums(
 
     reach = FENCE * (quartiles[1] - quartiles[0])
     low, high = quartiles[0] - reach, quartiles[1] + reach
-    hashed = features.with_features(rows, N_FEATURES)
+    encoded = features.with_features(rows)
     regression = LinearRegression(
         regParam=PRIOR_VACANCIES / n_train,
         standardization=False,
         solver="l-bfgs",
         maxIter=MAX_ITERATIONS,
     )
-    model = regression.fit(features.training_rows(hashed).where(F.col("label").between(low, high)))
+    model = regression.fit(features.training_rows(encoded).where(F.col("label").between(low, high)))
     plausible = F.greatest(F.lit(low), F.least("prediction", F.lit(high)))
-    return model.transform(hashed).select(*shown, F.exp(plausible).alias("estimated_usd"))
+    return model.transform(encoded).select(*shown, F.exp(plausible).alias("estimated_usd"))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from jobmarket.functions.money import CurrencyPolicy
 from jobmarket.ingest import crawls, responses
 from jobmarket.ingest.postings import flatten
 from jobmarket.plans.load import load_batch
@@ -52,7 +53,9 @@ def collected_batch(landed: Tables, quarantine_dir: str) -> Iterator[DataFrame]:
         yield flatten(crawls.collected_documents(matches, scanned))
 
 
-def run_etl(landed: Tables, export_dir: str, warehouse: Warehouse) -> list[TableOutcome]:
+def run_etl(
+    landed: Tables, export_dir: str, warehouse: Warehouse, policy: CurrencyPolicy | None = None
+) -> list[TableOutcome]:
     """Export the collected batch as five CSV tables, load it, and publish the views.
 
     The exports are complete before the load begins, so they stay usable if it fails. An empty batch
@@ -70,7 +73,7 @@ def run_etl(landed: Tables, export_dir: str, warehouse: Warehouse) -> list[Table
         warehouse.create()
         if exported:
             inserted = load_batch(warehouse, batch)
-    publish_warehouse_views(warehouse)
+    publish_warehouse_views(warehouse, policy)
     return [
         TableOutcome(name, exported.get(name, 0), inserted.get(name, 0), rows_after)
         for name, rows_after in warehouse.row_counts().items()

@@ -17,7 +17,12 @@ BYTE_ORDER_MARK = "\ufeff"
 # inside its values cannot be split between tasks.
 ROWS_PER_FILE = 1_000_000
 
-DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "dateFormat": "yyyy-MM-dd",
+}
 
 
 def write_csv(rows: DataFrame, path: str, files: int | None = None, bom: bool = True) -> int:
@@ -34,6 +39,7 @@ def write_csv(rows: DataFrame, path: str, files: int | None = None, bom: bool =
     rows, row_count = counted(rows)
     rows.write.options(
         **DIALECT,
+        lineSep="\n",
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
