@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +54,7 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :location",
             {"location": self.location},
         )
-        registered = self.spark.catalog.getDatabase(self.database).locationUri
+        registered = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
         if storage.absolute(self.spark, registered) != self.location:
             raise ValueError(f"Database {self.database} already exists, at {registered}")
         storage.write_mark(self.spark, self.location, "buckets", self.buckets)

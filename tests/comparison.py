@@ -7,7 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from jobmarket.schemas import TABLES
+from jobmarket.schemas import TABLES, WAREHOUSE_TABLES
+from jobmarket.sources.tables import Tables
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -26,6 +27,11 @@ def rows_of(result: DataFrame | pa.Table) -> Counter:
     return Counter(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def contents_of(tables: Tables) -> dict[str, Counter]:
+    """The rows of each of the five warehouse tables."""
+    return {table.name: rows_of(tables.read(table)) for table in WAREHOUSE_TABLES}
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """Names, order and types of the columns must agree, and all rows, doubles to the last bit."""
     actual, expected = _plain(result), _plain(run_sql(sql, data_dir))

@@ -1,5 +1,8 @@
 """Every query with an exact result against its plain statement in SQL, run by DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from jobmarket.catalog import all_queries
@@ -20,11 +23,31 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected comparisons side by side, as each mostly waits for very short stages."""
+
+    def compare(name: str, data_dir: str) -> None:
+        result = QUERIES[name](spark.newSession(), data_dir)
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.originalname == test_query_matches_its_sql.__name__
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_only_estimates_and_models_have_no_sql():
