@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -37,6 +38,8 @@ STREAMED_REPORTS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("jobmarket").setLevel(logging.INFO)
     arguments.run(arguments)
 
 

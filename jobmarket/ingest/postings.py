@@ -68,6 +68,23 @@ def clean_batch(postings: DataFrame, home_country: str = fields.HOME_COUNTRY) ->
     return flatten(first_versions(postings), home_country)
 
 
+def triage(postings: DataFrame, home_country: str = fields.HOME_COUNTRY) -> DataFrame:
+    """The batch and the unusable postings from a single pass.
+
+    The latter have a null ``h_id`` and are kept whole, once each, in the struct ``rejected``.
+    """
+    usable = fields.is_vacancy_id(F.col("id"))
+    keyed = postings.withColumns(
+        {
+            "h_id": F.when(usable, F.col("id").try_cast("long")),
+            "rejected_seq": F.when(~usable, F.col("seq")),
+            "rejected": F.when(~usable, F.struct(*postings.columns)),
+        }
+    )
+    firsts = first_per_key(keyed, ["h_id", "rejected_seq"], ["seq"])
+    return flatten(firsts, home_country, keep=["rejected"])
+
+
 def preview(postings: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` vacancies of the batch in arrival order.
 

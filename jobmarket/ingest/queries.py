@@ -31,11 +31,6 @@ def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.lifetimes(open_folder(spark, data_dir).search_pages)
 
 
-def detail_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of each response, and the main fields of those that are accepted."""
-    return responses.overview(responses.scan(open_folder(spark, data_dir).detail_responses))
-
-
 def listed_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id that a crawl listed, with the response that delivered its document, if any did."""
     landed = open_folder(spark, data_dir)

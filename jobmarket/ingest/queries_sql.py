@@ -178,16 +178,6 @@ SELECT vacancy_id, min(seen) AS first_seen, max(seen) AS last_seen,
 FROM sightings WHERE vacancy_id IS NOT NULL GROUP BY vacancy_id
 """
 
-DETAIL_SCAN_SQL = f"""
-WITH {SCANNED}
-SELECT seq, outcome, document.id AS h_id, document.name AS name,
-       document.published_at AS published_at, document.employer.name AS employer_name,
-       document.area.name AS area_name, document.salary."from" AS salary_from,
-       document.salary."to" AS salary_to, document.salary.currency AS currency,
-       CASE WHEN outcome = 'accepted' THEN coalesce(len(document.key_skills), 0)::INT END AS n_skills
-FROM scanned
-"""
-
 LISTED_DETAILS_SQL = f"WITH {MATCHES} SELECT * EXCLUDE (document) FROM matches"
 
 CRAWL_SUMMARY_SQL = f"""

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.sources.counting import counted
-from jobmarket.sources.storage import checkpoint
+from jobmarket.sources.storage import counted_checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -28,6 +27,5 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     Spark cannot foresee that a filtered or joined table is tiny, and finds out only after it has
     shuffled the other side. Beyond ``max_rows`` the join is an ordinary shuffled one.
     """
-    rows, row_count = counted(rows)
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if row_count() <= max_rows else rows
+    rows, n_rows = counted_checkpoint(rows)
+    return F.broadcast(rows) if n_rows <= max_rows else rows

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,6 @@ from jobmarket.ingest.postings import flatten
 from jobmarket.plans.load import load_batch
 from jobmarket.plans.normalize import batch_tables
 from jobmarket.plans.publish import publish_warehouse_views
-from jobmarket.session import run_together
 from jobmarket.sources.csv_files import export_tables
 from jobmarket.sources.storage import checkpoint, staged
 from jobmarket.sources.tables import Tables, set_aside
@@ -29,27 +27,23 @@ class TableOutcome(NamedTuple):
     rows_after: int
 
 
+@contextmanager
+def scanned_responses(detail_responses: DataFrame, quarantine_dir: str) -> Iterator[DataFrame]:
+    """The responses parsed once, until the block ends. Rejected ones are set aside."""
+    with staged(detail_responses.sparkSession, responses.scan(detail_responses)) as scanned:
+        set_aside(responses.rejected(scanned), quarantine_dir, "responses", key=["seq"])
+        yield scanned
+
+
 @contextmanager
 def collected_batch(landed: Tables, quarantine_dir: str) -> Iterator[DataFrame]:
-    """The batch that landed pages and responses amount to, usable until the block ends.
+    """The batch that landed pages and responses amount to, until the block ends.
 
-    Each body is parsed once. Rejected responses go to the quarantine table ``responses``, and
-    listed ids without a document to ``unfetched``.
+    Listed ids without a document are reported in the quarantine table ``unfetched``.
     """
-    pages = landed.search_pages
-    with staged(pages.sparkSession, responses.scan(landed.detail_responses)) as scanned:
-        matches = checkpoint(crawls.match_listings(pages, scanned))
-        findings = {
-            "responses": (responses.rejected(scanned), ["seq"]),
-            "unfetched": (crawls.without_document(matches), crawls.LISTED_ID),
-        }
-        run_together(
-            pages.sparkSession,
-            {
-                name: partial(set_aside, rows, quarantine_dir, name, key)
-                for name, (rows, key) in findings.items()
-            },
-        )
+    with scanned_responses(landed.detail_responses, quarantine_dir) as scanned:
+        matches = checkpoint(crawls.match_listings(landed.search_pages, scanned))
+        set_aside(crawls.without_document(matches), quarantine_dir, "unfetched", crawls.LISTED_ID)
         yield flatten(crawls.collected_documents(matches, scanned))
 
 

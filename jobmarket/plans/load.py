@@ -9,18 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from jobmarket.ingest import dimensions
-from jobmarket.ingest.postings import clean_batch
-from jobmarket.plans.normalize import quarantine_postings
+from jobmarket.plans.normalize import staged_batch
 from jobmarket.schemas import SKILLS, VACANCIES, VACANCY_SKILL
 from jobmarket.session import run_together
-from jobmarket.sources.storage import staged
 from jobmarket.sources.warehouse import Warehouse
 
 
 def load_postings(warehouse: Warehouse, postings: DataFrame) -> dict[str, int]:
     """Quarantine unusable postings, load the others, and return the rows added to each table."""
-    quarantine_postings(postings, warehouse.quarantine_dir)
-    with staged(warehouse.spark, clean_batch(postings)) as batch:
+    with staged_batch(warehouse.spark, postings, warehouse.quarantine_dir) as batch:
         return load_batch(warehouse, batch)
 
 

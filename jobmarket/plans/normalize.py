@@ -1,11 +1,14 @@
 """Normalizing a batch into five self-contained tables, with dimension ids that start at 1."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobmarket.ingest import dimensions
-from jobmarket.ingest import postings as cleaning
+from jobmarket.ingest.postings import triage
 from jobmarket.schemas import SKILLS, VACANCIES, VACANCY_SKILL
 from jobmarket.session import run_together
 from jobmarket.sources.storage import staged
@@ -26,9 +29,15 @@ def batch_tables(batch: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def quarantine_postings(postings: DataFrame, quarantine_dir: str) -> None:
-    """Set aside, whole, the postings that have no usable id."""
-    set_aside(cleaning.unidentified(postings), quarantine_dir, "postings", key=["seq"])
+@contextmanager
+def staged_batch(
+    spark: SparkSession, postings: DataFrame, quarantine_dir: str
+) -> Iterator[DataFrame]:
+    """The batch of the postings, until the block ends. Those without a usable id are set aside."""
+    with staged(spark, triage(postings)) as rows:
+        rejected = rows.where(F.isnull("h_id")).select("rejected.*")
+        set_aside(rejected, quarantine_dir, "postings", key=["seq"])
+        yield rows.where(F.isnotnull("h_id")).drop("rejected")
 
 
 def normalize(postings: DataFrame, output_dir: str) -> dict[str, DataFrame]:
@@ -38,8 +47,7 @@ def normalize(postings: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     never wipes out an earlier result.
     """
     spark = postings.sparkSession
-    quarantine_postings(postings, f"{output_dir}/quarantine")
-    with staged(spark, cleaning.clean_batch(postings)) as batch:
+    with staged_batch(spark, postings, f"{output_dir}/quarantine") as batch:
         if batch.isEmpty():
             return {}
         return run_together(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobmarket.curation.skills import links_to
 from jobmarket.curation.tables import CuratedTables, curate_folder
 from jobmarket.curation.vacancies import dollars_as_doubles
-from jobmarket.ingest import dimensions
+from jobmarket.ingest import dimensions, responses
 from jobmarket.ingest.postings import clean_batch
 from jobmarket.operators.stacking import stack
 from jobmarket.plans import analysis, etl, load, normalize, publish
@@ -33,7 +33,14 @@ from jobmarket.schemas import (
 from jobmarket.sources.csv_files import export_tables, open_exports
 from jobmarket.sources.database import Database, embedded_database
 from jobmarket.sources.storage import checkpoint, new_folder, staged
-from jobmarket.sources.tables import Tables, literal_rows, no_rows, open_folder, write_table
+from jobmarket.sources.tables import (
+    Tables,
+    count_rows,
+    literal_rows,
+    no_rows,
+    open_folder,
+    write_table,
+)
 from jobmarket.sources.warehouse import Warehouse
 
 DATABASE_URL_SETTING = "spark.jobmarket.trialDatabase.url"
@@ -69,6 +76,13 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, outcomes, schema)
 
 
+def detail_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the rejected responses; each response's outcome and, if accepted, main fields."""
+    landed = open_folder(spark, data_dir).detail_responses
+    with etl.scanned_responses(landed, new_folder(spark, "quarantine")) as scanned:
+        return checkpoint(responses.overview(scanned))
+
+
 def collect_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean vacancies that the landed search pages and responses amount to."""
     output_dir = new_folder(spark, "collected")
@@ -225,8 +239,12 @@ def _trial_database(spark: SparkSession) -> Database:
 
 def _through_csv(spark: SparkSession, stored: Tables) -> Tables:
     export_dir = new_folder(spark, "exports")
-    export_tables(spark, {table.name: stored.read(table) for table in WAREHOUSE_TABLES}, export_dir)
-    return open_exports(spark, export_dir)
+    written = export_tables(spark, stored.by_name(WAREHOUSE_TABLES), export_dir)
+    exported = open_exports(spark, export_dir)
+    read_back = count_rows(spark, exported.by_name(WAREHOUSE_TABLES))
+    if read_back != written:
+        raise OSError(f"Exported {written} to {export_dir}, but read back {read_back}")
+    return exported
 
 
 def _exported(rows: DataFrame, name: str) -> DataFrame:

@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from jobmarket.curation.tables import CuratedTables
+from jobmarket.curation.vacancies import fill_defaults, translate_categories
 from jobmarket.functions.text import has_russian_letter, null_if_empty
 from jobmarket.operators.dictionaries import Dictionary
 from jobmarket.operators.ordering import number_rows
-from jobmarket.operators.stacking import stack
+from jobmarket.operators.stacking import stack, union_all
 from jobmarket.schemas import WAREHOUSE_TABLES
 
+# The column of the vacancies that each dictionary is applied to.
+VACANCY_LOOKUPS = {
+    "category": "category",
+    "category_allow": "category_en",
+    "city": "location",
+    "company": "company",
+}
+
 
 def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     counts = {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in frames.items()}
@@ -21,7 +30,7 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def counts_by_stage(curated: CuratedTables) -> DataFrame:
     """``(stage, table_name, n_rows)`` for the five ``base`` tables and the three ``curated`` ones."""
-    base = row_counts({table.name: curated.base.read(table) for table in WAREHOUSE_TABLES})
+    base = row_counts(curated.base.by_name(WAREHOUSE_TABLES))
     skills_and_links = curated.first_pass_skills.agg(
         F.count("*").alias("skills"), F.coalesce(F.sum("n_links"), F.lit(0)).alias("vacancy_skill")
     ).unpivot([], None, "table_name", "n_rows")
@@ -72,3 +81,19 @@ def untranslated_companies(vacancies: DataFrame, names: Dictionary) -> DataFrame
         .groupBy("stage", "company")
         .agg(F.sum("count").alias("n_vacancies"))
     )
+
+
+def dictionary_usage(curated: CuratedTables) -> DataFrame:
+    """Every dictionary entry with ``n_uses``, the stored vacancies or skills that it applies to."""
+    filled = fill_defaults(curated.base.vacancies, curated.defaults)
+    vacancies = translate_categories(filled, curated.dictionaries["category"])
+    looked_up = union_all(
+        rows.select(*columns.values()).toDF(*columns).unpivot([], None, "dictionary", "source")
+        for rows, columns in (
+            (vacancies, VACANCY_LOOKUPS),
+            (curated.base.skills, {"skill_pass1": "name"}),
+            (curated.first_pass_names, {"skill_pass2": "name"}),
+        )
+    )
+    uses = looked_up.groupBy("dictionary", "source").agg(F.count("*").alias("n_uses"))
+    return curated.hand_kept.dictionaries.join(uses, ["dictionary", "source"], "left").fillna(0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmarket.curation.tables import curate_folder
-from jobmarket.quality import constraints, drift, profile
+from jobmarket.quality import constraints, drift, profile, salaries
 from jobmarket.sources.tables import open_folder
 
 
@@ -59,3 +59,13 @@ def untranslated_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies of relevant vacancies that hold Russian letters, before and after translation."""
     curated = curate_folder(spark, data_dir)
     return profile.untranslated_companies(curated.relevant, curated.dictionaries["company"])
+
+
+def dictionary_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows each dictionary entry applies to; none hints at a misspelled entry."""
+    return profile.dictionary_usage(curate_folder(spark, data_dir))
+
+
+def salary_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salaries that are swapped, not positive, in the wrong unit or in a currency without a rate."""
+    return salaries.anomalies(open_folder(spark, data_dir).vacancies)

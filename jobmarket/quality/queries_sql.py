@@ -1,6 +1,6 @@
 """What the audits return, stated plainly in DuckDB's SQL. The tests compare the two."""
 
-from jobmarket.curation.queries_sql import CURATED_SKILLS, RELEVANT
+from jobmarket.curation.queries_sql import CURATED_SKILLS, FILL_DEFAULTS_SQL, RELEVANT, SKILL_NAMES
 from jobmarket.ingest.queries_sql import BATCH, stripped
 
 BATCH_VALIDATION_SQL = f"""
@@ -149,3 +149,37 @@ FROM (SELECT 'before' AS stage, company FROM relevant
       UNION ALL SELECT 'after', company_en FROM relevant)
 WHERE regexp_matches(company, '[А-яЁё]') GROUP BY stage, company
 """
+
+DICTIONARY_USAGE_SQL = f"""
+WITH {RELEVANT}, {SKILL_NAMES}
+SELECT *, CASE dictionary
+    WHEN 'category' THEN (SELECT count(*) FROM vacancies WHERE category = source)
+    WHEN 'category_allow' THEN (SELECT count(*) FROM labelled WHERE category_en = d.source)
+    WHEN 'city' THEN (SELECT count(*) FROM ({FILL_DEFAULTS_SQL}) WHERE location = source)
+    WHEN 'company' THEN (SELECT count(*) FROM vacancies WHERE company = source)
+    WHEN 'skill_pass1' THEN (SELECT count(*) FROM skills WHERE name = source)
+    WHEN 'skill_pass2' THEN (SELECT count(*) FROM first_pass WHERE first_name = d.source)
+    ELSE 0 END AS n_uses
+FROM dictionaries d
+"""
+
+SALARY_ANOMALIES_SQL = f"""
+WITH {RELEVANT},
+posted AS (
+    SELECT *, least(min_salary_usd, max_salary_usd) AS lowest,
+           greatest(min_salary_usd, max_salary_usd) AS highest,
+           median(min_cents) OVER () / 100 AS typical
+    FROM labelled WHERE coalesce(min_salary, max_salary) IS NOT NULL
+),
+judged AS (
+    SELECT *, min_salary > max_salary AS swapped_bounds,
+           min_salary <= 0 OR max_salary <= 0 AS not_positive,
+           lowest IS NULL AS unconvertible_currency,
+           (lowest > 0 AND lowest * 20 < typical) OR highest > typical * 20 AS wrong_unit
+    FROM posted
+)
+SELECT h_id, finding, min_salary, max_salary, currency
+FROM (UNPIVOT judged ON swapped_bounds, not_positive, unconvertible_currency, wrong_unit
+      INTO NAME finding VALUE applies)
+WHERE applies
+"""

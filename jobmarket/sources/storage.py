@@ -1,5 +1,6 @@
 """Intermediate data on storage that every executor can reach and that outlives any of them."""
 
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmarket.sources.counting import counted
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,6 +42,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint and the number of its rows, from one pass."""
+    rows, row_count = counted(rows)
+    return checkpoint(rows), row_count()
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """The rows as a Parquet table that lasts until the block ends.
@@ -54,6 +63,15 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(path, True)
 
 
+def own_attempt() -> dict[str, str]:
+    """Write options that give an append a work folder of its own.
+
+    By default all jobs on a path share one, and each commits whatever finished tasks lie in it. An
+    append would then also publish the files of a job that was killed, and store those rows twice.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 1))}
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The location as a full URI, so that two spellings of one place compare equal."""
     file_system, path = _resolve(spark, location)

@@ -1,14 +1,18 @@
 """Sets of named tables, and folders of table files."""
 
-from collections.abc import Callable, Iterable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from jobmarket.schemas import TABLES, Table
+from jobmarket.session import run_together
 from jobmarket.sources import storage
 
+log = logging.getLogger(__name__)
+
 
 class Tables:
     """Tables as attributes, such as ``tables.vacancies``.
@@ -23,12 +27,19 @@ class Tables:
     def of(cls, **frames: DataFrame) -> "Tables":
         return cls(lambda table: frames[table.name])
 
+    def by_name(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
+        return {table.name: self.read(table) for table in tables}
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(f"There is no table named {name!r}")
         return self.read(TABLES[name])
 
 
+def count_rows(spark: SparkSession, frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    return run_together(spark, {name: rows.count for name, rows in frames.items()})
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of figures as a table. Unlike ``createDataFrame`` it starts no Python workers."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
@@ -73,6 +84,7 @@ def set_aside(rows: DataFrame, quarantine_dir: str, name: str, key: Sequence[str
     if storage.exists(spark, path):
         known = spark.read.schema(rows.schema).parquet(path)
         fresh = fresh.join(known, [fresh[column].eqNullSafe(known[column]) for column in key], "anti")
-    fresh = storage.checkpoint(fresh)
-    if not fresh.isEmpty():
-        fresh.write.mode("append").parquet(path)
+    fresh, n_fresh = storage.counted_checkpoint(fresh)
+    if n_fresh:
+        log.warning("Setting aside %d rows in %s", n_fresh, path)
+        fresh.write.options(**storage.own_attempt()).parquet(path, mode="append")

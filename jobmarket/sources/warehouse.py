@@ -1,6 +1,7 @@
 """The five warehouse tables: Parquet folders under one location, registered in Spark's catalog."""
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from functools import partial
 from urllib.parse import unquote
@@ -11,7 +12,9 @@ from jobmarket.schemas import WAREHOUSE_TABLES, Table
 from jobmarket.session import run_together
 from jobmarket.sources import storage
 from jobmarket.sources.counting import counted
-from jobmarket.sources.tables import Tables
+from jobmarket.sources.tables import Tables, count_rows
+
+log = logging.getLogger(__name__)
 
 BUCKET_COLUMN = "h_id"
 
@@ -89,13 +92,14 @@ class Warehouse:
         if self._is_bucketed(table):
             rows = rows.repartition(self.buckets, BUCKET_COLUMN)
         rows, row_count = counted(rows)
-        rows.write.insertInto(self.name_of(table))
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in storage.own_attempt().items())
+        insert = f"INSERT INTO {self.name_of(table)} WITH ({options}) SELECT * FROM {{rows}}"
+        self.spark.sql(insert, rows=rows)
+        log.info("Appended %d rows to %s", row_count(), self.name_of(table))
         return row_count()
 
     def row_counts(self) -> dict[str, int]:
-        return run_together(
-            self.spark, {table.name: self.read(table).count for table in WAREHOUSE_TABLES}
-        )
+        return count_rows(self.spark, self.tables.by_name(WAREHOUSE_TABLES))
 
     def _is_bucketed(self, table: Table) -> bool:
         return self.buckets > 0 and BUCKET_COLUMN in table.columns

@@ -4,7 +4,7 @@ import pytest
 
 from jobmarket.ingest import queries_sql as batch_sql
 from jobmarket.plans.etl import run_etl
-from jobmarket.plans.load import load_postings
+from jobmarket.plans.load import insert_vacancies, load_postings
 from jobmarket.plans.normalize import normalize
 from jobmarket.plans.publish import publish_warehouse_views
 from jobmarket.plans.queries import trial_warehouse
@@ -12,7 +12,7 @@ from jobmarket.schemas import POSTINGS, VACANCIES, WAREHOUSE_TABLES
 from jobmarket.sources.csv_files import open_exports
 from jobmarket.sources.tables import open_folder
 from jobmarket.sources.warehouse import Warehouse
-from tests.builders import frame, posting, tuples, vacancy
+from tests.builders import frame, posting, tuples, vacancy, write_file
 from tests.comparison import assert_matches_sql, contents_of
 
 
@@ -72,6 +72,16 @@ def test_a_load_that_fails_at_every_table_in_turn_ends_like_an_undisturbed_one(
     assert tuples(quarantined, "seq") == [(seq,) for seq in range(50, 59)]
 
 
+def test_files_that_a_killed_load_left_behind_are_never_published(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create([VACANCIES])
+    finished_task = tmp_path / "vacancies.parquet/_temporary/0/task_202501010000_0001_m_000000"
+    write_file(finished_task / "part-00000.parquet", VACANCIES, [vacancy(1)])
+
+    assert insert_vacancies(warehouse, frame(spark, VACANCIES, [vacancy(1)])) == 1
+    assert tuples(warehouse.tables.vacancies, "h_id") == [(1,)]
+
+
 def test_a_warehouse_is_found_again_with_its_rows_and_layout(spark, odd, tmp_path):
     Warehouse(spark, str(tmp_path), buckets=4).fill(odd)
 
