@@ -1,11 +1,11 @@
 """Finding the rows that stand for one employer or one skill."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmarket.curation.skills import redirect_links
 from jobmarket.operators.components import connected_components
-from jobmarket.operators.joins import join_back
+from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.sources.storage import checkpoint
 
 
@@ -17,19 +17,22 @@ def company_groups(companies: DataFrame, vacancies: DataFrame) -> DataFrame:
     """
     sites = companies.where(F.col("website") != "").select("name", "website")
     anchors = sites.groupBy("website").agg(F.min("name").alias("anchor"))
-    edges = join_back(sites, anchors, "website").select("name", "anchor")
+    edges = sites.join(broadcast_if_small(anchors), "website").select("name", "anchor")
 
-    names = companies.groupBy("name").agg(F.min("id").alias("first_id"), F.count("*").alias("n_rows"))
+    members = checkpoint(_with_root(companies.select("id", "name"), edges))
     postings = vacancies.groupBy(F.col("company").alias("name")).agg(F.count("*").alias("n_posted"))
-    names = checkpoint(_with_root(names, edges).join(postings, "name", "left"))
-    groups = names.groupBy("root").agg(
-        F.min("first_id").alias("group_id"),
-        F.sum("n_rows").alias("group_size"),
-        F.coalesce(F.sum("n_posted"), F.lit(0)).alias("group_vacancies"),
-    )
-    return join_back(companies.join(names, "name"), groups, "root").select(
-        "id", "group_id", "group_size", "group_vacancies"
+    groups = (
+        members.groupBy("root", "name")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("n_rows"))
+        .join(postings, "name", "left")
+        .groupBy("root")
+        .agg(
+            F.min("first_id").alias("group_id"),
+            F.sum("n_rows").alias("group_size"),
+            F.coalesce(F.sum("n_posted"), F.lit(0)).alias("group_vacancies"),
+        )
     )
+    return members.join(broadcast_if_small(groups), "root").drop("root", "name")
 
 
 def synonym_groups(skills: DataFrame, links: DataFrame, synonyms: DataFrame) -> DataFrame:
@@ -38,13 +41,13 @@ def synonym_groups(skills: DataFrame, links: DataFrame, synonyms: DataFrame) ->
     ``synonyms`` has two columns of names. Synonymy holds both ways and through chains, also by way
     of names that no skill has. A vacancy counts once for a group, however many members it lists.
     """
-    rooted = _with_root(skills, synonyms)
-    groups = rooted.groupBy("root").agg(
-        F.min("id").alias("canonical_id"), F.count("*").alias("group_size")
-    )
-    canonical = checkpoint(join_back(rooted, groups, "root"))
-    demand = redirect_links(links, canonical).groupBy(F.col("skill_id").alias("canonical_id")).count()
-    return join_back(canonical, demand, "canonical_id", "left").select(
+    # A group has no more members than the hand-kept synonyms name.
+    group = Window.partitionBy("root")
+    figures = {"canonical_id": F.min("id").over(group), "group_size": F.count("*").over(group)}
+    canonical = checkpoint(_with_root(skills, synonyms).withColumns(figures))
+    merged_links = redirect_links(links, canonical)
+    demand = merged_links.groupBy(F.col("skill_id").alias("canonical_id")).count()
+    return canonical.join(demand, "canonical_id", "left").select(
         "id",
         "name",
         "canonical_id",
@@ -54,5 +57,5 @@ def synonym_groups(skills: DataFrame, links: DataFrame, synonyms: DataFrame) ->
 
 
 def _with_root(named: DataFrame, edges: DataFrame) -> DataFrame:
-    roots = connected_components(edges).withColumnRenamed("node", "name")
+    roots = broadcast_if_small(connected_components(edges).withColumnRenamed("node", "name"))
     return named.join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))

@@ -12,10 +12,8 @@ def period_number(moment: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(moment) / seconds)
 
 
-def utc_days_between(earlier: Column | str, later: Column | str) -> Column:
-    """The difference between the UTC dates of two timestamps."""
-    days = period_number(later, SECONDS_PER_DAY) - period_number(earlier, SECONDS_PER_DAY)
-    return days.cast("int")
+def utc_date(moment: Column | str) -> Column:
+    return F.date_from_unix_date(period_number(moment, SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour_start(moment: Column | str) -> Column:

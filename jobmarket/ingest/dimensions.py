@@ -7,7 +7,7 @@ matched by name rather than by id, so ids stay right however a later batch is or
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.operators.joins import join_back
+from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.surrogate_keys import new_members
 from jobmarket.schemas import COMPANIES, LOCATIONS, SKILLS
 
@@ -42,9 +42,8 @@ def skill_mentions(batch: DataFrame) -> DataFrame:
 def skill_links(batch: DataFrame, skills: DataFrame) -> DataFrame:
     """``(h_id, skill_id, skill_name)`` for each vacancy and skill, with the ids of ``skills``."""
     ids = skills.groupBy("name").agg(F.min("id").alias("skill_id"))
-    return join_back(skill_mentions(batch), ids, "name").select(
-        "h_id", "skill_id", F.col("name").alias("skill_name")
-    )
+    links = skill_mentions(batch).join(broadcast_if_small(ids), "name")
+    return links.select("h_id", "skill_id", F.col("name").alias("skill_name"))
 
 
 def with_dimension_ids(batch: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:
@@ -53,6 +52,5 @@ def with_dimension_ids(batch: DataFrame, companies: DataFrame, locations: DataFr
     location_ids = locations.select(
         "country", F.col("city").alias("location"), F.col("id").alias("location_id")
     )
-    return batch.join(company_ids, "company", "left").join(
-        location_ids, ["country", "location"], "left"
-    )
+    with_company = batch.join(broadcast_if_small(company_ids), "company", "left")
+    return with_company.join(broadcast_if_small(location_ids), ["country", "location"], "left")

@@ -6,9 +6,11 @@ One crawl may hold a large share of all pages, so nothing here works on a whole
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.functions.dates import utc_days_between
+from jobmarket.functions.dates import utc_date
+from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.ordering import running_total
 from jobmarket.operators.ranking import first_per_key
+from jobmarket.sources.storage import checkpoint
 
 HTTP_OK = 200
 PAGES_PER_BLOCK = 64
@@ -103,10 +105,12 @@ def first_listings(pages: DataFrame) -> DataFrame:
 
 def ordered_listings(pages: DataFrame) -> DataFrame:
     """Every listed id of the kept pages, with its ``list_order`` in the crawl and ``is_first``."""
-    placed = F.transform("ids", lambda id_, at: F.struct(at.alias("position"), id_.alias("vacancy_id")))
-    sized = pages.select(
-        "crawl_id", "page", F.filter(placed, lambda item: item["vacancy_id"].isNotNull()).alias("items")
-    ).withColumn("n_ids", F.size("items"))
+    pages = checkpoint(pages)
+    placed = F.transform(
+        "ids", lambda text, at: F.struct(at.alias("position"), text.alias("vacancy_id"))
+    )
+    items = F.filter(placed, lambda item: item["vacancy_id"].isNotNull()).alias("items")
+    sized = pages.select("crawl_id", "page", items).withColumn("n_ids", F.size("items"))
     listings = (
         running_total(sized, "n_ids", ["page"], within=["crawl_id"])
         .select("*", F.posexplode("items").alias("index", "item"))
@@ -119,7 +123,7 @@ def ordered_listings(pages: DataFrame) -> DataFrame:
     )
     place = ["crawl_id", "page", "position"]
     firsts = first_listings(pages).select(*place, F.lit(True).alias("is_first"))
-    return listings.join(firsts, place, "left").fillna({"is_first": False})
+    return listings.join(broadcast_if_small(firsts), place, "left").fillna({"is_first": False})
 
 
 def lifetimes(search_pages: DataFrame) -> DataFrame:
@@ -143,9 +147,9 @@ def lifetimes(search_pages: DataFrame) -> DataFrame:
             "vacancy_id",
             "first_seen",
             "last_seen",
-            (utc_days_between("first_seen", "last_seen") + 1).alias("days_listed"),
+            (F.datediff(utc_date("last_seen"), utc_date("first_seen")) + 1).alias("days_listed"),
             "n_crawls",
-            utc_days_between("last_seen", latest_sighting).alias("days_unseen"),
+            F.datediff(utc_date(latest_sighting), utc_date("last_seen")).alias("days_unseen"),
         )
     )
 

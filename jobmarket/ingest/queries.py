@@ -23,7 +23,7 @@ def listing_page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's vacancy ids in the order in which the search returned them."""
     pages = listings.kept_pages(open_folder(spark, data_dir).search_pages)
-    return listings.ordered_listings(checkpoint(pages))
+    return listings.ordered_listings(pages)
 
 
 def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:

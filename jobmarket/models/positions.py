@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.functions.text import words
 from jobmarket.models import features
-from jobmarket.operators.joins import join_back
+from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.ranking import first_per_key
 from jobmarket.sources.storage import checkpoint
 
@@ -46,12 +46,12 @@ def learn_rules(examples: DataFrame, min_confidence: float = MIN_CONFIDENCE) ->
         .groupBy("standard_category")
         .agg(_commonest("title").alias("standard_position"))
     )
-    return checkpoint(join_back(rules, names, "standard_category"))
+    return rules.join(broadcast_if_small(names), "standard_category")
 
 
 def apply_rules(vacancies: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the columns of the surest rule for each title; they are null if the title says too little."""
-    return join_back(vacancies, _best_rules(vacancies, rules), "title", "left")
+    return vacancies.join(broadcast_if_small(_best_rules(vacancies, rules)), "title", "left")
 
 
 def standardize(vacancies: DataFrame, test_every: int = 5) -> DataFrame:
@@ -73,7 +73,8 @@ def standardize(vacancies: DataFrame, test_every: int = 5) -> DataFrame:
 
 def _best_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct title is looked at once, however many vacancies have it."""
-    matches = _with_phrases(rows.select("title").distinct()).join(rules, "phrase")
+    phrases = _with_phrases(rows.select("title").distinct())
+    matches = phrases.join(broadcast_if_small(rules), "phrase")
     return first_per_key(matches, ["title"], [F.desc("confidence"), "phrase"])
 
 

@@ -7,7 +7,7 @@ never adds to the number of edges, and a chain of n nodes needs about log n pass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.operators.joins import join_back
+from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.sources.storage import checkpoint
 
 
@@ -23,27 +23,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_forest_of_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        links = checkpoint(_small_star(_large_star(links)))
     return links
 
 
-def _lowest_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+def _lowest_roots(links: DataFrame, key: str) -> DataFrame:
+    lowest = links.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("lowest"))
+    return broadcast_if_small(lowest)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its root, to the lowest node which that root points to."""
-    onward = _lowest_roots(links).withColumnRenamed("node", "root")
-    return join_back(links, onward, "root", "left").select(
-        "node", F.coalesce("lowest", "root").alias("root")
-    )
+    onward = links.join(_lowest_roots(links, key="root"), "root", "left")
+    return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node with its lowest root, and point its other roots to that one too."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return (
-        join_back(links, _lowest_roots(links), "node")
+        links.join(_lowest_roots(links, key="node"), "node")
         .select(moved.alias("node"), F.col("lowest").alias("root"))
         .distinct()
     )
@@ -51,6 +50,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node that points somewhere is in that one link only."""
-    ends = links.select("node", F.lit(True).alias("points")).union(links.select("root", F.lit(False)))
-    tangled = ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").isEmpty()
+    ends = links.unpivot([], ["node", "root"], "role", "end")
+    tangled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+    return ends.groupBy("end").agg(tangled.alias("tangled")).where("tangled").isEmpty()

@@ -1,31 +1,37 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins of a very large table with one that is usually, but not provably, small."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from jobmarket.sources.storage import counted_checkpoint
+from jobmarket.sources.storage import checkpoint
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+ROW_OVERHEAD_BYTES = 32
 
 
-def join_back(
-    rows: DataFrame, summary: DataFrame, key: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to a summary that was aggregated by the join key.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute the lookup side of a join once, measure it, and choose the join by its size.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
-    A summary is already partitioned by its key, so it is rebalanced to get a shuffle of its own.
+    Spark's own choice rests on estimates, which know nothing of what a filter removes or an explode
+    adds: it may shuffle the large side for a handful of rows, or even broadcast the large side.
+
+    Beyond ``max_bytes`` both sides are shuffled. Adaptive execution can then split a crowded key,
+    which it could not if the lookup came straight from an aggregation by that key.
     """
-    return rows.join(summary.hint("rebalance"), key if isinstance(key, str) else list(key), how)
+    as_text = F.concat_ws("", *(lookup[column].cast("string") for column in lookup.columns))
+    measured = Observation()
+    size = F.sum(F.octet_length(as_text) + ROW_OVERHEAD_BYTES).alias("bytes")
+    stored = checkpoint(lookup.observe(measured, size))
+    return stored.hint("broadcast" if (measured.get["bytes"] or 0) <= max_bytes else "merge")
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute narrow rows once, count them, and mark them for broadcast if they are few.
+def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], scope: DataFrame) -> DataFrame:
+    """The rows whose key a far larger table lacks. ``scope`` has their distinct leading key values.
 
-    Spark cannot foresee that a filtered or joined table is tiny, and finds out only after it has
-    shuffled the other side. Beyond ``max_rows`` the join is an ordinary shuffled one.
+    A plain anti join would shuffle every stored key for even the smallest batch. Here the stored
+    table is first cut down to the scope, by a broadcast or along its buckets where it can be.
     """
-    rows, n_rows = counted_checkpoint(rows)
-    return F.broadcast(rows) if n_rows <= max_rows else rows
+    overlap = stored.join(scope, scope.columns, "semi").select(*key)
+    return rows.join(broadcast_if_small(overlap), list(key), "anti")

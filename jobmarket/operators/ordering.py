@@ -7,9 +7,10 @@ to carry the result across them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.ranking import Order
 from jobmarket.sources.storage import checkpoint
 
@@ -61,10 +62,10 @@ def _pieces(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
     return sorted_slices(rows, [*within, *order]).withColumn(_PIECE, F.struct(SLICE, *within))
 
 
-def _group(within: Sequence[str]):
+def _group(within: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*(F.col(_PIECE)[column] for column in within))
 
 
 def _attach(pieces: DataFrame, figures: DataFrame, within: Sequence[str]) -> DataFrame:
     # Without groups there is one row of figures per shuffle partition, whatever the table's size.
-    return pieces.join(figures if within else F.broadcast(figures), _PIECE)
+    return pieces.join(broadcast_if_small(figures) if within else F.broadcast(figures), _PIECE)

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from jobmarket.ingest import dimensions
+from jobmarket.operators.joins import not_stored
 from jobmarket.plans.normalize import staged_batch
-from jobmarket.schemas import SKILLS, VACANCIES, VACANCY_SKILL
+from jobmarket.schemas import SKILLS, VACANCIES, VACANCY_SKILL, Table
 from jobmarket.session import run_together
 from jobmarket.sources.warehouse import Warehouse
 
@@ -41,15 +42,18 @@ def load_batch(warehouse: Warehouse, batch: DataFrame) -> dict[str, int]:
 
 def insert_vacancies(warehouse: Warehouse, batch: DataFrame) -> int:
     """Append the vacancies whose id is not stored. A stored one never changes."""
-    return warehouse.append(VACANCIES, batch.join(warehouse.read(VACANCIES), "h_id", "anti"))
+    return _insert(warehouse, VACANCIES, batch, batch)
 
 
 def insert_links(warehouse: Warehouse, batch: DataFrame) -> int:
     """Append the links that are not stored, once the batch's skills are.
 
-    A stored vacancy can gain links but never loses one. Only the stored links of the batch's own
-    vacancies are compared, which a bucketed warehouse finds without a shuffle.
+    A stored vacancy can gain links but never loses one.
     """
     links = dimensions.skill_links(batch, warehouse.read(SKILLS))
-    stored = warehouse.read(VACANCY_SKILL).join(batch.select("h_id"), "h_id", "semi")
-    return warehouse.append(VACANCY_SKILL, links.join(stored, VACANCY_SKILL.columns, "anti"))
+    return _insert(warehouse, VACANCY_SKILL, links, batch)
+
+
+def _insert(warehouse: Warehouse, table: Table, rows: DataFrame, batch: DataFrame) -> int:
+    new_rows = not_stored(rows, warehouse.read(table), table.primary_key, batch.select("h_id"))
+    return warehouse.append(table, new_rows)

@@ -2,16 +2,17 @@
 
 Both jobs must remember every row, since a copy or a partner may come at any time. A state store
 would hold all of that for good. But copies share their ``fetched_at`` and partners are close in it,
-so the rows are kept in Parquet logs, of which a batch reads only its own stretch of time.
+so the rows are kept in Parquet logs, of which a batch reads only the days that it touches.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobmarket.functions.dates import period_number, utc_hour_start
+from jobmarket.functions.dates import period_number, utc_date, utc_hour_start
 from jobmarket.ingest import responses
 from jobmarket.ingest.listings import succeeded
 from jobmarket.operators.ranking import first_per_key
@@ -39,24 +40,18 @@ def matches_table(spark: SparkSession, job_dir: str) -> BatchLog:
 def start_intake(
     detail_responses: DataFrame, job_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Put each distinct response in the accepted or the quarantine table, and count them by hour."""
+    """Put each distinct response in the accepted or quarantine table, and count them by hour."""
     spark = detail_responses.sparkSession
+    accepted, quarantine = accepted_table(spark, job_dir), quarantine_table(spark, job_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with staged(spark, batch) as scanned:
-            stretch = _stretch_of(scanned)
-
-            def log_unseen(log: BatchLog, rows: DataFrame) -> DataFrame:
-                known = log.before(batch_id, rows.schema).where(stretch)
-                distinct = first_per_key(rows, ["seq"], ["seq"])
-                return log.write(batch_id, distinct.join(known, "seq", "anti"))
-
-            sound, faulty = responses.accepted(scanned), responses.rejected(scanned)
+            log_unseen = partial(_log_unseen, batch_id=batch_id, days=_days_of(scanned))
             new = run_together(
                 spark,
                 {
-                    "sound": lambda: log_unseen(accepted_table(spark, job_dir), sound),
-                    "faulty": lambda: log_unseen(quarantine_table(spark, job_dir), faulty),
+                    "sound": partial(log_unseen, accepted, responses.accepted(scanned)),
+                    "faulty": partial(log_unseen, quarantine, responses.rejected(scanned)),
                 },
             )
         tallies = _tally(new["sound"], F.lit(responses.ACCEPTED)).unionByName(
@@ -67,12 +62,19 @@ def start_intake(
     return runner.start(responses.scan(detail_responses), update, job_dir, interval)
 
 
+def _log_unseen(log: BatchLog, rows: DataFrame, batch_id: int, days: Column) -> DataFrame:
+    distinct = _with_day(first_per_key(rows, ["seq"], ["seq"]))
+    known = log.before(batch_id, distinct.schema).where(days)
+    return log.write(batch_id, distinct.join(known, "seq", "anti"))
+
+
 def _tally(rows: DataFrame, outcome: Column) -> DataFrame:
+    rate_limited = F.col("http_status").eqNullSafe(HTTP_TOO_MANY_REQUESTS)
     return rows.select(
         utc_hour_start("fetched_at").alias("hour_start"),
         outcome.alias("outcome"),
         F.lit(1).cast("long").alias("n"),
-        F.col("http_status").eqNullSafe(HTTP_TOO_MANY_REQUESTS).cast("long").alias("n_rate_limited"),
+        rate_limited.cast("long").alias("n_rate_limited"),
     )
 
 
@@ -96,8 +98,8 @@ def start_listing_match(
     log = BatchLog(spark, f"{job_dir}/sightings")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with staged(spark, batch) as arrived:
-            known = log.before(batch_id, arrived.schema).where(_stretch_of(arrived, max_delay))
+        with staged(spark, _with_day(batch)) as arrived:
+            known = log.before(batch_id, arrived.schema).where(_days_of(arrived, max_delay))
             new = log.write(batch_id, arrived.distinct().join(known, arrived.columns, "anti"))
         pairs = _timely_pairs(new, known.unionByName(new), max_delay).unionByName(
             _timely_pairs(known, new, max_delay)
@@ -108,7 +110,7 @@ def start_listing_match(
 
 
 def _timely_pairs(listings: DataFrame, answers: DataFrame, max_delay: timedelta) -> DataFrame:
-    """The period is part of the join key, so a much-listed id meets only the answers near in time."""
+    """The period is part of the key, so a much-listed id meets only the answers near in time."""
     seconds = int(max_delay.total_seconds()) + 1
     period = period_number("fetched_at", seconds)
     key = ["crawl_id", "vacancy_id"]
@@ -124,20 +126,18 @@ def _timely_pairs(listings: DataFrame, answers: DataFrame, max_delay: timedelta)
     delay = F.unix_micros("fetched_at") - F.col("listed_at")
     return (
         listings.join(answers, [*key, "period"])
-        .where(delay.between(0, _micros(max_delay)))
+        .where(delay.between(0, max_delay // timedelta(microseconds=1)))
         .select("page_seq", "detail_seq", *key, F.floor(delay / 1000).alias("delay_ms"))
     )
 
 
-def _stretch_of(rows: DataFrame, margin: timedelta = timedelta(0)) -> Column:
-    """A filter for the time that the rows span. Its bounds are literals, so Parquet skips by them."""
-    moment = F.unix_micros("fetched_at")
-    first, last = rows.agg(F.min(moment), F.max(moment)).first()
-    if first is None:
-        return F.lit(False)
-    start, end = first - _micros(margin), last + _micros(margin)
-    return F.col("fetched_at").between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
+def _with_day(rows: DataFrame) -> DataFrame:
+    """Parquet can skip files by a date, but not by a timestamp as Spark writes it by default."""
+    return rows.withColumn("fetched_on", utc_date("fetched_at"))
 
 
-def _micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+def _days_of(rows: DataFrame, margin: timedelta = timedelta(0)) -> Column:
+    """A filter for the days on which the rows were fetched, or anything within the margin."""
+    first, last = (utc_date(F.col("fetched_at") + F.lit(shift)) for shift in (-margin, margin))
+    days = rows.select(F.explode(F.sequence(first, last)).alias("day")).distinct()
+    return F.col("fetched_on").isin([row.day for row in days.collect()])

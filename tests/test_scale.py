@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.curation.tables import curate_folder
-from jobmarket.ingest import postings, responses
-from jobmarket.operators.joins import broadcast_if_small, join_back
+from jobmarket.ingest import dimensions, postings, responses
+from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.ordering import number_rows
 from jobmarket.reports import queries as reports
 from jobmarket.reports.views import evaluate_view
@@ -72,16 +72,22 @@ def test_a_crowded_key_is_split_when_it_meets_its_summary(spark, configure):
         }
     )
     rows = spark.range(0, 40_000, 1, 8).withColumn("key", F.expr("IF(id % 2 = 0, 0, id)"))
-    joined = join_back(rows, rows.groupBy("key").count(), "key")
+    joined = rows.join(broadcast_if_small(rows.groupBy("key").count(), max_bytes=0), "key")
     assert joined.toArrow().num_rows == 40_000
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.usefixtures("nothing_is_small")
-@pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_only_a_side_that_was_counted_is_broadcast(spark, max_rows, join):
-    side = broadcast_if_small(spark.range(10), max_rows)
-    assert join in plan_of(spark.range(1000).join(side, "id"))
+@pytest.mark.parametrize(("width", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark, width, join):
+    lookup = spark.range(10).withColumn("text", F.repeat(F.lit("x"), width))
+    assert join in plan_of(spark.range(5).join(broadcast_if_small(lookup, max_bytes=1000), "id"))
+
+
+def test_skill_ids_travel_to_the_mentions_and_not_the_other_way(spark, small_dir):
+    batch = postings.clean_batch(open_folder(spark, small_dir).postings)
+    plan = plan_of(dimensions.skill_links(batch, dimensions.new_skills(batch)))
+    streamed, broadcast = plan.split("BroadcastExchange")
+    assert "explode" in streamed and "explode" not in broadcast
 
 
 @pytest.mark.usefixtures("many_partitions")
