@@ -161,8 +161,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
-        name = run.__name__.removeprefix("_")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.removeprefix("_"), run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 

@@ -17,7 +17,8 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def salaries_usd_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vacancy's salary bounds in dollars and cents, at the rates of the analysis."""
     converted = vacancies.convert_salaries(open_folder(spark, data_dir).vacancies)
-    return vacancies.dollars_as_doubles(converted).select("h_id", "currency", *vacancies.USD_COLUMNS)
+    in_dollars = converted.select("h_id", "currency", *vacancies.USD_COLUMNS)
+    return vacancies.dollars_as_doubles(in_dollars)
 
 
 def salary_range_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def date_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def translate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company table under the names that the curated vacancies use."""
     curated = curate_folder(spark, data_dir)
-    return vacancies.translate_company_names(curated.base.companies, curated.dictionaries["company"])
+    names = curated.dictionaries["company"]
+    return vacancies.translate_company_names(curated.base.companies, names)
 
 
 def translate_skills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from jobmarket.ingest.queries_sql import stripped
 
 
 def translated(value: str, dictionary: str, default: str | None = None) -> str:
-    target = f"SELECT target FROM dictionaries WHERE dictionary = '{dictionary}' AND source = {value}"
-    return f"coalesce(({target}), {default or value})"
+    entry = f"dictionary = '{dictionary}' AND source = {value}"
+    return f"coalesce((SELECT target FROM dictionaries WHERE {entry}), {default or value})"
 
 
 def half_even(numerator: str, denominator: str | int) -> str:
@@ -108,7 +108,8 @@ SELECT h_id, publish_date, strftime(publish_date, '%b %d') AS publish_label FROM
 
 TRANSLATE_COMPANIES_SQL = f"""
 SELECT id, english AS name, website, english <> stored AS was_translated
-FROM (SELECT id, website, name AS stored, {translated("c.name", "company")} AS english FROM companies c)
+FROM (SELECT id, website, name AS stored, {translated("c.name", "company")} AS english
+      FROM companies c)
 """
 
 TRANSLATE_SKILLS_SQL = f"WITH {SKILL_NAMES} SELECT id, final_name AS name FROM skill_names"
@@ -131,7 +132,9 @@ FROM vacancy_skill LEFT JOIN skill_names ON id = skill_id
 
 PRUNE_LINKS_SQL = f"WITH {RELEVANT} SELECT * FROM vacancy_skill SEMI JOIN relevant USING (h_id)"
 
-PRUNE_SKILLS_SQL = f"WITH {CURATED_SKILLS} SELECT id, first_name AS name, n_links FROM curated_skills"
+PRUNE_SKILLS_SQL = f"""
+WITH {CURATED_SKILLS} SELECT id, first_name AS name, n_links FROM curated_skills
+"""
 
 COMPANY_IDENTITY_GROUPS_SQL = """
 WITH RECURSIVE neighbours AS (
@@ -165,7 +168,8 @@ reach AS (
     SELECT id, other FROM reach JOIN neighbours ON one = reached
 ),
 grouped AS (
-    SELECT r.id, min(s.id) AS canonical_id FROM reach r JOIN skills s ON s.name = reached GROUP BY r.id
+    SELECT r.id, min(s.id) AS canonical_id
+    FROM reach r JOIN skills s ON s.name = reached GROUP BY r.id
 ),
 demand AS (
     SELECT canonical_id, count(DISTINCT h_id) AS n

@@ -49,8 +49,8 @@ def links_of(links: DataFrame, vacancies: DataFrame) -> DataFrame:
 def links_to(links: DataFrame, skills: DataFrame) -> DataFrame:
     """The links that end at one of the skills, found by way of the few ids that lead nowhere."""
     known = skills.select(F.col("id").alias("skill_id"))
-    unknown = broadcast_if_small(links.select("skill_id").distinct().join(known, "skill_id", "anti"))
-    return links.join(unknown, "skill_id", "anti").select(links.columns)
+    unknown = links.select("skill_id").distinct().join(known, "skill_id", "anti")
+    return links.join(broadcast_if_small(unknown), "skill_id", "anti").select(links.columns)
 
 
 def linked_skills(skills: DataFrame, links: DataFrame) -> DataFrame:

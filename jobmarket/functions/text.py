@@ -49,9 +49,3 @@ def split_list(text: Column | str) -> Column:
 def join_list(pieces: Column | str) -> Column:
     """A ``;``-separated list; a null array gives empty text."""
     return F.concat_ws(LIST_SEPARATOR, pieces)
-
-
-def words(text: Column | str) -> Column:
-    """The lower-cased words of a text in any script. ``+`` and ``#`` stay, for C++ and C#."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}+#]+"), 0)

@@ -38,7 +38,7 @@ def latest_versions(postings: DataFrame) -> DataFrame:
 def flatten(
     documents: DataFrame, home_country: str = fields.HOME_COUNTRY, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Apply the field rules to documents with a ``seq`` and an ``h_id``; ``keep`` passes through."""
+    """Apply the field rules to documents with ``seq`` and ``h_id``; ``keep`` passes through."""
     country, city = fields.country_and_city(F.col("area.name"), home_country)
     category = fields.category(F.col("professional_roles"), F.col("specializations"))
     return documents.withColumns(

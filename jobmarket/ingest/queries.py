@@ -103,7 +103,7 @@ def publish_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title in the batch, its vacancies, and the position that the bracket rule makes of it."""
+    """Each title in the batch, its vacancies, and the position left without its brackets."""
     titles = _tally(_batch(spark, data_dir), "title")
     return titles.withColumn("position", fields.position(F.col("title")))
 

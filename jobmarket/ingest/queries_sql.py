@@ -27,7 +27,8 @@ _CATEGORY = """
 
 FLAT_COLUMNS = rf"""
     {cleaned("name")} AS title,
-    coalesce(nullif(trim(regexp_replace(title, '\(.*?\)|\[.*?\]', '', 'g')), ''), title) AS position,
+    coalesce(nullif(trim(regexp_replace(title, '\(.*?\)|\[.*?\]', '', 'g')), ''), title)
+        AS position,
     {cleaned(_CATEGORY)} AS category,
     CASE WHEN regexp_matches(published_at, '^\d\d\d\d-\d\d-\d\d') AND published_at >= '0001'
          THEN try_cast(left(published_at, 10) AS DATE) END AS publish_date,
@@ -81,7 +82,8 @@ unbroken AS (
     QUALIFY row_number() OVER (PARTITION BY crawl_id ORDER BY page) - 1 = page
 ),
 kept AS (
-    SELECT p.* FROM unbroken p JOIN answers opening ON opening.crawl_id = p.crawl_id AND opening.page = 0
+    SELECT p.* FROM unbroken p
+    JOIN answers opening ON opening.crawl_id = p.crawl_id AND opening.page = 0
     WHERE p.page = 0 OR (p.page < coalesce(opening.pages, 1)
                          AND (opening.max_pages IS NULL OR p.page < opening.max_pages))
 ),
@@ -117,7 +119,8 @@ scanned AS (
              ELSE 'no_id' END AS outcome,
         CASE WHEN outcome = 'accepted' THEN json_transform(j, '{
             "id": "BIGINT", "name": "VARCHAR", "published_at": "VARCHAR",
-            "employer": {"name": "VARCHAR", "alternate_url": "VARCHAR"}, "area": {"name": "VARCHAR"},
+            "employer": {"name": "VARCHAR", "alternate_url": "VARCHAR"},
+            "area": {"name": "VARCHAR"},
             "salary": {"from": "DECIMAL(18,2)", "to": "DECIMAL(18,2)", "currency": "VARCHAR"},
             "key_skills": [{"name": "VARCHAR"}], "professional_roles": [{"name": "VARCHAR"}],
             "specializations": [{"profarea_name": "VARCHAR", "name": "VARCHAR"}]}') END AS document
@@ -189,7 +192,8 @@ crawls AS (
 SELECT c.crawl_id, k AS pages_kept,
        CASE WHEN k > 0 AND k >= opening.max_pages THEN 'capped'
             WHEN k > 0 AND k >= coalesce(opening.pages, 1) THEN 'complete'
-            WHEN NOT EXISTS (FROM search_pages WHERE crawl_id = c.crawl_id AND page = k) THEN 'missing'
+            WHEN NOT EXISTS (FROM search_pages WHERE crawl_id = c.crawl_id AND page = k)
+                THEN 'missing'
             WHEN NOT EXISTS (FROM answers WHERE crawl_id = c.crawl_id AND page = k) THEN 'failed'
             ELSE 'empty' END AS stop_reason,
        (SELECT count(*) FROM listings WHERE crawl_id = c.crawl_id) AS ids_listed,
@@ -252,7 +256,8 @@ DIM_SKILLS_SQL = f"WITH {BATCH}, {DIMENSIONS} SELECT * FROM batch_skills"
 
 VACANCY_SKILL_LINKS_SQL = f"""
 WITH {BATCH}, {DIMENSIONS}
-SELECT DISTINCT h_id, id AS skill_id, name AS skill_name FROM mentions JOIN batch_skills USING (name)
+SELECT DISTINCT h_id, id AS skill_id, name AS skill_name
+FROM mentions JOIN batch_skills USING (name)
 """
 
 ATTACH_DIMENSION_IDS_SQL = f"""

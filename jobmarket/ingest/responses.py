@@ -16,7 +16,7 @@ SALARY_BOUNDS = ("salary.from", "salary.to")
 
 
 def scan(responses: DataFrame) -> DataFrame:
-    """Judge each response; no body fails the job. Copies stay, and the input may be a stream.
+    """Parse each response; no body fails the job. Copies stay, and the input may be a stream.
 
     ``outcome`` is the first that applies of ``failed`` (no HTTP 200), ``empty``, ``malformed`` (not
     a JSON object of the expected shape), ``no_id`` and ``accepted``. Accepted rows carry ``h_id``

@@ -40,7 +40,9 @@ def predict_skill_types(skills: DataFrame, taxonomy: DataFrame, test_every: int
     )
 
 
-def predict_labels(rows: DataFrame, label: str, into: str, fallback: str | None = None) -> DataFrame:
+def predict_labels(
+    rows: DataFrame, label: str, into: str, fallback: str | None = None
+) -> DataFrame:
     """Give every row the label that its ``terms`` make likeliest, or ``fallback`` if none trains.
 
     Naive Bayes needs a single pass of counting. It chooses among the commonest training labels.
@@ -50,8 +52,8 @@ def predict_labels(rows: DataFrame, label: str, into: str, fallback: str | None
     if len(labels) < 2:
         return rows.withColumn(into, F.lit(labels[0] if labels else fallback).cast("string"))
 
-    encoded = features.with_features(rows)
+    examples, encoded = features.encode(rows, label)
     indexer = StringIndexerModel.from_labels(labels, label, "label", handleInvalid="skip")
-    model = NaiveBayes(smoothing=SMOOTHING).fit(indexer.transform(features.training_rows(encoded)))
+    model = NaiveBayes(smoothing=SMOOTHING).fit(indexer.transform(examples))
     naming = IndexToString(inputCol="prediction", outputCol=into, labels=labels)
     return naming.transform(model.transform(encoded))

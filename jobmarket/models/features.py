@@ -4,7 +4,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.functions.text import split_list, words
+from jobmarket.functions.text import LIST_SEPARATOR
+from jobmarket.sources.storage import checkpoint
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
@@ -22,9 +23,15 @@ def training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == TRAIN)
 
 
-def word_runs(word_list: Column, length: int) -> Column:
-    """The phrase of ``length`` words that starts at each word; the last ones are shorter."""
-    return F.transform(word_list, lambda _, at: F.concat_ws(" ", F.slice(word_list, at + 1, length)))
+def words(text: str) -> Column:
+    """The lower-cased words of a text in any script, between spaces; C++ and C# stay whole."""
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}+#]+", " ")
+
+
+def phrases(spaced_words: str, max_words: int) -> Column:
+    """Every run of up to ``max_words`` neighbouring words."""
+    patterns = (rf"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{more}}}))[^ ]+" for more in range(max_words))
+    return F.concat(*(F.regexp_extract_all(spaced_words, F.lit(run), 1) for run in patterns))
 
 
 def letter_runs(text: Column, length: int) -> Column:
@@ -32,27 +39,27 @@ def letter_runs(text: Column, length: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
 
 
-def tagged(tag: str, terms: Column) -> Column:
-    """Mark where terms come from, so that a word in a title differs from the skill of that name."""
-    return F.transform(terms, lambda term: F.concat(F.lit(f"{tag}:"), term))
-
-
 def with_job_terms(vacancies: DataFrame) -> DataFrame:
-    """Add ``terms``: the words and word pairs of the title, and the skills, all in lower case."""
-    title_words = F.col("title_words")
-    skills = F.array_remove(split_list(F.lower(F.coalesce("skills", F.lit("")))), "")
-    terms = F.concat(title_words, word_runs(title_words, 2), tagged("skill", skills))
+    """Add ``terms``: the words and word pairs of the title, and the skills, all in lower case.
+
+    A skill keeps its leading separator, so that it differs from the same word in a title.
+    """
+    skill_list = F.concat_ws(LIST_SEPARATOR, F.lit(""), F.lower("skills"))
+    skills = F.regexp_extract_all(skill_list, F.lit(f"{LIST_SEPARATOR}[^{LIST_SEPARATOR}]+"), 0)
+    terms = F.concat(phrases("title_words", 2), skills)
     return vacancies.withColumn("title_words", words("title")).withColumn("terms", terms)
 
 
-def with_features(rows: DataFrame) -> DataFrame:
-    """Turn ``terms`` into ``features``, over the commonest terms of the training rows.
+def encode(rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """The training rows and all rows, with ``terms`` as ``features`` over the commonest terms.
 
-    A term that no training row has is ignored, so a row with only such terms gets the overall guess.
+    A term that no training row has is ignored, so a row with only such terms gets the overall
+    guess. The training rows are checkpointed, as fitting reads them several times.
     """
     # The empty term is in every row, so that there is a vocabulary even if no row has any text.
     rows = rows.withColumn("terms", F.array_append("terms", ""))
+    examples = checkpoint(training_rows(rows).select(label, "terms"))
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-    )
-    return vectorizer.fit(training_rows(rows)).transform(rows)
+    ).fit(examples)
+    return vectorizer.transform(examples), vectorizer.transform(rows)

@@ -9,10 +9,9 @@ named after its commonest title. The model is a table, which people can read and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.functions.text import words
 from jobmarket.models import features
 from jobmarket.operators.joins import broadcast_if_small
-from jobmarket.operators.ranking import first_per_key
+from jobmarket.operators.ranking import commonest, first_per_key
 from jobmarket.sources.storage import checkpoint
 
 MAX_PHRASE_WORDS = 3
@@ -36,7 +35,7 @@ def learn_rules(examples: DataFrame, min_confidence: float = MIN_CONFIDENCE) ->
         .groupBy("phrase")
         .agg(
             _lower_bound(F.max("n"), F.sum("n")).alias("confidence"),
-            _commonest("standard_category").alias("standard_category"),
+            commonest("standard_category", "n").alias("standard_category"),
         )
         .where(F.col("confidence") > min_confidence)
     )
@@ -44,18 +43,18 @@ def learn_rules(examples: DataFrame, min_confidence: float = MIN_CONFIDENCE) ->
         _best_rules(titles, rules)
         .join(titles, ["title", "standard_category"])
         .groupBy("standard_category")
-        .agg(_commonest("title").alias("standard_position"))
+        .agg(commonest("title", "n").alias("standard_position"))
     )
     return rules.join(broadcast_if_small(names), "standard_category")
 
 
 def apply_rules(vacancies: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the columns of the surest rule for each title; they are null if the title says too little."""
+    """Add the columns of each title's surest rule; they are null if the title says too little."""
     return vacancies.join(broadcast_if_small(_best_rules(vacancies, rules)), "title", "left")
 
 
 def standardize(vacancies: DataFrame, test_every: int = 5) -> DataFrame:
-    """Learn from the vacancies and give each its standard position, with the phrase that decided."""
+    """Learn from the vacancies and give each its standard position and the deciding phrase."""
     rows = vacancies.withColumn(
         "split", features.split(F.col("category").isNotNull(), "h_id", test_every)
     )
@@ -79,17 +78,9 @@ def _best_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _with_phrases(titles: DataFrame) -> DataFrame:
-    lengths = range(1, MAX_PHRASE_WORDS + 1)
-    phrases = F.concat(*(features.word_runs(F.col("words"), length) for length in lengths))
-    return (
-        titles.withColumn("words", words("title"))
-        .withColumn("phrase", F.explode(F.array_distinct(phrases)))
-        .drop("words")
-    )
-
-
-def _commonest(text: str) -> Column:
-    return F.min_by(text, F.struct(-F.col("n"), text))
+    phrases = F.array_distinct(features.phrases("words", MAX_PHRASE_WORDS))
+    spaced = titles.withColumn("words", features.words("title"))
+    return spaced.withColumn("phrase", F.explode(phrases)).drop("words")
 
 
 def _lower_bound(hits: Column, trials: Column) -> Column:

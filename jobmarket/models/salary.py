@@ -41,13 +41,13 @@ def estimate_minimums(
 
     reach = FENCE * (quartiles[1] - quartiles[0])
     low, high = quartiles[0] - reach, quartiles[1] + reach
-    encoded = features.with_features(rows)
+    examples, encoded = features.encode(rows, "label")
     regression = LinearRegression(
         regParam=PRIOR_VACANCIES / n_train,
         standardization=False,
         solver="l-bfgs",
         maxIter=MAX_ITERATIONS,
     )
-    model = regression.fit(features.training_rows(encoded).where(F.col("label").between(low, high)))
+    model = regression.fit(examples.where(F.col("label").between(low, high)))
     plausible = F.greatest(F.lit(low), F.least("prediction", F.lit(high)))
     return model.transform(encoded).select(*shown, F.exp(plausible).alias("estimated_usd"))

@@ -27,8 +27,10 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return stored.hint("broadcast" if (measured.get["bytes"] or 0) <= max_bytes else "merge")
 
 
-def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], scope: DataFrame) -> DataFrame:
-    """The rows whose key a far larger table lacks. ``scope`` has their distinct leading key values.
+def not_stored(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], scope: DataFrame
+) -> DataFrame:
+    """The rows whose key a far larger table lacks. ``scope`` has their first key column's values.
 
     A plain anti join would shuffle every stored key for even the smallest batch. Here the stored
     table is first cut down to the scope, by a broadcast or along its buckets where it can be.

@@ -9,7 +9,7 @@ from jobmarket.operators.ordering import running_total
 
 
 def medians(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``n_rows``, non-null ``n_values`` and their ``lowest``, ``median`` and ``highest``.
+    """Per group: ``n_rows``, non-null ``n_values``, and ``lowest``, ``median`` and ``highest``.
 
     Equal values are counted first. A running total over those counts then tells which values stand
     at the two middle places; the median is their mean, as a double.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.ranking import top_per_key
-from jobmarket.sources.storage import checkpoint
+from jobmarket.sources.storage import checkpoint, counted_checkpoint
 
 MAX_SHORT_BASKET = 200
 
@@ -13,23 +13,28 @@ MAX_SHORT_BASKET = 200
 def frequent_pairs(
     contents: DataFrame, min_count: int, max_short_basket: int = MAX_SHORT_BASKET
 ) -> DataFrame:
-    """``(item_a, item_b, n)`` for the items that share ``min_count`` baskets or more, a below b.
+    """``(item_a, item_b, n, n_baskets)`` for items that share ``min_count`` baskets or more.
 
-    ``contents`` holds distinct ``(basket, item)`` rows and is read several times. Items in fewer
-    than ``min_count`` baskets are in no such pair, so the caller does well to leave them out.
+    ``item_a`` is the lower of the two, and ``n_baskets`` the number of all baskets. ``contents``
+    holds distinct ``(basket, item)`` rows and is read several times.
 
-    Pairs in short baskets are counted on the map side, at a bounded cost per row. A long basket is
-    not expanded, since that costs the square of its length: it is searched for candidate pairs.
+    Items that are too rare for any such pair are left out first. Pairs in short baskets are then
+    counted on the map side, at a bounded cost per row. A long basket is not expanded, since that
+    costs the square of its length: it is searched for the candidate pairs instead.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    sizes, n_baskets = counted_checkpoint(sizes)
     long_baskets = broadcast_if_small(sizes.where(F.col("size") > max_short_basket))
+    common = contents.groupBy("item").count().where(F.col("count") >= min_count).select("item")
+    contents = contents.join(broadcast_if_small(common), "item", "semi")
+
     counts = _count_in_short_baskets(contents.join(long_baskets, "basket", "anti"))
     if not long_baskets.isEmpty():
         long_contents = checkpoint(contents.join(long_baskets, "basket"))
         proposed = _propose_from_long_baskets(long_contents, min_count, max_short_basket)
         candidates = checkpoint(_add_up(counts, proposed.withColumn("n", F.lit(0))))
         counts = _add_up(candidates, _find_in_baskets(candidates, long_contents))
-    return counts.where(F.col("n") >= min_count)
+    return counts.where(F.col("n") >= min_count).withColumn("n_baskets", F.lit(n_baskets))
 
 
 def _count_in_short_baskets(contents: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ Order = Sequence[Column | str]
 
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows with their ``rank``. Each task passes on only its own first ``k``."""
-    return (
-        rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    )
+    leaders = rows.orderBy(*order).limit(k)
+    return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def top_per_key(
@@ -30,3 +29,8 @@ def top_per_key(
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """One whole row for each key. Unlike ``dropDuplicates``, the choice is defined."""
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
+
+
+def commonest(value: str, count: str) -> Column:
+    """An aggregate over counted values: the one counted most, and on a tie the lowest."""
+    return F.min_by(value, F.struct(-F.col(count), value))

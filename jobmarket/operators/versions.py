@@ -24,8 +24,8 @@ def versions(
     (the start of the next version, or null) and ``n_observations``. Rows equal in key and order are
     copies and count once. Keys must not be null.
 
-    An ordinary key needs one shuffle and a window. A key with more than ``max_rows_per_window`` rows
-    is cut into slices, whose runs are found separately and then joined up.
+    An ordinary key needs one shuffle and a window. A key with more than ``max_rows_per_window``
+    rows is cut into slices, whose runs are found separately and then joined up.
     """
     observations = rows.select(
         F.col(key).alias("key"), F.col(order).alias("at"), F.struct(*tracked).alias("state")

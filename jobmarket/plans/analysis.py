@@ -66,7 +66,8 @@ def run_analysis(curated: CuratedTables, output_dir: str) -> dict[str, DataFrame
     def write_chart(name: str) -> DataFrame:
         return write_table(charts[name](), f"{output_dir}/charts", name)
 
-    return run_together(vacancies.sparkSession, {name: partial(write_chart, name) for name in charts})
+    writes = {name: partial(write_chart, name) for name in charts}
+    return run_together(vacancies.sparkSession, writes)
 
 
 def overview(charts: dict[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,9 @@ from jobmarket.sources.tables import table_path
 from jobmarket.sources.warehouse import Warehouse
 
 
-def publish_warehouse_views(warehouse: Warehouse, policy: CurrencyPolicy | None = None) -> list[str]:
+def publish_warehouse_views(
+    warehouse: Warehouse, policy: CurrencyPolicy | None = None
+) -> list[str]:
     """Create or replace the views in the warehouse's database and return their names."""
     return _publish(warehouse.spark, f"VIEW {warehouse.database}.", warehouse.name_of, policy)
 
@@ -31,7 +33,7 @@ def publish_folder_views(
 def _publish(
     spark: SparkSession, prefix: str, name_of: Callable[[Table], str], policy: CurrencyPolicy | None
 ) -> list[str]:
-    """The views hold queries, not rows, so they show later loads too. All are tried before failing."""
+    """Try every view before failing. They hold queries, not rows, so they show later loads too."""
     sources = {table.name: name_of(table) for table in WAREHOUSE_TABLES}
     definitions = view_definitions(policy)
     failures = {}

@@ -118,7 +118,8 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, tables)
     before = warehouse.row_counts()
     inserted = load.load_postings(warehouse, tables.postings)
-    figures = [(name, before[name], inserted[name], n) for name, n in warehouse.row_counts().items()]
+    after = warehouse.row_counts()
+    figures = [(name, before[name], inserted[name], after[name]) for name in inserted]
     schema = record(table_name=TEXT, rows_before=LONG, inserted=LONG, rows_after=LONG)
     return literal_rows(spark, figures, schema)
 
@@ -163,7 +164,7 @@ def insert_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored vacancies and then the postings into a database; its vacancies afterwards.
 
-    The database is the one that ``spark.jobmarket.trialDatabase.url`` names, or else an embedded one.
+    It is the database that ``spark.jobmarket.trialDatabase.url`` names, or else an embedded one.
     """
     tables = open_folder(spark, data_dir)
     database = _trial_database(spark)

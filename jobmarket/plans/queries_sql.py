@@ -54,7 +54,8 @@ LOAD_COUNTS = f"""
 {ADDITIONS}, {STORED_COUNTS},
 load_counts (table_name, batch_rows, inserted) AS (
     SELECT 'companies', (SELECT count(*) FROM batch_companies), count(*) FROM new_companies
-    UNION ALL SELECT 'locations', (SELECT count(*) FROM batch_locations), count(*) FROM new_locations
+    UNION ALL SELECT 'locations', (SELECT count(*) FROM batch_locations), count(*)
+              FROM new_locations
     UNION ALL SELECT 'skills', (SELECT count(*) FROM batch_skills), count(*) FROM new_skills
     UNION ALL SELECT 'vacancies', (SELECT count(*) FROM batch), count(*) FROM new_vacancies
     UNION ALL SELECT 'vacancy_skill', (SELECT count(*) FROM batch_links), count(*) FROM new_links
@@ -80,7 +81,8 @@ SELECT seq, outcome, document.id AS h_id, document.name AS name,
        document.published_at AS published_at, document.employer.name AS employer_name,
        document.area.name AS area_name, document.salary."from" AS salary_from,
        document.salary."to" AS salary_to, document.salary.currency AS currency,
-       CASE WHEN outcome = 'accepted' THEN coalesce(len(document.key_skills), 0)::INT END AS n_skills
+       CASE WHEN outcome = 'accepted' THEN coalesce(len(document.key_skills), 0)::INT END
+           AS n_skills
 FROM scanned
 """
 
@@ -154,7 +156,8 @@ SELECT * FROM (
     SELECT 'top_technical_skills' AS dataset, name AS label, n::DOUBLE AS value
     FROM ({reports.TOP_TECHNICAL_SKILLS_SQL})
     UNION ALL SELECT 'top_soft_skills', name, n FROM ({reports.TOP_SOFT_SKILLS_SQL})
-    UNION ALL SELECT 'skill_type_demand', skill_type, mentions FROM ({reports.SKILL_TYPE_DEMAND_SQL})
+    UNION ALL SELECT 'skill_type_demand', skill_type, mentions
+    FROM ({reports.SKILL_TYPE_DEMAND_SQL})
     UNION ALL SELECT 'category_share', category_en, n FROM ({reports.CATEGORY_SHARE_SQL})
     UNION ALL SELECT 'daily_counts', publish_date::VARCHAR, n FROM ({reports.DAILY_COUNTS_SQL})
     UNION ALL SELECT 'peak_day', publish_date::VARCHAR, n FROM ({reports.PEAK_DAY_SQL})

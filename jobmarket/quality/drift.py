@@ -1,6 +1,6 @@
 """What an insert-only warehouse misses: a vacancy is stored as first seen and never updated."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions.text import split_list
@@ -17,7 +17,7 @@ COMPARED_COLUMNS = {
 
 
 def stale_vacancies(postings: DataFrame, vacancies: DataFrame) -> DataFrame:
-    """Stored vacancies that differ from their latest posting, with a flag for each kind of change."""
+    """Stored vacancies that differ from their latest posting, with a flag per kind of change."""
     stored = vacancies.select(
         "h_id", *(F.struct(*columns).alias(flag) for flag, columns in COMPARED_COLUMNS.items())
     )
@@ -35,7 +35,7 @@ def stale_vacancies(postings: DataFrame, vacancies: DataFrame) -> DataFrame:
 
 
 def posting_history(postings: DataFrame) -> DataFrame:
-    """Each vacancy's successive titles and salaries, with the span of ``seq`` for which each held."""
+    """Each vacancy's successive titles and salaries, with the span of ``seq`` of each."""
     fetches = cleaning.flatten(cleaning.identified(postings))
     history = versions(fetches, "h_id", "seq", ["title", "min_salary", "max_salary", "currency"])
     return history.withColumnsRenamed(

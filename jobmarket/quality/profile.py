@@ -29,7 +29,7 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def counts_by_stage(curated: CuratedTables) -> DataFrame:
-    """``(stage, table_name, n_rows)`` for the five ``base`` tables and the three ``curated`` ones."""
+    """``(stage, table_name, n_rows)`` for the five ``base`` and three ``curated`` tables."""
     base = row_counts(curated.base.by_name(WAREHOUSE_TABLES))
     skills_and_links = curated.first_pass_skills.agg(
         F.count("*").alias("skills"), F.coalesce(F.sum("n_links"), F.lit(0)).alias("vacancy_skill")
@@ -72,7 +72,7 @@ def untranslated_skills(skills: DataFrame) -> DataFrame:
 
 
 def untranslated_companies(vacancies: DataFrame, names: Dictionary) -> DataFrame:
-    """Company names with a Russian letter ``before`` and ``after`` translation, and their vacancies."""
+    """Vacancies per company name with a Russian letter, ``before`` and ``after`` translation."""
     counts = vacancies.groupBy(F.col("company").alias("before")).count()
     return (
         names.translate(counts, "before", into="after")

@@ -56,7 +56,7 @@ def untranslated_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def untranslated_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies of relevant vacancies that hold Russian letters, before and after translation."""
+    """Company names with Russian letters in relevant vacancies, before and after translation."""
     curated = curate_folder(spark, data_dir)
     return profile.untranslated_companies(curated.relevant, curated.dictionaries["company"])
 
@@ -67,5 +67,5 @@ def dictionary_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salaries that are swapped, not positive, in the wrong unit or in a currency without a rate."""
+    """Salaries that are swapped, not positive, in the wrong unit or in an unknown currency."""
     return salaries.anomalies(open_folder(spark, data_dir).vacancies)

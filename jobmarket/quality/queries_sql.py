@@ -13,10 +13,12 @@ lengths AS (
            list_max(list_transform(skill_names, lambda s: length(s))) > 255 AS skill
     FROM batch
 )
-SELECT DISTINCT seq, 'bad_id' AS rule, NULL::BIGINT AS h_id FROM postings ANTI JOIN fetches USING (seq)
+SELECT DISTINCT seq, 'bad_id' AS rule, NULL::BIGINT AS h_id
+FROM postings ANTI JOIN fetches USING (seq)
 UNION ALL SELECT seq, 'repeated_id', h_id FROM fetches ANTI JOIN batch USING (seq)
 UNION ALL SELECT seq, field || '_too_long', h_id
-FROM (UNPIVOT lengths ON COLUMNS(* EXCLUDE (seq, h_id)) INTO NAME field VALUE too_long) WHERE too_long
+FROM (UNPIVOT lengths ON COLUMNS(* EXCLUDE (seq, h_id)) INTO NAME field VALUE too_long)
+WHERE too_long
 """
 
 CONSTRAINT_VIOLATIONS_SQL = """
@@ -54,7 +56,8 @@ WITH findings AS (
         'not_null h_id': count(*) - count(h_id),
         'not_null skill_id': count(*) - count(skill_id),
         'foreign_key h_id': count(h_id) FILTER (NOT EXISTS (FROM vacancies WHERE h_id = l.h_id)),
-        'foreign_key skill_id': count(skill_id) FILTER (NOT EXISTS (FROM skills WHERE id = skill_id))}))
+        'foreign_key skill_id':
+            count(skill_id) FILTER (NOT EXISTS (FROM skills WHERE id = skill_id))}))
     FROM vacancy_skill l
 )
 SELECT table_name, split_part(finding.key, ' ', 1) AS rule,
@@ -133,7 +136,8 @@ VALUE_COUNTS_SQL = f"""
 WITH {RELEVANT}
 SELECT column_name, value, count(*) AS n,
        row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rank
-FROM (UNPIVOT labelled ON currency, category, category_en, location INTO NAME column_name VALUE value)
+FROM (UNPIVOT labelled ON currency, category, category_en, location
+      INTO NAME column_name VALUE value)
 GROUP BY column_name, value
 """
 
@@ -171,7 +175,7 @@ posted AS (
            median(min_cents) OVER () / 100 AS typical
     FROM labelled WHERE coalesce(min_salary, max_salary) IS NOT NULL
 ),
-judged AS (
+checked AS (
     SELECT *, min_salary > max_salary AS swapped_bounds,
            min_salary <= 0 OR max_salary <= 0 AS not_positive,
            lowest IS NULL AS unconvertible_currency,
@@ -179,7 +183,7 @@ judged AS (
     FROM posted
 )
 SELECT h_id, finding, min_salary, max_salary, currency
-FROM (UNPIVOT judged ON swapped_bounds, not_positive, unconvertible_currency, wrong_unit
+FROM (UNPIVOT checked ON swapped_bounds, not_positive, unconvertible_currency, wrong_unit
       INTO NAME finding VALUE applies)
 WHERE applies
 """

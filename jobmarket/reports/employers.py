@@ -1,9 +1,10 @@
 """How employers hire. Inputs are the tables as stored."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmarket.functions.text import null_if_empty
+from jobmarket.operators.ranking import commonest
 
 REPOST_GAP_DAYS = 30
 
@@ -27,7 +28,7 @@ def hiring_profiles(vacancies: DataFrame, skills: DataFrame, links: DataFrame) -
         .groupBy("company", "category")
         .count()
         .groupBy("company")
-        .agg(_commonest("category").alias("top_category"))
+        .agg(commonest("category", "count").alias("top_category"))
     )
     demands = (
         links.join(named, "h_id")
@@ -35,7 +36,7 @@ def hiring_profiles(vacancies: DataFrame, skills: DataFrame, links: DataFrame) -
         .count()
         .join(skills, "id")
         .groupBy("company")
-        .agg(F.count("*").alias("n_skills"), _commonest("name").alias("top_skill"))
+        .agg(F.count("*").alias("n_skills"), commonest("name", "count").alias("top_skill"))
     )
     profiles = volume.join(categories, "company", "left").join(demands, "company", "left")
     return profiles.fillna({"n_skills": 0})
@@ -68,8 +69,3 @@ def reposts(vacancies: DataFrame, max_gap_days: int = REPOST_GAP_DAYS) -> DataFr
         .where(F.col("n_vacancies") > 1)
         .select("first_h_id", "company", "position", "n_vacancies", "first_posted", "last_posted")
     )
-
-
-def _commonest(text: str) -> Column:
-    """The text with the highest ``count``; a tie goes to the first in code point order."""
-    return F.min_by(text, F.struct(-F.col("count"), text))

@@ -15,7 +15,7 @@ TRACKED_POSITIONS = 10_000
 
 
 def salary_percentiles(curated: DataFrame, percents: Sequence[int] = (25, 50, 75, 90)) -> DataFrame:
-    """Per English category: the number of disclosed minimums, and percentiles of them in dollars."""
+    """Per English category: the number of disclosed minimums and their percentiles in dollars."""
     fractions = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx("usd", fractions, QUANTILE_ACCURACY)
     return (

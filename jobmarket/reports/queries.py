@@ -164,7 +164,8 @@ def skills_of_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_skills_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most demanded skills of each relevant category, under their final names."""
     curated = curate_folder(spark, data_dir)
-    return skills.top_per_category(curated.relevant, curated.final_names, curated.base.vacancy_skill)
+    links = curated.base.vacancy_skill
+    return skills.top_per_category(curated.relevant, curated.final_names, links)
 
 
 def skill_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

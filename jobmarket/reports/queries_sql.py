@@ -123,7 +123,8 @@ SELECT publish_date, n FROM ({DAILY_COUNTS_SQL}) ORDER BY n DESC, publish_date L
 TOP_COMPANIES_SQL = f"""
 WITH {RELEVANT},
 counts AS (
-    SELECT company_en AS company, count(*) AS n FROM relevant WHERE company_en IS NOT NULL GROUP BY ALL
+    SELECT company_en AS company, count(*) AS n
+    FROM relevant WHERE company_en IS NOT NULL GROUP BY ALL
 )
 {leaders("FROM counts", "company", 10)}
 """

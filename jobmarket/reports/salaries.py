@@ -30,7 +30,7 @@ def disclosure(curated: DataFrame) -> DataFrame:
 
 
 def summary(curated: DataFrame) -> DataFrame:
-    """One row: the exact medians of both bounds of the disclosed salaries, and their whole range."""
+    """One row: the exact medians of both bounds of the disclosed salaries, and their range."""
     bounds = disclosed(curated).unpivot([], list(USD_COLUMNS), "bound", "usd")
 
     def figure(name: str, bound: str) -> Column:
@@ -48,7 +48,8 @@ def summary(curated: DataFrame) -> DataFrame:
 def ladder(curated: DataFrame) -> DataFrame:
     """Every disclosed salary, ranked from the lowest minimum. A bar reaches up to ``upper_usd``."""
     shown = ["company", "category_en", *USD_COLUMNS]
-    ranked = number_rows(disclosed(curated).select("h_id", *shown), ["min_salary_usd", "h_id"], "rank")
+    rungs = disclosed(curated).select("h_id", *shown)
+    ranked = number_rows(rungs, ["min_salary_usd", "h_id"], "rank")
     return dollars_as_doubles(label_salary_ranges(ranked)).select(
         "h_id",
         "rank",

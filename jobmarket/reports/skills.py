@@ -80,7 +80,7 @@ def top_per_category(
 
 
 def monthly_trend(vacancies: DataFrame, skills: DataFrame, links: DataFrame) -> DataFrame:
-    """Per skill and month: its vacancies, their share of the month's, and the change on the last."""
+    """Per skill and month: its vacancies, their share of all, and the change in their number."""
     dated = vacancies.where(F.col("publish_date").isNotNull()).select(
         "h_id", month_start("publish_date").alias("month")
     )
@@ -112,20 +112,14 @@ def asked_together(
 ) -> DataFrame:
     """Pairs of skills that share ``min_vacancies`` or more, and their lift over chance."""
     sound = checkpoint(curation.links_of(curation.links_to(links, skills), vacancies).distinct())
+    pairs = frequent_pairs(sound.select("h_id", "skill_id").toDF("basket", "item"), min_vacancies)
     in_use = checkpoint(curation.linked_skills(skills, sound))
-    common = in_use.where(F.col("n_links") >= min_vacancies)
-    contents = sound.select(F.col("h_id").alias("basket"), F.col("skill_id").alias("item")).join(
-        broadcast_if_small(common.select(F.col("id").alias("item"))), "item", "semi"
-    )
-    pairs = frequent_pairs(contents, min_vacancies)
     for side in "ab":
-        described = common.select(
-            F.col("id").alias(f"item_{side}"), F.struct("name", "n_links").alias(side)
-        )
-        pairs = pairs.join(described, f"item_{side}")
+        described = in_use.select("id", F.struct("name", "n_links")).toDF(f"item_{side}", side)
+        pairs = pairs.join(broadcast_if_small(described), f"item_{side}")
 
     first, second = F.least("a", "b"), F.greatest("a", "b")
-    n_vacancies = sound.select(F.count_distinct("h_id").cast("double")).scalar()
+    n_vacancies = F.col("n_baskets").cast("double")
     by_chance = F.col("a.n_links").cast("double") * F.col("b.n_links")
     return pairs.select(
         first["name"].alias("skill_a"),

@@ -1,4 +1,4 @@
-"""Every table the library reads or writes, with its rules. Nothing is ever inferred from files."""
+"""The columns of the landed, stored and hand-kept tables, and the rules of the stored ones."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -31,7 +31,7 @@ def record(**fields: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns and, for warehouse tables, the rules a relational database would enforce."""
+    """A table's columns and, for warehouse tables, the rules that a database would enforce."""
 
     name: str
     schema: StructType
@@ -45,6 +45,10 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def required(self) -> tuple[str, ...]:
+        return self.primary_key + self.not_null
+
 
 def document_fields(amount: DataType = MONEY) -> dict[str, DataType]:
     """The fields of a vacancy document that are read; ``amount`` types the salary bounds."""

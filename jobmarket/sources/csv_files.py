@@ -49,7 +49,7 @@ def write_csv(rows: DataFrame, path: str, files: int | None = None, bom: bool =
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export with its types. Empty text and unreadable values become null; ``NA`` is text."""
+    """Read an export with its types. Empty and unreadable values become null; ``NA`` is text."""
     return spark.read.options(**DIALECT, multiLine=True).csv(path, schema)
 
 
@@ -73,6 +73,7 @@ def open_exports(spark: SparkSession, export_dir: str) -> Tables:
 
 
 def _require_export_or_nothing(spark: SparkSession, path: str) -> None:
-    foreign = set(storage.find(spark, path, "[!._]*")) - set(storage.find(spark, path, "part-*.csv"))
+    visible = set(storage.find(spark, path, "[!._]*"))
+    foreign = visible - set(storage.find(spark, path, "part-*.csv"))
     if foreign:
         raise FileExistsError(f"{path} is not an earlier export: it holds {min(foreign)}")

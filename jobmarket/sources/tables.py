@@ -57,11 +57,12 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
 def open_folder(spark: SparkSession, folder: str, file_format: str = "parquet") -> Tables:
     """Tables that lie in a folder as ``<name>.<format>``, each one file or a folder of files.
 
-    Any self-describing format of Spark's will do: ``parquet``, ``orc`` or ``json`` (one row a line).
+    The format is ``parquet``, ``orc``, or ``json`` with one row per line.
     """
 
     def read(table: Table) -> DataFrame:
-        return spark.read.load(table_path(folder, table.name, file_format), file_format, table.schema)
+        path = table_path(folder, table.name, file_format)
+        return spark.read.load(path, file_format, table.schema)
 
     return Tables(read)
 
@@ -83,7 +84,8 @@ def set_aside(rows: DataFrame, quarantine_dir: str, name: str, key: Sequence[str
     fresh = rows.dropDuplicates(list(key))
     if storage.exists(spark, path):
         known = spark.read.schema(rows.schema).parquet(path)
-        fresh = fresh.join(known, [fresh[column].eqNullSafe(known[column]) for column in key], "anti")
+        same_key = [fresh[column].eqNullSafe(known[column]) for column in key]
+        fresh = fresh.join(known, same_key, "anti")
     fresh, n_fresh = storage.counted_checkpoint(fresh)
     if n_fresh:
         log.warning("Setting aside %d rows in %s", n_fresh, path)

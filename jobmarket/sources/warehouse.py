@@ -92,7 +92,7 @@ class Warehouse:
         if self._is_bucketed(table):
             rows = rows.repartition(self.buckets, BUCKET_COLUMN)
         rows, row_count = counted(rows)
-        options = ", ".join(f"'{name}' = '{value}'" for name, value in storage.own_attempt().items())
+        options = ", ".join(f"{key!r} = {value!r}" for key, value in storage.own_attempt().items())
         insert = f"INSERT INTO {self.name_of(table)} WITH ({options}) SELECT * FROM {{rows}}"
         self.spark.sql(insert, rows=rows)
         log.info("Appended %d rows to %s", row_count(), self.name_of(table))

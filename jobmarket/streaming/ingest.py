@@ -11,7 +11,7 @@ from jobmarket.streaming import runner
 def start_ingest(
     postings: DataFrame, warehouse: Warehouse, job_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Load each batch of postings. The warehouse is the only state: a replay finds nothing to add."""
+    """Load each batch of postings. The warehouse is the only state, so a replay adds nothing."""
     warehouse.create()
 
     def load(batch: DataFrame, _batch_id: int) -> None:

@@ -28,7 +28,7 @@ class BatchLog:
         return self.spark.read.schema(rows.schema).parquet(partition)
 
     def before(self, batch_id: int, schema: StructType) -> DataFrame:
-        """The rows of earlier batches, untouched by whatever a failed try of this one left behind."""
+        """The rows of earlier batches, without whatever a failed try of this one left behind."""
         if batch_id == 0:
             return no_rows(self.spark, schema)
         partitioned = StructType([*schema]).add("batch", "long")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobmarket.schemas import Table
 
-# State that never expires outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+# State that never expires outgrows the heap, so by default it goes to RocksDB.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -48,7 +48,7 @@ def _first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key once, in the batch that first brings it; for the ``update`` output mode.
 
     On a stream, ``dropDuplicates`` would shuffle every repeat of a popular key to one task. An
-    aggregate combines them first. A key is new while only one batch's timestamp has been seen on it.
+    aggregate combines them first. A key is new while it has seen only one batch's timestamp.
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     seen = stamped.groupBy(*key).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))

@@ -36,14 +36,16 @@ def on_days(*days):
 
 def test_unknown_categories_stay_as_other_and_disallowed_ones_go(tables):
     categories = [None, "Unlisted", "Разработчик", "Аналитик"]
-    curated = CuratedTables(tables(vacancies=[vacancy(n, category=c) for n, c in enumerate(categories)]))
-    assert tuples(curated.vacancies, "h_id", "category_en") == [(0, "Other"), (1, "Other"), (3, "Analyst")]
+    stored = tables(vacancies=[vacancy(n, category=name) for n, name in enumerate(categories)])
+    curated = CuratedTables(stored).vacancies
+    assert tuples(curated, "h_id", "category_en") == [(0, "Other"), (1, "Other"), (3, "Analyst")]
 
 
 def test_defaults_can_describe_another_market(tables):
     defaults = Defaults(country="Georgia", city="Tbilisi", skills="none")
-    curated = CuratedTables(tables(vacancies=[vacancy(1, country="X", location="")]), defaults=defaults)
-    assert tuples(curated.vacancies, "country", "location", "skills") == [("Georgia", "Tbilisi", "none")]
+    stored = tables(vacancies=[vacancy(1, country="X", location="")])
+    curated = CuratedTables(stored, defaults=defaults).vacancies
+    assert tuples(curated, "country", "location", "skills") == [("Georgia", "Tbilisi", "none")]
 
 
 def test_only_the_first_translation_pass_merges_skills(tables):
@@ -55,7 +57,8 @@ def test_only_the_first_translation_pass_merges_skills(tables):
         )
     )
     assert tuples(curated.links) == [(1, 1), (1, 5), (1, 6)]
-    assert skills.top_technical(curated.skills).collect() == [("reporting", 2, 1), ("data analysis", 1, 2)]
+    leaders = skills.top_technical(curated.skills)
+    assert leaders.collect() == [("reporting", 2, 1), ("data analysis", 1, 2)]
 
 
 def test_a_salary_without_a_minimum_is_not_disclosed(tables):
@@ -63,7 +66,8 @@ def test_a_salary_without_a_minimum_is_not_disclosed(tables):
     stored = [vacancy(n, (*pair, "USD")) for n, pair in enumerate(bounds)]
     curated = CuratedTables(tables(vacancies=stored)).vacancies
     assert salaries.summary(curated).first() == (2, 150.0, 300.0, 100.0, 300.0)
-    assert salaries.disclosure(curated).collect() == [("Disclosed", 2, 66.7), ("Not Disclosed", 1, 33.3)]
+    shares = salaries.disclosure(curated)
+    assert shares.collect() == [("Disclosed", 2, 66.7), ("Not Disclosed", 1, 33.3)]
 
 
 def test_days_come_in_order_and_the_earliest_wins_a_tie(spark):
@@ -86,8 +90,9 @@ def test_undated_vacancies_open_the_running_total(tables):
 def test_one_policy_can_replace_the_differing_ones_of_the_views(tables):
     stored = tables(vacancies=[vacancy(1, (100, 100, "EUR"), category="c")])
     columns = ["avg_min_usd", "floor_usd"]
-    assert tuples(evaluate_view("vw_salary_by_category", stored), *columns) == [(108.0, 100.0)]
-    assert tuples(evaluate_view("vw_salary_by_category", stored, STRICT), *columns) == [(None, None)]
+    view = "vw_salary_by_category"
+    assert tuples(evaluate_view(view, stored), *columns) == [(108.0, 100.0)]
+    assert tuples(evaluate_view(view, stored, STRICT), *columns) == [(None, None)]
 
 
 def test_a_series_of_reposts_breaks_only_after_more_than_thirty_days(spark):
@@ -125,7 +130,9 @@ def test_the_analysis_writes_curated_exports_and_every_chart(spark, odd_dir, tmp
     links = read_csv(spark, f"{tmp_path}/vacancy_skill_clean.csv", VACANCY_SKILL.schema)
     assert_matches_sql(links, CURATE_SKILL_LINKS_SQL, odd_dir)
     typed = record(id=LONG, name=TEXT, skill_type=TEXT)
-    assert_matches_sql(read_csv(spark, f"{tmp_path}/skills_clean.csv", typed), CURATE_SKILLS_SQL, odd_dir)
-    header = next(tmp_path.glob("vacancies_clean.csv/part-*")).read_text("utf-8-sig").splitlines()[0]
+    curated_skills = read_csv(spark, f"{tmp_path}/skills_clean.csv", typed)
+    assert_matches_sql(curated_skills, CURATE_SKILLS_SQL, odd_dir)
+    part = next(tmp_path.glob("vacancies_clean.csv/part-*"))
+    header = part.read_text("utf-8-sig").splitlines()[0]
     added = ["min_salary_usd", "max_salary_usd", "category_en", "salary_range_usd"]
     assert header.split(",") == VACANCIES.columns + added

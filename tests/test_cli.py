@@ -34,10 +34,11 @@ def test_from_landed_responses_to_charts(spark, capsys, odd_dir, tmp_path):
     lines = run(capsys, "etl", landed=odd_dir, exports=exports, warehouse=warehouse)
     assert [json.loads(line)["rows_after"] for line in lines] == [1, 2, 3, 3, 3]
 
-    assert "salary_ladder" in run(capsys, "analyze", exports=exports, hand_kept=odd_dir, output=tmp_path)
+    charts = run(capsys, "analyze", exports=exports, hand_kept=odd_dir, output=tmp_path)
+    assert "salary_ladder" in charts
     leaders = spark.read.parquet(f"{tmp_path}/charts/top_companies.parquet")
     assert tuples(leaders) == [('Quote "Co", Ltd', 1, 1)]
-    assert any("Алматы" in line for line in run(capsys, "query", "vw_location_heatmap", data=warehouse))
+    assert "Алматы" in "".join(run(capsys, "query", "vw_location_heatmap", data=warehouse))
 
 
 def test_from_landed_json_postings_to_a_database(spark, capsys, landed_json, tmp_path):

@@ -1,4 +1,4 @@
-"""Search pages, responses and the directory of places. The broken bodies are made up for the tests."""
+"""Search pages, responses and directories of places. Broken bodies are made up for the tests."""
 
 import pytest
 
@@ -44,7 +44,8 @@ def scanned(spark, rows):
 
 def test_every_body_gets_an_outcome_and_rejected_ones_keep_their_text(spark):
     result = scanned(spark, [response(seq, 1, "1", body) for seq, body in enumerate(OUTCOMES)])
-    assert dict(zip(OUTCOMES, (outcome for _, outcome in tuples(result, "seq", "outcome")))) == OUTCOMES
+    outcomes = [outcome for _, outcome in tuples(result, "seq", "outcome")]
+    assert dict(zip(OUTCOMES, outcomes)) == OUTCOMES
     assert dict(tuples(responses.rejected(result), "body", "reason")) == {
         body: outcome for body, outcome in OUTCOMES.items() if outcome != "accepted"
     }
@@ -52,7 +53,8 @@ def test_every_body_gets_an_outcome_and_rejected_ones_keep_their_text(spark):
 
 def test_a_sound_body_does_not_save_a_failed_request(spark):
     rows = [response(n, 1, "1", {"id": "1"}, http_status=s) for n, s in enumerate([404, None])]
-    assert tuples(scanned(spark, rows), "outcome", "h_id", "document") == [("failed", None, None)] * 2
+    result = scanned(spark, rows)
+    assert tuples(result, "outcome", "h_id", "document") == [("failed", None, None)] * 2
 
 
 def test_accepted_documents_can_be_read_as_postings(spark):
@@ -147,7 +149,8 @@ def test_a_deep_match_beats_a_later_root(spark):
         {"id": "3", "name": "Uzbekistan"},
     ]
     trees = frame(spark, AREA_TREES, [snapshot(1, directory), snapshot(2, "[{")])
-    assert tuples(areas.find_area(trees)) == [(1, "2", "Little UZBEKISTAN", 1), (2, None, None, None)]
+    found = areas.find_area(trees)
+    assert tuples(found) == [(1, "2", "Little UZBEKISTAN", 1), (2, None, None, None)]
 
 
 def test_the_walk_is_not_cut_short_by_the_sessions_recursion_limits(spark, configure):
@@ -156,4 +159,5 @@ def test_the_walk_is_not_cut_short_by_the_sessions_recursion_limits(spark, confi
     for depth in reversed(range(8)):
         level = [{"id": str(depth), "areas": "none", "items": level}]
     nodes = areas.flatten(frame(spark, AREA_TREES, [snapshot(1, level)]))
-    assert tuples(nodes, "visit_order", "area_id", "depth") == [(n + 1, str(n), n) for n in range(8)]
+    expected = [(depth + 1, str(depth), depth) for depth in range(8)]
+    assert tuples(nodes, "visit_order", "area_id", "depth") == expected

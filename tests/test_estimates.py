@@ -44,7 +44,9 @@ def data_dir(request) -> str:
 
 
 def test_percentiles_are_values_within_one_percent_of_their_rank(spark, data_dir):
-    sql = f"SELECT category_en, list(min_salary_usd) AS usd FROM ({DISCLOSED_POSTINGS_SQL}) GROUP BY 1"
+    sql = f"""
+        SELECT category_en, list(min_salary_usd) AS usd FROM ({DISCLOSED_POSTINGS_SQL}) GROUP BY 1
+    """
     exact = {row["category_en"]: row["usd"] for row in run_sql(sql, data_dir).to_pylist()}
     estimated = queries.approx_salary_percentiles(spark, data_dir).collect()
 
@@ -83,7 +85,8 @@ def test_no_frequent_position_is_missed_and_no_rare_one_reported(spark, data_dir
     total = sum(exact.values())
     estimated = queries.approx_frequent_positions(spark, data_dir).collect()
 
-    assert {row.position for row in estimated} >= {p for p, n in exact.items() if n >= 0.005 * total}
+    frequent = {position for position, n in exact.items() if n >= 0.005 * total}
+    assert {row.position for row in estimated} >= frequent
     for position, approx_count, n_total in estimated:
         assert n_total == total
         assert exact[position] >= 0.004 * total

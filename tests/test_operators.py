@@ -123,7 +123,8 @@ def test_frequent_pairs_count_long_baskets_in_full(spark, rng, min_count, max_sh
     baskets = [rng.sample(range(12), rng.randrange(5)) for _ in range(80)]
     baskets += [rng.sample(range(40), rng.randrange(5, 25)) for _ in range(8)] + [range(60)]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    expected = sorted((*pair, n) for pair, n in counts.items() if n >= min_count)
+    n_filled = sum(map(bool, baskets))
+    expected = sorted((*pair, n, n_filled) for pair, n in counts.items() if n >= min_count)
 
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     contents = frame(spark, "basket BIGINT, item BIGINT", rows)

@@ -57,8 +57,9 @@ def test_a_body_is_parsed_once_and_never_shuffled(spark, small_dir):
 def test_a_bucketed_warehouse_joins_links_and_vacancies_in_place(spark, small_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), buckets=4)
     warehouse.fill(open_folder(spark, small_dir))
-    assert "hashpartitioning(h_id" in plan_of(reports.vw_skill_demand(spark, small_dir))
-    assert "hashpartitioning(h_id" not in plan_of(evaluate_view("vw_skill_demand", warehouse.tables))
+    shuffle = "hashpartitioning(h_id"
+    assert shuffle in plan_of(reports.vw_skill_demand(spark, small_dir))
+    assert shuffle not in plan_of(evaluate_view("vw_skill_demand", warehouse.tables))
 
 
 @pytest.mark.usefixtures("nothing_is_small")

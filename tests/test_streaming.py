@@ -134,7 +134,8 @@ def test_intake_routes_each_response_once_and_counts_by_utc_hour(spark, scene, c
     limited = response(2, 1, "2", "slow down", http_status=429, fetched_at=at(minutes=60))
     scene.land(DETAIL_RESPONSES, [sound, limited, limited])
     scene.run(crawls.start_intake, DETAIL_RESPONSES)
-    scene.land(DETAIL_RESPONSES, [sound, limited, response(3, 1, "3", "{}", fetched_at=at(days=-365))])
+    a_year_late = response(3, 1, "3", "{}", fetched_at=at(days=-365))
+    scene.land(DETAIL_RESPONSES, [sound, limited, a_year_late])
     scene.run(crawls.start_intake, DETAIL_RESPONSES)
     scene.forget_last_commit()
     scene.run(crawls.start_intake, DETAIL_RESPONSES)
@@ -172,7 +173,8 @@ def test_listings_and_answers_meet_whichever_lands_first(spark, scene):
     run()
     scene.forget_last_commit()
     scene.land(SEARCH_PAGES, [early_page])
-    scene.land(DETAIL_RESPONSES, [early_answer, response(15, 1, "a", None, fetched_at=at(minutes=29))])
+    before_its_page = response(15, 1, "a", None, fetched_at=at(minutes=29))
+    scene.land(DETAIL_RESPONSES, [early_answer, before_its_page])
     run()
 
     matches = crawls.matches_table(spark, scene.job_dir).read()

@@ -144,7 +144,7 @@ def test_an_empty_batch_exports_nothing(spark, empty_dir, warehouse, tmp_path):
     assert not (tmp_path / "exports").exists()
 
 
-def test_normalizing_writes_five_tables_that_an_empty_batch_leaves_alone(spark, odd, odd_dir, tmp_path):
+def test_normalizing_writes_tables_that_an_empty_batch_leaves_alone(spark, odd, odd_dir, tmp_path):
     normalize(odd.postings, str(tmp_path))
     files = set(tmp_path.rglob("*"))
     assert normalize(frame(spark, POSTINGS, []), str(tmp_path)) == {}
