@@ -93,7 +93,7 @@ def _sync(arguments: Namespace) -> None:
 
 def _analyze(arguments: Namespace) -> None:
     """Curate the exports or the warehouse, and write the data behind every chart."""
-    spark = _session()
+    spark = _session(arguments)
     if arguments.exports:
         base = open_exports(spark, arguments.exports)
     else:
@@ -108,8 +108,8 @@ def _analyze(arguments: Namespace) -> None:
 
 
 def _query(arguments: Namespace) -> None:
-    """Run a ready-made query on a folder of Parquet tables, and show or write its result."""
-    result = all_queries()[arguments.name](_session(), arguments.data)
+    """Run a ready-made query on folders of Parquet tables, and show or write its result."""
+    result = all_queries()[arguments.name](_session(arguments), ",".join(arguments.data))
     if arguments.output is None:
         result.show(arguments.rows, truncate=60)
     elif arguments.csv:
@@ -124,18 +124,20 @@ def _queries(_arguments: Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _session(arguments: Namespace) -> SparkSession:
+    settings = dict(setting.split("=", 1) for setting in arguments.conf)
+    return SparkSession.getActiveSession() or build_session(settings=settings)
 
 
 def _warehouse(arguments: Namespace) -> Warehouse:
-    return Warehouse(_session(), arguments.warehouse, arguments.database, arguments.buckets)
+    spark = _session(arguments)
+    return Warehouse(spark, arguments.warehouse, arguments.database, arguments.buckets)
 
 
 def _landed_stream(arguments: Namespace, table: Table) -> DataFrame:
     landing_dir = table_path(arguments.landed, table.name, arguments.format)
     return runner.read_landed(
-        _session(), table, landing_dir, arguments.format, arguments.files_per_batch
+        _session(arguments), table, landing_dir, arguments.format, arguments.files_per_batch
     )
 
 
@@ -158,6 +160,9 @@ def _parser() -> ArgumentParser:
     streamed.add_argument("--files-per-batch", type=int)
 
     parser = ArgumentParser(prog="jobmarket", description="Job-posting analytics on Spark.")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
@@ -182,7 +187,7 @@ def _parser() -> ArgumentParser:
 
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="folder of <table>.parquet tables")
+    query.add_argument("--data", required=True, nargs="+", help="folders of <table>.parquet tables")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     query.add_argument("--output", help="folder to write the whole result to instead")
     query.add_argument("--csv", action="store_true", help="write CSV rather than Parquet")

@@ -83,6 +83,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names of the entries of a folder that match a glob pattern."""
     file_system, path = _resolve(spark, folder)

@@ -13,6 +13,9 @@ from jobmarket.sources import storage
 
 log = logging.getLogger(__name__)
 
+# A JSON line that is not a row of its table would otherwise pass as nulls, and its content be lost.
+READ_OPTIONS = {"mode": "FAILFAST"}
+
 
 class Tables:
     """Tables as attributes, such as ``tables.vacancies``.
@@ -57,12 +60,14 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
 def open_folder(spark: SparkSession, folder: str, file_format: str = "parquet") -> Tables:
     """Tables that lie in a folder as ``<name>.<format>``, each one file or a folder of files.
 
-    The format is ``parquet``, ``orc``, or ``json`` with one row per line.
+    The format is ``parquet``, ``orc``, or ``json`` with one row per line. Given several folders
+    separated by commas, a table comes from the first that has it.
     """
 
     def read(table: Table) -> DataFrame:
-        path = table_path(folder, table.name, file_format)
-        return spark.read.load(path, file_format, table.schema)
+        *preferred, last = (table_path(part, table.name, file_format) for part in folder.split(","))
+        path = next((path for path in preferred if storage.exists(spark, path)), last)
+        return spark.read.load(path, file_format, table.schema, **READ_OPTIONS)
 
     return Tables(read)
 

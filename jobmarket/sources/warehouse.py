@@ -12,7 +12,7 @@ from jobmarket.schemas import WAREHOUSE_TABLES, Table
 from jobmarket.session import run_together
 from jobmarket.sources import storage
 from jobmarket.sources.counting import counted
-from jobmarket.sources.tables import Tables, count_rows
+from jobmarket.sources.tables import Tables, count_rows, table_path
 
 log = logging.getLogger(__name__)
 
@@ -62,11 +62,13 @@ class Warehouse:
             raise ValueError(f"Database {self.database} already exists, at {registered}")
         storage.write_mark(self.spark, self.location, "buckets", self.buckets)
         for table in tables:
+            folder = table_path(self.location, table.name)
+            storage.make_folder(self.spark, folder)
             layout = f"CLUSTERED BY ({BUCKET_COLUMN}) INTO {self.buckets} BUCKETS"
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({table.schema.toDDL()}) "
                 f"USING parquet {layout if self._is_bucketed(table) else ''} LOCATION :location",
-                {"location": f"{self.location}/{table.name}.parquet"},
+                {"location": folder},
             )
 
     def fill(self, source: Tables, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobmarket.schemas import Table
+from jobmarket.sources.tables import READ_OPTIONS
 
 # State that never expires outgrows the heap, so by default it goes to RocksDB.
 STATE_STORE_DEFAULTS = {
@@ -25,8 +26,8 @@ def read_landed(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files that appear anywhere under a folder, oldest first, with the table's schema."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    """The files that appear in a folder, or in those that a glob matches, oldest first."""
+    reader = spark.readStream.options(**READ_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(landing_dir, file_format, table.schema)

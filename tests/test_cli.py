@@ -11,9 +11,9 @@ from tests.builders import tuples
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def run(capsys, command: str, *names: str, **options) -> list[str]:
+def run(capsys, command: str, *words: str, **options) -> list[str]:
     flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
-    main([command, *names, *flags])
+    main([command, *words, *flags])
     return capsys.readouterr().out.splitlines()
 
 
@@ -38,7 +38,8 @@ def test_from_landed_responses_to_charts(spark, capsys, odd_dir, tmp_path):
     assert "salary_ladder" in charts
     leaders = spark.read.parquet(f"{tmp_path}/charts/top_companies.parquet")
     assert tuples(leaders) == [('Quote "Co", Ltd', 1, 1)]
-    assert "Алматы" in "".join(run(capsys, "query", "vw_location_heatmap", data=warehouse))
+    shown = run(capsys, "query", "top_companies", "--data", str(warehouse), odd_dir)
+    assert any('Quote "Co", Ltd' in line for line in shown)
 
 
 def test_from_landed_json_postings_to_a_database(spark, capsys, landed_json, tmp_path):
@@ -52,6 +53,13 @@ def test_from_landed_json_postings_to_a_database(spark, capsys, landed_json, tmp
     assert list(json.loads(synced).values()) == [0, 1, 1, 2, 1]
 
 
+def test_a_landed_file_that_was_cut_off_fails_the_load(capsys, landed_json, tmp_path):
+    # The broken line is made up for the test.
+    (landed_json["landed"] / "postings.json" / "second.json").write_text('{"seq": 3, "id": "3')
+    with pytest.raises(Exception, match="second.json"):
+        run(capsys, "load", warehouse=tmp_path / "warehouse", **landed_json)
+
+
 def test_a_streamed_report(spark, capsys, landed_json, tmp_path):
     run(capsys, "stream", "daily-trend", job_dir=tmp_path / "job", **landed_json)
     assert tuples(result_table(spark, str(tmp_path / "job")).read()) == [(None, 2, 0, 2)]
