@@ -5,9 +5,11 @@ about equal size instead. Each slice is worked on by itself, and only one total
 to carry the result across them.
 """
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmarket.operators.joins import broadcast_if_small
@@ -16,56 +18,49 @@ from jobmarket.sources.storage import checkpoint
 
 SLICE = "_slice"
 PLACE = "_place"
-_PIECE = "_piece"
 
 
 def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """The rows with ``SLICE``, which rises with the order, and ``PLACE``, consecutive in a slice.
+    """The rows with ``SLICE``, which rises with the order, and ``PLACE`` in the slice, from 0.
 
     Spark picks the slice bounds from a sample, so the result is checkpointed: every reader, and
     every retry after a lost executor, must see the same cut. The order must leave no ties.
     """
-    places = {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
-    return checkpoint(rows.orderBy(*order).withColumns(places))
+    # The lower 33 bits of this id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    labels = {SLICE: F.spark_partition_id(), PLACE: place}
+    return checkpoint(rows.orderBy(*order).withColumns(labels))
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``name``: 1, 2, ... in the given order, starting again for each ``within`` group."""
-    pieces = _pieces(rows, order, within)
-    sizes = pieces.groupBy(_PIECE).agg(F.count("*").alias("_n"), F.max(PLACE).alias("_last"))
-    last_number = F.sum("_n").over(_group(within).orderBy(_PIECE))
-    shifts = sizes.select(_PIECE, (last_number - F.col("_last")).alias("_shift"))
-    return _attach(pieces, shifts, within).select(
-        *rows.columns, (F.col(PLACE) + F.col("_shift")).alias(name)
-    )
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add ``name``: 1, 2, ... in the given order.
+
+    Only the slices' sizes are collected, one number per shuffle partition.
+    """
+    sliced = sorted_slices(rows, order)
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    starts = F.from_json(F.lit(json.dumps(list(accumulate(in_order, initial=1)))), "array<bigint>")
+    return sliced.select(*rows.columns, (F.get(starts, SLICE) + F.col(PLACE)).alias(name))
 
 
 def running_total(
-    rows: DataFrame, value: str, order: Order, within: Sequence[str] = ()
+    rows: DataFrame, value: Column | str, order: Order, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``running_total``, the sum of a non-null value up to and with each row, and ``total``."""
-    pieces = _pieces(rows, order, within)
-    sums = pieces.groupBy(_PIECE).agg(F.sum(value).alias("_sum"))
-    carries = sums.select(
-        _PIECE,
-        (F.sum("_sum").over(_group(within).orderBy(_PIECE)) - F.col("_sum")).alias("_carried"),
-        F.sum("_sum").over(_group(within)).alias("total"),
+    """Add the ``running_total`` of a non-null value and its ``total``, per ``within`` group."""
+    # A piece is what one group has in one slice. As a struct, its label joins despite nulls.
+    pieces = sorted_slices(rows, [*within, *order]).withColumn("_piece", F.struct(SLICE, *within))
+    group = Window.partitionBy(*(F.col("_piece")[column] for column in within))
+    carries = (
+        pieces.groupBy("_piece")
+        .agg(F.sum(value).alias("_sum"))
+        .select(
+            "_piece",
+            (F.sum("_sum").over(group.orderBy("_piece")) - F.col("_sum")).alias("_carried"),
+            F.sum("_sum").over(group).alias("total"),
+        )
     )
-    in_piece = F.sum(value).over(Window.partitionBy(_PIECE).orderBy(PLACE))
-    return _attach(pieces, carries, within).select(
+    in_piece = F.sum(value).over(Window.partitionBy("_piece").orderBy(PLACE))
+    return pieces.join(broadcast_if_small(carries), "_piece").select(
         *rows.columns, (F.col("_carried") + in_piece).alias("running_total"), "total"
     )
-
-
-def _pieces(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
-    """Label the rows that one group has in one slice. As a struct the label joins despite nulls."""
-    return sorted_slices(rows, [*within, *order]).withColumn(_PIECE, F.struct(SLICE, *within))
-
-
-def _group(within: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*(F.col(_PIECE)[column] for column in within))
-
-
-def _attach(pieces: DataFrame, figures: DataFrame, within: Sequence[str]) -> DataFrame:
-    # Without groups there is one row of figures per shuffle partition, whatever the table's size.
-    return pieces.join(broadcast_if_small(figures) if within else F.broadcast(figures), _PIECE)

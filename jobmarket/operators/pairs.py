@@ -66,7 +66,10 @@ def _propose_from_long_baskets(contents: DataFrame, min_count: int, block_size:
         F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"),
         F.col("item").alias("item_b"),
     )
-    met = in_own_block.join(in_every_block, ["basket", "block"])
+    # The input is small next to the pairs, so Spark left to itself would give it to few tasks.
+    n_tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = ["basket", "block"]
+    met = in_own_block.repartition(n_tasks, *block).join(in_every_block.hint("merge"), block)
     return met.where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
 
 

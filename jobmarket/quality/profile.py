@@ -10,7 +10,7 @@ from jobmarket.curation.tables import CuratedTables
 from jobmarket.curation.vacancies import fill_defaults, translate_categories
 from jobmarket.functions.text import has_russian_letter, null_if_empty
 from jobmarket.operators.dictionaries import Dictionary
-from jobmarket.operators.ordering import number_rows
+from jobmarket.operators.ordering import running_total
 from jobmarket.operators.stacking import stack, union_all
 from jobmarket.schemas import WAREHOUSE_TABLES
 
@@ -63,7 +63,8 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("n"))
     )
-    return number_rows(counts, [F.desc("n"), "value"], "rank", within=["column_name"])
+    ranked = running_total(counts, F.lit(1), [F.desc("n"), "value"], within=["column_name"])
+    return ranked.select(*counts.columns, F.col("running_total").alias("rank"))
 
 
 def untranslated_skills(skills: DataFrame) -> DataFrame:

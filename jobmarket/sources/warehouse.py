@@ -17,6 +17,8 @@ from jobmarket.sources.tables import Tables, count_rows, table_path
 log = logging.getLogger(__name__)
 
 BUCKET_COLUMN = "h_id"
+# The order inside a bucket's files, which lets a filter on that column skip most of each.
+SORT_COLUMNS = {"vacancies": "publish_date", "vacancy_skill": "skill_id"}
 
 
 class Warehouse:
@@ -64,10 +66,9 @@ class Warehouse:
         for table in tables:
             folder = table_path(self.location, table.name)
             storage.make_folder(self.spark, folder)
-            layout = f"CLUSTERED BY ({BUCKET_COLUMN}) INTO {self.buckets} BUCKETS"
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({table.schema.toDDL()}) "
-                f"USING parquet {layout if self._is_bucketed(table) else ''} LOCATION :location",
+                f"USING parquet {self._layout(table)} LOCATION :location",
                 {"location": folder},
             )
 
@@ -103,6 +104,12 @@ class Warehouse:
     def row_counts(self) -> dict[str, int]:
         return count_rows(self.spark, self.tables.by_name(WAREHOUSE_TABLES))
 
+    def _layout(self, table: Table) -> str:
+        if not self._is_bucketed(table):
+            return ""
+        order = SORT_COLUMNS[table.name]
+        return f"CLUSTERED BY ({BUCKET_COLUMN}) SORTED BY ({order}) INTO {self.buckets} BUCKETS"
+
     def _is_bucketed(self, table: Table) -> bool:
         return self.buckets > 0 and BUCKET_COLUMN in table.columns
 

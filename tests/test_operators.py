@@ -60,7 +60,8 @@ def test_numbering_a_whole_table(grouped):
 
 def test_numbering_within_groups(grouped, groups):
     expected = [(*row, n) for group in groups.values() for n, row in enumerate(group, start=1)]
-    assert rows_of(number_rows(grouped, ["place"], "n", within=["kind"])) == Counter(expected)
+    numbered = running_total(grouped, F.lit(1), ["place"], within=["kind"]).drop("total")
+    assert rows_of(numbered) == Counter(expected)
 
 
 def test_running_totals_within_groups(grouped, groups):
