@@ -50,12 +50,16 @@ class CuratedTables:
         """Those in an allowed category, with companies and skills still as stored."""
         return self.dictionaries["category_allow"].keep_listed(self.labelled, "category_en")
 
+    @cached_property
+    def in_english(self) -> DataFrame:
+        """The relevant vacancies with their companies translated too: all that reports need."""
+        return self.dictionaries["company"].translate(self.relevant, "company")
+
     @cached_property
     def vacancies(self) -> DataFrame:
         """The fully curated vacancies. Their ``skills`` text gets the second pass only."""
-        ranged = vacancy_steps.label_salary_ranges(self.relevant)
-        listed = vacancy_steps.translate_skill_lists(ranged, self.dictionaries["skill_pass2"])
-        return self.dictionaries["company"].translate(listed, "company")
+        ranged = vacancy_steps.label_salary_ranges(self.in_english)
+        return vacancy_steps.translate_skill_lists(ranged, self.dictionaries["skill_pass2"])
 
     @cached_property
     def first_pass_names(self) -> DataFrame:

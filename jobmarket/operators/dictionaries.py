@@ -29,8 +29,12 @@ class InlineDictionary:
 
     def translate_list(self, rows: DataFrame, column: str, key: str) -> DataFrame:
         """Replace each element of an array column; ``key`` identifies a row."""
-        translated = F.transform(column, lambda value: F.coalesce(self._target(value), value))
-        return rows.withColumn(column, translated)
+
+        def translated(value: Column) -> Column:
+            # Most elements have no entry, which a hashed set tells far sooner than the map.
+            return F.when(value.isin(list(self.entries)), self._target(value)).otherwise(value)
+
+        return rows.withColumn(column, F.transform(column, translated))
 
     def keep_listed(self, rows: DataFrame, column: str) -> DataFrame:
         """Keep the rows whose value has an entry."""

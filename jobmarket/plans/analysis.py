@@ -1,16 +1,39 @@
 """The market analysis: from exported tables to curated tables and the data behind every chart."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.curation.tables import CuratedTables
+from jobmarket.curation.vacancies import USD_COLUMNS
 from jobmarket.operators.stacking import stack
 from jobmarket.reports import market, salaries, skills
 from jobmarket.session import run_together
-from jobmarket.sources.csv_files import export_tables
-from jobmarket.sources.tables import write_table
+from jobmarket.sources.csv_files import export_tables, read_csv, write_csv
+from jobmarket.sources.storage import checkpoint, staged
+from jobmarket.sources.tables import table_path
+
+Report = Callable[[DataFrame], DataFrame]
+
+SKILL_CHARTS: dict[str, Report] = {
+    "top_technical_skills": skills.top_technical,
+    "top_soft_skills": skills.top_soft,
+    "skill_type_demand": skills.demand_by_type,
+}
+
+VACANCY_CHARTS: dict[str, Report] = {
+    "category_share": market.category_share,
+    "daily_counts": market.daily_counts,
+    "peak_day": market.peak_day,
+    "top_companies": market.top_companies,
+    "salary_disclosure": salaries.disclosure,
+    "salary_summary": salaries.summary,
+    "salary_ladder": salaries.ladder,
+}
+
+CHARTED_COLUMNS = ["h_id", "publish_date", "company", "category_en", *USD_COLUMNS]
 
 # The label and value columns of each chart that fits the one-table overview.
 OVERVIEW_COLUMNS = {
@@ -25,49 +48,37 @@ OVERVIEW_COLUMNS = {
 }
 
 
-def write_curated(curated: CuratedTables, output_dir: str) -> dict[str, DataFrame]:
-    """Write the three curated tables and return them as written.
-
-    Each is computed once, into Parquet, from which its CSV export and the charts are then made.
-    """
-    spark = curated.base.vacancies.sparkSession
-
-    def write_vacancies() -> dict[str, DataFrame]:
-        return {"vacancies_clean": write_table(curated.vacancies, output_dir, "vacancies_clean")}
-
-    def write_links_and_skills() -> dict[str, DataFrame]:
-        links = write_table(curated.links, output_dir, "vacancy_skill_clean")
-        linked = write_table(curated.skills_of(links), output_dir, "skills_clean")
-        return {"skills_clean": linked, "vacancy_skill_clean": links}
-
-    parts = run_together(spark, {"vacancies": write_vacancies, "skills": write_links_and_skills})
-    written = parts["vacancies"] | parts["skills"]
-    export_tables(spark, {name: rows.drop("n_links") for name, rows in written.items()}, output_dir)
-    return written
+def export_curated(curated: CuratedTables, output_dir: str) -> DataFrame:
+    """Export the three curated tables as CSV. Returns the skills, which are costly to compute."""
+    spark = curated.vacancies.sparkSession
+    with staged(spark, curated.links) as links:
+        curated_skills = checkpoint(curated.skills_of(links))
+        tables = {
+            "vacancies_clean": curated.vacancies,
+            "skills_clean": curated_skills.drop("n_links"),
+            "vacancy_skill_clean": links,
+        }
+        export_tables(spark, tables, output_dir)
+    return curated_skills
 
 
 def run_analysis(curated: CuratedTables, output_dir: str) -> dict[str, DataFrame]:
-    """Write the curated tables and, under ``charts``, each chart's data; return the latter."""
-    written = write_curated(curated, output_dir)
-    vacancies, curated_skills = written["vacancies_clean"], written["skills_clean"]
-    charts = {
-        "top_technical_skills": lambda: skills.top_technical(curated_skills),
-        "top_soft_skills": lambda: skills.top_soft(curated_skills),
-        "skill_type_demand": lambda: skills.demand_by_type(curated_skills),
-        "category_share": lambda: market.category_share(vacancies),
-        "daily_counts": lambda: market.daily_counts(vacancies),
-        "peak_day": lambda: market.peak_day(market.daily_counts(vacancies)),
-        "top_companies": lambda: market.top_companies(vacancies),
-        "salary_disclosure": lambda: salaries.disclosure(vacancies),
-        "salary_summary": lambda: salaries.summary(vacancies),
-        "salary_ladder": lambda: salaries.ladder(vacancies),
-    }
-
-    def write_chart(name: str) -> DataFrame:
-        return write_table(charts[name](), f"{output_dir}/charts", name)
-
-    writes = {name: partial(write_chart, name) for name in charts}
-    return run_together(vacancies.sparkSession, writes)
+    """Export the curated tables and, under ``charts``, each chart's data; return the latter."""
+    spark = curated.vacancies.sparkSession
+    curated_skills = export_curated(curated, output_dir)
+
+    def export_chart(name: str, report: Report, source: DataFrame) -> DataFrame:
+        rows, path = report(source), table_path(f"{output_dir}/charts", name, "csv")
+        write_csv(rows, path)
+        return read_csv(spark, path, rows.schema)
+
+    with staged(spark, curated.in_english.select(CHARTED_COLUMNS)) as vacancies:
+        exports = {
+            name: partial(export_chart, name, report, source)
+            for charts, source in ((SKILL_CHARTS, curated_skills), (VACANCY_CHARTS, vacancies))
+            for name, report in charts.items()
+        }
+        return run_together(spark, exports)
 
 
 def overview(charts: dict[str, DataFrame]) -> DataFrame:

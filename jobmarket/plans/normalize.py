@@ -41,10 +41,9 @@ def staged_batch(
 
 
 def normalize(postings: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Write the five tables of the postings as Parquet and return them as written.
+    """Write the five tables of the postings to a new folder and return them as written.
 
-    Unusable postings go to ``quarantine`` in the same folder. An empty batch writes no table, so it
-    never wipes out an earlier result.
+    Unusable postings go to ``quarantine`` in the same folder. An empty batch writes no table.
     """
     spark = postings.sparkSession
     with staged_batch(spark, postings, f"{output_dir}/quarantine") as batch:

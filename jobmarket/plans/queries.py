@@ -194,9 +194,10 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three curated tables and return the vacancies among them."""
-    written = analysis.write_curated(curate_folder(spark, data_dir), new_folder(spark, "curated"))
-    return dollars_as_doubles(written["vacancies_clean"])
+    """Export the three curated tables and return the vacancies among them."""
+    curated = curate_folder(spark, data_dir)
+    analysis.export_curated(curated, new_folder(spark, "curated"))
+    return dollars_as_doubles(curated.vacancies)
 
 
 def curate_skills(spark: SparkSession, data_dir: str) -> DataFrame:

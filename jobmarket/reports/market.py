@@ -58,9 +58,10 @@ def daily_counts(vacancies: DataFrame) -> DataFrame:
     )
 
 
-def peak_day(daily: DataFrame) -> DataFrame:
-    """The busiest row of ``daily_counts``; the earliest day wins a tie."""
-    return daily.select("publish_date", "n").orderBy(F.desc("n"), "publish_date").limit(1)
+def peak_day(vacancies: DataFrame) -> DataFrame:
+    """The day with the most vacancies; the earliest wins a tie."""
+    daily = daily_counts(vacancies).select("publish_date", "n")
+    return daily.orderBy(F.desc("n"), "publish_date").limit(1)
 
 
 def top_companies(vacancies: DataFrame, k: int = 10) -> DataFrame:

@@ -45,12 +45,12 @@ def vw_location_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relevant vacancies, hiring companies, and the percentage that disclose a salary."""
-    return market.headline_kpis(curate_folder(spark, data_dir).vacancies)
+    return market.headline_kpis(curate_folder(spark, data_dir).in_english)
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline counts for every combination of month, category and city."""
-    return market.dashboard_totals(curate_folder(spark, data_dir).vacancies)
+    return market.dashboard_totals(curate_folder(spark, data_dir).in_english)
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +65,12 @@ def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which most relevant vacancies were published."""
-    return market.peak_day(daily_counts(spark, data_dir))
+    return market.peak_day(curate_folder(spark, data_dir).relevant)
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies with the most relevant vacancies, under their English names."""
-    return market.top_companies(curate_folder(spark, data_dir).vacancies)
+    return market.top_companies(curate_folder(spark, data_dir).in_english)
 
 
 def disclosed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """All disclosed salaries, ranked by their minimum."""
-    return salaries.ladder(curate_folder(spark, data_dir).vacancies)
+    return salaries.ladder(curate_folder(spark, data_dir).in_english)
 
 
 def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:

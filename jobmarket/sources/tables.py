@@ -73,9 +73,9 @@ def open_folder(spark: SparkSession, folder: str, file_format: str = "parquet")
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the Parquet table ``name`` of a folder and return it as written."""
+    """Write a new Parquet table and return it as written. An existing one is never replaced."""
     path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ from jobmarket.reports.queries_sql import SALARY_LADDER_SQL
 from jobmarket.reports.views import evaluate_view
 from jobmarket.schemas import LONG, TEXT, VACANCIES, VACANCY_SKILL, record
 from jobmarket.sources.csv_files import read_csv
-from jobmarket.sources.tables import open_folder
+from jobmarket.sources.tables import Tables, open_folder
 from tests import odd_tables
 from tests.builders import frame, tuples, vacancy, write_folder
 from tests.comparison import assert_matches_sql
@@ -71,9 +71,10 @@ def test_a_salary_without_a_minimum_is_not_disclosed(tables):
 
 
 def test_days_come_in_order_and_the_earliest_wins_a_tie(spark):
-    daily = market.daily_counts(frame(spark, VACANCIES, on_days(9, 9, None, None, None, 2, 2, 5)))
+    vacancies = frame(spark, VACANCIES, on_days(9, 9, None, None, None, 2, 2, 5))
+    daily = market.daily_counts(vacancies)
     assert [row[1:] for row in daily.collect()] == [("Sep 02", 2), ("Sep 05", 1), ("Sep 09", 2)]
-    assert market.peak_day(daily).collect() == [(date(2025, 9, 2), 2)]
+    assert market.peak_day(vacancies).collect() == [(date(2025, 9, 2), 2)]
 
 
 def test_tied_companies_come_in_code_point_order(spark):
@@ -82,8 +83,9 @@ def test_tied_companies_come_in_code_point_order(spark):
     assert market.top_companies(vacancies, 3).collect() == [("z", 2, 1), ("B", 1, 2), ("b", 1, 3)]
 
 
-def test_undated_vacancies_open_the_running_total(tables):
-    trend = evaluate_view("vw_daily_posting_trend", tables(vacancies=on_days(2, None, 2)))
+def test_undated_vacancies_open_the_running_total(spark):
+    stored = Tables.of(vacancies=frame(spark, VACANCIES, on_days(2, None, 2)))
+    trend = evaluate_view("vw_daily_posting_trend", stored)
     assert tuples(trend, "publish_date", "cumulative_total") == [(None, 1), (date(2025, 9, 2), 3)]
 
 
@@ -120,12 +122,14 @@ def test_the_audit_finds_null_and_repeated_keys(tables):
     ]
 
 
-def test_the_analysis_writes_curated_exports_and_every_chart(spark, odd_dir, tmp_path):
+def test_the_analysis_replaces_its_curated_exports_and_charts(spark, empty_dir, odd_dir, tmp_path):
+    run_analysis(curate_folder(spark, empty_dir), str(tmp_path))
     charts = run_analysis(curate_folder(spark, odd_dir), str(tmp_path))
 
     assert {path.stem for path in (tmp_path / "charts").iterdir()} == set(charts)
-    ladder = spark.read.parquet(f"{tmp_path}/charts/salary_ladder.parquet")
-    assert_matches_sql(ladder, SALARY_LADDER_SQL, odd_dir)
+    ladder = read_csv(spark, f"{tmp_path}/charts/salary_ladder.csv", charts["salary_ladder"].schema)
+    as_in_csv = f"SELECT * REPLACE (nullif(company, '') AS company) FROM ({SALARY_LADDER_SQL})"
+    assert_matches_sql(ladder, as_in_csv, odd_dir)
 
     links = read_csv(spark, f"{tmp_path}/vacancy_skill_clean.csv", VACANCY_SKILL.schema)
     assert_matches_sql(links, CURATE_SKILL_LINKS_SQL, odd_dir)

@@ -29,15 +29,15 @@ def landed_json(tmp_path):
     return {"landed": folder.parent, "format": "json"}
 
 
-def test_from_landed_responses_to_charts(spark, capsys, odd_dir, tmp_path):
+def test_from_landed_responses_to_charts(capsys, odd_dir, tmp_path):
     exports, warehouse = tmp_path / "exports", tmp_path / "warehouse"
     lines = run(capsys, "etl", landed=odd_dir, exports=exports, warehouse=warehouse)
     assert [json.loads(line)["rows_after"] for line in lines] == [1, 2, 3, 3, 3]
 
     charts = run(capsys, "analyze", exports=exports, hand_kept=odd_dir, output=tmp_path)
     assert "salary_ladder" in charts
-    leaders = spark.read.parquet(f"{tmp_path}/charts/top_companies.parquet")
-    assert tuples(leaders) == [('Quote "Co", Ltd', 1, 1)]
+    [leaders] = tmp_path.glob("charts/top_companies.csv/part-*")
+    assert leaders.read_text("utf-8-sig") == 'company,n,rank\n"Quote ""Co"", Ltd",1,1\n'
     shown = run(capsys, "query", "top_companies", "--data", str(warehouse), odd_dir)
     assert any('Quote "Co", Ltd' in line for line in shown)
 

@@ -1,6 +1,7 @@
 """Loading the warehouse: repeats, restarts, stable ids, views, and the main job around it."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from jobmarket.ingest import queries_sql as batch_sql
 from jobmarket.plans.etl import run_etl
@@ -144,10 +145,12 @@ def test_an_empty_batch_exports_nothing(spark, empty_dir, warehouse, tmp_path):
     assert not (tmp_path / "exports").exists()
 
 
-def test_normalizing_writes_tables_that_an_empty_batch_leaves_alone(spark, odd, odd_dir, tmp_path):
+def test_normalizing_writes_five_tables_and_never_replaces_any(spark, odd, odd_dir, tmp_path):
     normalize(odd.postings, str(tmp_path))
     files = set(tmp_path.rglob("*"))
     assert normalize(frame(spark, POSTINGS, []), str(tmp_path)) == {}
+    with pytest.raises(AnalysisException, match="already exists"):
+        normalize(frame(spark, POSTINGS, [posting(1, "1")]), str(tmp_path))
     assert set(tmp_path.rglob("*")) == files
 
     written = open_folder(spark, str(tmp_path))
