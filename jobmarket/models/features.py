@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions.text import LIST_SEPARATOR
+from jobmarket.operators.partitions import in_long_tasks
 from jobmarket.sources.storage import checkpoint
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -58,7 +59,7 @@ def encode(rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     """
     # The empty term is in every row, so that there is a vocabulary even if no row has any text.
     rows = rows.withColumn("terms", F.array_append("terms", ""))
-    examples = checkpoint(training_rows(rows).select(label, "terms"))
+    examples = checkpoint(in_long_tasks(training_rows(rows)).select(label, "terms"))
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
     ).fit(examples)

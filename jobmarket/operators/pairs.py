@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.operators.joins import broadcast_if_small
+from jobmarket.operators.partitions import spread
 from jobmarket.operators.ranking import top_per_key
 from jobmarket.sources.storage import checkpoint, counted_checkpoint
 
@@ -66,10 +67,8 @@ def _propose_from_long_baskets(contents: DataFrame, min_count: int, block_size:
         F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"),
         F.col("item").alias("item_b"),
     )
-    # The input is small next to the pairs, so Spark left to itself would give it to few tasks.
-    n_tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = ["basket", "block"]
-    met = in_own_block.repartition(n_tasks, *block).join(in_every_block.hint("merge"), block)
+    met = spread(in_own_block, *block).join(in_every_block.hint("merge"), block)
     return met.where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from jobmarket.functions.money import CurrencyPolicy
 from jobmarket.reports.views import view_definitions
 from jobmarket.schemas import WAREHOUSE_TABLES, Table
-from jobmarket.sources.tables import table_path
+from jobmarket.sources.tables import locate
 from jobmarket.sources.warehouse import Warehouse
 
 
@@ -25,7 +25,7 @@ def publish_folder_views(
     """Create or replace the views for this session, straight over a folder of Parquet tables."""
 
     def files_of(table: Table) -> str:
-        return "parquet.`{}`".format(table_path(folder, table.name).replace("`", "``"))
+        return "parquet.`{}`".format(locate(spark, folder, table.name).replace("`", "``"))
 
     return _publish(spark, "TEMPORARY VIEW ", files_of, policy)
 

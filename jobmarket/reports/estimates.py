@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmarket.operators.partitions import in_long_tasks
+
 # 2**14 registers estimate a distinct count with a standard error of 0.8%, and small ones exactly.
 HLL_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
@@ -19,7 +21,8 @@ def salary_percentiles(curated: DataFrame, percents: Sequence[int] = (25, 50, 75
     fractions = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx("usd", fractions, QUANTILE_ACCURACY)
     return (
-        curated.select("category_en", F.col("min_salary_usd").cast("double").alias("usd"))
+        in_long_tasks(curated)
+        .select("category_en", F.col("min_salary_usd").cast("double").alias("usd"))
         .groupBy("category_en")
         .agg(
             F.count("usd").alias("n"),
@@ -49,7 +52,8 @@ def active_companies(vacancies: DataFrame, days: int = 30) -> DataFrame:
     Each day is sketched once, and only the sketches are copied into the periods that hold it.
     """
     daily = (
-        vacancies.where(F.col("publish_date").isNotNull())
+        in_long_tasks(vacancies)
+        .where(F.col("publish_date").isNotNull())
         .select("publish_date", _company_hash())
         .groupBy("publish_date")
         .agg(F.count("*").alias("n"), _company_sketch().alias("companies"))
@@ -75,7 +79,7 @@ def frequent_positions(vacancies: DataFrame, min_share: float = 0.005) -> DataFr
     cutoff = 0.9 * min_share
     most_possible = math.ceil(1 / (0.8 * min_share))
     tracked = max(TRACKED_POSITIONS, 40 * most_possible)
-    sketched = vacancies.where(F.col("position").isNotNull()).agg(
+    sketched = in_long_tasks(vacancies.where(F.col("position").isNotNull())).agg(
         F.expr(f"approx_top_k(position, {most_possible}, {tracked})").alias("leaders"),
         F.count("*").alias("n_total"),
     )

@@ -57,16 +57,21 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     return f"{folder}/{name}.{file_format}"
 
 
+def locate(spark: SparkSession, folders: str, name: str, file_format: str = "parquet") -> str:
+    """A table's path in the first of some comma-separated folders that has it."""
+    *preferred, last = (table_path(folder, name, file_format) for folder in folders.split(","))
+    return next((path for path in preferred if storage.exists(spark, path)), last)
+
+
 def open_folder(spark: SparkSession, folder: str, file_format: str = "parquet") -> Tables:
     """Tables that lie in a folder as ``<name>.<format>``, each one file or a folder of files.
 
-    The format is ``parquet``, ``orc``, or ``json`` with one row per line. Given several folders
-    separated by commas, a table comes from the first that has it.
+    The format is ``parquet``, ``orc``, or ``json`` with one row per line. Several folders may be
+    given, separated by commas.
     """
 
     def read(table: Table) -> DataFrame:
-        *preferred, last = (table_path(part, table.name, file_format) for part in folder.split(","))
-        path = next((path for path in preferred if storage.exists(spark, path)), last)
+        path = locate(spark, folder, table.name, file_format)
         return spark.read.load(path, file_format, table.schema, **READ_OPTIONS)
 
     return Tables(read)

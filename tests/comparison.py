@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with what DuckDB makes of the same tables."""
+"""Looking into a DataFrame, and comparing it with what DuckDB makes of the same tables."""
 
 from collections import Counter
 from pathlib import Path
@@ -21,6 +21,10 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table) -> Counter:
     """The rows as tuples with their multiplicity; timestamps are in UTC, without a zone."""
     table = _plain(result)

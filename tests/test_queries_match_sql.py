@@ -1,5 +1,6 @@
 """Every query with an exact result against its plain statement in SQL, run by DuckDB."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -11,7 +12,7 @@ from jobmarket.ingest import queries_sql as ingest
 from jobmarket.plans import queries_sql as plans
 from jobmarket.quality import queries_sql as quality
 from jobmarket.reports import queries_sql as reports
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 
@@ -30,6 +31,7 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     def compare(name: str, data_dir: str) -> None:
         result = QUERIES[name](spark.newSession(), data_dir)
         assert_matches_sql(result, STATEMENTS[name], data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])

@@ -1,11 +1,11 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
 import re
+import tempfile
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.curation.tables import curate_folder
@@ -19,10 +19,7 @@ from jobmarket.sources import storage
 from jobmarket.sources.tables import open_folder
 from jobmarket.sources.warehouse import Warehouse
 from tests.builders import tuples
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.comparison import plan_of
 
 
 @pytest.fixture
@@ -115,6 +112,16 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not storage.exists(spark, file)
 
 
+def test_only_a_local_session_makes_a_shared_folder_of_its_own(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    root = storage.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [root] and root.startswith(str(tmp_path))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
