@@ -9,13 +9,13 @@ def in_long_tasks(rows: DataFrame) -> DataFrame:
     For aggregates whose state is large: every task hands on its own sketch or model, and a single
     task must merge them all. One for each input file would be far too many.
     """
-    return rows.coalesce(_shuffle_partitions(rows))
+    return rows.coalesce(shuffle_partitions(rows))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle by key into all partitions, for a small input from which much work follows."""
-    return rows.repartition(_shuffle_partitions(rows), *key)
+    return rows.repartition(shuffle_partitions(rows), *key)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

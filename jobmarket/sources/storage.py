@@ -4,7 +4,7 @@ import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,10 +97,15 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().getName() for match in matches)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(content)
+
+
 def write_mark(spark: SparkSession, folder: str, name: str, value: int) -> None:
     """Note a number in a folder, as the name of an empty file that table readers ignore."""
-    file_system, path = _resolve(spark, f"{folder}/_{name}-{value}")
-    file_system.create(path, True).close()
+    write_bytes(spark, f"{folder}/_{name}-{value}", b"")
 
 
 def read_mark(spark: SparkSession, folder: str, name: str) -> int | None:
