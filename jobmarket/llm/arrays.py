@@ -1,0 +1,49 @@
+"""Array expressions whose cost stays near the length of the array, for very long documents."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once.
+
+    Spark evaluates an expression anew wherever it stands, and inside a lambda for every element.
+    """
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
+def running_sum(values: Column) -> Column:
+    """For each element, the sum up to and including it."""
+    return _running(values, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+
+
+def running_max(values: Column) -> Column:
+    """For each element, the greatest up to and including it."""
+    return _running(values, F.greatest)
+
+
+def count_at_most(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are not above a value, by binary search."""
+
+    def advance(count: Column, stride: Column) -> Column:
+        reaches = F.get(ascending, count + stride - 1) <= value
+        return F.when(reaches, count + stride).otherwise(count)
+
+    return F.aggregate(F.reverse(_strides(ascending)), F.lit(0), advance)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """A scan in doubling strides. Appending to an array instead would copy it every time."""
+
+    def widen(partial: Column, stride: Column) -> Column:
+        return F.transform(partial, lambda own, at: combine(own, F.get(partial, at - stride)))
+
+    return let(values, lambda bound: F.aggregate(_strides(bound), bound, widen))
+
+
+def _strides(values: Column) -> Column:
+    """1, 2, 4, ... up to the length of an array."""
+    exponents = F.sequence(F.lit(0), F.length(F.bin(F.array_size(values))) - 1)
+    return F.transform(exponents, lambda exponent: F.call_function("shiftleft", F.lit(1), exponent))
