@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.operators.joins import broadcast_if_small
-from jobmarket.sources.storage import checkpoint
+from jobmarket.sources.storage import checkpoint, counted_checkpoint
+
+LINKS_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,39 +19,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The root is the lowest node of a component. Roots and lone nodes get no row of their own.
     """
     one, other = edges.columns
-    links = checkpoint(
+    links, n_links = counted_checkpoint(
         edges.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
         .distinct()
     )
-    while not _is_forest_of_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+    # The edges never grow in number, so a small graph need not start a full set of tasks each pass.
+    tasks = n_links // LINKS_PER_TASK + 1
+    links = links.coalesce(tasks)
+    while not _is_forest_of_stars(links, tasks):
+        links = checkpoint(_small_star(_large_star(links, tasks), tasks).coalesce(tasks))
     return links
 
 
-def _lowest_roots(links: DataFrame, key: str) -> DataFrame:
+def _lowest_roots(links: DataFrame, key: str, tasks: int) -> DataFrame:
     lowest = links.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("lowest"))
-    return broadcast_if_small(lowest)
+    return broadcast_if_small(lowest.coalesce(tasks))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, tasks: int) -> DataFrame:
     """Point each link past its root, to the lowest node which that root points to."""
-    onward = links.join(_lowest_roots(links, key="root"), "root", "left")
+    onward = links.join(_lowest_roots(links, "root", tasks), "root", "left")
     return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, tasks: int) -> DataFrame:
     """Leave each node with its lowest root, and point its other roots to that one too."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return (
-        links.join(_lowest_roots(links, key="node"), "node")
+        links.join(_lowest_roots(links, "node", tasks), "node")
         .select(moved.alias("node"), F.col("lowest").alias("root"))
         .distinct()
     )
 
 
-def _is_forest_of_stars(links: DataFrame) -> bool:
+def _is_forest_of_stars(links: DataFrame, tasks: int) -> bool:
     """Whether every node that points somewhere is in that one link only."""
     ends = links.unpivot([], ["node", "root"], "role", "end")
     tangled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
-    return ends.groupBy("end").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    verdicts = ends.groupBy("end").agg(tangled.alias("tangled")).coalesce(tasks)
+    return verdicts.where("tangled").isEmpty()
