@@ -20,6 +20,11 @@ def utc_hour_start(moment: Column | str) -> Column:
     return F.timestamp_seconds(period_number(moment, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
+def month_number(day: Column | str) -> Column:
+    """202509 for a day in September 2025, and 0 for null."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
 def month_start(date: Column | str) -> Column:
     return F.trunc(date, "month")
 

@@ -1,30 +1,128 @@
-"""JSON parsing that accepts a body only if all of it is valid and fits the schema."""
+"""JSON parsing that accepts a body only if all of it is valid, however deeply it is nested.
+
+On its own, ``from_json`` stops reading after the first value, takes an object for an array and
+keeps the sound parts of an ill-typed document. So the body is parsed as the first of two elements
+of a list, and the second, a seal that no body can imitate, must come out intact.
+"""
+
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from jobmarket.functions.arrays import let, running_sum
 from jobmarket.schemas import TEXT, record
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's JSON reader gives up beyond 1,000 nested brackets.
+READABLE_DEPTH = 900
+# A bracket, or all that lies between two; a bracket inside a string is none.
+TOKEN = r'(?s)[\[\]{}]|(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+"?)++'
+# Neither can stand in valid JSON.
+PART_SEPARATOR, STILL_INVALID = "\x01", "\x02"
+
+_SECRET = f"k{secrets.token_hex(16)}"
+
 
+def parse_object(body: Column, schema: StructType) -> Column:
+    """The body as a struct, or null if it is not a JSON object that fits. Other fields are fine."""
+    sealable = StructType([*schema]).add(_SECRET, TEXT)
+
+    def parse(part: Column, place: Column) -> Column:
+        as_object = F.when(place == 0, part).otherwise(F.concat(F.lit('{"":'), part, F.lit("}")))
+        parsed = _parse_sealed(as_object, sealable, f'{{"{_SECRET}":"{_SECRET}"}}', _SECRET)
+        return let(parsed, lambda fields: fields.dropFields(_SECRET))
+
+    unopened = F.replace(F.replace(body, F.lit("[")), F.lit("{"))
+    may_be_deep = F.octet_length(body) - F.octet_length(unopened) >= READABLE_DEPTH
+    parts = F.when(may_be_deep, _split_nested(body, READABLE_DEPTH)["text"]).otherwise(F.array(body))
+    return let(
+        F.transform(parts, parse),
+        lambda parsed: F.when(F.forall(parsed, lambda one: one.isNotNull()), F.get(parsed, 0)),
+    )
 
-def parse_strictly(body: Column | str, data_type: DataType) -> Column:
-    """The body as a value of ``data_type``, or null. Missing and extra fields are fine.
 
-    On its own, ``from_json`` stops reading after the first value, takes an object for an array and
-    keeps the sound parts of an ill-typed document. Parsing the body inside an envelope that must
-    come out intact shows all three faults in one pass.
+def parse_list(body: Column) -> Column:
+    """The elements of a JSON array as text, or null if the body is none."""
+    return _parse_sealed(body, ArrayType(TEXT), f'["{_SECRET}"]', 0)
+
+
+def list_parts(body: Column, levels: int) -> Column:
+    """A JSON array cut into parts of so many levels of brackets, or null if the body is none.
+
+    Each part has its ``text``, its ``depth`` in parts, and a ``start`` and ``end`` that rise along
+    the body. The first is the array itself. Where a part was cut out stands a placeholder.
     """
+
+    def is_sound(part: Column) -> Column:
+        return F.array_size(parse_list(F.concat(F.lit("["), part["text"], F.lit("]")))) == 1
+
+    def if_valid(parts: Column) -> Column:
+        is_list = parse_list(F.get(parts, 0)["text"]).isNotNull()
+        return F.when(is_list & F.forall(parts, is_sound), parts)
+
+    return let(_split_nested(body, levels), if_valid)
+
+
+def start_of_part(element: Column) -> Column:
+    """The ``start`` of the part that a placeholder stands for; null for any other element."""
+    return F.regexp_extract(element, rf'^\{{"{_SECRET}":(\d+)}}$', 1).try_cast("int")
+
+
+def _parse_sealed(body: Column, data_type: DataType, seal: str, secret_at: str | int) -> Column:
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}')),
-        record(values=ArrayType(data_type), closed=BooleanType(), fault=TEXT),
+        F.concat(F.lit(f'{{"{_SECRET}":['), body, F.lit(f",{seal}]}}")),
+        record(**{_SECRET: ArrayType(data_type), "fault": TEXT}),
         {**STANDARD_JSON, "columnNameOfCorruptRecord": "fault"},
     )
 
     def content(parsed: Column) -> Column:
-        intact = parsed["fault"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
-        return F.when(intact, F.get(parsed["values"], 0))
+        value, last = F.get(parsed[_SECRET], 0), F.get(parsed[_SECRET], 1)
+        secret = F.get(last, secret_at) if isinstance(secret_at, int) else last[secret_at]
+        return F.when(parsed["fault"].isNull() & (secret == _SECRET), value)
+
+    return let(envelope, content)
+
+
+def _split_nested(body: Column, levels: int) -> Column:
+    """Sorting the tokens by their depth in parts brings those of each part together."""
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def pieces_of(token: Column, open_brackets: Column, place: Column) -> Column:
+        level = F.greatest(open_brackets, open_brackets - step(token), F.lit(0))
+        depth = (level / levels).cast("int")
+        border = F.when((depth > 0) & (level % levels == 0), step(token)).otherwise(0)
+
+        def piece(depth: Column, border: Column, text: Column) -> Column:
+            fields = {"depth": depth, "place": place, "border": border, "text": text}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        placeholder = piece(depth - 1, F.lit(0), F.format_string(f'{{"{_SECRET}":%d}}', place))
+        opening = piece(depth, border, F.concat(F.lit(PART_SEPARATOR), token))
+        return F.when(border == 1, F.array(placeholder, opening)).otherwise(
+            F.array(piece(depth, border, token))
+        )
+
+    def sorted_pieces(tokens: Column) -> Column:
+        nested = F.transform(
+            running_sum(F.transform(tokens, step)),
+            lambda open_brackets, place: pieces_of(F.get(tokens, place), open_brackets, place),
+        )
+        return F.sort_array(F.flatten(nested))
+
+    def parts(pieces: Column) -> Column:
+        openings = F.filter(pieces, lambda piece: piece["border"] == 1)
+        closings = F.filter(pieces, lambda piece: piece["border"] == -1)
+        zipped = F.arrays_zip(
+            F.split(F.array_join(pieces["text"], ""), PART_SEPARATOR),
+            F.array_prepend(openings["depth"], 0),
+            F.array_prepend(openings["place"], -1),
+            F.array_prepend(closings["place"], F.size(pieces)),
+        )
+        return zipped.cast("array<struct<text: string, depth: int, start: int, end: int>>")
 
-    # As a lambda variable the envelope is parsed once, however often `content` looks at it.
-    return F.get(F.transform(F.array(envelope), content), 0)
+    separable = F.replace(body, F.lit(PART_SEPARATOR), F.lit(STILL_INVALID))
+    return let(let(F.regexp_extract_all(separable, F.lit(TOKEN), 0), sorted_pieces), parts)

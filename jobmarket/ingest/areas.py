@@ -1,75 +1,94 @@
-"""The job board's nested directory of places, landed as one JSON array per snapshot."""
+"""The job board's nested directory of places, landed as one JSON array per snapshot.
+
+The body is cut into one flat part per node. The order of the parts in the text is already that of
+a depth-first walk, so no step is repeated per level and depth has no limit.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from jobmarket.functions.strict_json import parse_strictly
-from jobmarket.schemas import TEXT
+from jobmarket.functions.strict_json import list_parts, start_of_part
+from jobmarket.sources.storage import checkpoint
 
 # Parts of the name of the country to collect from, in its Latin and Cyrillic spellings.
 HOME_AREA_HINTS = ("uzbekistan", "ўзбекистон", "uzbek")
 
-# Each pass parses one level and hands the subtrees on as text. The JSON reader allows 1,000 nested
-# brackets, so no body reaches the recursion bound; LIMIT ALL lifts Spark's bound on the rows.
-_DESCEND = """
-WITH RECURSIVE nodes MAX RECURSION LEVEL 1000 AS (
-    SELECT snapshot_id, CAST(array() AS ARRAY<INT>) AS path, string(NULL) AS area_id,
-           string(NULL) AS name, string(NULL) AS parent_id, children
-    FROM {directories}
-    UNION ALL
-    SELECT snapshot_id, array_append(path, place), node.id, node.name, area_id,
-           IF(size(node.areas) > 0, node.areas, node.items)
-    FROM (
-        SELECT snapshot_id, path, place, area_id,
-               from_json(child, 'id STRING, name STRING, areas ARRAY<STRING>, items ARRAY<STRING>')
-                   AS node
-        FROM nodes LATERAL VIEW posexplode(children) AS place, child
-    )
-)
-SELECT snapshot_id, path, area_id, name, parent_id, size(path) - 1 AS depth,
-       coalesce(array_size(children), 0) AS n_children
-FROM nodes
-LIMIT ALL
-"""
+NODE = "id STRING, name STRING, areas ARRAY<STRING>, items ARRAY<STRING>"
+# A node's own braces, and the brackets of its lists.
+LEVELS_PER_NODE = 2
 
 
 def flatten(area_trees: DataFrame) -> DataFrame:
     """One row per node, with its ``visit_order`` in a depth-first walk of its snapshot.
 
-    A node's children are its ``areas`` or, if it has none, its ``items``. ``path`` holds its places
-    among its siblings from the root down. A body that is not a JSON array gives no rows.
+    A node's children are its ``areas`` or, if it has none, its ``items``. A child that is no object
+    is a node without id or name. A body that is not a JSON array gives no rows.
     """
-    depth_first = Window.partitionBy("snapshot_id").orderBy("path")
-    nodes = _descend(area_trees).where(F.col("depth") >= 0)
-    return nodes.select(
+    parts = _parts(area_trees)
+    listed = parts.select(
         "snapshot_id",
-        F.row_number().over(depth_first).cast("long").alias("visit_order"),
-        *nodes.drop("snapshot_id").columns,
+        F.col("start").alias("parent_start"),
+        F.col("area_id").alias("parent_id"),
+        "depth",
+        F.posexplode(F.transform("children", start_of_part)).alias("place", "start"),
+    )
+    described = parts.where(F.col("depth") > 0).drop("depth")
+
+    # A child without a part of its own stands right after the sibling before it.
+    siblings = Window.partitionBy("snapshot_id", "parent_start").orderBy("place")
+    position = F.coalesce("start", F.max("end").over(siblings), "parent_start")
+    depth_first = Window.partitionBy("snapshot_id").orderBy("position", F.isnull("start"), "place")
+    # A part that is nobody's child is passed over, with all that lies inside it.
+    passed_over_to = F.max(F.when(F.isnull("place"), F.col("end"))).over(depth_first)
+    return (
+        listed.join(described, ["snapshot_id", "start"], "full")
+        .withColumn("position", position)
+        .withColumn("is_visited", F.coalesce(F.col("position") > passed_over_to, F.lit(True)))
+        .where("is_visited")
+        .select(
+            "snapshot_id",
+            F.row_number().over(depth_first).cast("long").alias("visit_order"),
+            "area_id",
+            "name",
+            "parent_id",
+            "depth",
+            F.coalesce(F.array_size("children"), F.lit(0)).alias("n_children"),
+        )
     )
 
 
 def find_area(area_trees: DataFrame, hints: Sequence[str] = HOME_AREA_HINTS) -> DataFrame:
     """Per snapshot, the first node in depth-first order whose name contains a hint, in any case."""
     lowered = F.array(*(F.lit(hint.lower()) for hint in hints))
-    matches = F.exists(lowered, lambda hint: F.lower("name").contains(hint))
-    first_match = F.min_by(F.struct("area_id", "name", "depth"), F.when(matches, F.col("path")))
-    found = _descend(area_trees).groupBy("snapshot_id").agg(first_match.alias("area"))
-    return found.select("snapshot_id", "area.*")
+    found = (
+        flatten(area_trees)
+        .where(F.exists(lowered, lambda hint: F.lower("name").contains(hint)))
+        .groupBy("snapshot_id")
+        .agg(F.min_by(F.struct("area_id", "name", "depth"), "visit_order").alias("area"))
+    )
+    return area_trees.join(found, "snapshot_id", "left").select("snapshot_id", "area.*")
 
 
 def latest_directory(area_trees: DataFrame) -> DataFrame:
     """The nodes of the newest snapshot that has any."""
-    usable = _with_roots(area_trees).where(F.size("children") > 0).drop("children")
-    return flatten(usable.orderBy(F.desc("snapshot_id")).limit(1))
-
-
-def _with_roots(area_trees: DataFrame) -> DataFrame:
-    return area_trees.withColumn("children", parse_strictly("body", ArrayType(TEXT)))
+    nodes = checkpoint(flatten(area_trees))
+    return nodes.where(F.col("snapshot_id") == nodes.agg(F.max("snapshot_id")).first()[0])
 
 
-def _descend(area_trees: DataFrame) -> DataFrame:
-    """All nodes, and a nameless one of depth -1 above the roots of every snapshot."""
-    return area_trees.sparkSession.sql(_DESCEND, directories=_with_roots(area_trees))
+def _parts(area_trees: DataFrame) -> DataFrame:
+    """Every object that might be a node, and at depth 0 the list of roots."""
+    node = F.col("node")
+    children = (
+        F.when(F.col("depth") == 0, F.from_json("text", "ARRAY<STRING>"))
+        .when(F.size(node["areas"]) > 0, node["areas"])
+        .otherwise(node["items"])
+    )
+    return checkpoint(
+        area_trees.repartition("snapshot_id")
+        .select("snapshot_id", F.inline(list_parts(F.col("body"), LEVELS_PER_NODE)))
+        .withColumn("node", F.from_json("text", NODE))
+        .withColumns({"area_id": node["id"], "name": node["name"], "children": children})
+        .drop("text", "node")
+    )

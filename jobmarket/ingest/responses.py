@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from jobmarket.functions.fields import is_vacancy_id
-from jobmarket.functions.strict_json import parse_strictly
+from jobmarket.functions.strict_json import parse_object
 from jobmarket.ingest.listings import succeeded
 from jobmarket.schemas import MONEY, document_fields, record
 
@@ -20,18 +20,20 @@ def scan(responses: DataFrame) -> DataFrame:
 
     ``outcome`` is the first that applies of ``failed`` (no HTTP 200), ``empty``, ``malformed`` (not
     a JSON object of the expected shape), ``no_id`` and ``accepted``. Accepted rows carry ``h_id``
-    and the typed ``document``; the others keep their ``body``.
+    and the typed ``document``; the others keep their ``body``. So does an accepted row with an
+    amount too large for its column, which is null in the document.
     """
     # Amounts are parsed as variants because Spark would read the text "500" as a decimal.
-    parsed = parse_strictly("body", record(**document_fields(amount=VariantType())))
+    parsed = parse_object(F.col("body"), record(**document_fields(amount=VariantType())))
     # Behind a generator the parse is not copied into the filters that callers put on the outcome.
     decoded = responses.withColumn("document", F.explode(F.array(F.when(succeeded(), parsed))))
 
     document = F.col("document")
-    malformed = document.isNull()
+    malformed, overflows = document.isNull(), F.lit(False)
     for bound in SALARY_BOUNDS:
         amount = F.col(f"document.{bound}")
         malformed |= _is_not_a_number(amount)
+        overflows |= amount.isNotNull() & ~F.is_variant_null(amount) & amount.try_cast(MONEY).isNull()
         document = document.withField(bound, amount.try_cast(MONEY))
     outcome = (
         F.when(~succeeded(), "failed")
@@ -45,7 +47,7 @@ def scan(responses: DataFrame) -> DataFrame:
         "outcome",
         F.when(is_accepted(), F.col("document.id").try_cast("long")).alias("h_id"),
         F.when(is_accepted(), document).alias("document"),
-        F.when(~is_accepted(), F.col("body")).alias("body"),
+        F.when(~is_accepted() | overflows, F.col("body")).alias("body"),
     )
 
 
@@ -54,8 +56,8 @@ def is_accepted() -> Column:
 
 
 def accepted(scanned: DataFrame) -> DataFrame:
-    """The accepted documents, with every column that postings have."""
-    return scanned.where(is_accepted()).select(*REQUEST_COLUMNS, "document.*")
+    """The accepted documents, with every column that postings have, and a ``body`` if kept."""
+    return scanned.where(is_accepted()).select(*REQUEST_COLUMNS, "document.*", "body")
 
 
 def rejected(scanned: DataFrame) -> DataFrame:
@@ -65,6 +67,13 @@ def rejected(scanned: DataFrame) -> DataFrame:
     )
 
 
+def with_faults(scanned: DataFrame) -> DataFrame:
+    """The rejected responses, and likewise the accepted ones that have lost an amount."""
+    lost_amount = is_accepted() & F.col("body").isNotNull()
+    outcome = F.when(lost_amount, "amount_too_large").otherwise(F.col("outcome"))
+    return rejected(scanned.withColumn("outcome", outcome))
+
+
 def overview(scanned: DataFrame) -> DataFrame:
     """One row per distinct response, with the main fields of an accepted one as they were sent."""
     n_skills = F.coalesce(F.array_size("document.key_skills"), F.lit(0))

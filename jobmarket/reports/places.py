@@ -1,10 +1,10 @@
 """Vacancies at every level of the directory of places."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmarket.operators.joins import broadcast_if_small
-from jobmarket.sources.storage import checkpoint
+from jobmarket.operators.ranking import first_per_key
 
 
 def roll_up(nodes: DataFrame, vacancies: DataFrame) -> DataFrame:
@@ -13,18 +13,10 @@ def roll_up(nodes: DataFrame, vacancies: DataFrame) -> DataFrame:
     A vacancy belongs to the first node that bears the name of its city. Vacancies are counted per
     city and company before they are copied to the ancestors.
     """
-    nodes = checkpoint(nodes)
-    homes = nodes.groupBy(F.col("name").alias("location")).agg(F.min("path").alias("home"))
-    lineage = F.transform("home", lambda _, depth: F.slice("home", 1, depth + 1))
-    ancestors = (
-        homes.withColumn("path", F.explode(lineage))
-        .join(nodes, "path")
-        .select("location", "visit_order", (F.col("path") == F.col("home")).alias("is_home"))
-    )
     counts = (
         vacancies.groupBy("location", "company")
         .count()
-        .join(broadcast_if_small(ancestors), "location")
+        .join(broadcast_if_small(_ancestors(nodes)), "location")
         .groupBy("visit_order")
         .agg(
             F.sum(F.when(F.col("is_home"), F.col("count"))).alias("own_count"),
@@ -34,3 +26,23 @@ def roll_up(nodes: DataFrame, vacancies: DataFrame) -> DataFrame:
     )
     described = nodes.select("visit_order", "area_id", "name", "depth")
     return described.join(counts, "visit_order", "left").fillna(0)
+
+
+def _ancestors(nodes: DataFrame) -> DataFrame:
+    """For each name as a ``location``: its first node, which ``is_home``, and those above it.
+
+    A node's ancestor at some depth is the last node of that depth that was visited before it.
+    """
+    questions = first_per_key(nodes.dropna(subset="name"), ["name"], ["visit_order"]).select(
+        "visit_order",
+        F.explode(F.sequence(F.lit(0), "depth")).alias("depth"),
+        F.col("name").alias("location"),
+    )
+    node = F.when(F.isnull("location"), F.col("visit_order"))
+    return (
+        questions.unionByName(nodes.select("visit_order", "depth"), allowMissingColumns=True)
+        .withColumn("above", F.max(node).over(Window.partitionBy("depth").orderBy("visit_order")))
+        .dropna(subset="location")
+        .withColumn("is_home", F.col("above") == F.col("visit_order"))
+        .select("location", F.col("above").alias("visit_order"), "is_home")
+    )

@@ -26,6 +26,12 @@ OUTCOMES = {
     '{"id": "1"} and more': "malformed",
     '{"id": "1"},{"id": "2"}': "malformed",
     '{"id": "1"}]}': "malformed",
+    '{"id": "1"}],"closed":true}<html>': "malformed",
+    '{"id": "1"}],"other":[1': "malformed",
+    '{"id": "1", "unread": ' + "[" * 3000 + '"]\\""' + "]" * 3000 + "}": "accepted",
+    '{"id": "1", "unread": ' + "[" * 3000 + "1 2" + "]" * 3000 + "}": "malformed",
+    '{"id": "1", "unread": ' + "[" * 3000 + "]" * 2999 + "}": "malformed",
+    '{"id": "1", "key_skills": [' + "{}," * 3000 + "{}]}": "accepted",
     "{'id': '1'}": "malformed",
     '{"id": "1", "employer": "Acme"}': "malformed",
     '{"id": "1", "area": []}': "malformed",
@@ -64,6 +70,13 @@ def test_accepted_documents_can_be_read_as_postings(spark):
     assert documents.first().salary == (money(1234567890123456), money(0.1), "UZS")
 
 
+def test_an_amount_that_is_too_large_to_store_leaves_its_body_behind(spark):
+    bodies = [f'{{"id": "1", "salary": {{"to": {amount}}}}}' for amount in (10**17, 5, "null")]
+    result = scanned(spark, [response(seq, 1, "1", body) for seq, body in enumerate(bodies)])
+    assert tuples(responses.with_faults(result), "reason", "body") == [("amount_too_large", bodies[0])]
+    assert tuples(responses.accepted(result), "seq", "body") == [(0, bodies[0]), (1, None), (2, None)]
+
+
 def test_why_a_crawl_stops(spark):
     def crawl(crawl_id, *later_pages, **limits):
         later = [{**page(n, crawl_id, n, ["1"]), **odd} for n, odd in enumerate(later_pages, 1)]
@@ -161,3 +174,23 @@ def test_the_walk_is_not_cut_short_by_the_sessions_recursion_limits(spark, confi
     nodes = areas.flatten(frame(spark, AREA_TREES, [snapshot(1, level)]))
     expected = [(depth + 1, str(depth), depth) for depth in range(8)]
     assert tuples(nodes, "visit_order", "area_id", "depth") == expected
+
+
+def test_a_directory_may_be_deeper_than_any_json_reader_goes(spark):
+    levels = 1200
+    chain = "".join(f'[{{"id": "{depth}", "areas": ' for depth in range(levels))
+    body = chain + '[{"name": "Uzbekistan"}]' + "}]" * levels
+    trees = frame(spark, AREA_TREES, [snapshot(1, [{}]), snapshot(2, body), snapshot(3, body[:-1])])
+    nodes = tuples(areas.latest_directory(trees), "visit_order", "depth", "parent_id")
+    assert nodes[1:] == [(depth + 1, depth, str(depth - 1)) for depth in range(1, levels + 1)]
+    assert tuples(areas.find_area(trees), "snapshot_id", "depth") == [(1, None), (2, levels), (3, None)]
+
+
+def test_odd_children_keep_their_places_and_broken_bodies_give_no_nodes(spark):
+    hidden = [{"id": "never", "areas": [{"id": "nor this"}, None]}]
+    inner = {"id": "b", "name": '"}]', "areas": [None, {"id": "c"}, 7], "items": hidden, "x": hidden}
+    broken = ['[{"id":"1"}]],"closed":true}', '[{"id":"1"}],[2]', '[{"areas":[{"id":}]}]', "{}", ""]
+    bodies = [["text", {"id": "a", "items": [inner, hidden]}, None, {"id": "d"}], *broken]
+    nodes = areas.flatten(frame(spark, AREA_TREES, [snapshot(*entry) for entry in enumerate(bodies)]))
+    walk = [(area_id or "-", depth) for _, area_id, depth in tuples(nodes, "visit_order", "area_id", "depth")]
+    assert walk == list(zip("-ab-c---d", [0, 0, 1, 2, 2, 2, 1, 0, 0]))
