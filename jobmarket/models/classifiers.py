@@ -1,17 +1,19 @@
 """Learning a vacancy's category and a skill's type."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.curation.skills import TECHNICAL, classify
 from jobmarket.models import features
+from jobmarket.operators.joins import broadcast_if_small
+from jobmarket.operators.partitions import spread
+from jobmarket.operators.ranking import commonest
+from jobmarket.sources.storage import checkpoint
 
-# Most terms are rare, so a full pseudo-count for each would drown the small classes.
-SMOOTHING = 0.2
-# Bounds the model to 128 MB. A job board's catalogue of categories is far shorter.
-MAX_CLASSES = 500
+# How much of a term's probability under a label comes from that label's rows, and not from all.
+OWN_SHARE = 0.8
+# Scores are whole millionths, so that the order in which they are added cannot decide a tie.
+SCORE_UNIT = 1e-6
 
 
 def predict_categories(vacancies: DataFrame, test_every: int = 5) -> DataFrame:
@@ -45,15 +47,52 @@ def predict_labels(
 ) -> DataFrame:
     """Give every row the label that its ``terms`` make likeliest, or ``fallback`` if none trains.
 
-    Naive Bayes needs a single pass of counting. It chooses among the commonest training labels.
+    It is naive Bayes, with the counts kept as tables and applied by joins, so there may be any
+    number of labels and terms. A term counts only for the labels that it was seen with. Of the
+    labels that share no term with a row, only the commonest can win.
     """
-    counts = features.training_rows(rows).groupBy(label).count()
-    labels = [row[label] for row in counts.orderBy(F.desc("count"), label).take(MAX_CLASSES)]
-    if len(labels) < 2:
-        return rows.withColumn(into, F.lit(labels[0] if labels else fallback).cast("string"))
-
-    examples, encoded = features.encode(rows, label)
-    indexer = StringIndexerModel.from_labels(labels, label, "label", handleInvalid="skip")
-    model = NaiveBayes(smoothing=SMOOTHING).fit(indexer.transform(examples))
-    naming = IndexToString(inputCol="prediction", outputCol=into, labels=labels)
-    return naming.transform(model.transform(encoded))
+    rows = rows.withColumn("terms", F.sort_array(F.array_distinct("terms")))
+    examples = features.training_rows(rows).select(F.col(label).alias(into), "terms")
+    labels = checkpoint(
+        examples.groupBy(into).agg(F.count("*").alias("n"), F.sum(F.size("terms")).alias("n_terms"))
+    )
+    default, n_default, n_terms = labels.agg(commonest(into, "n"), F.max("n"), F.sum("n_terms")).first()
+    if not n_terms:
+        return rows.withColumn(into, F.lit(fallback if default is None else default).cast("string"))
+
+    # Rows with the same terms are scored once.
+    rows = rows.withColumn("bag", F.unhex(F.md5(F.to_json("terms"))))
+    bags = spread(rows.select("bag", "terms").distinct(), "bag")
+    best = (
+        bags.select("bag", F.explode("terms").alias("term"))
+        .join(broadcast_if_small(_evidence(examples, labels, into, n_terms)), "term")
+        .groupBy("bag", into, "prior")
+        .agg((F.col("prior") + F.sum("evidence")).alias("score"))
+        .where(F.col("score") > _score(F.lit(n_default)))
+        .groupBy("bag")
+        .agg(commonest(into, "score").alias(into))
+    )
+    return rows.join(broadcast_if_small(best), "bag", "left").fillna({into: default}).drop("bag")
+
+
+def _evidence(examples: DataFrame, labels: DataFrame, label: str, n_terms: int) -> DataFrame:
+    """Per term and label: the label's ``prior``, and how much the term's ``evidence`` adds to it."""
+    together = checkpoint(
+        examples.select(label, F.explode("terms").alias("term")).groupBy("term", label).count()
+    )
+    overall = together.groupBy("term").agg((F.sum("count") / n_terms).alias("overall"))
+    lift = F.col("count") / F.col("n_terms") / F.col("overall")
+    return (
+        together.join(overall, "term")
+        .join(labels, label)
+        .select(
+            "term",
+            label,
+            _score(F.col("n")).alias("prior"),
+            _score(1 + lift * OWN_SHARE / (1 - OWN_SHARE)).alias("evidence"),
+        )
+    )
+
+
+def _score(odds: Column) -> Column:
+    return F.floor(F.log(odds) / SCORE_UNIT)

@@ -1,18 +1,12 @@
 """Splits and text features shared by the models."""
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions.text import LIST_SEPARATOR
-from jobmarket.operators.partitions import in_long_tasks
-from jobmarket.sources.storage import checkpoint
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-# Fixes the size of a model, however many rows it learns from.
-VOCABULARY_SIZE = 2**15
-
 
 def split(labelled: Column, key: str, test_every: int) -> Column:
     """Hold out by key rather than at random, so that a row stays in its split from run to run."""
@@ -49,18 +43,3 @@ def with_job_terms(vacancies: DataFrame) -> DataFrame:
     skills = F.regexp_extract_all(skill_list, F.lit(f"{LIST_SEPARATOR}[^{LIST_SEPARATOR}]+"), 0)
     terms = F.concat(phrases("title_words", 2), skills)
     return vacancies.withColumn("title_words", words("title")).withColumn("terms", terms)
-
-
-def encode(rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-    """The training rows and all rows, with ``terms`` as ``features`` over the commonest terms.
-
-    A term that no training row has is ignored, so a row with only such terms gets the overall
-    guess. The training rows are checkpointed, as fitting reads them several times.
-    """
-    # The empty term is in every row, so that there is a vocabulary even if no row has any text.
-    rows = rows.withColumn("terms", F.array_append("terms", ""))
-    examples = checkpoint(in_long_tasks(training_rows(rows)).select(label, "terms"))
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-    ).fit(examples)
-    return vectorizer.transform(examples), vectorizer.transform(rows)

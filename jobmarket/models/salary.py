@@ -1,17 +1,30 @@
 """Estimating the minimum salary of vacancies that disclose none."""
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import logging
+import math
+
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions.money import CURATED, CurrencyPolicy
 from jobmarket.models import features
+from jobmarket.sources.storage import checkpoint
+
+log = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 25
 # A term's effect is halved until about this many vacancies vouch for it.
-PRIOR_VACANCIES = 10
-# Salaries further from the quartiles than this many times their spread are in the wrong unit.
-FENCE = 3
+PRIOR_VACANCIES = 4
+# A salary that is off by a factor of three counts half, and one in the wrong unit next to nothing.
+OUTLIER_SCALE = math.log(3)
+# Terms are hashed to weights. With more terms than this bound suits, they share weights more often.
+WEIGHTS_PER_TERM, MAX_WEIGHTS = 8, 2**22
+EXAMPLES_PER_TASK = 500_000
+SETTLED = 0.02
+MAX_ROUNDS, MAX_ITERATIONS = 10, 1000
+# The logarithm of the largest and smallest positive double, about.
+LOG_RANGE = 700.0
 
 
 def estimate_minimums(
@@ -19,8 +32,8 @@ def estimate_minimums(
 ) -> DataFrame:
     """``(h_id, split, min_salary_usd, estimated_usd)``; the estimate is null if no row trains.
 
-    It is a ridge regression of the logarithm on title, skills, category, company and place, so each
-    of these scales the salary by a factor. Estimates stay within the range of plausible salaries.
+    It is a robust ridge regression of the logarithm on title, skills, category, company and place,
+    so each of these scales the salary by a factor. Every training row and term takes part.
     """
     context = [F.concat_ws(":", F.lit(name), name) for name in ("category", "company", "location")]
     rows = (
@@ -28,26 +41,52 @@ def estimate_minimums(
         .withColumn("terms", F.concat("terms", F.array(*context)))
         .withColumn("min_salary_usd", policy.to_usd("min_salary").cast("double"))
         .withColumn("split", features.split(F.col("min_salary_usd") > 0, "h_id", test_every))
-        .withColumn("label", F.log("min_salary_usd"))
     )
     shown = ["h_id", "split", "min_salary_usd"]
-    n_train, quartiles = (
-        features.training_rows(rows)
-        .agg(F.count("*"), F.percentile_approx("label", [0.25, 0.75]))
-        .first()
+    examples = checkpoint(
+        features.training_rows(rows).select(F.log("min_salary_usd").alias("label"), "terms")
     )
+    n_train, median = examples.agg(F.count("*"), F.percentile_approx("label", 0.5, 100)).first()
     if n_train == 0:
         return rows.select(*shown, F.lit(None).cast("double").alias("estimated_usd"))
 
-    reach = FENCE * (quartiles[1] - quartiles[0])
-    low, high = quartiles[0] - reach, quartiles[1] + reach
-    examples, encoded = features.encode(rows, "label")
-    regression = LinearRegression(
-        regParam=PRIOR_VACANCIES / n_train,
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=MAX_ITERATIONS,
-    )
-    model = regression.fit(examples.where(F.col("label").between(low, high)))
-    plausible = F.greatest(F.lit(low), F.least("prediction", F.lit(high)))
-    return model.transform(encoded).select(*shown, F.exp(plausible).alias("estimated_usd"))
+    n_terms = examples.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()[0]
+    n_weights = min(2 ** (WEIGHTS_PER_TERM * n_terms + 1024).bit_length(), MAX_WEIGHTS)
+    hashing = HashingTF(numFeatures=n_weights, binary=True, inputCol="terms", outputCol="features")
+    spread_out = examples.repartition(n_train // EXAMPLES_PER_TASK + 1)
+    model = _fit_robustly(checkpoint(hashing.transform(spread_out).drop("terms")), median)
+    finite = F.greatest(F.lit(-LOG_RANGE), F.least("prediction", F.lit(LOG_RANGE)))
+    estimated = model.transform(hashing.transform(rows))
+    return estimated.select(*shown, F.exp(finite).alias("estimated_usd"))
+
+
+def _fit_robustly(examples: DataFrame, median: float) -> LinearRegressionModel:
+    """Minimize the Cauchy loss: fit again and again, weighing rows by their last residuals."""
+
+    def weight(estimate: Column) -> Column:
+        return 1 / (1 + ((F.col("label") - estimate) / OUTLIER_SCALE) ** 2)
+
+    weighted = examples.withColumn("weight", weight(F.lit(median)))
+    for _ in range(MAX_ROUNDS):
+        model = LinearRegression(
+            weightCol="weight",
+            regParam=_penalty(weighted),
+            standardization=False,
+            solver="l-bfgs",
+            tol=1e-3,
+            maxIter=MAX_ITERATIONS,
+        ).fit(weighted)
+        fitted, new_weight = model.transform(weighted), weight(F.col("prediction"))
+        shift = fitted.agg(F.avg(F.abs(new_weight - F.col("weight")))).first()[0]
+        if shift < SETTLED and model.summary.totalIterations < MAX_ITERATIONS:
+            return model
+        weighted = checkpoint(fitted.withColumn("weight", new_weight).drop("prediction"))
+    log.warning("The salary model had not converged after %d rounds", MAX_ROUNDS)
+    return model
+
+
+def _penalty(weighted: DataFrame) -> float:
+    """Spark multiplies a penalty by the total weight, and divides it by the labels' deviation."""
+    moments = (F.sum(F.col("weight") * F.col("label") ** power) for power in range(3))
+    total, first, second = weighted.agg(*moments).first()
+    return PRIOR_VACANCIES / total * math.sqrt(max(second / total - (first / total) ** 2, 0))

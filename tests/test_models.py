@@ -82,6 +82,16 @@ def test_categories_ignore_case_and_are_not_learned_from_held_out_rows(spark):
     ]
 
 
+def test_every_category_and_even_the_rarest_term_can_decide(spark):
+    common = ";".join(f"skill {number}" for number in range(40_000))
+    rows = [vacancy(h_id, skills=common, category="common") for h_id in (-1, -2)]
+    for number in range(601):
+        job = {"title": f"job{number}", "category": f"category {number}"}
+        rows += [vacancy(5 * number, **job), vacancy(5 * number + 1, **job)]
+    _, test = splits(classifiers.predict_categories(frame(spark, VACANCIES, rows)))
+    assert len(test) == 601 and (test.category == test.predicted_category).all()
+
+
 @pytest.mark.parametrize("labels", [[], ["only"], ["a", "b"]])
 def test_categories_from_rows_without_any_text(spark, labels):
     rows = [vacancy(h_id, category=label) for h_id, label in enumerate(labels, 1)] + [vacancy(9)]
@@ -105,6 +115,14 @@ def test_a_salary_in_the_wrong_unit_does_not_sway_the_estimates(spark):
     assert estimates == pytest.approx([500, 2000, 1000], rel=0.2)
 
 
+def test_a_well_paid_minority_is_not_taken_for_a_mistake(spark):
+    pay = ([("Junior", 500)] * 6 + [("Senior", 2000)]) * 22
+    rows = [vacancy(n, (usd, None, "USD"), title=title) for n, (title, usd) in zip(TRAIN_IDS, pay)]
+    estimated = salary.estimate_minimums(frame(spark, VACANCIES, rows))
+    posted, estimates = zip(*tuples(estimated, "min_salary_usd", "estimated_usd"))
+    assert estimates == pytest.approx(posted, rel=0.15)
+
+
 @pytest.mark.parametrize("amounts", [[], [0], [700], [700, 700], [1, 10**15]])
 def test_estimates_are_positive_as_soon_as_one_row_trains(spark, amounts):
     rows = [vacancy(h_id, (usd, None, "USD")) for h_id, usd in enumerate(amounts, 1)]
