@@ -6,16 +6,18 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmarket.catalog import all_queries
 from jobmarket.curation.tables import CuratedTables
 from jobmarket.functions.money import CURATED, POLICIES
-from jobmarket.plans import analysis, database_load, etl, load, publish
-from jobmarket.schemas import DETAIL_RESPONSES, POSTINGS, SEARCH_PAGES, Table
+from jobmarket.plans import analysis, compaction, corrections, database_load, etl, load, publish
+from jobmarket.schemas import DETAIL_RESPONSES, POSTINGS, SEARCH_PAGES, VACANCIES, Table
 from jobmarket.session import build_session
-from jobmarket.sources.csv_files import open_exports, write_csv
+from jobmarket.sources.csv_files import imported, open_exports, write_csv
 from jobmarket.sources.database import Database
 from jobmarket.sources.tables import open_folder, table_path, write_table
 from jobmarket.sources.warehouse import Warehouse
@@ -50,15 +52,48 @@ def _etl(arguments: Namespace) -> None:
     policy = POLICIES_BY_NAME.get(arguments.currency_policy)
     for outcome in etl.run_etl(landed, arguments.exports, warehouse, policy):
         print(json.dumps(outcome._asdict()))
+    _refresh(arguments)
 
 
 def _load(arguments: Namespace) -> None:
     """Load landed postings into the warehouse and publish the views."""
-    warehouse = _warehouse(arguments)
-    warehouse.create()
+    warehouse = _opened(arguments)
     postings = open_folder(warehouse.spark, arguments.landed, arguments.format).postings
     print(json.dumps(load.load_postings(warehouse, postings)))
-    publish.publish_warehouse_views(warehouse, POLICIES_BY_NAME.get(arguments.currency_policy))
+    _refresh(arguments)
+
+
+def _apply_edits(arguments: Namespace) -> None:
+    """Overwrite stored vacancies and their links with their latest landed postings."""
+    warehouse = _opened(arguments)
+    postings = open_folder(warehouse.spark, arguments.landed, arguments.format).postings
+    print(json.dumps(corrections.apply_edits(warehouse, postings)))
+    _refresh(arguments)
+
+
+def _repair(arguments: Namespace) -> None:
+    """Remove members that are stored twice and orphaned links, and add missing links."""
+    print(json.dumps(corrections.repair(_opened(arguments))))
+    _refresh(arguments)
+
+
+def _refresh(arguments: Namespace) -> None:
+    """Bring the six views up to date, in the catalog and as files for a dashboard."""
+    warehouse, policy = _opened(arguments), POLICIES_BY_NAME.get(arguments.currency_policy)
+    publish.publish_warehouse_views(warehouse, policy)
+    dashboard_dir = arguments.dashboard or f"{warehouse.location}/dashboard"
+    publish.refresh_dashboard(warehouse, dashboard_dir, policy)
+
+
+def _compact(arguments: Namespace) -> None:
+    """Merge the small files of the warehouse."""
+    print(json.dumps(compaction.compact(_opened(arguments), arguments.target_bytes)))
+
+
+def _extract(arguments: Namespace) -> None:
+    """Write the vacancies that were published in a period, reading only its months."""
+    period = _opened(arguments).read_period(arguments.first_day, arguments.last_day)
+    write_table(period, arguments.output, VACANCIES.name)
 
 
 def _ingest(arguments: Namespace) -> None:
@@ -79,8 +114,7 @@ def _stream(arguments: Namespace) -> None:
 
 def _sync(arguments: Namespace) -> None:
     """Append to a relational database the warehouse rows that it lacks."""
-    warehouse = _warehouse(arguments)
-    warehouse.create()
+    warehouse = _opened(arguments)
     credentials = {
         name: os.environ[variable]
         for name, variable in CREDENTIAL_VARIABLES.items()
@@ -94,17 +128,18 @@ def _sync(arguments: Namespace) -> None:
 def _analyze(arguments: Namespace) -> None:
     """Curate the exports or the warehouse, and write the data behind every chart."""
     spark = _session(arguments)
-    if arguments.exports:
-        base = open_exports(spark, arguments.exports)
-    else:
-        base = open_folder(spark, arguments.warehouse)
     if arguments.format == "csv":
         hand_kept = open_exports(spark, arguments.hand_kept)
     else:
         hand_kept = open_folder(spark, arguments.hand_kept, arguments.format)
     policy = POLICIES_BY_NAME.get(arguments.currency_policy, CURATED)
-    charts = analysis.run_analysis(CuratedTables(base, hand_kept, policy=policy), arguments.output)
-    print("\n".join(charts))
+    with ExitStack() as copies:
+        if arguments.exports:
+            base, _ = copies.enter_context(imported(spark, arguments.exports))
+        else:
+            base = open_folder(spark, arguments.warehouse)
+        curated = CuratedTables(base, hand_kept, policy=policy)
+        print("\n".join(analysis.run_analysis(curated, arguments.output)))
 
 
 def _query(arguments: Namespace) -> None:
@@ -134,6 +169,12 @@ def _warehouse(arguments: Namespace) -> Warehouse:
     return Warehouse(spark, arguments.warehouse, arguments.database, arguments.buckets)
 
 
+def _opened(arguments: Namespace) -> Warehouse:
+    warehouse = _warehouse(arguments)
+    warehouse.create()
+    return warehouse
+
+
 def _landed_stream(arguments: Namespace, table: Table) -> DataFrame:
     landing_dir = table_path(arguments.landed, table.name, arguments.format)
     return runner.read_landed(
@@ -154,6 +195,9 @@ def _parser() -> ArgumentParser:
     currency = ArgumentParser(add_help=False)
     currency.add_argument("--currency-policy", choices=POLICIES_BY_NAME, help="for all reports")
 
+    views = ArgumentParser(add_help=False, parents=[warehouse, currency])
+    views.add_argument("--dashboard", help="folder for the views; by default in the warehouse")
+
     streamed = ArgumentParser(add_help=False)
     streamed.add_argument("--job-dir", required=True, help="folder for progress and results")
     streamed.add_argument("--interval", help="such as '5 minutes'; otherwise catch up and end")
@@ -166,17 +210,28 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
-        name, purpose = run.__name__.removeprefix("_"), run.__doc__
+        name, purpose = run.__name__.removeprefix("_").replace("_", "-"), run.__doc__
         added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 
-    command(_etl, landed, warehouse, currency).add_argument("--exports", required=True)
-    command(_load, landed, warehouse, currency)
+    command(_etl, landed, views).add_argument("--exports", required=True)
+    command(_load, landed, views)
+    command(_apply_edits, landed, views)
+    command(_repair, views)
+    command(_refresh, views)
+    command(_compact, warehouse).add_argument(
+        "--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES
+    )
     command(_ingest, landed, warehouse, streamed)
     command(_stream, landed, streamed).add_argument("report", choices=STREAMED_REPORTS)
     command(_sync, warehouse).add_argument("--jdbc-url", required=True)
 
+    extract = command(_extract, warehouse)
+    extract.add_argument("--first-day", required=True, type=date.fromisoformat)
+    extract.add_argument("--last-day", required=True, type=date.fromisoformat)
+    extract.add_argument("--output", required=True)
+
     analyze = command(_analyze, currency)
     source = analyze.add_mutually_exclusive_group(required=True)
     source.add_argument("--exports", help="folder of the five CSV exports")

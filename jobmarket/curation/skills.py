@@ -41,6 +41,13 @@ def redirect_links(links: DataFrame, canonical: DataFrame) -> DataFrame:
     )
 
 
+def resolve_links(links: DataFrame, canonical: DataFrame) -> DataFrame:
+    """The same, but links to skills that are not stored are dropped in the same pass."""
+    known = broadcast_if_small(canonical.select(F.col("id").alias("skill_id"), "canonical_id"))
+    resolved = links.join(known, "skill_id").withColumn("skill_id", F.col("canonical_id"))
+    return resolved.select(links.columns).distinct()
+
+
 def links_of(links: DataFrame, vacancies: DataFrame) -> DataFrame:
     """The links that start at one of the vacancies."""
     return links.join(vacancies.select("h_id"), "h_id", "semi")

@@ -74,13 +74,14 @@ class CuratedTables:
     @cached_property
     def links(self) -> DataFrame:
         """Distinct ``(h_id, skill_id)`` from relevant vacancies to merged skills."""
-        return self._curate_links(skill_steps.links_to(self.base.vacancy_skill, self.base.skills))
+        return self.links_from(self.relevant)
 
     @cached_property
     def first_pass_skills(self) -> DataFrame:
         """``(id, name, n_links)`` of the merged skills that relevant vacancies ask for."""
         # Links to unknown skills need no filter here: their counts find no skill to join.
-        return self._linked_skills(self._curate_links(self.base.vacancy_skill))
+        links = skill_steps.links_of(self.base.vacancy_skill, self.relevant)
+        return self._linked_skills(skill_steps.redirect_links(links, self._canonical_ids()))
 
     @cached_property
     def second_pass_skills(self) -> DataFrame:
@@ -91,6 +92,11 @@ class CuratedTables:
         """``(id, name, n_links, skill_type)``: the fully curated skills."""
         return skill_steps.classify(self.second_pass_skills, self.hand_kept.skill_taxonomy)
 
+    def links_from(self, relevant: DataFrame) -> DataFrame:
+        """The same as ``links``, from a stored copy of the relevant vacancies."""
+        links = skill_steps.links_of(self.base.vacancy_skill, relevant)
+        return skill_steps.resolve_links(links, self._canonical_ids())
+
     def skills_of(self, links: DataFrame) -> DataFrame:
         """The same as ``skills``, from a stored copy of ``links`` instead of the base tables."""
         translated = self._second_pass(self._linked_skills(links))
@@ -102,9 +108,8 @@ class CuratedTables:
     def _linked_skills(self, links: DataFrame) -> DataFrame:
         return skill_steps.linked_skills(skill_steps.merged_skills(self.first_pass_names), links)
 
-    def _curate_links(self, links: DataFrame) -> DataFrame:
-        canonical = skill_steps.canonical_ids(self.first_pass_names)
-        return skill_steps.redirect_links(skill_steps.links_of(links, self.relevant), canonical)
+    def _canonical_ids(self) -> DataFrame:
+        return skill_steps.canonical_ids(self.first_pass_names)
 
 
 def curate_folder(spark: SparkSession, data_dir: str) -> CuratedTables:

@@ -1,49 +1,85 @@
 """The companies, places and skills that a batch names, and its links to them.
 
-Given the stored table, each dimension function returns only the members to add to it. Members are
-matched by name rather than by id, so ids stay right however a later batch is ordered.
+Members are matched with stored ones by name rather than by id, so ids stay right however a later
+batch is ordered.
 """
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.operators.joins import broadcast_if_small
-from jobmarket.operators.surrogate_keys import new_members
-from jobmarket.schemas import COMPANIES, LOCATIONS, SKILLS
+from jobmarket.operators.surrogate_keys import first_mentions, new_members
+from jobmarket.schemas import COMPANIES, LOCATIONS, SKILLS, Table
+from jobmarket.session import run_together
+from jobmarket.sources.tables import Tables
 
 
-def new_companies(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """``(id, name, website)``. The website is that of the first posting, even if it has none."""
-    mentions = batch.select(F.col("company").alias("name"), "website", "seq")
-    return new_members(mentions.where(F.col("name").isNotNull()), ["name"], ["seq"], stored)
+@dataclass(frozen=True)
+class Dimension:
+    """How a batch ``mentions`` a table's members, what names one, and what gives their order."""
 
+    table: Table
+    mentions: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...]
+    order: tuple[str, ...] = ("seq",)
 
-def new_locations(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """``(id, country, city)``. An empty city is a member like any other."""
-    mentions = batch.select("country", F.col("location").alias("city"), "seq")
-    return new_members(mentions, ["country", "city"], ["seq"], stored)
+    def members(self, batch: DataFrame) -> DataFrame:
+        """Each member as the batch first mentions it, still without an id."""
+        return first_mentions(self.mentions(batch), self.key, "seq")
 
+    def new_rows(self, batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The rows that the batch adds to the stored table, or without one its whole table."""
+        return new_members(self.members(batch), self.key, self.order, stored)
 
-def new_skills(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """``(id, name)``. Skills first seen in the same posting keep the order of its list."""
-    return new_members(skill_mentions(batch).drop("h_id"), ["name"], ["seq", "place"], stored)
 
+def _company_mentions(batch: DataFrame) -> DataFrame:
+    """A company's website is that of its first posting, even if that has none."""
+    return batch.select(F.col("company").alias("name"), "website", "seq").dropna(subset="name")
 
-DIMENSIONS = ((COMPANIES, new_companies), (LOCATIONS, new_locations), (SKILLS, new_skills))
 
+def _location_mentions(batch: DataFrame) -> DataFrame:
+    """An empty city is a member like any other."""
+    return batch.select("country", F.col("location").alias("city"), "seq")
 
-def skill_mentions(batch: DataFrame) -> DataFrame:
-    """``(h_id, seq, place, name)`` for each distinct skill of each row."""
-    return batch.select(
-        "h_id", "seq", F.posexplode(F.array_distinct("skill_names")).alias("place", "name")
-    )
+
+def _skill_mentions(batch: DataFrame) -> DataFrame:
+    """Skills first seen in the same posting keep the order of its list."""
+    return batch.select("seq", F.posexplode(F.array_distinct("skill_names")).alias("place", "name"))
+
+
+COMPANY = Dimension(COMPANIES, _company_mentions, key=("name",))
+LOCATION = Dimension(LOCATIONS, _location_mentions, key=("country", "city"))
+SKILL = Dimension(SKILLS, _skill_mentions, key=("name",), order=("seq", "place"))
+DIMENSIONS = (COMPANY, LOCATION, SKILL)
+
+
+def members_of(batch: DataFrame) -> dict[str, DataFrame]:
+    """The members of all three dimensions, by table."""
+    return {dimension.table.name: dimension.members(batch) for dimension in DIMENSIONS}
+
+
+def with_new_ids(
+    members: Mapping[str, DataFrame], stored: Tables | None = None
+) -> dict[str, DataFrame]:
+    """The rows that the members add to each stored table, or without these the whole tables."""
+
+    def number(dimension: Dimension) -> DataFrame:
+        known = stored.read(dimension.table) if stored else None
+        return new_members(members[dimension.table.name], dimension.key, dimension.order, known)
+
+    numbering = {dimension.table.name: partial(number, dimension) for dimension in DIMENSIONS}
+    return run_together(members[SKILLS.name].sparkSession, numbering)
 
 
 def skill_links(batch: DataFrame, skills: DataFrame) -> DataFrame:
     """``(h_id, skill_id, skill_name)`` for each vacancy and skill, with the ids of ``skills``."""
-    ids = skills.groupBy("name").agg(F.min("id").alias("skill_id"))
-    links = skill_mentions(batch).join(broadcast_if_small(ids), "name")
-    return links.select("h_id", "skill_id", F.col("name").alias("skill_name"))
+    ids = skills.groupBy(F.col("name").alias("skill_name")).agg(F.min("id").alias("skill_id"))
+    named = batch.select("h_id", F.explode(F.array_distinct("skill_names")).alias("skill_name"))
+    return named.join(broadcast_if_small(ids), "skill_name").select("h_id", "skill_id", "skill_name")
 
 
 def with_dimension_ids(batch: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot of the directory of places as one row per node."""
-    return areas.flatten(open_folder(spark, data_dir).area_trees).drop("path")
+    return areas.flatten(open_folder(spark, data_dir).area_trees)
 
 
 def area_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,23 +125,23 @@ def normalize_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch's companies, numbered in the order in which they were first seen."""
-    return dimensions.new_companies(_batch(spark, data_dir))
+    return dimensions.COMPANY.new_rows(_batch(spark, data_dir))
 
 
 def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch's places, numbered in the order in which they were first seen."""
-    return dimensions.new_locations(_batch(spark, data_dir))
+    return dimensions.LOCATION.new_rows(_batch(spark, data_dir))
 
 
 def dim_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch's skills, numbered in the order in which they were first mentioned."""
-    return dimensions.new_skills(_batch(spark, data_dir))
+    return dimensions.SKILL.new_rows(_batch(spark, data_dir))
 
 
 def vacancy_skill_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch's links between vacancies and skills, with the ids of ``dim_skills``."""
     batch = checkpoint(_batch(spark, data_dir).select("seq", "h_id", "skill_names"))
-    return dimensions.skill_links(batch, dimensions.new_skills(batch))
+    return dimensions.skill_links(batch, dimensions.SKILL.new_rows(batch))
 
 
 def attach_dimension_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +152,8 @@ def attach_dimension_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     members = run_together(
         spark,
         {
-            "companies": partial(dimensions.new_companies, batch),
-            "locations": partial(dimensions.new_locations, batch),
+            "companies": partial(dimensions.COMPANY.new_rows, batch),
+            "locations": partial(dimensions.LOCATION.new_rows, batch),
         },
     )
     return dimensions.with_dimension_ids(batch, **members).select(

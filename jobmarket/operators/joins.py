@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, TimestampType
 
 from jobmarket.sources.storage import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 32
+FIELD_BYTES = 8
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -20,20 +22,34 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     Beyond ``max_bytes`` both sides are shuffled. Adaptive execution can then split a crowded key,
     which it could not if the lookup came straight from an aggregation by that key.
     """
-    as_text = F.concat_ws("", *(lookup[column].cast("string") for column in lookup.columns))
+    fields = (_bytes_of(lookup[field.name], field.dataType) for field in lookup.schema)
     measured = Observation()
-    size = F.sum(F.octet_length(as_text) + ROW_OVERHEAD_BYTES).alias("bytes")
+    size = F.sum(sum(fields, F.lit(ROW_OVERHEAD_BYTES))).alias("bytes")
     stored = checkpoint(lookup.observe(measured, size))
     return stored.hint("broadcast" if (measured.get["bytes"] or 0) <= max_bytes else "merge")
 
 
-def not_stored(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], scope: DataFrame
-) -> DataFrame:
-    """The rows whose key a far larger table lacks. ``scope`` has their first key column's values.
+class KeyScope:
+    """The ids of a batch, for comparing it with far larger stored tables.
 
-    A plain anti join would shuffle every stored key for even the smallest batch. Here the stored
-    table is first cut down to the scope, by a broadcast or along its buckets where it can be.
+    A plain anti join would read and shuffle every stored key for even the smallest batch. Here the
+    range of the ids is pushed into the stored table's scan. What that leaves is cut down to the ids
+    themselves by a broadcast, or else along the table's buckets.
     """
-    overlap = stored.join(scope, scope.columns, "semi").select(*key)
-    return rows.join(broadcast_if_small(overlap), list(key), "anti")
+
+    def __init__(self, batch: DataFrame, column: str) -> None:
+        self.ids = batch.select(column)
+        self.in_range = F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+
+    def restrict(self, stored: DataFrame) -> DataFrame:
+        return stored.where(self.in_range).join(self.ids, self.ids.columns, "semi")
+
+    def not_stored(self, rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of the batch's rows whose key the stored table lacks."""
+        return rows.join(broadcast_if_small(self.restrict(stored).select(*key)), list(key), "anti")
+
+
+def _bytes_of(values: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, (NumericType, BooleanType, DateType, TimestampType)):
+        return F.lit(FIELD_BYTES)
+    return F.coalesce(F.octet_length(values.cast("string")), F.lit(0)) + FIELD_BYTES

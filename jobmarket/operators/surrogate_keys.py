@@ -8,26 +8,27 @@ from pyspark.sql import functions as F
 from jobmarket.operators.ordering import number_rows
 
 
-def new_members(
-    mentions: DataFrame, key: Sequence[str], order: Sequence[str], stored: DataFrame | None = None
-) -> DataFrame:
-    """One row with an ``id`` for each key that is mentioned but not stored.
-
-    ``order`` starts with the arrival column, and a key is mentioned at most once per arrival; more
-    columns order the mentions of one arrival. A member takes its other columns from its first
-    mention. Ids continue after the highest stored one, so ids already handed out never change.
-    """
-    arrival = order[0]
+def first_mentions(mentions: DataFrame, key: Sequence[str], arrival: str) -> DataFrame:
+    """Each key as it was first mentioned. A key is mentioned at most once per arrival."""
     carried = [column for column in mentions.columns if column not in (*key, arrival)]
-    members = mentions.groupBy(*key).agg(
+    return mentions.groupBy(*key).agg(
         F.min(arrival).alias(arrival),
         *(F.min_by(column, arrival).alias(column) for column in carried),
     )
+
+
+def new_members(
+    members: DataFrame, key: Sequence[str], order: Sequence[str], stored: DataFrame | None = None
+) -> DataFrame:
+    """The members whose key is not stored, with an ``id`` in place of the ``order`` columns.
+
+    Ids continue after the highest stored one, so ids already handed out never change.
+    """
     highest_id = 0
     if stored is not None:
         members = members.join(stored.select(*key).distinct(), list(key), "anti")
         highest_id = stored.agg(F.max("id")).first()[0] or 0
     return number_rows(members, order, "id").select(
         (F.col("id") + highest_id).alias("id"),
-        *(column for column in mentions.columns if column not in order),
+        *(column for column in members.columns if column not in order),
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.curation.tables import CuratedTables
-from jobmarket.curation.vacancies import USD_COLUMNS
 from jobmarket.operators.stacking import stack
 from jobmarket.reports import market, salaries, skills
 from jobmarket.session import run_together
@@ -33,8 +32,6 @@ VACANCY_CHARTS: dict[str, Report] = {
     "salary_ladder": salaries.ladder,
 }
 
-CHARTED_COLUMNS = ["h_id", "publish_date", "company", "category_en", *USD_COLUMNS]
-
 # The label and value columns of each chart that fits the one-table overview.
 OVERVIEW_COLUMNS = {
     "top_technical_skills": ("name", "n"),
@@ -48,38 +45,46 @@ OVERVIEW_COLUMNS = {
 }
 
 
-def export_curated(curated: CuratedTables, output_dir: str) -> DataFrame:
-    """Export the three curated tables as CSV. Returns the skills, which are costly to compute."""
-    spark = curated.vacancies.sparkSession
-    with staged(spark, curated.links) as links:
-        curated_skills = checkpoint(curated.skills_of(links))
-        tables = {
-            "vacancies_clean": curated.vacancies,
-            "skills_clean": curated_skills.drop("n_links"),
-            "vacancy_skill_clean": links,
-        }
-        export_tables(spark, tables, output_dir)
-    return curated_skills
+def export_curated(curated: CuratedTables, vacancies: DataFrame, output_dir: str) -> DataFrame:
+    """Export the three curated tables as CSV, given a stored copy of the curated ``vacancies``.
+
+    Returns the skills, which are costly to compute.
+    """
+    spark = vacancies.sparkSession
+
+    def export_skills() -> DataFrame:
+        with staged(spark, curated.links_from(vacancies)) as links:
+            curated_skills = checkpoint(curated.skills_of(links))
+            tables = {"skills_clean": curated_skills.drop("n_links"), "vacancy_skill_clean": links}
+            export_tables(spark, tables, output_dir)
+        return curated_skills
+
+    export_vacancies = partial(export_tables, spark, {"vacancies_clean": vacancies}, output_dir)
+    return run_together(spark, {"skills": export_skills, "vacancies": export_vacancies})["skills"]
 
 
 def run_analysis(curated: CuratedTables, output_dir: str) -> dict[str, DataFrame]:
     """Export the curated tables and, under ``charts``, each chart's data; return the latter."""
     spark = curated.vacancies.sparkSession
-    curated_skills = export_curated(curated, output_dir)
 
     def export_chart(name: str, report: Report, source: DataFrame) -> DataFrame:
         rows, path = report(source), table_path(f"{output_dir}/charts", name, "csv")
         write_csv(rows, path)
         return read_csv(spark, path, rows.schema)
 
-    with staged(spark, curated.in_english.select(CHARTED_COLUMNS)) as vacancies:
-        exports = {
-            name: partial(export_chart, name, report, source)
-            for charts, source in ((SKILL_CHARTS, curated_skills), (VACANCY_CHARTS, vacancies))
-            for name, report in charts.items()
-        }
+    def export_charts(charts: dict[str, Report], source: DataFrame) -> dict[str, DataFrame]:
+        exports = {name: partial(export_chart, name, chart, source) for name, chart in charts.items()}
         return run_together(spark, exports)
 
+    with staged(spark, curated.vacancies) as vacancies:
+
+        def on_skills() -> dict[str, DataFrame]:
+            return export_charts(SKILL_CHARTS, export_curated(curated, vacancies, output_dir))
+
+        on_vacancies = partial(export_charts, VACANCY_CHARTS, vacancies)
+        charts = run_together(spark, {"skills": on_skills, "vacancies": on_vacancies})
+    return charts["skills"] | charts["vacancies"]
+
 
 def overview(charts: dict[str, DataFrame]) -> DataFrame:
     """``(dataset, label, value)``: every chart but the salary ladder in one table."""

@@ -1,18 +1,22 @@
 """The main job: from a crawler's landed pages and responses to exports, warehouse and views."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from jobmarket.functions.money import CurrencyPolicy
-from jobmarket.ingest import crawls, responses
+from jobmarket.ingest import crawls, dimensions, responses
 from jobmarket.ingest.postings import flatten
+from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.plans.load import load_batch
 from jobmarket.plans.normalize import batch_tables
 from jobmarket.plans.publish import publish_warehouse_views
+from jobmarket.session import run_together
 from jobmarket.sources.csv_files import export_tables
+from jobmarket.sources.editions import publish_edition, read_edition
 from jobmarket.sources.storage import checkpoint, staged
 from jobmarket.sources.tables import Tables, set_aside
 from jobmarket.sources.warehouse import Warehouse
@@ -29,9 +33,12 @@ class TableOutcome(NamedTuple):
 
 @contextmanager
 def scanned_responses(detail_responses: DataFrame, quarantine_dir: str) -> Iterator[DataFrame]:
-    """The responses parsed once, until the block ends. Rejected ones are set aside."""
+    """The responses parsed once, until the block ends.
+
+    Rejected ones are set aside, and so are the bodies of those with an amount too large to store.
+    """
     with staged(detail_responses.sparkSession, responses.scan(detail_responses)) as scanned:
-        set_aside(responses.rejected(scanned), quarantine_dir, "responses", key=["seq"])
+        set_aside(responses.with_faults(scanned), quarantine_dir, "responses", key=["seq"])
         yield scanned
 
 
@@ -39,11 +46,11 @@ def scanned_responses(detail_responses: DataFrame, quarantine_dir: str) -> Itera
 def collected_batch(landed: Tables, quarantine_dir: str) -> Iterator[DataFrame]:
     """The batch that landed pages and responses amount to, until the block ends.
 
-    Listed ids without a document are reported in the quarantine table ``unfetched``.
+    The report ``unfetched`` is brought up to date: the listed ids that still have no document.
     """
     with scanned_responses(landed.detail_responses, quarantine_dir) as scanned:
         matches = checkpoint(crawls.match_listings(landed.search_pages, scanned))
-        set_aside(crawls.without_document(matches), quarantine_dir, "unfetched", crawls.LISTED_ID)
+        _report_unfetched(matches, f"{quarantine_dir}/unfetched")
         yield flatten(crawls.collected_documents(matches, scanned))
 
 
@@ -62,13 +69,29 @@ def run_etl(
         collected_batch(landed, warehouse.quarantine_dir) as collected,
         staged(spark, collected) as batch,
     ):
-        if not batch.isEmpty():
-            exported = export_tables(spark, batch_tables(batch), export_dir)
-        warehouse.create()
-        if exported:
-            inserted = load_batch(warehouse, batch)
+        if batch.isEmpty():
+            warehouse.create()
+        else:
+            members = _checkpointed(spark, dimensions.members_of(batch))
+            exported = export_tables(spark, batch_tables(batch, members), export_dir)
+            warehouse.create()
+            inserted = load_batch(warehouse, batch, members)
     publish_warehouse_views(warehouse, policy)
     return [
         TableOutcome(name, exported.get(name, 0), inserted.get(name, 0), rows_after)
         for name, rows_after in warehouse.row_counts().items()
     ]
+
+
+def _report_unfetched(matches: DataFrame, report_dir: str) -> None:
+    """Replace what the report says about the crawls that were read, and keep the rest."""
+    unfetched = crawls.without_document(matches)
+    with suppress(FileNotFoundError):
+        earlier = read_edition(matches.sparkSession, report_dir)
+        read = broadcast_if_small(matches.select("crawl_id").distinct())
+        unfetched = unfetched.unionByName(earlier.join(read, "crawl_id", "anti"))
+    publish_edition(unfetched, report_dir)
+
+
+def _checkpointed(spark: SparkSession, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return run_together(spark, {name: partial(checkpoint, rows) for name, rows in frames.items()})

@@ -1,52 +1,62 @@
 """The insert-only load of the warehouse.
 
-Every step compares the batch with what is stored at that moment and appends the difference. So a
-load can be repeated, or started again after a failure, and ends with the same tables and ids.
+A load compares the batch with what is stored and adds the difference, to each table wholly or not
+at all. So it can be repeated, or started again after a failure, and ends with the same tables and
+ids.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from jobmarket.ingest import dimensions
-from jobmarket.operators.joins import not_stored
+from jobmarket.operators.joins import KeyScope
 from jobmarket.plans.normalize import staged_batch
 from jobmarket.schemas import SKILLS, VACANCIES, VACANCY_SKILL, Table
-from jobmarket.session import run_together
-from jobmarket.sources.warehouse import Warehouse
+from jobmarket.sources.warehouse import Edit, Warehouse
 
 
 def load_postings(warehouse: Warehouse, postings: DataFrame) -> dict[str, int]:
     """Quarantine unusable postings, load the others, and return the rows added to each table."""
     with staged_batch(warehouse.spark, postings, warehouse.quarantine_dir) as batch:
-        return load_batch(warehouse, batch)
+        return load_batch(warehouse, batch, dimensions.members_of(batch))
 
 
-def load_batch(warehouse: Warehouse, batch: DataFrame) -> dict[str, int]:
-    """Load a staged batch, links last, so that none is ever stored before its vacancy and skill."""
-    additions = run_together(
-        warehouse.spark,
+def load_batch(
+    warehouse: Warehouse, batch: DataFrame, members: Mapping[str, DataFrame]
+) -> dict[str, int]:
+    """Load a staged batch and its dimensions' members.
+
+    Links come last, so that none is ever stored before its vacancy and skill.
+    """
+    warehouse.recover()
+    additions = dimensions.with_new_ids(members, warehouse.tables)
+    scope = KeyScope(batch, "h_id")
+
+    def unstored(table: Table, rows: DataFrame) -> Edit:
+        return Edit(scope.not_stored(rows, warehouse.read(table), table.primary_key))
+
+    def new_links() -> Edit:
+        skills = warehouse.read(SKILLS).unionByName(additions[SKILLS.name])
+        return unstored(VACANCY_SKILL, dimensions.skill_links(batch, skills))
+
+    return warehouse.change(
         {
-            table.name: partial(members, batch, warehouse.read(table))
-            for table, members in dimensions.DIMENSIONS
-        },
+            **{name: Edit(rows) for name, rows in additions.items()},
+            VACANCIES.name: partial(unstored, VACANCIES, batch),
+            VACANCY_SKILL.name: new_links,
+        }
     )
-    inserted = {
-        table.name: warehouse.append(table, additions[table.name])
-        for table, _ in dimensions.DIMENSIONS
-    }
-    inserted[VACANCIES.name] = insert_vacancies(warehouse, batch)
-    inserted[VACANCY_SKILL.name] = insert_links(warehouse, batch)
-    return inserted
 
 
 def insert_vacancies(warehouse: Warehouse, batch: DataFrame) -> int:
-    """Append the vacancies whose id is not stored. A stored one never changes."""
+    """Append only the vacancies whose id is not stored. A stored one never changes."""
     return _insert(warehouse, VACANCIES, batch, batch)
 
 
 def insert_links(warehouse: Warehouse, batch: DataFrame) -> int:
-    """Append the links that are not stored, once the batch's skills are.
+    """Append only the links that are not stored, once the batch's skills are.
 
     A stored vacancy can gain links but never loses one.
     """
@@ -55,5 +65,6 @@ def insert_links(warehouse: Warehouse, batch: DataFrame) -> int:
 
 
 def _insert(warehouse: Warehouse, table: Table, rows: DataFrame, batch: DataFrame) -> int:
-    new_rows = not_stored(rows, warehouse.read(table), table.primary_key, batch.select("h_id"))
+    warehouse.recover()
+    new_rows = KeyScope(batch, "h_id").not_stored(rows, warehouse.read(table), table.primary_key)
     return warehouse.append(table, new_rows)

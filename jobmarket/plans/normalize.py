@@ -1,6 +1,6 @@
 """Normalizing a batch into five self-contained tables, with dimension ids that start at 1."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -15,12 +15,9 @@ from jobmarket.sources.storage import staged
 from jobmarket.sources.tables import set_aside, write_table
 
 
-def batch_tables(batch: DataFrame) -> dict[str, DataFrame]:
-    """The five tables of a batch by name. The batch is read several times, so stage it first."""
-    tables = run_together(
-        batch.sparkSession,
-        {table.name: partial(members, batch) for table, members in dimensions.DIMENSIONS},
-    )
+def batch_tables(batch: DataFrame, members: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five tables of a staged batch and its dimensions' members, by name."""
+    tables = dimensions.with_new_ids(members)
     links = dimensions.skill_links(batch, tables[SKILLS.name])
     return {
         **tables,
@@ -53,6 +50,6 @@ def normalize(postings: DataFrame, output_dir: str) -> dict[str, DataFrame]:
             spark,
             {
                 name: partial(write_table, rows, output_dir, name)
-                for name, rows in batch_tables(batch).items()
+                for name, rows in batch_tables(batch, dimensions.members_of(batch)).items()
             },
         )

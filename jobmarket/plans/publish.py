@@ -1,17 +1,44 @@
-"""Putting the dashboard views in Spark's catalog, where any SQL client can query them by name."""
+"""Delivering the dashboard views: by name in Spark's catalog, and as files that outlive the job."""
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from jobmarket.functions.money import CurrencyPolicy
-from jobmarket.reports.views import view_definitions
-from jobmarket.schemas import WAREHOUSE_TABLES, Table
+from jobmarket.reports.views import evaluate_view, tables_of, view_definitions
+from jobmarket.schemas import TABLES, WAREHOUSE_TABLES, Table
+from jobmarket.session import attempt_together
+from jobmarket.sources.editions import publish_edition, read_edition
 from jobmarket.sources.tables import locate
 from jobmarket.sources.warehouse import Warehouse
 
 
+def refresh_dashboard(
+    warehouse: Warehouse, dashboard_dir: str, policy: CurrencyPolicy | None = None
+) -> list[str]:
+    """Write a new edition of each view whose tables have changed, and return all their names.
+
+    A reader gets a view wholly old or wholly new, wherever this stops.
+    """
+    warehouse.recover()
+
+    def refresh(view: str, query: str) -> None:
+        # A data file never changes, so the names of the files stand for the rows.
+        files = [sorted(warehouse.files(TABLES[name])) for name in tables_of(query)]
+        source = hashlib.sha256(repr((query, files)).encode()).hexdigest()
+        rows = evaluate_view(view, warehouse.tables, policy)
+        publish_edition(rows, f"{dashboard_dir}/{view}", source)
+
+    return _for_every_view(warehouse.spark, refresh, view_definitions(policy))
+
+
+def open_dashboard(spark: SparkSession, dashboard_dir: str) -> dict[str, DataFrame]:
+    """The current edition of every view. It needs neither the warehouse nor a catalog."""
+    return {view: read_edition(spark, f"{dashboard_dir}/{view}") for view in view_definitions()}
+
+
 def publish_warehouse_views(
     warehouse: Warehouse, policy: CurrencyPolicy | None = None
 ) -> list[str]:
@@ -33,15 +60,23 @@ def publish_folder_views(
 def _publish(
     spark: SparkSession, prefix: str, name_of: Callable[[Table], str], policy: CurrencyPolicy | None
 ) -> list[str]:
-    """Try every view before failing. They hold queries, not rows, so they show later loads too."""
+    """These views hold queries, not rows, so they show later loads too."""
     sources = {table.name: name_of(table) for table in WAREHOUSE_TABLES}
-    definitions = view_definitions(policy)
-    failures = {}
-    for view, query in definitions.items():
-        try:
-            spark.sql(f"CREATE OR REPLACE {prefix}{view} AS {query.format(**sources)}")
-        except PySparkException as error:
-            failures[view] = error
+
+    def create(view: str, query: str) -> None:
+        spark.sql(f"CREATE OR REPLACE {prefix}{view} AS {query.format(**sources)}")
+
+    return _for_every_view(spark, create, view_definitions(policy))
+
+
+def _for_every_view(
+    spark: SparkSession, deliver: Callable[[str, str], None], definitions: Mapping[str, str]
+) -> list[str]:
+    """Try every view before failing."""
+    attempts = attempt_together(
+        spark, {view: partial(deliver, view, query) for view, query in definitions.items()}
+    )
+    failures = {view: error for view, attempt in attempts.items() if (error := attempt.exception())}
     if failures:
         raise ExceptionGroup(f"Could not publish {', '.join(failures)}", list(failures.values()))
     return list(definitions)

@@ -4,9 +4,11 @@ Each writes to a new folder under ``spark.checkpoint.dir`` and reports what it f
 afterwards, so it shows what a job would do while the given tables stay as they are.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.curation.skills import links_to
@@ -15,12 +17,10 @@ from jobmarket.curation.vacancies import dollars_as_doubles
 from jobmarket.ingest import dimensions, responses
 from jobmarket.ingest.postings import clean_batch
 from jobmarket.operators.stacking import stack
-from jobmarket.plans import analysis, etl, load, normalize, publish
+from jobmarket.plans import analysis, corrections, etl, load, normalize, publish
 from jobmarket.plans.database_load import load_table
 from jobmarket.schemas import (
-    COMPANIES,
     INT,
-    LOCATIONS,
     LONG,
     SKILLS,
     TEXT,
@@ -30,7 +30,7 @@ from jobmarket.schemas import (
     Table,
     record,
 )
-from jobmarket.sources.csv_files import export_tables, open_exports
+from jobmarket.sources.csv_files import export_tables, imported
 from jobmarket.sources.database import Database, embedded_database
 from jobmarket.sources.storage import checkpoint, new_folder, staged
 from jobmarket.sources.tables import (
@@ -44,6 +44,11 @@ from jobmarket.sources.tables import (
 from jobmarket.sources.warehouse import Warehouse
 
 DATABASE_URL_SETTING = "spark.jobmarket.trialDatabase.url"
+# The settings that give the first and last day of an extract, and their defaults.
+PERIOD_SETTINGS = {
+    "spark.jobmarket.period.firstDay": "2025-08-15",
+    "spark.jobmarket.period.lastDay": "2025-09-14",
+}
 
 
 def trial_warehouse(spark: SparkSession, stored: Tables, *tables: Table) -> Warehouse:
@@ -124,26 +129,93 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, figures, schema)
 
 
+def period_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the postings and read the vacancies of one period, which touches only its months.
+
+    The settings ``spark.jobmarket.period.firstDay`` and ``lastDay`` give the period.
+    """
+    tables = open_folder(spark, data_dir)
+    days = [date.fromisoformat(spark.conf.get(*setting)) for setting in PERIOD_SETTINGS.items()]
+    warehouse = trial_warehouse(spark, tables)
+    load.load_postings(warehouse, tables.postings)
+    return warehouse.read_period(*days)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the views as files before and after a load; what a reader finds there each time."""
+    tables, dashboard_dir = open_folder(spark, data_dir), new_folder(spark, "dashboard")
+    warehouse = trial_warehouse(spark, tables)
+
+    def refreshed() -> DataFrame:
+        publish.refresh_dashboard(warehouse, dashboard_dir)
+        views = publish.open_dashboard(spark, dashboard_dir)
+        return stack({name: _view_totals(view) for name, view in views.items()}, "view_name")
+
+    before = refreshed()
+    load.load_postings(warehouse, tables.postings)
+    return stack({"before": before, "after": refreshed()}, "stage")
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the stored tables; each member and link whose number of rows that changes."""
+    stored = open_folder(spark, data_dir)
+    warehouse = trial_warehouse(spark, stored)
+    corrections.repair(warehouse)
+
+    def differences(table: Table) -> DataFrame:
+        skill_id = F.col("skill_id") if table is VACANCY_SKILL else F.lit(None).cast("long")
+        key = [F.col(table.columns[0]).alias("id"), skill_id.alias("skill_id")]
+        before, after = (source.read(table).select(key) for source in (stored, warehouse))
+        return corrections.count_differences(before, after)
+
+    repaired = (table for table in WAREHOUSE_TABLES if table is not VACANCIES)
+    return stack({table.name: differences(table) for table in repaired}, "table_name")
+
+
+def apply_vacancy_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the latest postings to the stored vacancies; each one afterwards, and what changed."""
+    tables = open_folder(spark, data_dir)
+    warehouse = trial_warehouse(spark, tables)
+    corrections.apply_edits(warehouse, tables.postings)
+    link_changes = (
+        corrections.count_differences(tables.vacancy_skill, warehouse.read(VACANCY_SKILL))
+        .groupBy("h_id")
+        .agg(
+            F.count_if(F.col("rows_before") == 0).alias("links_added"),
+            F.count_if(F.col("rows_after") == 0).alias("links_removed"),
+        )
+    )
+    was_updated = ~F.struct(*VACANCIES.columns).eqNullSafe(F.col("before"))
+    return (
+        warehouse.read(VACANCIES)
+        .join(tables.vacancies.select("h_id", F.struct("*").alias("before")), "h_id")
+        .select(*VACANCIES.columns, was_updated.alias("was_updated"))
+        .join(link_changes, "h_id", "left")
+        .fillna(0, ["links_added", "links_removed"])
+    )
+
+
 def merge_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored companies and those that the postings add."""
-    return _merge(spark, data_dir, COMPANIES, dimensions.new_companies)
+    return _merge(spark, data_dir, dimensions.COMPANY)
 
 
 def merge_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored places and those that the postings add."""
-    return _merge(spark, data_dir, LOCATIONS, dimensions.new_locations)
+    return _merge(spark, data_dir, dimensions.LOCATION)
 
 
 def merge_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored skills and those that the postings add."""
-    return _merge(spark, data_dir, SKILLS, dimensions.new_skills)
+    return _merge(spark, data_dir, dimensions.SKILL)
 
 
 def insert_new_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vacancies that the postings add to the stored ones."""
     tables = open_folder(spark, data_dir)
     warehouse = trial_warehouse(spark, tables, VACANCIES)
-    load.insert_vacancies(warehouse, clean_batch(tables.postings))
+    with staged(spark, clean_batch(tables.postings).select(VACANCIES.columns)) as batch:
+        load.insert_vacancies(warehouse, batch)
     return warehouse.read(VACANCIES).join(tables.vacancies, "h_id", "anti")
 
 
@@ -152,7 +224,7 @@ def insert_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_folder(spark, data_dir)
     warehouse = trial_warehouse(spark, tables, SKILLS, VACANCY_SKILL)
     with staged(spark, clean_batch(tables.postings).select("seq", "h_id", "skill_names")) as batch:
-        warehouse.append(SKILLS, dimensions.new_skills(batch, warehouse.read(SKILLS)))
+        warehouse.append(SKILLS, dimensions.SKILL.new_rows(batch, warehouse.read(SKILLS)))
         load.insert_links(warehouse, batch)
     added = warehouse.read(VACANCY_SKILL).join(tables.vacancy_skill, VACANCY_SKILL.columns, "anti")
     skills = _mark_new(warehouse.read(SKILLS), tables.skills)
@@ -176,10 +248,10 @@ def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vacancies after a trip through the CSV export, each with its links to exported skills."""
-    exported = _through_csv(spark, open_folder(spark, data_dir))
-    links = links_to(exported.vacancy_skill, exported.skills)
-    link_counts = links.groupBy("h_id").agg(F.count("*").alias("link_count"))
-    return exported.vacancies.join(link_counts, "h_id", "left").fillna({"link_count": 0})
+    with _through_csv(spark, open_folder(spark, data_dir)) as exported:
+        links = links_to(exported.vacancy_skill, exported.skills)
+        counts = links.groupBy("h_id").agg(F.count("*").alias("link_count"))
+        return checkpoint(exported.vacancies.join(counts, "h_id", "left").fillna({"link_count": 0}))
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,9 +267,10 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three curated tables and return the vacancies among them."""
-    curated = curate_folder(spark, data_dir)
-    analysis.export_curated(curated, new_folder(spark, "curated"))
-    return dollars_as_doubles(curated.vacancies)
+    curated, output_dir = curate_folder(spark, data_dir), new_folder(spark, "curated")
+    vacancies = write_table(curated.vacancies, output_dir, "vacancies_clean")
+    analysis.export_curated(curated, vacancies, output_dir)
+    return dollars_as_doubles(vacancies)
 
 
 def curate_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,22 +286,40 @@ def curate_skill_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis on an export of the stored tables; every chart's labels and values."""
     tables = open_folder(spark, data_dir)
-    curated = CuratedTables(_through_csv(spark, tables), hand_kept=tables)
-    return analysis.overview(analysis.run_analysis(curated, new_folder(spark, "analysis")))
+    with _through_csv(spark, tables) as exported:
+        curated = CuratedTables(exported, hand_kept=tables)
+        return analysis.overview(analysis.run_analysis(curated, new_folder(spark, "analysis")))
 
 
-def _merge(
-    spark: SparkSession,
-    data_dir: str,
-    table: Table,
-    new_members: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    tables = open_folder(spark, data_dir)
+def _merge(spark: SparkSession, data_dir: str, dimension: dimensions.Dimension) -> DataFrame:
+    tables, table = open_folder(spark, data_dir), dimension.table
     warehouse = trial_warehouse(spark, tables, table)
-    warehouse.append(table, new_members(clean_batch(tables.postings), warehouse.read(table)))
+    warehouse.append(table, dimension.new_rows(clean_batch(tables.postings), warehouse.read(table)))
     return _mark_new(warehouse.read(table), tables.read(table))
 
 
+def _view_totals(view: DataFrame) -> DataFrame:
+    """One row of figures by which a delivered view can be checked."""
+
+    def sums(*endings: str) -> list[Column]:
+        return [F.sum(column) for column in view.columns if column.endswith(endings)]
+
+    vacancies = [*sums("vacancy_count", "vacancies_posted", "open_positions"), F.count("*")]
+    companies = [*sums("company_count", "unique_companies"), F.lit(None).cast("long")]
+    usd = F.aggregate(
+        F.array(*sums("_usd")),
+        F.lit(None).cast("double"),
+        lambda total, more: F.coalesce(total + more, total, more),
+    )
+    return view.agg(
+        F.lit(len(view.columns)).alias("n_columns"),
+        F.count("*").alias("n_rows"),
+        vacancies[0].alias("vacancy_total"),
+        companies[0].alias("company_total"),
+        usd.alias("usd_total"),
+    )
+
+
 def _mark_new(merged: DataFrame, stored: DataFrame) -> DataFrame:
     highest_stored = stored.select(F.max("id")).scalar()
     return merged.withColumn("is_new", F.coalesce(F.col("id") > highest_stored, F.lit(True)))
@@ -239,14 +330,14 @@ def _trial_database(spark: SparkSession) -> Database:
     return Database(spark, url) if url else embedded_database(spark, new_folder(spark, "database"))
 
 
-def _through_csv(spark: SparkSession, stored: Tables) -> Tables:
+@contextmanager
+def _through_csv(spark: SparkSession, stored: Tables) -> Iterator[Tables]:
     export_dir = new_folder(spark, "exports")
     written = export_tables(spark, stored.by_name(WAREHOUSE_TABLES), export_dir)
-    exported = open_exports(spark, export_dir)
-    read_back = count_rows(spark, exported.by_name(WAREHOUSE_TABLES))
-    if read_back != written:
-        raise OSError(f"Exported {written} to {export_dir}, but read back {read_back}")
-    return exported
+    with imported(spark, export_dir) as (exported, read_back):
+        if read_back != written:
+            raise OSError(f"Exported {written} to {export_dir}, but read back {read_back}")
+        yield exported
 
 
 def _exported(rows: DataFrame, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from jobmarket.ingest.queries_sql import (
     SCANNED,
     VACANCY_COLUMNS,
     VACANCY_FACT_SQL,
+    stripped,
 )
 from jobmarket.quality.queries_sql import STORED_COUNTS
 from jobmarket.reports import queries_sql as reports
@@ -26,6 +27,10 @@ def merged(table: str) -> str:
     return f"SELECT *, false AS is_new FROM {table} UNION ALL SELECT *, true FROM new_{table}"
 
 
+def doubles(table: str, key: str) -> str:
+    return f"SELECT '{table}', id, NULL, 1, 0 FROM {table} QUALIFY id > min(id) OVER (PARTITION BY {key})"
+
+
 COLLECTED_BATCH = f"""
 {MATCHES},
 fetched AS (
@@ -103,6 +108,55 @@ SELECT table_name, n_rows AS rows_before, inserted, n_rows + inserted AS rows_af
 FROM load_counts JOIN stored_counts USING (table_name)
 """
 
+PERIOD_EXTRACT_SQL = f"""
+WITH {BATCH}, {ADDITIONS}
+FROM (FROM vacancies UNION ALL FROM new_vacancies)
+WHERE publish_date BETWEEN '2025-08-15' AND '2025-09-14'
+"""
+
+WAREHOUSE_REPAIR_SQL = f"""
+WITH kept_skills AS (SELECT name, min(id) AS kept_id FROM skills GROUP BY name),
+wanted AS (
+    SELECT h_id, kept_id AS skill_id
+    FROM vacancy_skill SEMI JOIN vacancies USING (h_id)
+    JOIN skills ON id = skill_id JOIN kept_skills USING (name)
+    UNION
+    SELECT h_id, kept_id
+    FROM (SELECT h_id, unnest(string_split(skills, ';')) AS piece FROM vacancies)
+    JOIN kept_skills ON name = {stripped("piece")}
+),
+links AS (
+    SELECT h_id, skill_id, coalesce(n, 0) AS rows_before, (w.h_id IS NOT NULL)::BIGINT AS rows_after
+    FROM (SELECT h_id, skill_id, count(*) AS n FROM vacancy_skill GROUP BY ALL)
+    FULL JOIN wanted w USING (h_id, skill_id)
+)
+SELECT 'vacancy_skill' AS table_name, h_id AS id, skill_id, rows_before, rows_after
+FROM links WHERE rows_before <> rows_after
+UNION ALL ({doubles("companies", "name")})
+UNION ALL ({doubles("locations", "country, city")})
+UNION ALL ({doubles("skills", "name")})
+"""
+
+APPLY_VACANCY_EDITS_SQL = f"""
+WITH batch AS (
+    SELECT seq, h_id, {FLAT_COLUMNS}
+    FROM (SELECT *, try_cast(id AS BIGINT) AS h_id FROM postings WHERE id SIMILAR TO '[0-9]{{1,18}}')
+    SEMI JOIN (SELECT h_id FROM vacancies) USING (h_id)
+    QUALIFY row_number() OVER (PARTITION BY h_id ORDER BY seq DESC) = 1
+), {ADDITIONS},
+edited AS (
+    SELECT b.* REPLACE (coalesce(v.publish_date, b.publish_date) AS publish_date)
+    FROM (SELECT {VACANCY_COLUMNS} FROM batch) b JOIN vacancies v USING (h_id)
+),
+wanted AS (SELECT h_id, min(skill_id) AS skill_id FROM batch_links GROUP BY h_id, skill_name),
+gained AS (FROM wanted EXCEPT FROM vacancy_skill),
+lost AS (FROM vacancy_skill SEMI JOIN batch USING (h_id) EXCEPT FROM wanted)
+SELECT *, h_id IN (SELECT h_id FROM (FROM edited EXCEPT FROM vacancies)) AS was_updated,
+       (SELECT count(*) FROM gained WHERE h_id = v.h_id) AS links_added,
+       (SELECT count(*) FROM lost WHERE h_id = v.h_id) AS links_removed
+FROM (FROM vacancies ANTI JOIN edited USING (h_id) UNION ALL FROM edited) v
+"""
+
 MERGE_COMPANIES_SQL = f"WITH {BATCH}, {ADDITIONS} {merged('companies')}"
 
 MERGE_LOCATIONS_SQL = f"WITH {BATCH}, {ADDITIONS} {merged('locations')}"

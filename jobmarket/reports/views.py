@@ -27,15 +27,17 @@ def view_definitions(policy: CurrencyPolicy | None = None) -> dict[str, str]:
                    skills
             FROM {{vacancies}}
         """,
-        # Names are attached after counting, so the most demanded skill never skews a join.
+        # Names are attached after counting, so a skill meets its name once per company at most.
         "vw_skill_demand": """
             WITH demand AS (
-                SELECT skill_id, count(*) AS vacancy_count, count(DISTINCT company) AS company_count
+                SELECT skill_id, company, count(*) AS n_links
                 FROM {vacancy_skill} JOIN {vacancies} USING (h_id)
-                GROUP BY skill_id
+                GROUP BY skill_id, company
             )
-            SELECT name AS skill_name, vacancy_count, company_count
+            SELECT name AS skill_name, sum(n_links) AS vacancy_count,
+                   count(DISTINCT company) AS company_count
             FROM demand JOIN {skills} ON id = skill_id
+            GROUP BY name
         """,
         "vw_salary_by_category": f"""
             SELECT category, count(*) AS vacancy_count,
@@ -89,10 +91,14 @@ def view_definitions(policy: CurrencyPolicy | None = None) -> dict[str, str]:
 def evaluate_view(name: str, tables: Tables, policy: CurrencyPolicy | None = None) -> DataFrame:
     """A view's rows over any set of tables, without putting anything in the catalog."""
     query = view_definitions(policy)[name]
-    frames = {table: getattr(tables, table) for _, table, _, _ in Formatter().parse(query) if table}
+    frames = {table: getattr(tables, table) for table in tables_of(query)}
     return next(iter(frames.values())).sparkSession.sql(query, **frames)
 
 
+def tables_of(query: str) -> list[str]:
+    return [table for _, table, _, _ in Formatter().parse(query) if table]
+
+
 def _mean(amount: str) -> str:
     """Spark's ``avg`` of a decimal would round to four more places; this does not."""
     return f"try_divide(double(sum({amount})), count({amount}))"

@@ -1,7 +1,7 @@
 """Session defaults, and running independent Spark actions side by side."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,9 +42,15 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
 
     All of them end before the first failure, if any, is raised.
     """
+    return {name: attempt.result() for name, attempt in attempt_together(spark, actions).items()}
+
+
+def attempt_together(
+    spark: SparkSession, actions: Mapping[str, Callable[[], T]]
+) -> dict[str, Future[T]]:
+    """Run the actions at once until all have ended, well or not."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = {
+        return {
             name: pool.submit(inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
-    return {name: future.result() for name, future in running.items()}

@@ -1,11 +1,13 @@
 """Spreadsheet-ready CSV: a header, UTF-8 with a byte order mark, and quotes doubled."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jobmarket.schemas import WAREHOUSE_TABLES, Table
 from jobmarket.session import run_together
 from jobmarket.sources import storage
 from jobmarket.sources.counting import counted
@@ -72,6 +74,26 @@ def open_exports(spark: SparkSession, export_dir: str) -> Tables:
     )
 
 
+@contextmanager
+def imported(
+    spark: SparkSession, export_dir: str, tables: Sequence[Table] = WAREHOUSE_TABLES
+) -> Iterator[tuple[Tables, dict[str, int]]]:
+    """The exports as Parquet until the block ends, and their row counts.
+
+    A CSV file must be parsed whole, by one task, for every use. This way that happens once.
+    """
+    exports = open_exports(spark, export_dir)
+    with ExitStack() as copies:
+
+        def copy(table: Table) -> tuple[DataFrame, int]:
+            rows, row_count = counted(exports.read(table))
+            return copies.enter_context(storage.staged(spark, rows)), row_count()
+
+        copied = run_together(spark, {table.name: partial(copy, table) for table in tables})
+        counts = {name: n_rows for name, (_, n_rows) in copied.items()}
+        yield Tables(lambda table: copied[table.name][0]), counts
+
+
 def _require_export_or_nothing(spark: SparkSession, path: str) -> None:
     visible = set(storage.find(spark, path, "[!._]*"))
     foreign = visible - set(storage.find(spark, path, "part-*.csv"))

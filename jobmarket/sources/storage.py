@@ -1,11 +1,14 @@
 """Intermediate data on storage that every executor can reach and that outlives any of them."""
 
+import posixpath
 import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmarket.sources.counting import counted
@@ -59,8 +62,13 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        file_system, path = _resolve(spark, folder)
-        file_system.delete(path, True)
+        remove_own(spark, folder)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Only for one that the caller has just made, under a random name."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
 
 
 def own_attempt() -> dict[str, str]:
@@ -97,6 +105,32 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().getName() for match in matches)
 
 
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a glob pattern per level, by its path in the folder."""
+    file_system, root = _resolve(spark, folder)
+    found = {"": file_system.getFileStatus(root)} if file_system.exists(root) else {}
+    for level in map(spark._jvm.org.apache.hadoop.fs.GlobFilter, pattern.split("/")):
+        found = {
+            posixpath.join(parent, entry.getPath().getName()): entry
+            for parent, status in found.items()
+            for entry in file_system.listStatus(status.getPath(), level)
+        }
+    return {name: status.getLen() for name, status in found.items()}
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = _resolve(spark, location)
     with closing(file_system.create(path, True)) as stream:
@@ -114,5 +148,12 @@ def read_mark(spark: SparkSession, folder: str, name: str) -> int | None:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+    make_path, configuration = _hadoop(spark.sparkContext)
+    path = make_path(location)
+    return path.getFileSystem(configuration), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and settings. Looking them up takes longer than most file operations."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

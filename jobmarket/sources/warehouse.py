@@ -2,33 +2,54 @@
 
 import hashlib
 import logging
-from collections.abc import Sequence
+import posixpath
+import re
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from datetime import date
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobmarket.schemas import WAREHOUSE_TABLES, Table
+from jobmarket.functions.dates import month_number
+from jobmarket.operators.joins import broadcast_if_small
+from jobmarket.schemas import TABLES, VACANCIES, WAREHOUSE_TABLES, Table
 from jobmarket.session import run_together
 from jobmarket.sources import storage
+from jobmarket.sources.changes import Change, Journal
 from jobmarket.sources.counting import counted
 from jobmarket.sources.tables import Tables, count_rows, table_path
 
 log = logging.getLogger(__name__)
 
 BUCKET_COLUMN = "h_id"
-# The order inside a bucket's files, which lets a filter on that column skip most of each.
-SORT_COLUMNS = {"vacancies": "publish_date", "vacancy_skill": "skill_id"}
+CORES_PER_BUCKET = 4
+# The folders of the vacancies: 202509 for September 2025, and 0 for the undated ones.
+MONTH = "publish_month"
+# Rows that differ in this optional column are written to different files, and equal ones to one.
+FILE_NUMBER = "file_number"
+
+
+class Edit(NamedTuple):
+    """Rows to add to a table, and the files, relative to its folder, that they replace."""
+
+    rows: DataFrame
+    replaces: Sequence[str] = ()
 
 
 class Warehouse:
-    """Tables that are only ever appended to, by one writer at a time.
+    """Tables with one writer at a time, each change to which happens wholly or not at all.
 
-    ``database`` is their name in the catalog and defaults to one made from the location.
+    Vacancies are filed by month of publication. They and their links are also hashed into
+    ``buckets`` and sorted by ``h_id``, so loads and views join the two largest tables without
+    shuffling them. The number is fixed when the warehouse is created, by default at one for every
+    four cores, and is remembered at its location.
 
-    With ``buckets``, vacancies and their links are stored hashed by ``h_id``. Loads and views then
-    join the two largest tables without shuffling them. The number is fixed when the warehouse is
-    created and is remembered at its location.
+    ``database`` is their name in the catalog and defaults to one made from the location.
     """
 
     def __init__(
@@ -46,15 +67,17 @@ class Warehouse:
         stored_buckets = storage.read_mark(spark, self.location, "buckets")
         if None not in (buckets, stored_buckets) and buckets != stored_buckets:
             raise ValueError(f"{location} was created with {stored_buckets} buckets, not {buckets}")
-        self.buckets = stored_buckets or buckets or 0
+        by_cores = max(spark.sparkContext.defaultParallelism // CORES_PER_BUCKET, 2)
+        self.buckets = stored_buckets or buckets or by_cores
         self.quarantine_dir = f"{self.location}/quarantine"
         self.tables = Tables(self.read)
+        self.journal = Journal(spark, self.location)
 
     def name_of(self, table: Table) -> str:
         return f"{self.database}.{table.name}"
 
     def create(self, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
-        """Create what is absent. Files that an earlier session wrote become visible again."""
+        """Create what is absent, finish what a stopped job began, and show all files written."""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :location",
             {"location": self.location},
@@ -62,56 +85,153 @@ class Warehouse:
         registered = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
         if storage.absolute(self.spark, registered) != self.location:
             raise ValueError(f"Database {self.database} already exists, at {registered}")
+        if storage.find(self.spark, self._folder(VACANCIES), "*.parquet"):
+            raise ValueError(f"{self.location} is not filed by month; fill a new warehouse from it")
         storage.write_mark(self.spark, self.location, "buckets", self.buckets)
+        self.journal.recover()
         for table in tables:
-            folder = table_path(self.location, table.name)
-            storage.make_folder(self.spark, folder)
+            storage.make_folder(self.spark, self._folder(table))
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({table.schema.toDDL()}) "
                 f"USING parquet {self._layout(table)} LOCATION :location",
-                {"location": folder},
+                {"location": self._folder(table)},
             )
+            self._register_months(table)
 
     def fill(self, source: Tables, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
         """Create the tables and copy the source's rows into those that have none yet."""
         self.create(tables)
-        run_together(
-            self.spark,
-            {
-                table.name: partial(self.append, table, source.read(table))
-                for table in tables
-                if self.read(table).isEmpty()
-            },
-        )
+        empty = (table for table in tables if not self.files(table))
+        self.change({table.name: Edit(source.read(table)) for table in empty})
+
+    def recover(self) -> None:
+        """Finish what a stopped job began. Every job that writes starts with this."""
+        if self.journal.recover():
+            self.create()
 
     def read(self, table: Table) -> DataFrame:
-        """The table with everything appended so far, by this session or another."""
-        self.spark.catalog.refreshTable(self.name_of(table))
-        return self.spark.table(self.name_of(table))
+        """The table with everything that has been committed so far."""
+        return self._with_month(table).drop(MONTH)
+
+    def read_period(self, first_day: date, last_day: date) -> DataFrame:
+        """The vacancies published on these days or between them. No other month is read."""
+        first, last = F.lit(first_day), F.lit(last_day)
+        return (
+            self._with_month(VACANCIES)
+            .where(F.col(MONTH).between(month_number(first), month_number(last)))
+            .where(F.col("publish_date").between(first, last))
+            .drop(MONTH)
+        )
+
+    def files(self, table: Table) -> dict[str, int]:
+        """The bytes of each data file, by its path in the table's folder."""
+        pattern = f"{MONTH}=*/*.parquet" if table is VACANCIES else "*.parquet"
+        return storage.file_sizes(self.spark, self._folder(table), pattern)
+
+    def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
+        paths = (f"{self._folder(table)}/{file}" for file in files)
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def row_counts(self) -> dict[str, int]:
+        return count_rows(self.spark, self.tables.by_name(WAREHOUSE_TABLES))
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Append the rows and return their number."""
-        rows = rows.select(table.columns)
-        if self._is_bucketed(table):
-            rows = rows.repartition(self.buckets, BUCKET_COLUMN)
-        rows, row_count = counted(rows)
-        options = ", ".join(f"{key!r} = {value!r}" for key, value in storage.own_attempt().items())
-        insert = f"INSERT INTO {self.name_of(table)} WITH ({options}) SELECT * FROM {{rows}}"
-        self.spark.sql(insert, rows=rows)
-        log.info("Appended %d rows to %s", row_count(), self.name_of(table))
+        return self.change({table.name: Edit(rows)})[table.name]
+
+    def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """Take out all rows that match one of ``keys`` and add ``rows``, in one change.
+
+        Only the files that hold such a key are written again.
+        """
+        keys = broadcast_if_small(keys)
+        located = self._with_month(table).select(*keys.columns, "_metadata.file_name")
+        holders = located.join(keys, keys.columns, "semi").select("file_name").distinct()
+        names = {row["file_name"] for row in holders.collect()}
+        files = [file for file in self.files(table) if posixpath.basename(file) in names]
+        others = self.read_files(table, files).join(keys, keys.columns, "anti")
+        self.change({table.name: Edit(others.unionByName(rows.select(table.columns)), files)})
+
+    def change(self, edits: Mapping[str, Edit | Callable[[], Edit]]) -> dict[str, int]:
+        """Write to several tables at once, commit in the order given, and count the rows written.
+
+        An edit that takes work to prepare can be given as a function, to share in the parallelism.
+        """
+
+        def write(name: str, change: Change) -> int:
+            edit = edits[name]
+            return self._write(TABLES[name], edit() if callable(edit) else edit, change)
+
+        with ExitStack() as drafts:
+            changes = {name: drafts.enter_context(self.journal.draft(name)) for name in edits}
+            writes = {name: partial(write, name, change) for name, change in changes.items()}
+            written = run_together(self.spark, writes)
+            for name, change in changes.items():
+                self.commit(TABLES[name], change)
+                log.info("Wrote %d rows to %s", written[name], self.name_of(TABLES[name]))
+        return written
+
+    def commit(self, table: Table, change: Change) -> None:
+        if change.moves:
+            self.journal.commit(change)
+            self._register_months(table)
+            self.spark.catalog.refreshTable(self.name_of(table))
+
+    def _write(self, table: Table, edit: Edit, change: Change) -> int:
+        """Write the rows to the change's folder, and note in it where each file is to go."""
+        bucket = F.pmod(F.hash(BUCKET_COLUMN), self.buckets)
+        homes = {
+            MONTH: month_number("publish_date") if table is VACANCIES else F.lit(0),
+            "bucket": bucket if _has_buckets(table) else F.lit(0),
+        }
+        rows, keys = edit.rows.withColumns(homes), list(homes)
+        if FILE_NUMBER in rows.columns:
+            keys.append(FILE_NUMBER)
+            rows = rows.repartition(FILE_NUMBER)
+        elif _has_buckets(table):
+            rows = rows.hint("rebalance", *keys)
+        rows, row_count = counted(
+            rows.select(*table.columns, *keys).sortWithinPartitions(*keys, table.columns[0])
+        )
+        staging = f"{change.folder}/new"
+        rows.write.partitionBy(*keys).parquet(self.journal.path(staging))
+
+        folder = posixpath.basename(self._folder(table))
+        pattern = "*/" * len(keys) + "*.parquet"
+        for file in storage.file_sizes(self.spark, self.journal.path(staging), pattern):
+            month, bucket, *_ = file.split("/")
+            # Spark takes a file's bucket from the end of its name.
+            name = f"part-{uuid.uuid4()}_{int(bucket.removeprefix('bucket=')):05}.parquet"
+            home = f"{folder}/{month}" if table is VACANCIES else folder
+            change.moves.append((f"{staging}/{file}", f"{home}/{name}"))
+        change.moves += [(f"{folder}/{file}", f"{change.replaced}/{file}") for file in edit.replaces]
         return row_count()
 
-    def row_counts(self) -> dict[str, int]:
-        return count_rows(self.spark, self.tables.by_name(WAREHOUSE_TABLES))
+    def _with_month(self, table: Table) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name_of(table))
+        return self.spark.table(self.name_of(table))
+
+    def _register_months(self, table: Table) -> None:
+        if months := storage.find(self.spark, self._folder(table), f"{MONTH}=*"):
+            partitions = " ".join(f"PARTITION ({month})" for month in months)
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {partitions}")
+
+    def _folder(self, table: Table) -> str:
+        return table_path(self.location, table.name)
 
     def _layout(self, table: Table) -> str:
-        if not self._is_bucketed(table):
-            return ""
-        order = SORT_COLUMNS[table.name]
-        return f"CLUSTERED BY ({BUCKET_COLUMN}) SORTED BY ({order}) INTO {self.buckets} BUCKETS"
+        months = f"PARTITIONED BY ({MONTH} INT)" if table is VACANCIES else ""
+        buckets = f"CLUSTERED BY ({BUCKET_COLUMN}) INTO {self.buckets} BUCKETS"
+        return f"{months} {buckets}" if _has_buckets(table) else ""
+
+
+def home_of(file: str) -> tuple[str, ...]:
+    """The folder and bucket of a data file. Only files with the same home can be merged."""
+    return posixpath.dirname(file), *re.findall(r"_(\d+)\.parquet$", file)
+
 
-    def _is_bucketed(self, table: Table) -> bool:
-        return self.buckets > 0 and BUCKET_COLUMN in table.columns
+def _has_buckets(table: Table) -> bool:
+    return BUCKET_COLUMN in table.columns
 
 
 def _database_name(location: str) -> str:

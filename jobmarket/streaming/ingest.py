@@ -3,18 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from jobmarket.plans.compaction import compact
 from jobmarket.plans.load import load_postings
 from jobmarket.sources.warehouse import Warehouse
 from jobmarket.streaming import runner
 
+# Merging after every batch would rewrite the same rows over and over.
+TOLERATED_SMALL_FILES = 8
+
 
 def start_ingest(
-    postings: DataFrame, warehouse: Warehouse, job_dir: str, interval: str | None = None
+    postings: DataFrame,
+    warehouse: Warehouse,
+    job_dir: str,
+    interval: str | None = None,
+    tolerated_small_files: int = TOLERATED_SMALL_FILES,
 ) -> StreamingQuery:
-    """Load each batch of postings. The warehouse is the only state, so a replay adds nothing."""
+    """Load each batch of postings, and merge small files where they have piled up.
+
+    The warehouse is the only state, so a replay adds nothing.
+    """
     warehouse.create()
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         load_postings(warehouse, batch)
+        compact(warehouse, tolerated=tolerated_small_files)
 
     return runner.start(postings, load, job_dir, interval)

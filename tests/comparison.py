@@ -7,17 +7,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from jobmarket.schemas import TABLES, WAREHOUSE_TABLES
+from jobmarket.schemas import WAREHOUSE_TABLES
 from jobmarket.sources.tables import Tables
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 

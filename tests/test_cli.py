@@ -1,5 +1,6 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from jobmarket.catalog import all_queries
@@ -42,6 +43,24 @@ def test_from_landed_responses_to_charts(capsys, odd_dir, tmp_path):
     assert any('Quote "Co", Ltd' in line for line in shown)
 
 
+def test_the_views_outlive_the_job_and_show_a_later_load(capsys, odd_dir, landed_json, tmp_path):
+    def rows_by_view() -> dict[str, int]:
+        editions = sorted(tmp_path.glob("warehouse/dashboard/*/*/_SUCCESS"))
+        return {mark.parts[-3]: pq.read_table(mark.parent).num_rows for mark in editions}
+
+    warehouse = tmp_path / "warehouse"
+    run(capsys, "etl", landed=odd_dir, exports=tmp_path / "exports", warehouse=warehouse)
+    assert len(rows_by_view()) == 6 and rows_by_view()["vw_vacancies_full"] == 3
+    [loaded] = run(capsys, "load", warehouse=warehouse, **landed_json)
+    assert rows_by_view()["vw_vacancies_full"] == 3 + json.loads(loaded)["vacancies"] > 3
+
+    [merged] = run(capsys, "compact", warehouse=warehouse)
+    assert sum(json.loads(merged).values()) > 0
+    period = {"first_day": "1990-01-01", "last_day": "1990-12-31"}
+    run(capsys, "extract", warehouse=warehouse, output=tmp_path, **period)
+    assert pq.read_table(tmp_path / "vacancies.parquet").shape == (0, 12)
+
+
 def test_from_landed_json_postings_to_a_database(spark, capsys, landed_json, tmp_path):
     warehouse = tmp_path / "warehouse"
     run(capsys, "ingest", warehouse=warehouse, job_dir=tmp_path / "job", **landed_json)

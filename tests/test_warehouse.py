@@ -4,16 +4,17 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from jobmarket.ingest import queries_sql as batch_sql
-from jobmarket.plans.etl import run_etl
+from jobmarket.plans.etl import collected_batch, run_etl
 from jobmarket.plans.load import insert_vacancies, load_postings
 from jobmarket.plans.normalize import normalize
 from jobmarket.plans.publish import publish_warehouse_views
 from jobmarket.plans.queries import trial_warehouse
-from jobmarket.schemas import POSTINGS, VACANCIES, WAREHOUSE_TABLES
+from jobmarket.schemas import DETAIL_RESPONSES, POSTINGS, SEARCH_PAGES, VACANCIES, WAREHOUSE_TABLES
 from jobmarket.sources.csv_files import open_exports
-from jobmarket.sources.tables import open_folder
+from jobmarket.sources.editions import read_edition
+from jobmarket.sources.tables import Tables, open_folder
 from jobmarket.sources.warehouse import Warehouse
-from tests.builders import frame, posting, tuples, vacancy, write_file
+from tests.builders import frame, page, posting, response, tuples, vacancy, write_file
 from tests.comparison import assert_matches_sql, contents_of
 
 
@@ -30,12 +31,12 @@ def odd(spark, odd_dir):
 
 
 def fail_on(monkeypatch, warehouse, unwritable):
-    def append(table, rows):
+    def commit(table, change):
         if table is unwritable:
             raise OSError(f"{table.name} is unwritable")
-        return Warehouse.append(warehouse, table, rows)
+        Warehouse.commit(warehouse, table, change)
 
-    monkeypatch.setattr(warehouse, "append", append)
+    monkeypatch.setattr(warehouse, "commit", commit)
 
 
 def test_a_later_batch_keeps_ids_and_rows_but_may_add_links(spark, warehouse):
@@ -131,7 +132,7 @@ def test_the_main_job_survives_a_failed_load_and_can_be_repeated(spark, odd, tmp
 
     rejected = spark.read.parquet(f"{warehouse.quarantine_dir}/responses.parquet")
     assert tuples(rejected, "seq") == [(seq,) for seq in (1, *range(6, 11), *range(20, 28))]
-    unfetched = spark.read.parquet(f"{warehouse.quarantine_dir}/unfetched.parquet")
+    unfetched = read_edition(spark, f"{warehouse.quarantine_dir}/unfetched")
     assert tuples(unfetched.where("status = 'missing'"), "crawl_id", "vacancy_id") == [
         (1, "35"),
         (3, "1"),
@@ -139,6 +140,20 @@ def test_the_main_job_survives_a_failed_load_and_can_be_repeated(spark, odd, tmp
     ]
 
 
+def test_an_id_is_no_longer_unfetched_once_its_document_has_landed(spark, tmp_path):
+    def unfetched_after(pages, answers):
+        landed = Tables.of(
+            search_pages=frame(spark, SEARCH_PAGES, pages),
+            detail_responses=frame(spark, DETAIL_RESPONSES, answers),
+        )
+        with collected_batch(landed, str(tmp_path)):
+            return tuples(read_edition(spark, f"{tmp_path}/unfetched"), "crawl_id", "vacancy_id")
+
+    first, second = page(1, 1, 0, ["5", "6"]), page(2, 2, 0, ["7"])
+    assert unfetched_after([first, second], []) == [(1, "5"), (1, "6"), (2, "7")]
+    assert unfetched_after([first], [response(1, 1, "5", {"id": "5"})]) == [(1, "6"), (2, "7")]
+
+
 def test_an_empty_batch_exports_nothing(spark, empty_dir, warehouse, tmp_path):
     outcomes = run_etl(open_folder(spark, empty_dir), str(tmp_path / "exports"), warehouse)
     assert {outcome[1:] for outcome in outcomes} == {(0, 0, 0)}
