@@ -34,10 +34,39 @@ def frequent_pairs(
         long_contents = checkpoint(contents.join(long_baskets, "basket"))
         proposed = _propose_from_long_baskets(long_contents, min_count, max_short_basket)
         candidates = checkpoint(_add_up(counts, proposed.withColumn("n", F.lit(0))))
-        counts = _add_up(candidates, _find_in_baskets(candidates, long_contents))
+        probes = plan_probes(candidates, long_contents, min_count, max_short_basket)
+        found = probes.join(long_contents, ["basket", "item"], "semi")
+        counts = _add_up(candidates, found.select("item_a", "item_b", F.lit(1).alias("n")))
     return counts.where(F.col("n") >= min_count).withColumn("n_baskets", F.lit(n_baskets))
 
 
+def plan_probes(pairs: DataFrame, contents: DataFrame, min_count: int, block_size: int) -> DataFrame:
+    """For each pair with ``n`` so far: the baskets of its rarer item, and the ``item`` to look for.
+
+    A pair that could not reach ``min_count`` even in all of them is left out. So a popular item
+    costs nothing by itself, and between two popular ones the baskets are dealt out in blocks.
+    """
+    reach = broadcast_if_small(contents.groupBy("item").agg(F.count("*").alias("baskets")))
+    for side in "ab":
+        counted = reach.select("item", F.struct("baskets", "item")).toDF(f"item_{side}", side)
+        pairs = pairs.join(counted, f"item_{side}")
+    rarer, other = F.least("a", "b"), F.greatest("a", "b")
+    asking = pairs.where(F.col("n") + rarer["baskets"] >= min_count).select(
+        "item_a",
+        "item_b",
+        other["item"].alias("item"),
+        rarer["item"].alias("rarer"),
+        F.explode(F.sequence(F.lit(0), F.ceil(rarer["baskets"] / block_size) - 1)).alias("block"),
+    )
+    holding = contents.join(reach, "item").select(
+        "basket",
+        F.col("item").alias("rarer"),
+        F.pmod(F.xxhash64("basket"), F.ceil(F.col("baskets") / block_size)).alias("block"),
+    )
+    block = ["rarer", "block"]
+    return spread(asking, *block).join(holding.hint("merge"), block).drop(*block)
+
+
 def _count_in_short_baskets(contents: DataFrame) -> DataFrame:
     baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))
@@ -72,13 +101,5 @@ def _propose_from_long_baskets(contents: DataFrame, min_count: int, block_size:
     return met.where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
 
 
-def _find_in_baskets(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """A row with ``n`` = 1 for each pair and basket that holds both of its items."""
-    with_a = contents.select("basket", F.col("item").alias("item_a"))
-    with_b = contents.select("basket", F.col("item").alias("item_b"))
-    found = pairs.join(with_a, "item_a").join(with_b, ["basket", "item_b"], "semi")
-    return found.select("item_a", "item_b", F.lit(1).alias("n"))
-
-
 def _add_up(counts: DataFrame, more: DataFrame) -> DataFrame:
     return counts.unionByName(more).groupBy("item_a", "item_b").agg(F.sum("n").alias("n"))

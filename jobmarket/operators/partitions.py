@@ -1,15 +1,18 @@
 """Choosing the number of tasks where the size of the input is a poor guide."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+TASKS_PER_GROUP = 1000
 
-def in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Read the rows in no more tasks than a shuffle has partitions, without a shuffle.
 
-    For aggregates whose state is large: every task hands on its own sketch or model, and a single
-    task must merge them all. One for each input file would be far too many.
+def task_group() -> Column:
+    """A number that up to ``TASKS_PER_GROUP`` tasks of a scan share.
+
+    Every task hands on a sketch of its own. Merging them by this number first, and by key alone
+    after that, keeps any one task from having to merge them all.
     """
-    return rows.coalesce(shuffle_partitions(rows))
+    return F.floor(F.spark_partition_id() / TASKS_PER_GROUP).alias("task_group")
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

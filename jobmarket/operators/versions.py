@@ -9,8 +9,6 @@ from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.ordering import SLICE, sorted_slices
 
 MAX_ROWS_PER_WINDOW = 10_000
-# Few enough to broadcast. Each of the remaining keys has too small a share of the rows to matter.
-MAX_SLICED_KEYS = 100_000
 
 
 def versions(
@@ -33,7 +31,7 @@ def versions(
         F.col(key).alias("key"), F.col(order).alias("at"), F.struct(*tracked).alias("state")
     )
     large = observations.groupBy("key").count().where(F.col("count") > max_rows_per_window)
-    crowded = broadcast_if_small(large.orderBy(F.desc("count"), "key").limit(MAX_SLICED_KEYS))
+    crowded = broadcast_if_small(large.select("key"))
     ordinary = observations.join(crowded, "key", "anti").repartition("key").distinct()
     history = _runs(ordinary, ["key"])
     if not crowded.isEmpty():

@@ -6,43 +6,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.operators.partitions import in_long_tasks
+from jobmarket.operators.partitions import task_group
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%, and small ones exactly.
 HLL_PRECISION = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A sketch of this size has a quantile's rank right to about 0.1%.
+QUANTILE_SKETCH_SIZE = 4000
 # With this many counters a frequency is off by at most 0.03% of all rows.
 TRACKED_POSITIONS = 10_000
 
 
 def salary_percentiles(curated: DataFrame, percents: Sequence[int] = (25, 50, 75, 90)) -> DataFrame:
     """Per English category: the number of disclosed minimums and their percentiles in dollars."""
-    fractions = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx("usd", fractions, QUANTILE_ACCURACY)
+    quantiles = F.kll_sketch_get_quantile_double(
+        F.kll_merge_agg_double("sketch"), F.lit([percent / 100 for percent in percents])
+    )
     return (
-        in_long_tasks(curated)
-        .select("category_en", F.col("min_salary_usd").cast("double").alias("usd"))
+        curated.where(F.col("min_salary_usd").isNotNull())
+        .select("category_en", task_group(), F.col("min_salary_usd").cast("double").alias("usd"))
+        .groupBy("category_en", "task_group")
+        .agg(
+            F.count("*").alias("n"),
+            F.kll_sketch_agg_double("usd", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .groupBy("category_en")
         .agg(
-            F.count("usd").alias("n"),
+            F.sum("n").alias("n"),
             *(quantiles[index].alias(f"p{percent}_usd") for index, percent in enumerate(percents)),
         )
-        .where(F.col("n") > 0)
     )
 
 
 def skill_demand(vacancies: DataFrame, skills: DataFrame, links: DataFrame) -> DataFrame:
-    """Exact vacancies and estimated companies per skill, with no shuffle of skill-company pairs."""
+    """Exact links and estimated companies per skill name, with no shuffle of skill-company pairs."""
     return (
         links.join(vacancies.select("h_id", _company_hash()), "h_id")
         .groupBy(F.col("skill_id").alias("id"))
+        .agg(F.count("*").alias("n_links"), _company_sketch().alias("companies"))
+        .join(skills, "id")
+        .groupBy(F.col("name").alias("skill_name"))
         .agg(
-            F.count("*").alias("vacancy_count"),
-            F.hll_sketch_estimate(_company_sketch()).alias("approx_companies"),
+            F.sum("n_links").alias("vacancy_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("companies")).alias("approx_companies"),
         )
-        .join(skills, "id")
-        .select(F.col("name").alias("skill_name"), "vacancy_count", "approx_companies")
     )
 
 
@@ -52,11 +58,12 @@ def active_companies(vacancies: DataFrame, days: int = 30) -> DataFrame:
     Each day is sketched once, and only the sketches are copied into the periods that hold it.
     """
     daily = (
-        in_long_tasks(vacancies)
-        .where(F.col("publish_date").isNotNull())
-        .select("publish_date", _company_hash())
-        .groupBy("publish_date")
+        vacancies.where(F.col("publish_date").isNotNull())
+        .select("publish_date", task_group(), _company_hash())
+        .groupBy("publish_date", "task_group")
         .agg(F.count("*").alias("n"), _company_sketch().alias("companies"))
+        .groupBy("publish_date")
+        .agg(F.sum("n").alias("n"), F.hll_union_agg("companies").alias("companies"))
     )
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
@@ -79,9 +86,20 @@ def frequent_positions(vacancies: DataFrame, min_share: float = 0.005) -> DataFr
     cutoff = 0.9 * min_share
     most_possible = math.ceil(1 / (0.8 * min_share))
     tracked = max(TRACKED_POSITIONS, 40 * most_possible)
-    sketched = in_long_tasks(vacancies.where(F.col("position").isNotNull())).agg(
-        F.expr(f"approx_top_k(position, {most_possible}, {tracked})").alias("leaders"),
-        F.count("*").alias("n_total"),
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    sketched = (
+        vacancies.where(F.col("position").isNotNull())
+        .select("position", task_group())
+        .groupBy("task_group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(position, {tracked})").alias("sketch"),
+            F.count("*").alias("n"),
+        )
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_estimate({merged}, {most_possible})").alias("leaders"),
+            F.sum("n").alias("n_total"),
+        )
     )
     return sketched.select(F.inline("leaders").alias("position", "approx_count"), "n_total").where(
         F.col("approx_count") >= cutoff * F.col("n_total")

@@ -80,7 +80,7 @@ def top_per_category(
 
 
 def monthly_trend(vacancies: DataFrame, skills: DataFrame, links: DataFrame) -> DataFrame:
-    """Per skill and month: its vacancies, their share of all, and the change in their number."""
+    """Per skill name and month: its vacancies, their share of all, and how their number changed."""
     dated = vacancies.where(F.col("publish_date").isNotNull()).select(
         "h_id", month_start("publish_date").alias("month")
     )
@@ -90,8 +90,7 @@ def monthly_trend(vacancies: DataFrame, skills: DataFrame, links: DataFrame) ->
     # One row per calendar month, however many vacancies there are.
     month_sizes = F.broadcast(dated.groupBy("month").count())
     return (
-        links.join(dated, "h_id")
-        .distinct()
+        curation.redirect_links(links.join(dated, "h_id"), curation.canonical_ids(skills))
         .groupBy(F.col("skill_id").alias("id"), "month")
         .agg(F.count("*").alias("n"))
         .withColumn("change", F.col("n") - month_before)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from jobmarket.curation.tables import curate_folder
 from jobmarket.ingest import dimensions, postings, responses
-from jobmarket.operators.joins import broadcast_if_small
+from jobmarket.operators.joins import KeyScope, broadcast_if_small
 from jobmarket.operators.ordering import number_rows
+from jobmarket.operators.pairs import plan_probes
+from jobmarket.plans.queries import trial_warehouse
 from jobmarket.reports import queries as reports
 from jobmarket.reports.views import evaluate_view
-from jobmarket.schemas import SKILLS
+from jobmarket.schemas import SKILLS, VACANCIES, VACANCY_SKILL
 from jobmarket.sources import storage
 from jobmarket.sources.tables import open_folder
 from jobmarket.sources.warehouse import Warehouse
@@ -59,6 +61,34 @@ def test_a_bucketed_warehouse_joins_links_and_vacancies_in_place(spark, small_di
     assert shuffle not in plan_of(evaluate_view("vw_skill_demand", warehouse.tables))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("table", [VACANCIES, VACANCY_SKILL], ids=lambda table: table.name)
+def test_a_load_filters_the_stored_keys_in_the_scan_and_leaves_them_in_place(spark, odd_dir, table):
+    stored = open_folder(spark, odd_dir)
+    scope = KeyScope(spark.range(2, 7).toDF("h_id"), "h_id")
+    overlap = scope.restrict(trial_warehouse(spark, stored, table).read(table))
+    stored_side, _ = plan_of(overlap).split("Exchange")
+    assert "Bucketed: true" in stored_side and "GreaterThanOrEqual(h_id,2)" in stored_side
+    assert tuples(overlap) == tuples(stored.read(table).where("h_id BETWEEN 2 AND 6"))
+
+
+@pytest.mark.parametrize("name", ["salary_percentiles", "active_companies", "frequent_positions"])
+def test_sketches_are_made_at_full_width_and_merged_in_two_levels(spark, small_dir, name):
+    plan = plan_of(getattr(reports, f"approx_{name}")(spark, small_dir))
+    assert "Coalesce" not in plan and re.search(r"hashpartitioning\(.*task_group", plan)
+
+
+def test_the_search_in_long_baskets_grows_in_step_with_them_despite_a_popular_item(spark):
+    def probes(n_baskets: int) -> int:
+        tail = F.expr(f"transform(sequence(id, id + 5), item -> item % {n_baskets})")
+        contents = spark.range(n_baskets).select("id", F.explode(F.array_append(tail, -1)))
+        pairs = spark.range(n_baskets).select(F.lit(-1).cast("long"), "id", F.lit(0))
+        named = pairs.toDF("item_a", "item_b", "n"), contents.toDF("basket", "item")
+        return plan_probes(*named, min_count=5, block_size=4).count()
+
+    assert (probes(50), probes(200)) == (300, 1200)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_crowded_key_is_split_when_it_meets_its_summary(spark, configure):
     configure(
@@ -83,7 +113,7 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark, width, join):
 
 def test_skill_ids_travel_to_the_mentions_and_not_the_other_way(spark, small_dir):
     batch = postings.clean_batch(open_folder(spark, small_dir).postings)
-    plan = plan_of(dimensions.skill_links(batch, dimensions.new_skills(batch)))
+    plan = plan_of(dimensions.skill_links(batch, dimensions.SKILL.new_rows(batch)))
     streamed, broadcast = plan.split("BroadcastExchange")
     assert "explode" in streamed and "explode" not in broadcast
 
