@@ -2,7 +2,7 @@
 
 Both jobs must remember every row, since a copy or a partner may come at any time. A state store
 would hold all of that for good. But copies share their ``fetched_at`` and partners are close in it,
-so the rows are kept in Parquet logs, of which a batch reads only the days that it touches.
+so the rows are logged by day, and a batch lists and reads only the days that it touches.
 """
 
 from datetime import timedelta
@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobmarket.functions.dates import period_number, utc_date, utc_hour_start
+from jobmarket.functions.dates import SECONDS_PER_DAY, period_number, utc_hour_start
 from jobmarket.ingest import responses
 from jobmarket.ingest.listings import succeeded
+from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.ranking import first_per_key
 from jobmarket.session import run_together
-from jobmarket.sources.storage import staged
+from jobmarket.sources.storage import checkpoint, staged
 from jobmarket.streaming import runner
-from jobmarket.streaming.outputs import BatchLog, result_table
+from jobmarket.streaming.outputs import BatchLog, PartitionedLog, result_table
 
 HTTP_TOO_MANY_REQUESTS = 429
 MAX_FETCH_DELAY = timedelta(hours=1)
@@ -43,31 +44,29 @@ def start_intake(
     """Put each distinct response in the accepted or quarantine table, and count them by hour."""
     spark = detail_responses.sparkSession
     accepted, quarantine = accepted_table(spark, job_dir), quarantine_table(spark, job_dir)
+    seen = PartitionedLog(spark, f"{job_dir}/seen", _day_number())
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with staged(spark, batch) as scanned:
-            log_unseen = partial(_log_unseen, batch_id=batch_id, days=_days_of(scanned))
-            new = run_together(
+        with staged(spark, first_per_key(batch, ["seq"], ["seq"])) as scanned:
+            arrivals = scanned.select("seq", "fetched_at")
+            known = seen.before(batch_id, seen.parts_of(arrivals), arrivals.schema)
+            new = scanned.join(broadcast_if_small(known.join(arrivals, "seq", "semi")), "seq", "anti")
+            stored = run_together(
                 spark,
                 {
-                    "sound": partial(log_unseen, accepted, responses.accepted(scanned)),
-                    "faulty": partial(log_unseen, quarantine, responses.rejected(scanned)),
+                    "sound": partial(accepted.write, batch_id, responses.accepted(new)),
+                    "faulty": partial(quarantine.write, batch_id, responses.rejected(new)),
+                    "seen": partial(seen.append, batch_id, new.select(arrivals.columns)),
                 },
             )
-        tallies = _tally(new["sound"], F.lit(responses.ACCEPTED)).unionByName(
-            _tally(new["faulty"], F.col("reason"))
+        tallies = _tally(stored["sound"], F.lit(responses.ACCEPTED)).unionByName(
+            _tally(stored["faulty"], F.col("reason"))
         )
         result_table(spark, job_dir).add(batch_id, tallies, key=["hour_start", "outcome"])
 
     return runner.start(responses.scan(detail_responses), update, job_dir, interval)
 
 
-def _log_unseen(log: BatchLog, rows: DataFrame, batch_id: int, days: Column) -> DataFrame:
-    distinct = _with_day(first_per_key(rows, ["seq"], ["seq"]))
-    known = log.before(batch_id, distinct.schema).where(days)
-    return log.write(batch_id, distinct.join(known, "seq", "anti"))
-
-
 def _tally(rows: DataFrame, outcome: Column) -> DataFrame:
     rate_limited = F.col("http_status").eqNullSafe(HTTP_TOO_MANY_REQUESTS)
     return rows.select(
@@ -95,16 +94,23 @@ def start_listing_match(
     sightings = listed.select(*sighting, F.lit(True).alias("is_listing")).unionByName(
         detail_responses.where(succeeded()).select(*sighting, F.lit(False).alias("is_listing"))
     )
-    log = BatchLog(spark, f"{job_dir}/sightings")
+    log = PartitionedLog(spark, f"{job_dir}/sightings", _day_number())
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with staged(spark, _with_day(batch)) as arrived:
-            known = log.before(batch_id, arrived.schema).where(_days_of(arrived, max_delay))
-            new = log.write(batch_id, arrived.distinct().join(known, arrived.columns, "anti"))
+        with staged(spark, batch) as arrived:
+            nearby = log.before(batch_id, _days_near(arrived, max_delay), arrived.schema)
+            known = checkpoint(nearby.join(arrived, ["crawl_id", "vacancy_id"], "semi"))
+            new = checkpoint(arrived.distinct().join(known, arrived.columns, "anti"))
         pairs = _timely_pairs(new, known.unionByName(new), max_delay).unionByName(
             _timely_pairs(known, new, max_delay)
         )
-        matches_table(spark, job_dir).write(batch_id, pairs)
+        run_together(
+            spark,
+            {
+                "sightings": partial(log.append, batch_id, new),
+                "pairs": partial(matches_table(spark, job_dir).write, batch_id, pairs),
+            },
+        )
 
     return runner.start(sightings.dropna(subset="vacancy_id"), update, job_dir, interval)
 
@@ -131,13 +137,11 @@ def _timely_pairs(listings: DataFrame, answers: DataFrame, max_delay: timedelta)
     )
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    """Parquet can skip files by a date, but not by a timestamp as Spark writes it by default."""
-    return rows.withColumn("fetched_on", utc_date("fetched_at"))
+def _day_number(shift: timedelta = timedelta(0)) -> Column:
+    return period_number(F.col("fetched_at") + F.lit(shift), SECONDS_PER_DAY)
 
 
-def _days_of(rows: DataFrame, margin: timedelta = timedelta(0)) -> Column:
-    """A filter for the days on which the rows were fetched, or anything within the margin."""
-    first, last = (utc_date(F.col("fetched_at") + F.lit(shift)) for shift in (-margin, margin))
-    days = rows.select(F.explode(F.sequence(first, last)).alias("day")).distinct()
-    return F.col("fetched_on").isin([row.day for row in days.collect()])
+def _days_near(rows: DataFrame, margin: timedelta) -> list[int]:
+    """The days on which the rows were fetched, or anything within the margin."""
+    days = F.explode(F.sequence(_day_number(-margin), _day_number(margin)))
+    return [day for (day,) in rows.select(days).distinct().collect()]

@@ -1,89 +1,131 @@
 """The daily trend and the company leaderboard, kept current from postings in any order.
 
 Both count each vacancy as its lowest ``seq`` has it. When a lower one arrives late, the version
-counted so far must be taken back, which a streaming aggregate cannot do. So each batch logs the
-versions it brings in with weight 1 and those they displace with weight -1, and adds these to totals
-per company and day. The reports are made from the totals, never from all postings.
+counted so far must be taken back, which a streaming aggregate cannot do. So each batch weighs the
+versions it brings in with 1 and those they displace with -1, and adds these to totals per company
+and day. Versions, totals and reports are all partitioned, and a batch reads and writes only the
+partitions that it touches.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobmarket.functions.dates import month_number
 from jobmarket.functions.money import STRICT
 from jobmarket.functions.ratios import mean
 from jobmarket.ingest.postings import clean_batch
 from jobmarket.operators.ranking import first_per_key
-from jobmarket.sources.storage import staged
+from jobmarket.session import run_together
+from jobmarket.sources.storage import checkpoint
 from jobmarket.streaming import runner
-from jobmarket.streaming.outputs import BatchLog, Snapshot, result_table
+from jobmarket.streaming.outputs import PartitionedLog, result_table, sum_by
 
 USD_TOTAL = "decimal(38,10)"
+# The board hands out ids in sequence, so the postings of a batch fall into few of these ranges.
+IDS_PER_RANGE, ID_RANGES = 2**22, 4096
+COMPANY_BUCKETS = 32
 
 
 def start_daily_trend(
     postings: DataFrame, job_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep vacancies, hiring companies and the running total per day; undated ones come first."""
-    return _start(postings, _daily_trend, job_dir, interval)
+    result, month = result_table(postings.sparkSession, job_dir), month_number("publish_date")
+
+    def report(totals: DataFrame, months: list[int], batch_id: int) -> None:
+        days = (
+            totals.where(F.col("n_vacancies") > 0)
+            .groupBy("publish_date")
+            .agg(
+                F.sum("n_vacancies").alias("vacancies_posted"),
+                F.count("company").alias("unique_companies"),
+            )
+        )
+        days = days.union(result.before(batch_id, days.schema).where(~month.isin(months)))
+        so_far = F.sum("vacancies_posted").over(Window.orderBy(F.asc_nulls_first("publish_date")))
+        result.write(batch_id, days.withColumn("cumulative_total", so_far))
+
+    return _start(postings, month, report, job_dir, interval)
 
 
 def start_leaderboard(
     postings: DataFrame, job_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each company's vacancies, posting period and mean top salary."""
-    return _start(postings, _leaderboard, job_dir, interval)
-
-
-def _daily_trend(totals: DataFrame) -> DataFrame:
-    days = totals.groupBy("publish_date").agg(
-        F.sum("n_vacancies").alias("vacancies_posted"), F.count("company").alias("unique_companies")
-    )
-    so_far = F.sum("vacancies_posted").over(Window.orderBy(F.asc_nulls_first("publish_date")))
-    return days.withColumn("cumulative_total", so_far)
+    result = _leaderboard_table(postings.sparkSession, job_dir)
 
-
-def _leaderboard(totals: DataFrame) -> DataFrame:
-    return (
-        totals.where(F.col("company").isNotNull())
-        .groupBy("company")
-        .agg(
+    def report(totals: DataFrame, _buckets: list[int], batch_id: int) -> None:
+        day = F.when(F.col("n_vacancies") > 0, F.col("publish_date"))
+        companies = totals.groupBy("company").agg(
             F.sum("n_vacancies").alias("open_positions"),
-            F.min("publish_date").alias("first_posted"),
-            F.max("publish_date").alias("last_posted"),
+            F.min(day).alias("first_posted"),
+            F.max(day).alias("last_posted"),
             mean(F.sum("total_usd"), F.sum("n_salaries")).alias("avg_max_salary_usd"),
         )
-    )
+        result.replace(batch_id, companies)
+
+    return _start(postings, result.part, report, job_dir, interval)
+
+
+def read_leaderboard(spark: SparkSession, job_dir: str) -> DataFrame:
+    companies = _leaderboard_table(spark, job_dir).read()
+    return companies.where(F.col("company").isNotNull() & (F.col("open_positions") > 0))
+
+
+def _leaderboard_table(spark: SparkSession, job_dir: str) -> PartitionedLog:
+    """A company whose vacancies were all taken back keeps a row, which overrides its last."""
+    return PartitionedLog(spark, f"{job_dir}/result", F.pmod(F.hash("company"), COMPANY_BUCKETS))
 
 
 def _start(
     postings: DataFrame,
-    report: Callable[[DataFrame], DataFrame],
+    part: Column,
+    report: Callable[[DataFrame, list[int], int], None],
     job_dir: str,
     interval: str | None,
 ) -> StreamingQuery:
     spark = postings.sparkSession
-    log = BatchLog(spark, f"{job_dir}/versions")
-    company_days = Snapshot(spark, f"{job_dir}/company_days")
+    id_range = F.pmod(F.expr(f"h_id div {IDS_PER_RANGE}"), ID_RANGES)
+    versions = PartitionedLog(spark, f"{job_dir}/versions", id_range, fold=_counted_versions)
+    company_days = PartitionedLog(spark, f"{job_dir}/company_days", part, fold=_totals)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        versions = clean_batch(batch).select(
-            "h_id", "seq", "company", "publish_date", STRICT.to_usd("max_salary").alias("usd")
+        arrived = checkpoint(
+            clean_batch(batch).select(
+                "h_id", "seq", "company", "publish_date", STRICT.to_usd("max_salary").alias("usd")
+            )
+        )
+        logged = versions.before(batch_id, versions.parts_of(arrived), arrived.schema)
+        changes = checkpoint(_weighted_changes(arrived, logged))
+        winners, gains = changes.where("weight > 0").drop("weight"), _totals(_measures(changes))
+        parts = company_days.parts_of(changes)
+        totals = _totals(company_days.before(batch_id, parts, gains.schema).union(gains))
+        run_together(
+            spark,
+            {
+                "versions": lambda: versions.append(batch_id, winners),
+                "totals": lambda: company_days.append(batch_id, gains),
+                "report": lambda: report(totals, parts, batch_id),
+            },
         )
-        with staged(spark, versions) as arrived:
-            logged = log.before(batch_id, arrived.schema)
-            changes = log.write(batch_id, _weighted_changes(arrived, logged))
-        totals = company_days.add(batch_id, _measures(changes), key=["company", "publish_date"])
-        result_table(spark, job_dir).write(batch_id, report(totals.where("n_vacancies > 0")))
 
     return runner.start(postings, update, job_dir, interval)
 
 
+def _counted_versions(logged: DataFrame) -> DataFrame:
+    return first_per_key(logged, ["h_id"], ["seq"])
+
+
+def _totals(measures: DataFrame) -> DataFrame:
+    return sum_by(measures, ["company", "publish_date"])
+
+
 def _weighted_changes(arrived: DataFrame, logged: DataFrame) -> DataFrame:
     """The arrivals that beat the version counted so far, and the versions they beat."""
-    counted = first_per_key(logged.join(arrived, "h_id", "semi"), ["h_id"], ["seq"])
+    counted = _counted_versions(logged.join(arrived, "h_id", "semi"))
 
     def weighted(rows: DataFrame, weight: int, name: str) -> DataFrame:
         version = F.struct(*arrived.drop("h_id").columns, F.lit(weight).alias("weight"))

@@ -1,9 +1,11 @@
 """Parquet tables that a streaming job can write twice for one batch without harm."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,8 @@ from jobmarket.sources.tables import no_rows
 
 # One slot is being written, one is current, and one may still have readers.
 SNAPSHOT_SLOTS = 3
+MAX_PIECES = 8
+WHOLE, MORE = "whole", "more"
 
 
 @dataclass(frozen=True)
@@ -27,18 +31,90 @@ class BatchLog:
         rows.write.mode("overwrite").parquet(partition)
         return self.spark.read.schema(rows.schema).parquet(partition)
 
-    def before(self, batch_id: int, schema: StructType) -> DataFrame:
-        """The rows of earlier batches, without whatever a failed try of this one left behind."""
-        if batch_id == 0:
-            return no_rows(self.spark, schema)
-        partitioned = StructType([*schema]).add("batch", "long")
-        stored = self.spark.read.schema(partitioned).parquet(self.path)
-        return stored.where(F.col("batch") < batch_id).drop("batch")
-
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop("batch")
 
 
+class PartitionedLog:
+    """A table of which a batch lists, reads and writes only the partitions that it touches.
+
+    ``part`` gives a row's partition as a whole number, from a bounded range. In it a batch writes
+    one piece, which is either ``more`` rows or the ``whole`` partition anew. Once a partition has
+    ``MAX_PIECES``, the next batch merges them through ``fold``. A replayed batch replaces its own
+    pieces. Those that a run has written and outlived are deleted; those of earlier runs stay.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        part: Column,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self.spark, self.path, self.part, self.fold = spark, path, part, fold
+        self._written: dict[int, set[str]] = defaultdict(set)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
+
+    def before(self, batch_id: int, parts: Sequence[int], schema: StructType) -> DataFrame:
+        """Some partitions as earlier batches left them, whatever a failed try of this one wrote."""
+        pieces = [piece for part in parts for piece in self._pieces(part, batch_id)]
+        return self._open(pieces, schema)
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        current = {part: self._pieces(part, batch_id) for part in self.parts_of(rows)}
+        full = [part for part, pieces in current.items() if len(pieces) >= MAX_PIECES]
+        if full:
+            earlier = self._open([piece for part in full for piece in current[part]], rows.schema)
+            merged = self.fold(earlier.union(rows.where(self.part.isin(full))))
+            rows = rows.where(~self.part.isin(full)).unionByName(merged)
+        self._write(batch_id, rows, current, whole=full)
+
+    def replace(self, batch_id: int, rows: DataFrame) -> None:
+        """Let the rows be all that their partitions hold."""
+        rows = storage.checkpoint(rows)
+        current = {part: self._pieces(part, batch_id) for part in self.parts_of(rows)}
+        self._write(batch_id, rows, current, whole=list(current))
+
+    def read(self) -> DataFrame:
+        parts = (int(name.split("=")[1]) for name in storage.find(self.spark, self.path, "part=*"))
+        pieces = [piece for part in parts for piece in self._pieces(part, math.inf)]
+        return self._open(pieces, self.spark.read.parquet(f"{self.path}/columns").schema)
+
+    def _write(
+        self, batch_id: int, rows: DataFrame, current: dict[int, list[str]], whole: list[int]
+    ) -> None:
+        if batch_id == 0:
+            rows.limit(0).write.parquet(f"{self.path}/columns", mode="overwrite")
+        piece = F.when(self.part.isin(whole), f"{batch_id}-{WHOLE}").otherwise(f"{batch_id}-{MORE}")
+        placed = rows.withColumns({"part": self.part, "piece": piece}).hint("rebalance", "part")
+        writer = placed.write.partitionBy("part", "piece").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+        for part, earlier in current.items():
+            own = f"{self.path}/part={part}/piece={batch_id}-{WHOLE if part in whole else MORE}"
+            # A replay of this batch would need the pieces before it again.
+            outlived = self._written[part] - {own, *earlier}
+            for folder in outlived:
+                storage.remove_own(self.spark, folder)
+            self._written[part] = self._written[part] - outlived | {own}
+
+    def _pieces(self, part: int, before: float) -> list[str]:
+        """The last whole piece before a batch, and those that followed it."""
+        folder, pieces = f"{self.path}/part={part}", []
+        names = storage.find(self.spark, folder, "piece=*")
+        by_batch = {int(name.removeprefix("piece=").partition("-")[0]): name for name in names}
+        for batch_id in sorted((one for one in by_batch if one < before), reverse=True):
+            pieces.append(f"{folder}/{by_batch[batch_id]}")
+            if by_batch[batch_id].endswith(WHOLE):
+                break
+        return pieces
+
+    def _open(self, pieces: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*pieces) if pieces else no_rows(self.spark, schema)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A table that each batch replaces. The previous version stays whole while that happens."""
@@ -55,15 +131,13 @@ class Snapshot:
 
     def add(self, batch_id: int, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store the previous batch's table with the changes added to the totals of each key."""
-        if batch_id > 0:
-            previous = self.spark.read.schema(changes.schema).parquet(self._slot(batch_id - 1))
-            changes = previous.unionByName(changes)
-        totals = [
-            F.sum(column.name).cast(column.dataType).alias(column.name)
-            for column in changes.schema
-            if column.name not in key
-        ]
-        return self.write(batch_id, changes.groupBy(*key).agg(*totals))
+        return self.write(batch_id, sum_by(self.before(batch_id, changes.schema).union(changes), key))
+
+    def before(self, batch_id: int, schema: StructType) -> DataFrame:
+        """The table as the previous batch left it."""
+        if batch_id == 0:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self._slot(batch_id - 1))
 
     def read(self) -> DataFrame:
         """The table as of the last batch that finished writing it."""
@@ -77,6 +151,16 @@ class Snapshot:
         return f"{self.path}/slot-{batch_id % SNAPSHOT_SLOTS}"
 
 
+def sum_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The other columns added up per key, in their own types."""
+    sums = [
+        F.sum(column.name).cast(column.dataType).alias(column.name)
+        for column in rows.schema
+        if column.name not in key
+    ]
+    return rows.groupBy(*key).agg(*sums)
+
+
 def result_table(spark: SparkSession, job_dir: str) -> Snapshot:
     """Where a job keeps the report that it updates after each batch."""
     return Snapshot(spark, f"{job_dir}/result")

@@ -38,7 +38,6 @@ def start(
     on_batch: Callable[[DataFrame, int], None],
     job_dir: str,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``on_batch`` on every batch, saving progress under ``job_dir``.
 
@@ -46,7 +45,7 @@ def start(
     ends once it has caught up with what has landed.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     with _unless_set(stream.sparkSession, STATE_STORE_DEFAULTS):
         return writer.start(checkpointLocation=f"{job_dir}/progress")
 

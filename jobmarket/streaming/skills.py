@@ -1,7 +1,5 @@
 """Skill demand, kept current from postings in any order."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +9,8 @@ from jobmarket.sources.storage import staged
 from jobmarket.streaming import runner
 from jobmarket.streaming.outputs import result_table
 
+SALTS = 16
+
 
 def start_skill_demand(
     postings: DataFrame, job_dir: str, interval: str | None = None
@@ -25,14 +25,17 @@ def start_skill_demand(
     by_vacancy = F.col("by_vacancy")
     pairs = (
         flatten(identified(postings))
-        .select("h_id", "company", F.explode(F.array_distinct("skill_names")).alias("skill_name"))
+        .withColumn("skill_name", F.explode(F.array_distinct("skill_names")))
         .withColumn("by_vacancy", F.explode(F.lit([True, False])))
         .select(
             "skill_name",
             F.when(by_vacancy, F.col("h_id")).alias("h_id"),
             F.when(~by_vacancy, F.col("company")).alias("company"),
+            F.pmod("seq", SALTS).alias("salt"),
         )
     )
+    # In one step, every repeat of a popular pair would be shuffled to the same task.
+    first_arrivals = pairs.dropDuplicates().drop("salt").dropDuplicates()
 
     def update(new_pairs: DataFrame, batch_id: int) -> None:
         gains = new_pairs.groupBy("skill_name").agg(
@@ -41,15 +44,4 @@ def start_skill_demand(
         with staged(spark, gains) as changes:
             result_table(spark, job_dir).add(batch_id, changes, key=["skill_name"])
 
-    return runner.start(_first_arrivals(pairs, pairs.columns), update, job_dir, interval, "update")
-
-
-def _first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key once, in the batch that first brings it; for the ``update`` output mode.
-
-    On a stream, ``dropDuplicates`` would shuffle every repeat of a popular key to one task. An
-    aggregate combines them first. A key is new while it has seen only one batch's timestamp.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*key).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    return runner.start(first_arrivals, update, job_dir, interval)

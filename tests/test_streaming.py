@@ -5,13 +5,14 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobmarket.plans.load import load_postings
 from jobmarket.plans.queries import trial_warehouse
 from jobmarket.schemas import DETAIL_RESPONSES, POSTINGS, SEARCH_PAGES, Table
 from jobmarket.sources.tables import open_folder
-from jobmarket.streaming import crawls, hiring, ingest, runner, skills
-from jobmarket.streaming.outputs import result_table
+from jobmarket.streaming import crawls, hiring, ingest, outputs, runner, skills
+from jobmarket.streaming.outputs import PartitionedLog, result_table, sum_by
 from tests import odd_tables
 from tests.builders import at, frame, page, posting, response, salary, tuples, write_file
 from tests.comparison import contents_of, rows_of
@@ -83,7 +84,7 @@ def test_a_late_earlier_version_takes_the_place_of_the_one_counted(scene):
         ],
     )
     scene.run(hiring.start_leaderboard, POSTINGS)
-    assert tuples(scene.result()) == [
+    assert tuples(hiring.read_leaderboard(scene.spark, scene.job_dir)) == [
         ("Acme", 2, date(2025, 9, 5), date(2025, 9, 9), 500.0),
         ("Gone soon", 1, date(2025, 9, 5), date(2025, 9, 5), None),
     ]
@@ -93,7 +94,7 @@ def test_a_late_earlier_version_takes_the_place_of_the_one_counted(scene):
     scene.forget_last_commit()
     scene.land(POSTINGS, [posting(10, "01", company="Beta", salary=usd), posting(21, "3")])
     scene.run(hiring.start_leaderboard, POSTINGS)
-    assert tuples(scene.result()) == [
+    assert tuples(hiring.read_leaderboard(scene.spark, scene.job_dir)) == [
         ("Acme", 1, date(2025, 9, 5), date(2025, 9, 5), 100.0),
         ("Beta", 1, None, None, 900.0),
     ]
@@ -113,6 +114,44 @@ def test_the_daily_trend_over_more_batches_than_there_are_snapshot_slots(scene):
     assert tuples(scene.result()) == [(None, 1, 1, 1), (date(2025, 9, 2), 3, 1, 4)]
 
 
+def test_a_batch_neither_reads_nor_writes_the_partitions_of_other_rows(scene):
+    def run():
+        hiring.start_daily_trend(scene.stream(POSTINGS), f"{scene.job_dir}/a").awaitTermination()
+        crawls.start_intake(scene.stream(DETAIL_RESPONSES), f"{scene.job_dir}/b").awaitTermination()
+
+    def partition_files() -> set[Path]:
+        return set(Path(scene.job_dir).glob("*/*/part=*/*/*.parquet"))
+
+    months = range(1, 7)
+    scene.land(POSTINGS, [posting(n, f"{n}00000000", published_at=f"2024-0{n}-01") for n in months])
+    scene.land(DETAIL_RESPONSES, [response(n, 1, "1", "", fetched_at=at(days=n)) for n in months])
+    run()
+    history = partition_files()
+    for file in history:
+        # Made unreadable for the test.
+        file.write_bytes(b"never opened")
+
+    scene.land(POSTINGS, [posting(9, "9", **on(1))])
+    scene.land(DETAIL_RESPONSES, [response(9, 1, "1", "")])
+    run()
+    assert (len(history), len(partition_files() - history)) == (18, 3)
+    for job in "ab":
+        assert result_table(scene.spark, f"{scene.job_dir}/{job}").read().count() == 7
+
+
+def test_the_files_of_a_partition_do_not_grow_with_the_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_PIECES", 2)
+    log = PartitionedLog(spark, str(tmp_path), F.col("key"), lambda rows: sum_by(rows, ["key"]))
+    for batch_id in range(8):
+        rows = frame(spark, "key long, n long", [(0, 1), (batch_id % 3, 10)])
+        assert len(log.before(batch_id, [0], rows.schema).inputFiles()) <= 2
+        log.append(batch_id, rows)
+        if batch_id > 5:
+            log.append(batch_id, rows)
+    assert tuples(log.fold(log.read())) == [(0, 38), (1, 30), (2, 20)]
+    assert len(list(tmp_path.glob("part=0/piece=*"))) <= 3
+
+
 def test_skill_demand_counts_each_vacancy_and_company_once(spark, scene):
     first = posting(1, "1", company="Acme", skills=["SQL", " sql"])
     scene.land(POSTINGS, [first, first, posting(2, "2", skills=["sql", "R"])])
