@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.llm.arrays import count_at_most, let, running_max
+from jobmarket.functions.arrays import count_at_most, let, running_max
 from jobmarket.llm.identifiers import KINDS, find_identifiers, matches
 from jobmarket.llm.spans import replace_spans
 from jobmarket.operators.joins import broadcast_if_small

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.llm.arrays import let
+from jobmarket.functions.arrays import let
 from jobmarket.llm.rule_ensemble import RuleEnsemble, fit_rules
 
 MAX_TRAINING_ROWS = 30_000

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobmarket.llm.arrays import let, running_max
+from jobmarket.functions.arrays import let, running_max
 
 CHUNK = 1024
 
