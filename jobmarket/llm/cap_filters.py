@@ -18,7 +18,7 @@ PARTS = 3
 # Shorter vectors are padded with zeros, so that one height serves all lengths.
 LEAST_DIMENSIONS = 66
 ROTATION_ROUNDS = 2
-TRIAL_PAIRS = 8192
+TRIAL_PAIRS = 4096
 HEIGHT_STEP = 0.15
 
 
@@ -75,18 +75,17 @@ class ProductCode:
 class CapFilters:
     """Filters of which a pair at ``min_cosine`` shares one with a probability of about ``recall``.
 
-    Closer pairs share one more often. ``codes`` independent product codes even out each other's
-    gaps.
+    Closer pairs share one more often. Independent product codes even out each other's gaps, and
+    there is one more for each doubling of their size.
     """
 
     min_cosine: float = 0.98
     recall: float = 0.999
-    codes: int = 4
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_cosine <= 1 and 0 < self.recall <= 1 and self.codes > 0):
-            raise ValueError("Cosine and recall must be above 0 and at most 1, and codes positive")
+        if not (0 < self.min_cosine <= 1 and 0 < self.recall <= 1):
+            raise ValueError("Cosine and recall must be above 0 and at most 1")
 
     def passed_by(self, vectors: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
         """``(row, filter)`` for unit vectors, with codes of so many words per part."""
@@ -95,10 +94,10 @@ class CapFilters:
     def _decode(
         self, vectors: np.ndarray, words: int, height: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        found = []
-        for number in range(self.codes):
+        codes, found = (words**PARTS).bit_length(), []
+        for number in range(codes):
             rows, filters = ProductCode(words, (self.seed, number)).decode(vectors, height)
-            found.append((rows, filters * self.codes + number))
+            found.append((rows, filters * codes + number))
         rows, filters = map(np.concatenate, zip(*found))
         return rows, filters
 
@@ -124,8 +123,8 @@ def _height(filters: CapFilters, words: int) -> float:
         rows, passed = filters._decode(vectors, words, height)
         return passed * TRIAL_PAIRS + rows
 
-    # The search starts where a vector passes two filters of each code.
-    height = NormalDist().inv_cdf(1 - 2 / (words**PARTS + 2))
+    # The search starts where a vector passes one filter in four codes.
+    height = NormalDist().inv_cdf(1 - 0.25 / words**PARTS)
     while True:
         met = np.unique(np.intersect1d(passes(ones), passes(others)) % TRIAL_PAIRS)
         if len(met) >= filters.recall * TRIAL_PAIRS:
