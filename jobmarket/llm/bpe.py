@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from tokenizers.pre_tokenizers import ByteLevel
 
 from jobmarket.llm.tasks import computed, list_array, slices
-from jobmarket.llm.word_memo import WordMemo
+from jobmarket.llm.word_memo import WordMemo, stay_whole
 
 NO_MERGE = sys.maxsize
 # Scanning costs the square of a word's length, so longer words keep their ranks in a heap.
@@ -150,9 +150,7 @@ def _check_supported(definition: dict) -> None:
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(map(model.get, variants))
-        or any(
-            " " in token["content"] or any(map(token.get, loose_matches))
-            for token in definition["added_tokens"]
-        )
+        or any(token.get(loose) for token in definition["added_tokens"] for loose in loose_matches)
+        or not stay_whole(token["content"] for token in definition["added_tokens"])
     ):
         raise ValueError("Only plain byte-level BPE tokenizers are supported")

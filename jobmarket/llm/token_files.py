@@ -5,7 +5,8 @@ A folder holds ``tokens.parquet``, one file per shard in ascending order of the
 written last, so a folder that has it is complete.
 """
 
-import os
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from pathlib import Path
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobmarket.llm.tasks import Batches, list_array, map_batches, slices
-from jobmarket.llm.word_memo import IDS, NEW_BYTES_AT_ONCE, TEXT_BYTES_AT_ONCE, WordMemo
+from jobmarket.llm.word_memo import IDS, TEXT_BYTES_AT_ONCE, WordMemo, stay_whole
 from jobmarket.operators.partitions import shuffle_partitions
 from jobmarket.sources.tables import table_path, write_table
 
+# No two letters below this code point combine into a third when text is normalized.
+END_OF_CYRILLIC = 0x530
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -64,8 +68,8 @@ def write_token_files(
 ) -> None:
     """Encode each text with the ``tokenizers`` library, add ``end_id``, and write a new folder.
 
-    ``by_word`` encodes each distinct word once, which is many times faster. Use it if no token of
-    the tokenizer reaches across a space. There are as many ``shards`` as shuffle partitions unless
+    ``by_word`` encodes each distinct word once, which is many times faster. Use it if the tokenizer
+    splits at spaces and punctuation. There are as many ``shards`` as shuffle partitions unless
     given. A null or empty text is the end id alone. Null ids come first, and rows that share an id
     are all written, in the order of their texts. Other columns are ignored.
     """
@@ -126,14 +130,11 @@ def _located(tokens: DataFrame, shards: DataFrame) -> DataFrame:
 
 
 def _encode_shard(definition: bytes, by_word: bool, end_id: int, batches: Batches) -> Batches:
-    memo, written = _load(definition), 0
+    encode, written = _load(definition, by_word), 0
     for batch in batches:
         doc_ids = batch["doc_id"]
-        for texts in slices(batch["text"], TEXT_BYTES_AT_ONCE if by_word else NEW_BYTES_AT_ONCE):
-            if by_word:
-                bare = memo.encode(texts)
-            else:
-                bare = pa.array(memo.encode_words(texts.fill_null("").to_pylist()), IDS)
+        for texts in slices(batch["text"], TEXT_BYTES_AT_ONCE):
+            bare = encode(texts)
             n_tokens = bare.value_lengths().to_numpy().astype(np.int64) + 1
             ids = np.insert(bare.flatten().to_numpy(), np.cumsum(n_tokens - 1), end_id)
             yield pa.record_batch(
@@ -149,15 +150,46 @@ def _encode_shard(definition: bytes, by_word: bool, end_id: int, batches: Batche
 
 
 @lru_cache(maxsize=1)
-def _load(definition: bytes) -> WordMemo:
+def _load(definition: bytes, by_word: bool) -> Callable[[pa.Array], pa.Array]:
     """Kept by the worker process, so that its memo of words serves task after task."""
-    # A task has one core; the library would start a thread for each core of the machine.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(text: str | None) -> list[int]:
+        return tokenizer.encode(text or "", add_special_tokens=False).ids
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not (by_word and tokenizer.pre_tokenizer and stay_whole(added)):
+        return lambda texts: pa.array([np.int32(encode(text)) for text in texts.to_pylist()], IDS)
+
+    # Normalizing and splitting a word costs several times as much as the model does. For a word of
+    # plain letters their outcome is known, so it goes straight to the model.
+    spellings = {} if any(map(str.isalpha, added)) else _plain_spellings(tokenizer)
+    letters = re.escape("".join(filter(str.isalpha, spellings)))
+    is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
+    table, model = str.maketrans(spellings), tokenizer.model
+
+    def encode_word(word: str) -> list[int]:
+        if is_plain(word):
+            return [token.id for token in model.tokenize(word.translate(table))]
+        return encode(word)
+
+    return WordMemo(lambda words: list(map(encode_word, words))).encode
+
+
+def _plain_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the model gets to see a leading space, and each letter that is the same in any word."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    return WordMemo(encode)
+    space = "".join(pieces(" a")).removesuffix("a")
+    letters = filter(str.isalpha, map(chr, range(END_OF_CYRILLIC)))
+    spellings = {letter: "".join(pieces(letter)) for letter in letters}
+    return {" ": space} | {
+        letter: seen
+        for letter, seen in spellings.items()
+        if pieces(f" {letter}a{letter}{letter}") == [f"{space}{seen}a{seen}{seen}"]
+    }

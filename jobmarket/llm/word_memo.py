@@ -1,10 +1,13 @@
 """Encoding texts word by word, so that a word that a worker has seen costs only a lookup."""
 
 import os
-from collections.abc import Callable, Sequence
+import re
+import string
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from jobmarket.llm.tasks import computed, slices
@@ -14,13 +17,15 @@ MEMO_BYTES = 48 * 2**20
 TEXT_BYTES_AT_ONCE = 8 * 2**20
 NEW_BYTES_AT_ONCE = 2**16
 LAST_WHITE_SPACE = 0x3000
+# The marks that end a word. Those that special tokens are written with are not among them.
+PUNCTUATION = b'!"#$%&()*+,-.:;=?'
 
 
 class WordMemo:
     """Remembers the ids of up to ``max_bytes`` of words. What it forgets is encoded again.
 
     It is exact for any tokenizer in which no token reaches from a visible character across a
-    following space.
+    following space, or from a letter across following punctuation.
     """
 
     def __init__(
@@ -39,19 +44,29 @@ class WordMemo:
         return pa.concat_arrays([self._encode_part(part) for part in parts])
 
     def _encode_part(self, texts: pa.Array) -> pa.Array:
-        words, first_words = _cut_before_spaces(texts.fill_null("").cast(pa.string()))
-        known = len(self.words)
-        # Words are numbered as they first appear, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        new_ids = [
-            pa.array(self.encode_words(new_words.to_pylist()), IDS)
-            for new_words in slices(numbered.dictionary[known:], NEW_BYTES_AT_ONCE)
-        ]
-        self.words, self.ids = numbered.dictionary, pa.concat_arrays([self.ids, *new_ids])
-        by_word = self.ids.take(numbered.indices[known:])
+        words, first_words = _cut_into_words(texts.fill_null("").cast(pa.string()))
+        numbered = words.dictionary_encode()
+        places = self._learn(numbered.dictionary)
+        by_word = self.ids.take(places).take(numbered.indices)
         self._forget_latest()
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """Encode those of the words that are new, and tell where in the memo each one is."""
+        # Searching in this direction keeps the hash table as small as the words at hand.
+        found = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new_words = distinct.filter(places < 0)
+        places[places < 0] = np.arange(len(new_words)) + len(self.words)
+        new_ids = [
+            pa.array(self.encode_words(some.to_pylist()), IDS)
+            for some in slices(new_words, NEW_BYTES_AT_ONCE)
+        ]
+        self.words = pa.concat_arrays([self.words, new_words])
+        self.ids = pa.concat_arrays([self.ids, *new_ids])
+        return places
+
     def _forget_latest(self) -> None:
         """Make room if need be. The words that came first are the commonest, so they stay."""
         while len(self.words) and self.words.nbytes + self.ids.nbytes > self.max_bytes:
@@ -59,6 +74,12 @@ class WordMemo:
             self.words, self.ids = self.words[:kept], self.ids[:kept]
 
 
+def stay_whole(tokens: Iterable[str]) -> bool:
+    """Whether a memo would cut none of these special tokens apart."""
+    cut = re.compile(f" |[A-Za-z][{re.escape(PUNCTUATION.decode())}]")
+    return not any(map(cut.search, tokens))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -89,18 +110,23 @@ def _white_space_endings() -> np.ndarray:
 
 
 _ENDS_IN_WHITE_SPACE = _white_space_endings()
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_ENDS_A_WORD = np.isin(np.arange(256), list(b" " + PUNCTUATION))
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that follows a visible character, without copying the texts.
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut where no token can reach across, without copying the texts.
 
     Also gives where each text starts among the words, and where the last ends.
     """
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
-    spaces = np.flatnonzero(data[2:] == ord(" ")).astype(np.int32) + 2
-    cuts = spaces[~_ENDS_IN_WHITE_SPACE[data[spaces - 2], data[spaces - 1]]] + bounds[0]
+    marks = np.flatnonzero(_ENDS_A_WORD[data[2:]]).astype(np.int32) + 2
+    last = data[marks - 1]
+    after_letter = _IS_LETTER[last]
+    after_visible = (data[marks] == ord(" ")) & ~_ENDS_IN_WHITE_SPACE[data[marks - 2], last]
+    cuts = marks[after_letter | after_visible] + bounds[0]
     places = np.searchsorted(cuts, bounds)
     cuts = np.insert(cuts, places, bounds)
     words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
