@@ -3,10 +3,10 @@
 The join itself is a walk through a prefix tree of globally ordered sets (``set_trie``). The steps
 before it decide which sets must meet in one tree, and none of them loses a link:
 
-1. Equal sets become one member.
-2. A member drops out if too many of its lowest shingles occur nowhere else. For most documents this
-   is the end, and only a third of their hashes has been shuffled.
-3. The other members' shingles are counted and put in one global order, rarest first.
+1. A document drops out if too few of its lowest shingles occur anywhere else. For most this is the
+   end, and only a third of their hashes has been shuffled.
+2. Equal sets become one member.
+3. The members' shingles are counted and put in one global order, rarest first.
 4. Similar sets share a shingle among their first few in that order. All members that have a shingle
    there go to the bucket of one leader among them. A member therefore travels once per leader,
    which is two or three times, and not once per shingle.
@@ -19,16 +19,18 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from jobmarket.llm import links
 from jobmarket.llm.set_trie import Sets, similar_sets
-from jobmarket.llm.shingles import SHINGLE_BITS, digest_of, shingle_sets, tag_of
+from jobmarket.llm.shingles import SHINGLE_BITS, digest_of, shingle_sets
 from jobmarket.llm.tasks import Batches, computed, list_array, list_parts, map_batches, slices
 from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.partitions import shuffle_partitions
@@ -39,8 +41,8 @@ SHINGLES_PER_SHARD = 2**21
 # The share of a set that the screen looks at beyond the shortest prefix that would do. A longer
 # look must find that many more shared shingles, so a stray common phrase lets no document through.
 SCREEN_MARGIN = Fraction(3, 20)
-# In place of a tag: the shingle is already known to be in several documents.
-SEVERAL = 0
+# In place of a shingle that is already known to be shared, and in place of its owner.
+VOUCHER, NO_OWNER = -1, 0
 LEADER_HASH_BITS = 36
 
 
@@ -55,16 +57,9 @@ class Similarity:
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ValueError("The width must be positive, and the threshold above 0 and at most 1")
 
-    def least_overlap(self, size: int) -> int:
-        return math.ceil(self.threshold * size)
-
     def screened(self, size: int) -> int:
-        """How many of a set's lowest shingles the screen looks at."""
-        return min(size, size - self.least_overlap(size) + math.ceil(SCREEN_MARGIN * size))
-
-    def most_lone(self, size: int) -> int:
-        """How many of those can be screened in no other set, if the set has a link."""
-        return self.screened(size) - math.ceil(SCREEN_MARGIN * self.least_overlap(size))
+        """How many of a set's lowest shingles the screen looks at, if it has as many."""
+        return size - math.ceil(self.threshold * size) + math.ceil(SCREEN_MARGIN * size)
 
 
 def jaccard_join(
@@ -82,18 +77,18 @@ def jaccard_join(
     """
     texts = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
     rows = checkpoint(_summaries(texts, similarity))
-    members = checkpoint(
-        links.distinct_members(rows, *(F.max(name).alias(name) for name in ("tag", "most_lone")))
-    )
     n_shingles = rows.agg(F.sum("size")).first()[0] or 0
-    suspects = _screen(texts, members, n_shingles, similarity)
-    ordered = _rarest_first(_sets_of(suspects, texts, similarity), similarity)
+    shards = max(4 * shuffle_partitions(rows), math.ceil(n_shingles / SHINGLES_PER_SHARD))
+    passed = _screen(texts, rows, similarity, shards)
+    suspects = broadcast_if_small(links.distinct_members(passed, F.max("size").alias("size")))
+    ordered = _rarest_first(_sets_of(suspects, texts, similarity), similarity, shards)
 
     def compare(stored: pa.Table, walkers: pa.Table) -> np.ndarray:
         return similar_sets(_as_sets(stored), _as_sets(walkers), similarity.threshold)
 
     found = links.find_links(_with_buckets(ordered), compare, block_members=block_members)
-    return links.with_classes(rows, members, found).select(
+    # Copies share all their shingles, so every set that has one is among the suspects.
+    return links.with_classes(rows, suspects, found).select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
 
@@ -124,115 +119,146 @@ def drop_near_duplicates(
 
 
 def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``size`` and ``digest`` of each row's set."""
+
     def summarize(batch: pa.Array) -> pa.Array:
         summaries = [
-            (len(found), digest_of(found), tag_of(found), similarity.most_lone(len(found)))
+            (len(found), digest_of(found))
             for part in slices(batch, TEXT_BYTES_AT_ONCE)
             for found in shingle_sets(part, similarity.width)
         ]
-        names, types = ("size", "digest", "tag", "most_lone"), ("int64", "binary", "int64", "int64")
-        return pa.array(summaries, pa.struct(zip(names, map(pa.type_for_alias, types))))
+        return pa.array(summaries, pa.struct({"size": pa.int64(), "digest": pa.binary()}))
 
-    summary = computed(summarize, "size long, digest binary, tag long, most_lone long", "text")
     return (
-        texts.select("id", summary.alias("summary"))
+        texts.select("id", computed(summarize, "size long, digest binary", "text").alias("summary"))
         .select("id", "summary.*")
         .withColumn("digest", F.when(F.col("id").isNotNull(), F.col("digest")))
     )
 
 
-def _screen(
-    texts: DataFrame, members: DataFrame, n_shingles: int, similarity: Similarity
-) -> DataFrame:
-    """The members that share enough of their lowest shingles with the rest of the corpus."""
-    shards = max(4 * shuffle_partitions(texts), math.ceil(n_shingles / SHINGLES_PER_SHARD))
+def _screen(texts: DataFrame, rows: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
+    """The rows that share enough of their lowest shingles with the rest of the corpus."""
     packets = map_batches(
-        texts.select("text"),
-        partial(_pack_by_shard, similarity=similarity, shards=shards),
-        "shard long, shingles array<long>, tags array<long>",
+        texts.select(F.xxhash64("id").alias("owner"), "text"),
+        partial(_send_lowest, similarity, shards),
+        "shard long, shingles array<long>, owners array<long>",
     )
-    lone = (
+    shared = (
         packets.groupBy("shard")
-        .applyInArrow(_count_lone, "tags array<long>, counts array<long>")
-        .select(F.inline(F.arrays_zip("tags", "counts")))
-        .groupBy(F.col("tags").alias("tag"))
-        .agg(F.sum("counts").alias("lone"))
+        .applyInArrow(_owners_of_shared, "owner long")
+        .groupBy("owner")
+        .count()
+    )
+    least_overlap = _share(similarity.threshold, F.col("size"))
+    return (
+        rows.join(shared, F.xxhash64("id") == F.col("owner"))
+        .where(F.col("count") >= _share(SCREEN_MARGIN, least_overlap))
+        .select(rows.columns)
     )
-    passes = F.coalesce("lone", F.lit(0)) <= F.col("most_lone")
-    return members.join(lone, "tag", "left").where(passes).select("member", "copies")
 
 
-def _pack_by_shard(batches: Batches, similarity: Similarity, shards: int) -> Batches:
-    """Screened shingles with their sets' tags. A slice sends each once, however common it is."""
+def _send_lowest(similarity: Similarity, shards: int, batches: Batches) -> Batches:
+    """A slice of texts sends a shingle to its shard once, however common it is.
+
+    If the slice repeats it, it goes without an owner, and its owners get a voucher instead.
+    """
     for batch in batches:
+        all_owners = iter(batch["owner"].to_pylist())
         for part in filter(len, slices(batch["text"], TEXT_BYTES_AT_ONCE)):
             sets = shingle_sets(part, similarity.width)
             lowest = [found[: similarity.screened(len(found))] for found in sets]
+            owners = np.repeat(list(islice(all_owners, len(sets))), list(map(len, lowest)))
             shingles = np.concatenate(lowest)
-            tags = np.repeat([tag_of(found) for found in sets], [len(found) for found in lowest])
-            _, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
-            tags[firsts[counts > 1]] = SEVERAL
-            sent = firsts[np.lexsort((firsts, shingles[firsts] % shards))]
-            shard, lengths = np.unique(shingles[sent] % shards, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "shard": shard,
-                    "shingles": list_array(shingles[sent], lengths),
-                    "tags": list_array(tags[sent], lengths),
-                }
+            is_repeated = _is_repeated(shingles)
+            repeated = np.unique(shingles[is_repeated])
+            routes = np.where(is_repeated, owners, shingles)
+            yield _packets(
+                np.r_[routes, repeated] % shards,
+                shingles=np.r_[np.where(is_repeated, VOUCHER, shingles), repeated],
+                owners=np.r_[owners, np.full(len(repeated), NO_OWNER)],
             )
 
 
-def _count_lone(packets: pa.Table) -> pa.Table:
-    shingles, tags = (pc.list_flatten(packets[name]).to_numpy() for name in ("shingles", "tags"))
-    _, firsts, senders = np.unique(shingles, return_index=True, return_counts=True)
-    owners = tags[firsts[senders == 1]]
-    tags, counts = np.unique(owners[owners != SEVERAL], return_counts=True)
-    whole = [len(tags)]
-    return pa.table({"tags": list_array(tags, whole), "counts": list_array(counts, whole)})
+def _owners_of_shared(packets: pa.Table) -> pa.Table:
+    shingles, owners = _unpacked(packets, "shingles", "owners")
+    return pa.table({"owner": owners[(shingles == VOUCHER) | _is_repeated(shingles)]})
 
 
 def _sets_of(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members with all their ``shingles``, from the text under each one's id."""
-
-    def read(batch: pa.Array) -> pa.Array:
-        sets = shingle_sets(batch, similarity.width)
-        digests = pa.array(map(digest_of, sets), pa.binary())
-        shingles = pa.array(sets, pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([digests, shingles], ["digest", "shingles"])
-
-    wanted = broadcast_if_small(members.withColumn("id", F.col("member.id")))
-    return checkpoint(
-        texts.join(wanted, "id")
-        .withColumn("set", computed(read, "digest binary, shingles array<long>", "text"))
-        .where(F.col("set.digest") == F.col("member.digest"))
-        .select("member", "copies", "set.shingles")
-    )
-
-
-def _rarest_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members with all their ``shingles``, in numbered ``lot``s that fit in memory."""
+    rows = texts.join(members, F.col("id") == F.col("member.id"))
+    carried = members.columns
+
+    def read(batches: Batches) -> Batches:
+        for batch in batches:
+            done = 0
+            for part in filter(len, slices(batch["text"], TEXT_BYTES_AT_ONCE)):
+                lot, sets = batch.slice(done, len(part)), shingle_sets(part, similarity.width)
+                done += len(part)
+                columns = {name: lot[name] for name in carried}
+                columns["lot"] = pa.repeat(lot["lot"][0], len(lot))
+                columns["shingles"] = pa.array(sets, pa.list_(pa.int64()))
+                # Should an id stand for several texts, the digest tells which one is meant.
+                digests = pa.array(map(digest_of, sets), pa.binary())
+                yield pa.record_batch(columns).filter(pc.equal(digests, lot["member"].field(1)))
+
+    schema = StructType([*members.schema]).add("lot", "long").add("shingles", ArrayType(LongType()))
+    numbered = rows.withColumn("lot", F.monotonically_increasing_id())
+    return checkpoint(map_batches(numbered, read, schema))
+
+
+def _rarest_first(sets: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
     """Each set's ``ranks`` in the global order, and how many of them are its ``prefix``.
 
-    A rank is a shingle below the logarithm of its count. Shingles of a single set would come first
-    and can match nothing, so they only shorten the prefix; a set with none left is dropped.
+    A lot asks for each of its shingles once, so no shingle crowds a shard. Those of a single set
+    would come first and can match nothing, so they only shorten its prefix. A set with none left
+    is dropped.
     """
-    postings = sets.withColumn("size", F.size("shingles").cast("long")).select(
-        "member", "copies", "size", F.explode("shingles").alias("shingle")
+    asked = map_batches(
+        sets.select("lot", "shingles"),
+        partial(_ask_for_ranks, shards),
+        "shard long, shingles array<long>, counts array<long>, lot long",
     )
-    # Stored, the counts are a join side along which Spark can split a very common shingle.
-    counts = checkpoint(postings.groupBy("shingle").count().where(F.col("count") > 1))
-    rank = F.shiftleft(F.floor(F.log2("count")), SHINGLE_BITS).bitwiseOR(F.col("shingle"))
-    threshold = similarity.threshold
-    least_overlap = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
+    answers = asked.groupBy("shard").applyInArrow(_rank_shingles, "asker long, ranks array<long>")
     return checkpoint(
-        postings.join(counts.hint("merge"), "shingle")
-        .groupBy("member", "copies", "size")
-        .agg(F.sort_array(F.collect_set(rank)).alias("ranks"))
-        .withColumn("prefix", F.size("ranks") - least_overlap + 1)
+        sets.groupBy("lot")
+        .cogroup(answers.groupBy("asker"))
+        .applyInArrow(_apply_ranks, sets.schema)
+        .select("member", "copies", "size", F.col("shingles").alias("ranks"))
+        .withColumn("prefix", F.size("ranks") - _share(similarity.threshold, F.col("size")) + 1)
         .where(F.col("prefix") > 0)
     )
 
 
+def _ask_for_ranks(shards: int, batches: Batches) -> Batches:
+    for batch in batches:
+        for lot in batch["lot"].unique():
+            in_lot = batch["shingles"].filter(pc.equal(batch["lot"], lot)).flatten().to_numpy()
+            shingles, counts = np.unique(in_lot, return_counts=True)
+            packets = _packets(shingles % shards, shingles=shingles, counts=counts)
+            yield packets.append_column("lot", pa.repeat(lot, len(packets)))
+
+
+def _rank_shingles(packets: pa.Table) -> pa.Table:
+    """A rank is a shingle below the logarithm of the number of sets that have it."""
+    shingles, counts = _unpacked(packets, "shingles", "counts")
+    _, numbers = np.unique(shingles, return_inverse=True)
+    totals = np.bincount(numbers, counts)[numbers]
+    ranks = np.log2(totals).astype(np.int64) << SHINGLE_BITS | shingles
+    askers = pc.list_parent_indices(packets["shingles"]).to_numpy()[totals > 1]
+    lengths = np.bincount(askers, minlength=len(packets))
+    return pa.table({"asker": packets["lot"], "ranks": list_array(ranks[totals > 1], lengths)})
+
+
+def _apply_ranks(lot: pa.Table, answers: pa.Table) -> pa.Table:
+    [ranks], [shingles] = _unpacked(answers, "ranks"), _unpacked(lot, "shingles")
+    places = pc.index_in(shingles, pa.array(ranks % 2**SHINGLE_BITS))
+    owners = pc.list_parent_indices(lot["shingles"]).filter(places.is_valid()).to_numpy()
+    found = ranks[places.drop_null().to_numpy()]
+    ordered = list_array(found[np.lexsort((found, owners))], np.bincount(owners, minlength=len(lot)))
+    return lot.drop_columns("shingles").append_column("shingles", ordered)
+
+
 def _with_buckets(ordered: DataFrame) -> DataFrame:
     """Add the ``buckets`` of the leaders of a set's prefix shingles.
 
@@ -244,19 +270,41 @@ def _with_buckets(ordered: DataFrame) -> DataFrame:
         (tie_break - F.shiftleft("prefix", LEADER_HASH_BITS)).alias("own_bucket"),
         F.slice("ranks", 1, F.col("prefix").cast("int")).alias("ranks"),
     ).select("member", "own_bucket", F.explode("ranks").alias("rank"))
+    # Stored, the leaders are a join side along which Spark can split a very common shingle.
     leaders = checkpoint(
         postings.groupBy("rank")
         .agg(F.min("own_bucket").alias("bucket"), F.count("*").alias("sets"))
         .where(F.col("sets") > 1)
         .drop("sets")
     )
-    buckets = checkpoint(
+    buckets = (
         postings.join(leaders.hint("merge"), "rank")
         .groupBy("member")
         .agg(F.collect_set("bucket").alias("buckets"))
     )
-    return ordered.join(buckets.hint("merge"), "member")
+    return checkpoint(ordered.join(buckets, "member"))
 
 
 def _as_sets(members: pa.Table) -> Sets:
     return Sets(list_parts(members["ranks"]), members["size"].to_numpy())
+
+
+def _share(fraction: Fraction, size: Column) -> Column:
+    return F.ceil(size * fraction.numerator / fraction.denominator)
+
+
+def _packets(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row of lists per shard, which shuffles far more cheaply than a row per value."""
+    order = np.argsort(shards, kind="stable")
+    numbers, lengths = np.unique(shards, return_counts=True)
+    lists = {name: list_array(values[order], lengths) for name, values in columns.items()}
+    return pa.record_batch({"shard": numbers, **lists})
+
+
+def _unpacked(packets: pa.Table, *names: str) -> list[np.ndarray]:
+    return [pc.list_flatten(packets[name]).to_numpy() for name in names]
+
+
+def _is_repeated(values: np.ndarray) -> np.ndarray:
+    _, numbers, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[numbers] > 1

@@ -2,9 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
-from jobmarket.llm.hashing import hash_words, scramble
+from jobmarket.llm.hashing import MULTIPLIERS, hash_words
 
 # The bits of a long above these are left free for a shingle's place in an order by frequency.
 SHINGLE_BITS = 57
@@ -19,9 +19,12 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     width = min(width, len(words))
     hashes = np.zeros(len(words) - width + 1 if width else 0, np.uint64)
     for offset in range(width):
-        hashes = scramble(hashes ^ words[offset : offset + len(hashes)])
-    ascending = np.sort((hashes >> (64 - SHINGLE_BITS)).astype(np.int64))
-    return ascending[np.diff(ascending, prepend=-1) != 0]
+        hashes = (hashes ^ hashes >> 32 ^ words[offset : offset + len(hashes)]) * MULTIPLIERS[0]
+    hashes >>= 64 - SHINGLE_BITS
+    hashes.sort()
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = hashes[1:] != hashes[:-1]
+    return hashes[is_first].view(np.int64)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -31,8 +34,3 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def digest_of(shingles: np.ndarray) -> bytes | None:
     """128 bits that equal sets share; none for the empty set."""
     return xxh3_128_digest(shingles) if len(shingles) else None
-
-
-def tag_of(shingles: np.ndarray) -> int:
-    """A shorter name for a set, for where it is repeated beside many of its shingles."""
-    return xxh3_64_intdigest(shingles) - 2**63
