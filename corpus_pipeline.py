@@ -31,7 +31,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rewrite the texts that hold identifiers and update their ``n_chars``; no other row changes."""
+    """Rewrite the texts that hold identifiers and their ``n_chars``; no other row changes."""
     n_chars = F.when(F.size("spans") > 0, F.length("sanitized")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("sanitized")).withField("n_chars", n_chars)
     return pii.sanitize(docs).select(row.alias("row")).select("row.*")
