@@ -36,7 +36,8 @@ def parse_object(body: Column, schema: StructType) -> Column:
 
     unopened = F.replace(F.replace(body, F.lit("[")), F.lit("{"))
     may_be_deep = F.octet_length(body) - F.octet_length(unopened) >= READABLE_DEPTH
-    parts = F.when(may_be_deep, _split_nested(body, READABLE_DEPTH)["text"]).otherwise(F.array(body))
+    readable = _split_nested(body, READABLE_DEPTH)["text"]
+    parts = F.when(may_be_deep, readable).otherwise(F.array(body))
     return let(
         F.transform(parts, parse),
         lambda parsed: F.when(F.forall(parsed, lambda one: one.isNotNull()), F.get(parsed, 0)),

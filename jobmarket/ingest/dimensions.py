@@ -79,7 +79,8 @@ def skill_links(batch: DataFrame, skills: DataFrame) -> DataFrame:
     """``(h_id, skill_id, skill_name)`` for each vacancy and skill, with the ids of ``skills``."""
     ids = skills.groupBy(F.col("name").alias("skill_name")).agg(F.min("id").alias("skill_id"))
     named = batch.select("h_id", F.explode(F.array_distinct("skill_names")).alias("skill_name"))
-    return named.join(broadcast_if_small(ids), "skill_name").select("h_id", "skill_id", "skill_name")
+    links = named.join(broadcast_if_small(ids), "skill_name")
+    return links.select("h_id", "skill_id", "skill_name")
 
 
 def with_dimension_ids(batch: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:

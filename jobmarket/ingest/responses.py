@@ -33,7 +33,8 @@ def scan(responses: DataFrame) -> DataFrame:
     for bound in SALARY_BOUNDS:
         amount = F.col(f"document.{bound}")
         malformed |= _is_not_a_number(amount)
-        overflows |= amount.isNotNull() & ~F.is_variant_null(amount) & amount.try_cast(MONEY).isNull()
+        is_given = amount.isNotNull() & ~F.is_variant_null(amount)
+        overflows |= is_given & amount.try_cast(MONEY).isNull()
         document = document.withField(bound, amount.try_cast(MONEY))
     outcome = (
         F.when(~succeeded(), "failed")

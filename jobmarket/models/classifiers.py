@@ -56,7 +56,8 @@ def predict_labels(
     labels = checkpoint(
         examples.groupBy(into).agg(F.count("*").alias("n"), F.sum(F.size("terms")).alias("n_terms"))
     )
-    default, n_default, n_terms = labels.agg(commonest(into, "n"), F.max("n"), F.sum("n_terms")).first()
+    overall = labels.agg(commonest(into, "n"), F.max("n"), F.sum("n_terms"))
+    default, n_default, n_terms = overall.first()
     if not n_terms:
         return rows.withColumn(into, F.lit(fallback if default is None else default).cast("string"))
 
@@ -76,7 +77,7 @@ def predict_labels(
 
 
 def _evidence(examples: DataFrame, labels: DataFrame, label: str, n_terms: int) -> DataFrame:
-    """Per term and label: the label's ``prior``, and how much the term's ``evidence`` adds to it."""
+    """Per term and label: the label's ``prior``, and the ``evidence`` that the term adds."""
     together = checkpoint(
         examples.select(label, F.explode("terms").alias("term")).groupBy("term", label).count()
     )

@@ -40,7 +40,9 @@ def frequent_pairs(
     return counts.where(F.col("n") >= min_count).withColumn("n_baskets", F.lit(n_baskets))
 
 
-def plan_probes(pairs: DataFrame, contents: DataFrame, min_count: int, block_size: int) -> DataFrame:
+def plan_probes(
+    pairs: DataFrame, contents: DataFrame, min_count: int, block_size: int
+) -> DataFrame:
     """For each pair with ``n`` so far: the baskets of its rarer item, and the ``item`` to look for.
 
     A pair that could not reach ``min_count`` even in all of them is left out. So a popular item

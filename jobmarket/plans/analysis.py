@@ -73,7 +73,7 @@ def run_analysis(curated: CuratedTables, output_dir: str) -> dict[str, DataFrame
         return read_csv(spark, path, rows.schema)
 
     def export_charts(charts: dict[str, Report], source: DataFrame) -> dict[str, DataFrame]:
-        exports = {name: partial(export_chart, name, chart, source) for name, chart in charts.items()}
+        exports = {name: partial(export_chart, name, charts[name], source) for name in charts}
         return run_together(spark, exports)
 
     with staged(spark, curated.vacancies) as vacancies:

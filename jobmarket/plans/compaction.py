@@ -59,6 +59,6 @@ def _merged(warehouse: Warehouse, table: Table, merges: list[list[str]]) -> Edit
     files = [file for merge in merges for file in merge]
     numbers = {posixpath.basename(file): n for n, merge in enumerate(merges) for file in merge}
     entries = F.explode(F.from_json(F.lit(json.dumps(numbers)), "map<string, int>"))
-    routes = warehouse.spark.range(1, numPartitions=1).select(entries.alias("file_name", FILE_NUMBER))
-    rows = warehouse.read_files(table, files).select("*", "_metadata.file_name")
-    return Edit(rows.join(F.broadcast(routes), "file_name"), files)
+    routes = warehouse.spark.range(1, numPartitions=1).select(entries).toDF("file", FILE_NUMBER)
+    rows = warehouse.read_files(table, files).withColumn("file", F.col("_metadata.file_name"))
+    return Edit(rows.join(F.broadcast(routes), "file"), files)

@@ -28,7 +28,9 @@ def merged(table: str) -> str:
 
 
 def doubles(table: str, key: str) -> str:
-    return f"SELECT '{table}', id, NULL, 1, 0 FROM {table} QUALIFY id > min(id) OVER (PARTITION BY {key})"
+    return f"""
+        SELECT '{table}', id, NULL, 1, 0 FROM {table} QUALIFY id > min(id) OVER (PARTITION BY {key})
+    """
 
 
 COLLECTED_BATCH = f"""
@@ -140,7 +142,8 @@ UNION ALL ({doubles("skills", "name")})
 APPLY_VACANCY_EDITS_SQL = f"""
 WITH batch AS (
     SELECT seq, h_id, {FLAT_COLUMNS}
-    FROM (SELECT *, try_cast(id AS BIGINT) AS h_id FROM postings WHERE id SIMILAR TO '[0-9]{{1,18}}')
+    FROM (SELECT *, try_cast(id AS BIGINT) AS h_id FROM postings
+          WHERE id SIMILAR TO '[0-9]{{1,18}}')
     SEMI JOIN (SELECT h_id FROM vacancies) USING (h_id)
     QUALIFY row_number() OVER (PARTITION BY h_id ORDER BY seq DESC) = 1
 ), {ADDITIONS},

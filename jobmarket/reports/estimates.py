@@ -38,7 +38,7 @@ def salary_percentiles(curated: DataFrame, percents: Sequence[int] = (25, 50, 75
 
 
 def skill_demand(vacancies: DataFrame, skills: DataFrame, links: DataFrame) -> DataFrame:
-    """Exact links and estimated companies per skill name, with no shuffle of skill-company pairs."""
+    """Exact links and estimated companies per skill name, without shuffling their pairs."""
     return (
         links.join(vacancies.select("h_id", _company_hash()), "h_id")
         .groupBy(F.col("skill_id").alias("id"))

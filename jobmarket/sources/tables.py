@@ -72,8 +72,9 @@ def open_folder(spark: SparkSession, folder: str, file_format: str = "parquet")
 
     def read(table: Table) -> DataFrame:
         path = locate(spark, folder, table.name, file_format)
+        rows = spark.read.load(path, file_format, table.schema, **READ_OPTIONS)
         # Folders by month, as in a warehouse, would otherwise add a column.
-        return spark.read.load(path, file_format, table.schema, **READ_OPTIONS).select(table.columns)
+        return rows.select(table.columns)
 
     return Tables(read)
 

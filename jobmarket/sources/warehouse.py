@@ -12,7 +12,7 @@ from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.functions.dates import month_number
@@ -204,7 +204,8 @@ class Warehouse:
             name = f"part-{uuid.uuid4()}_{int(bucket.removeprefix('bucket=')):05}.parquet"
             home = f"{folder}/{month}" if table is VACANCIES else folder
             change.moves.append((f"{staging}/{file}", f"{home}/{name}"))
-        change.moves += [(f"{folder}/{file}", f"{change.replaced}/{file}") for file in edit.replaces]
+        for file in edit.replaces:
+            change.moves.append((f"{folder}/{file}", f"{change.replaced}/{file}"))
         return row_count()
 
     def _with_month(self, table: Table) -> DataFrame:

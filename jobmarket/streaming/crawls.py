@@ -50,7 +50,8 @@ def start_intake(
         with staged(spark, first_per_key(batch, ["seq"], ["seq"])) as scanned:
             arrivals = scanned.select("seq", "fetched_at")
             known = seen.before(batch_id, seen.parts_of(arrivals), arrivals.schema)
-            new = scanned.join(broadcast_if_small(known.join(arrivals, "seq", "semi")), "seq", "anti")
+            copies = broadcast_if_small(known.join(arrivals, "seq", "semi"))
+            new = scanned.join(copies, "seq", "anti")
             stored = run_together(
                 spark,
                 {

@@ -89,8 +89,8 @@ class PartitionedLog:
             rows.limit(0).write.parquet(f"{self.path}/columns", mode="overwrite")
         piece = F.when(self.part.isin(whole), f"{batch_id}-{WHOLE}").otherwise(f"{batch_id}-{MORE}")
         placed = rows.withColumns({"part": self.part, "piece": piece}).hint("rebalance", "part")
-        writer = placed.write.partitionBy("part", "piece").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=["part", "piece"])
         for part, earlier in current.items():
             own = f"{self.path}/part={part}/piece={batch_id}-{WHOLE if part in whole else MORE}"
             # A replay of this batch would need the pieces before it again.
@@ -131,7 +131,8 @@ class Snapshot:
 
     def add(self, batch_id: int, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store the previous batch's table with the changes added to the totals of each key."""
-        return self.write(batch_id, sum_by(self.before(batch_id, changes.schema).union(changes), key))
+        previous = self.before(batch_id, changes.schema)
+        return self.write(batch_id, sum_by(previous.union(changes), key))
 
     def before(self, batch_id: int, schema: StructType) -> DataFrame:
         """The table as the previous batch left it."""

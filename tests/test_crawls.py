@@ -73,8 +73,9 @@ def test_accepted_documents_can_be_read_as_postings(spark):
 def test_an_amount_that_is_too_large_to_store_leaves_its_body_behind(spark):
     bodies = [f'{{"id": "1", "salary": {{"to": {amount}}}}}' for amount in (10**17, 5, "null")]
     result = scanned(spark, [response(seq, 1, "1", body) for seq, body in enumerate(bodies)])
-    assert tuples(responses.with_faults(result), "reason", "body") == [("amount_too_large", bodies[0])]
-    assert tuples(responses.accepted(result), "seq", "body") == [(0, bodies[0]), (1, None), (2, None)]
+    faulty, accepted = responses.with_faults(result), responses.accepted(result)
+    assert tuples(faulty, "reason", "body") == [("amount_too_large", bodies[0])]
+    assert tuples(accepted, "seq", "body") == [(0, bodies[0]), (1, None), (2, None)]
 
 
 def test_why_a_crawl_stops(spark):
@@ -183,14 +184,17 @@ def test_a_directory_may_be_deeper_than_any_json_reader_goes(spark):
     trees = frame(spark, AREA_TREES, [snapshot(1, [{}]), snapshot(2, body), snapshot(3, body[:-1])])
     nodes = tuples(areas.latest_directory(trees), "visit_order", "depth", "parent_id")
     assert nodes[1:] == [(depth + 1, depth, str(depth - 1)) for depth in range(1, levels + 1)]
-    assert tuples(areas.find_area(trees), "snapshot_id", "depth") == [(1, None), (2, levels), (3, None)]
+    found = areas.find_area(trees)
+    assert tuples(found, "snapshot_id", "depth") == [(1, None), (2, levels), (3, None)]
 
 
 def test_odd_children_keep_their_places_and_broken_bodies_give_no_nodes(spark):
     hidden = [{"id": "never", "areas": [{"id": "nor this"}, None]}]
-    inner = {"id": "b", "name": '"}]', "areas": [None, {"id": "c"}, 7], "items": hidden, "x": hidden}
+    inner = {"id": "b", "name": '"}]', "areas": [None, {"id": "c"}, 7]}
+    inner |= {"items": hidden, "unread": hidden}
     broken = ['[{"id":"1"}]],"closed":true}', '[{"id":"1"}],[2]', '[{"areas":[{"id":}]}]', "{}", ""]
     bodies = [["text", {"id": "a", "items": [inner, hidden]}, None, {"id": "d"}], *broken]
-    nodes = areas.flatten(frame(spark, AREA_TREES, [snapshot(*entry) for entry in enumerate(bodies)]))
-    walk = [(area_id or "-", depth) for _, area_id, depth in tuples(nodes, "visit_order", "area_id", "depth")]
+    trees = frame(spark, AREA_TREES, [snapshot(*entry) for entry in enumerate(bodies)])
+    nodes = tuples(areas.flatten(trees), "visit_order", "area_id", "depth")
+    walk = [(area_id or "-", depth) for _, area_id, depth in nodes]
     assert walk == list(zip("-ab-c---d", [0, 0, 1, 2, 2, 2, 1, 0, 0]))

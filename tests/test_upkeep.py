@@ -147,7 +147,7 @@ def test_a_failed_refresh_keeps_the_old_view_and_delivers_the_others(
 
     def evaluate_or_stop(view, *arguments):
         if view == "vw_vacancies_full":
-            write_file(dashboard / view / "000000002-stopped/part-0.parquet", VACANCIES, [vacancy(1)])
+            write_file(dashboard / view / "000000002-cut/part-0.parquet", VACANCIES, [vacancy(1)])
             raise OSError("stopped")
         return evaluate_view(view, *arguments)
 
