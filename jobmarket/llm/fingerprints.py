@@ -14,12 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobmarket.llm.hashing import hash_words, scramble
+from jobmarket.llm.hashing import MULTIPLIERS, hash_words, scramble
 from jobmarket.llm.tasks import computed, list_array, slices
 
 # Two different picks look alike once in 65,536 times.
 SAMPLE = np.dtype("<u2")
-TEXT_BYTES_AT_ONCE = 4 * 2**20
+TEXT_BYTES_AT_ONCE = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -68,12 +68,13 @@ class Fingerprinter:
         filled, starts = np.unique(entries // n_words, return_index=True)
         terms, term_of_entry = np.unique(counts * n_words + entries % n_words, return_inverse=True)
         hashes = hash_words(words.dictionary.cast(pa.large_binary()).to_pylist())
-        keys, log_weights = scramble(hashes, self.seed)[terms % n_words], np.log(terms // n_words)
+        keys = scramble(hashes, self.seed)[terms % n_words]
+        log_weights = np.log(terms // n_words).astype(np.float32)
 
         samples = np.zeros((len(texts), self.samples), SAMPLE)
         for number in range(self.samples):
             bids = _bids(keys, log_weights, number)
-            samples[filled, number] = np.minimum.reduceat(bids[term_of_entry], starts)
+            samples[filled, number] = np.minimum.reduceat(bids.take(term_of_entry), starts)
         return samples
 
 
@@ -93,18 +94,18 @@ def _bids(keys: np.ndarray, log_weights: np.ndarray, sample: int) -> np.ndarray:
 
     The random numbers depend on the word and the sample only, never on the weight.
     """
-    spacing, scale = _gamma(scramble(keys, 3 * sample)), _gamma(scramble(keys, 3 * sample + 1))
-    bits = scramble(keys, 3 * sample + 2)
-    shift = bits.astype(np.uint32) / 2**32
+    bits = scramble(keys, sample)
+    uniform = (bits.view(np.uint16) + np.float32(0.5)) * np.float32(2**-16)
+    # The negative logarithm of the product of two uniform variates is a Gamma(2, 1) variate.
+    spacing, scale = (-np.log(uniform[first::4] * uniform[first + 1 :: 4]) for first in (0, 2))
+    bits ^= bits >> 32
+    bits *= MULTIPLIERS[0]
+    high_half = (bits >> 32).astype(np.uint32)
+    shift = (high_half >> 8).astype(np.float32) * np.float32(2**-24)
     level = np.floor(log_weights / spacing + shift)
-    bid = scale * np.exp(spacing * (shift - level - 1))
-    # Positive doubles are ordered like their bits.
-    name_bits = 8 * SAMPLE.itemsize
-    name = scramble(bits + level.astype(np.uint64)) >> (64 - name_bits)
-    return bid.view(np.uint64) >> name_bits << name_bits | name
 
-
-def _gamma(bits: np.ndarray) -> np.ndarray:
-    """Gamma(2, 1) variates: the negative logarithm of the product of two uniform ones."""
-    halves = (bits.view(np.uint32) + 0.5) / 2**32
-    return -np.log(halves[::2] * halves[1::2])
+    # Positive floats are ordered like their bits, so a bid can be the upper half of an integer.
+    bids = np.empty(len(keys), [("name", "<u4"), ("bid", "<f4")])
+    bids["bid"] = scale * np.exp(spacing * (shift - level - 1))
+    bids["name"] = high_half + level.astype(np.uint32)
+    return bids.view("<u8")
