@@ -1,18 +1,22 @@
 """Mixing sources to target weights, without going through any source too often.
 
-Only ids and sizes are shuffled. The outcome is one row per source, from which each document can
-tell by itself how often it is taken.
+No text is shuffled. The outcome is one row per source, from which each document can tell by itself
+how often it is taken.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmarket.operators.joins import broadcast_if_small
-from jobmarket.operators.ordering import number_rows, running_total
+from jobmarket.operators.ordering import number_rows
+from jobmarket.operators.partitions import width_of
 from jobmarket.sources.storage import checkpoint
 
+# The draws of a source fall into 2 to the power of this many stretches of about equal size.
+STRETCH_BITS = 12
+
 
 def word_count(text: Column | str) -> Column:
     """The runs of characters between ASCII white space; 0 for null."""
@@ -59,26 +63,20 @@ def plan_mix(
         F.xxhash64(F.lit(seed), documents[id_column]).alias("draw"),
         F.coalesce(size, F.lit(0)).alias("size"),
     )
-    draws = checkpoint(rows.groupBy("source", "draw").agg(F.sum("size").alias("size")))
-    weighted = weights.where(F.col("weight") > 0).groupBy(
-        F.struct(F.col("source").alias("name")).alias("source")
-    )
-    sources = checkpoint(
-        draws.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .join(weighted.agg(F.sum("weight").cast("double").alias("weight")), "source", "left")
+    draws = checkpoint(rows.drop("row"))
+    weighted = (
+        weights.where(F.col("weight") > 0)
+        .groupBy(F.struct(F.col("source").alias("name")).alias("source"))
+        .agg(F.sum("weight").cast("double").alias("weight"))
     )
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    targets = fill_targets(sources, share, max_epochs).withColumn("epochs", epochs)
-
-    rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    fits = F.col("running_total") - F.col("size") / 2 < rest
-    plan = (
-        running_total(draws, "size", ["draw"], within=["source"])
-        .join(broadcast_if_small(targets), "source")
-        .groupBy("source", "source_size", "target", "epochs")
-        .agg(F.max(F.when(fits, F.col("draw"))).alias("last_draw"))
+    sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = checkpoint(sizes.join(weighted, "source", "left").coalesce(width_of(draws)))
+    targets = (
+        fill_targets(sources, share, max_epochs)
+        .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
+        .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
     )
+    plan = targets.join(_last_draws(draws, targets), "source", "left").coalesce(width_of(draws))
     once_more = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
     return rows.join(broadcast_if_small(plan), "source").select(
         "row", "source_size", "target", (F.col("epochs") + once_more).cast("int").alias("repeats")
@@ -106,3 +104,31 @@ def fill_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame
         if raised is None or raised <= level:
             return sources.withColumn("target", F.least(capacity, weight * level))
         level = raised
+
+
+def _last_draws(draws: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source, the ``last_draw`` whose document fits at least halfway into its ``rest``.
+
+    Sums per stretch show in which one the rest runs out. Only that stretch is put in order, so even
+    the largest source never comes together in one task.
+    """
+    width, size = width_of(draws), F.col("size")
+    draws = draws.withColumn("stretch", F.shiftright("draw", 64 - STRETCH_BITS))
+    earlier = F.sum(size).over(Window.partitionBy("source").orderBy("stretch")) - size
+    decisive = (
+        draws.groupBy("source", "stretch")
+        .agg(F.sum(size).alias("size"))
+        .join(targets.select("source", "rest"), "source")
+        .withColumn("rest", F.col("rest") - earlier)
+        .where((F.col("rest") > 0) & (F.col("rest") <= size))
+        .drop("size")
+    )
+    in_order = Window.partitionBy("source").orderBy("draw")
+    halfway = F.sum(size).over(in_order) - F.sum(size).over(in_order.rangeBetween(0, 0)) / 2
+    last_fitting = F.max(F.when(F.col("halfway") < F.col("rest"), F.col("draw")))
+    return (
+        draws.join(broadcast_if_small(decisive.coalesce(width)), ["source", "stretch"])
+        .withColumn("halfway", halfway)
+        .groupBy("source")
+        .agg(F.coalesce(last_fitting, F.try_subtract(F.min("draw"), F.lit(1))).alias("last_draw"))
+    )

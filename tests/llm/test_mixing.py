@@ -1,7 +1,6 @@
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from jobmarket.llm import mixing, queries
 from tests.builders import frame, tuples
@@ -44,7 +43,8 @@ def test_each_sample_source_comes_within_half_a_document_of_its_target(spark, sm
         if target < 3 * sum(sizes):
             levels.add(round(target / (number % 3 + 1), 6))
     assert len(levels) == 1
-    totals = [sum(rows[0][name] for rows in by_source.values()) for name in ("target", "source_size")]
+    sources = [rows[0] for rows in by_source.values()]
+    totals = [sum(source[name] for source in sources) for name in ("target", "source_size")]
     assert totals[0] == pytest.approx(totals[1])
 
 
