@@ -1,4 +1,4 @@
-"""Finding e-mail addresses, IP addresses, card numbers and phone numbers with built-in functions."""
+"""Finding e-mail addresses, IP addresses, card and phone numbers with built-in functions."""
 
 from collections.abc import Callable
 from typing import NamedTuple

@@ -81,11 +81,11 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "text")
     )
     encode = partial(_encode_shard, Path(tokenizer_path).read_bytes(), by_word, end_id)
-    encoded = map_batches(ordered, encode, "doc_id long, offset long, n_tokens long, ids array<int>")
-    tokens = encoded.withColumn("shard", F.spark_partition_id())
-    tokens.write.options(**layout.options()).parquet(table_path(folder, "tokens"))
+    tokens = map_batches(ordered, encode, "doc_id long, offset long, n_tokens long, ids array<int>")
+    tokens, path = tokens.withColumn("shard", F.spark_partition_id()), table_path(folder, "tokens")
+    tokens.write.options(**layout.options()).parquet(path)
 
-    written = documents.sparkSession.read.schema(tokens.schema).parquet(table_path(folder, "tokens"))
+    written = documents.sparkSession.read.schema(tokens.schema).parquet(path)
     sizes = written.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
     start = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
     write_table(sizes.withColumn("shard_start", start), folder, "shards")

@@ -2,7 +2,7 @@
 
 Tasks write the archives themselves, so the folder must be on a store that both Spark and Arrow can
 open: a shared mount, HDFS, S3 or GCS. Each attempt writes under names of its own. An archive counts
-only if it is in the folder's manifest, which Spark commits, so a lost or repeated task adds nothing.
+only if it is in the manifest, which Spark commits, so a lost or repeated task adds nothing.
 """
 
 import re
@@ -124,7 +124,9 @@ def _rows_of(batches: Batches) -> Iterator[dict]:
             yield from batch.slice(start, ROWS_AT_ONCE).to_pylist()
 
 
-def _record_of(page: dict, payload: bytes, digest: str, original: dict | None) -> tuple[dict, bytes]:
+def _record_of(
+    page: dict, payload: bytes, digest: str, original: dict | None
+) -> tuple[dict, bytes]:
     record_id, url, date = _names_of(page, digest)
     headers = {
         "WARC-Type": "revisit" if original else "response",

@@ -81,7 +81,7 @@ def stay_whole(tokens: Iterable[str]) -> bool:
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    """The path of a vocabulary file in a folder, by default that in ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}")

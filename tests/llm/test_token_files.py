@@ -24,7 +24,8 @@ def in_one_stream(rows: list[tuple], tokenizer: str) -> list[tuple]:
 
 @pytest.mark.parametrize("by_word", [True, False])
 def test_odd_rows_come_back_in_one_stream(spark, tmp_path, by_word):
-    rows = [(None, "no id"), (-(2**62), "a"), *enumerate(ODD_TEXTS), (99, "a"), (99, "a"), (99, "b")]
+    rows = [(None, "no id"), (-(2**62), "a"), *enumerate(ODD_TEXTS)]
+    rows += [(99, "a"), (99, "a"), (99, "b")]
     rows += [(seed, jumble(seed)) for seed in range(100, 2000)]
     documents = with_clashes(frame(spark, "doc_id long, text string", rows[::-1]))
     write_token_files(documents, str(tmp_path), tokenizer_file(queries.WORD_TOKENIZER), 1, by_word)
