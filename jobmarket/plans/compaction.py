@@ -17,13 +17,11 @@ MERGES_PER_PASS = 1000
 FILES_PER_MERGE = 200
 
 
-def compact(
-    warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES, tolerated: int = 1
-) -> dict[str, int]:
+def compact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
     """Merge files below half the target size, and return how many of each table were replaced.
 
-    A month and bucket is left alone while it has no more than ``tolerated`` such files, and ends
-    with no more. Larger files are never touched. After a stop, just run it again.
+    Each month and bucket ends with at most one such file. Larger files are never touched. After a
+    stop, just run it again.
     """
     warehouse.recover()
     replaced = dict.fromkeys((table.name for table in WAREHOUSE_TABLES), 0)
@@ -31,7 +29,7 @@ def compact(
     while True:
         edits = {}
         for table in WAREHOUSE_TABLES:
-            due = _merges(warehouse.files(table), target_bytes, tolerated)
+            due = _merges(warehouse.files(table), target_bytes)
             if merges := list(islice(due, MERGES_PER_PASS)):
                 edits[table.name] = _merged(warehouse, table, merges)
                 replaced[table.name] += sum(map(len, merges))
@@ -40,13 +38,13 @@ def compact(
         warehouse.change(edits)
 
 
-def _merges(sizes: Mapping[str, int], target_bytes: int, tolerated: int) -> Iterator[list[str]]:
+def _merges(sizes: Mapping[str, int], target_bytes: int) -> Iterator[list[str]]:
     """Lists of small files with one home that together stay within the target."""
     small = defaultdict(list)
     for file in sorted(sizes, key=sizes.get):
         if sizes[file] < target_bytes / 2:
             small[home_of(file)].append(file)
-    for files in (files for files in small.values() if len(files) > tolerated):
+    for files in small.values():
         while len(files) > 1:
             merge, room = [], target_bytes
             while files and sizes[files[-1]] <= room and len(merge) < FILES_PER_MERGE:

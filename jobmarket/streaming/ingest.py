@@ -9,7 +9,7 @@ from jobmarket.sources.warehouse import Warehouse
 from jobmarket.streaming import runner
 
 # Merging after every batch would rewrite the same rows over and over.
-TOLERATED_SMALL_FILES = 8
+COMPACT_EVERY = 8
 
 
 def start_ingest(
@@ -17,16 +17,17 @@ def start_ingest(
     warehouse: Warehouse,
     job_dir: str,
     interval: str | None = None,
-    tolerated_small_files: int = TOLERATED_SMALL_FILES,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Load each batch of postings, and merge small files where they have piled up.
+    """Load each batch of postings, and after every so many merge the small files that they left.
 
     The warehouse is the only state, so a replay adds nothing.
     """
     warehouse.create()
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
+    def load(batch: DataFrame, batch_id: int) -> None:
         load_postings(warehouse, batch)
-        compact(warehouse, tolerated=tolerated_small_files)
+        if (batch_id + 1) % compact_every == 0:
+            compact(warehouse)
 
     return runner.start(postings, load, job_dir, interval)

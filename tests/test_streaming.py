@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.plans.load import load_postings
 from jobmarket.plans.queries import trial_warehouse
-from jobmarket.schemas import DETAIL_RESPONSES, POSTINGS, SEARCH_PAGES, Table
+from jobmarket.schemas import DETAIL_RESPONSES, POSTINGS, SEARCH_PAGES, SKILLS, Table
 from jobmarket.sources.tables import open_folder
 from jobmarket.streaming import crawls, hiring, ingest, outputs, runner, skills
 from jobmarket.streaming.outputs import PartitionedLog, result_table, sum_by
@@ -63,7 +63,7 @@ def test_ingesting_in_batches_with_a_replay_equals_one_load(spark, scene, odd_di
     load_postings(at_once, frame(spark, POSTINGS, rows))
 
     def start(postings, job_dir):
-        return ingest.start_ingest(postings, streamed, job_dir)
+        return ingest.start_ingest(postings, streamed, job_dir, compact_every=2)
 
     scene.land(POSTINGS, [row for row in rows if row["seq"] <= 12])
     scene.run(start, POSTINGS)
@@ -71,6 +71,7 @@ def test_ingesting_in_batches_with_a_replay_equals_one_load(spark, scene, odd_di
     scene.land(POSTINGS, [row for row in rows if row["seq"] >= 12])
     scene.run(start, POSTINGS)
     assert contents_of(streamed.tables) == contents_of(at_once.tables)
+    assert len(streamed.files(SKILLS)) == 1
 
 
 def test_a_late_earlier_version_takes_the_place_of_the_one_counted(scene):

@@ -95,7 +95,7 @@ def test_compaction_survives_a_stop_and_spares_large_files(spark, warehouse, sto
         warehouse.append(table, stored.read(table))
     rows = contents_of(warehouse.tables)
     demand = rows_of(evaluate_view("vw_skill_demand", warehouse.tables))
-    assert set(compact(warehouse, tolerated=3).values()) == {0}
+    assert set(compact(warehouse, target_bytes=100).values()) == {0}
 
     with stop_inside(VACANCIES):
         compact(warehouse, target_bytes=100_000)
