@@ -1,9 +1,10 @@
-"""Learning a vacancy's category and a skill's type."""
+"""Learning a vacancy's category and standard position, and a skill's type."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.curation.skills import TECHNICAL, classify
+from jobmarket.functions import fields
 from jobmarket.models import features
 from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.partitions import spread
@@ -42,14 +43,33 @@ def predict_skill_types(skills: DataFrame, taxonomy: DataFrame, test_every: int
     )
 
 
+def predict_positions(vacancies: DataFrame, title_labels: DataFrame) -> DataFrame:
+    """``(h_id, title, standard_position)``, learned from titles that people have filed.
+
+    Additions in brackets are ignored. The position is null where the other words say too little.
+    """
+    examples = title_labels.dropna(subset="standard_position").select(
+        "title", F.col("standard_position").alias("filed"), F.lit(features.TRAIN).alias("split")
+    )
+    rows = (
+        vacancies.select("h_id", "title")
+        .unionByName(examples, allowMissingColumns=True)
+        .withColumn("words", features.words(fields.position(F.col("title"))))
+        .withColumn("terms", features.phrases("words", 1))
+    )
+    predicted = predict_labels(rows, "filed", "standard_position", guess=False)
+    return predicted.where(F.isnull("split")).select("h_id", "title", "standard_position")
+
+
 def predict_labels(
-    rows: DataFrame, label: str, into: str, fallback: str | None = None
+    rows: DataFrame, label: str, into: str, fallback: str | None = None, guess: bool = True
 ) -> DataFrame:
     """Give every row the label that its ``terms`` make likeliest, or ``fallback`` if none trains.
 
     It is naive Bayes, with the counts kept as tables and applied by joins, so there may be any
     number of labels and terms. A term counts only for the labels that it was seen with. Of the
-    labels that share no term with a row, only the commonest can win.
+    labels that share no term with a row, only the commonest can win. Without ``guess``, a row that
+    would get it merely for that gets null.
     """
     rows = rows.withColumn("terms", F.sort_array(F.array_distinct("terms")))
     examples = features.training_rows(rows).select(F.col(label).alias(into), "terms")
@@ -58,8 +78,9 @@ def predict_labels(
     )
     overall = labels.agg(commonest(into, "n"), F.max("n"), F.sum("n_terms"))
     default, n_default, n_terms = overall.first()
+    default = F.lit((fallback if default is None else default) if guess else None).cast("string")
     if not n_terms:
-        return rows.withColumn(into, F.lit(fallback if default is None else default).cast("string"))
+        return rows.withColumn(into, default)
 
     # Rows with the same terms are scored once.
     rows = rows.withColumn("bag", F.unhex(F.md5(F.to_json("terms"))))
@@ -73,7 +94,8 @@ def predict_labels(
         .groupBy("bag")
         .agg(commonest(into, "score").alias(into))
     )
-    return rows.join(broadcast_if_small(best), "bag", "left").fillna({into: default}).drop("bag")
+    predicted = rows.join(broadcast_if_small(best), "bag", "left").drop("bag")
+    return predicted.withColumn(into, F.coalesce(into, default))
 
 
 def _evidence(examples: DataFrame, labels: DataFrame, label: str, n_terms: int) -> DataFrame:

@@ -25,3 +25,9 @@ def estimate_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A standard position for every vacancy whose title, in whatever language, names a job."""
     return positions.standardize(open_folder(spark, data_dir).vacancies)
+
+
+def predict_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard position of every vacancy, learned from titles that were filed by hand."""
+    tables = open_folder(spark, data_dir)
+    return classifiers.predict_positions(tables.vacancies, tables.title_labels)

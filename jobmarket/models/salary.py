@@ -22,7 +22,7 @@ OUTLIER_SCALE = math.log(3)
 WEIGHTS_PER_TERM, MAX_WEIGHTS = 8, 2**22
 EXAMPLES_PER_TASK = 500_000
 SETTLED = 0.02
-MAX_ROUNDS, MAX_ITERATIONS = 10, 1000
+MAX_FITS, MAX_ITERATIONS = 10, 1000
 # The logarithm of the largest and smallest positive double, about.
 LOG_RANGE = 700.0
 
@@ -67,7 +67,7 @@ def _fit_robustly(examples: DataFrame, median: float) -> LinearRegressionModel:
         return 1 / (1 + ((F.col("label") - estimate) / OUTLIER_SCALE) ** 2)
 
     weighted = examples.withColumn("weight", weight(F.lit(median)))
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_FITS):
         model = LinearRegression(
             weightCol="weight",
             regParam=_penalty(weighted),
@@ -81,7 +81,7 @@ def _fit_robustly(examples: DataFrame, median: float) -> LinearRegressionModel:
         if shift < SETTLED and model.summary.totalIterations < MAX_ITERATIONS:
             return model
         weighted = checkpoint(fitted.withColumn("weight", new_weight).drop("prediction"))
-    log.warning("The salary model had not converged after %d rounds", MAX_ROUNDS)
+    log.warning("The salary model had not converged after %d fits", MAX_FITS)
     return model
 
 

@@ -165,6 +165,8 @@ CURRENCY_RATES = Table(
     "currency_rates", record(currency=TEXT, valid_from=DATE, usd_per_unit=DecimalType(12, 9))
 )
 
+TITLE_LABELS = Table("title_labels", record(label_id=LONG, title=TEXT, standard_position=TEXT))
+
 # In load order: a table comes after those it points to.
 WAREHOUSE_TABLES = (COMPANIES, LOCATIONS, SKILLS, VACANCIES, VACANCY_SKILL)
 
@@ -179,5 +181,6 @@ TABLES = {
         DICTIONARIES,
         SKILL_TAXONOMY,
         CURRENCY_RATES,
+        TITLE_LABELS,
     )
 }

@@ -102,7 +102,7 @@ def write_file(path: Path, table: Table, rows: Sequence[dict | tuple]) -> None:
 
 
 def write_folder(folder: Path, **rows: Sequence[dict | tuple]) -> str:
-    """All twelve tables as Parquet files; those that are not given are empty."""
+    """All tables as Parquet files; those that are not given are empty."""
     for name, table in TABLES.items():
         write_file(folder / f"{name}.parquet", table, rows.get(name, []))
     return str(folder)

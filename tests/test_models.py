@@ -7,6 +7,7 @@ import pytest
 
 from jobmarket.models import classifiers, positions, queries, salary
 from jobmarket.schemas import SKILL_TAXONOMY, SKILLS, VACANCIES
+from jobmarket.sources.tables import open_folder
 from tests.builders import frame, tuples, vacancy
 
 TRAIN_IDS = [h_id for h_id in range(1, 200) if h_id % 5]
@@ -45,6 +46,17 @@ def test_most_held_out_titles_get_the_position_of_their_category(spark, medium_d
     assert (placed.category == placed.standard_category).mean() >= 0.85
 
 
+def test_most_held_out_titles_get_the_position_that_people_filed_them_under(spark, medium_dir):
+    labels = open_folder(spark, medium_dir).title_labels.dropna()
+    held_out = labels.where("label_id % 5 = 0").withColumnRenamed("label_id", "h_id")
+    unknown = frame(spark, VACANCIES, [vacancy(-1, title="zzzz"), vacancy(-2)])
+    vacancies = held_out.unionByName(unknown, allowMissingColumns=True)
+    result = classifiers.predict_positions(vacancies, labels.where("label_id % 5 != 0"))
+    predicted, filed = (tuples(rows, "h_id", "standard_position") for rows in (result, held_out))
+    assert predicted[:2] == [(-2, None), (-1, None)]
+    assert len(set(predicted) & set(filed)) >= 0.7 * len(filed)
+
+
 def test_titles_in_two_languages_get_one_position_and_vague_ones_none(spark):
     examples = [
         *[("Data Analyst", "data")] * 12,
