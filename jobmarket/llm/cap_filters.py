@@ -17,7 +17,7 @@ import numpy as np
 PARTS = 3
 # Shorter vectors are padded with zeros, so that one height serves all lengths.
 LEAST_DIMENSIONS = 66
-ROTATION_ROUNDS = 2
+ROTATIONS = 2
 TRIAL_PAIRS = 4096
 HEIGHT_STEP = 0.15
 
@@ -38,7 +38,7 @@ class ProductCode:
         width = math.ceil(max(vectors.shape[1], LEAST_DIMENSIONS) / PARTS)
         turned = np.pad(vectors, [(0, 0), (0, PARTS * width - vectors.shape[1])])
         # Random signs and a Hartley transform rotate without a matrix.
-        for signs in random.choice([-1.0, 1.0], (ROTATION_ROUNDS, PARTS * width)):
+        for signs in random.choice([-1.0, 1.0], (ROTATIONS, PARTS * width)):
             spectrum = np.fft.fft(turned * signs, norm="ortho")
             turned = spectrum.real - spectrum.imag
         words = random.standard_normal((PARTS, width, self.words))

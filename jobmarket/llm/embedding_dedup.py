@@ -1,5 +1,6 @@
 """Near-duplicate vectors: join on spherical-cap filters, then verify every cosine."""
 
+import math
 from functools import partial
 
 import numpy as np
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from jobmarket.llm import links
 from jobmarket.llm.cap_filters import PARTS, CapFilters, unit_vectors
 from jobmarket.llm.tasks import computed, list_array
-from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.sources.storage import checkpoint
 
 # A code has a filter for every so many vectors of a group, so buckets do not grow with the group.
 VECTORS_PER_FILTER = 64
 VECTORS_AT_ONCE = 1024
+BUCKET = ["group", "size", "bucket"]
+NO_CLIQUE = -1
+ROUNDING_MARGIN = 1e-9
 
 
 def near_duplicate_vectors(
@@ -46,20 +49,24 @@ def near_duplicate_vectors(
     usable = F.col("id").isNotNull() & F.col("group").isNotNull() & _has_direction(F.col("vector"))
     digest = F.array(*(F.xxhash64(F.lit(half), "group", "vector") for half in range(2)))
     rows = rows.withColumn("digest", F.when(usable, digest))
+    linker = links.Linker(checkpoint(rows.drop("vector")), BUCKET, block_members)
 
-    content = (F.first(name).alias(name) for name in ("group", "vector"))
+    distinct = links.distinct_members(rows, *(F.first(n).alias(n) for n in ("group", "vector")))
     buckets = computed(partial(_filters_passed, filters), "array<long>", "vector", "words")
     members = checkpoint(
-        links.distinct_members(rows, *content)
-        .join(broadcast_if_small(_code_sizes(rows)), "group")
+        linker.narrowed(distinct)
+        .join(linker.lookup(_code_sizes(linker.rows)), "group")
         .withColumns({"size": F.size("vector"), "buckets": buckets})
     )
+    placed, known = _settle_cliques(links.place(members), linker, filters.min_cosine)
 
     def compare(ones: pa.Table, others: pa.Table) -> np.ndarray:
-        return _directions(ones["vector"]) @ _directions(others["vector"]).T >= filters.min_cosine
+        cosines = _directions(ones["vector"]) @ _directions(others["vector"]).T
+        one, other = ones["clique"].to_numpy()[:, None], others["clique"].to_numpy()
+        return (cosines >= filters.min_cosine) & ((one != other) | (one == NO_CLIQUE))
 
-    found = links.find_links(members, compare, ["group", "size"], block_members)
-    return links.with_classes(rows.select("id", "digest"), members, found).select(
+    found = linker.find_links(placed, compare).union(known)
+    return linker.classes(members, found).select(
         F.col("id").alias(id_column),
         "n_links",
         "component_id",
@@ -67,6 +74,54 @@ def near_duplicate_vectors(
     )
 
 
+def _settle_cliques(
+    placed: DataFrame, linker: links.Linker, min_cosine: float
+) -> tuple[DataFrame, DataFrame]:
+    """Find the cores of crowded buckets, whose links can be counted without comparing any pair.
+
+    Vectors within half the greatest angle of a centre all link with each other. Returns the placed
+    members with their ``clique`` and whether it is ``settled`` in the bucket, and these links.
+    """
+    crowded = linker.crowded_buckets(placed)
+    if crowded.isEmpty():
+        none = placed.select("member", "member", "copies").limit(0)
+        return placed.withColumns({"clique": F.lit(NO_CLIQUE), "settled": F.lit(False)}), none
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        directions = _directions(block["vector"])
+        median = np.median(directions, axis=0)
+        centre = pa.array([median if median.any() else directions[0]])
+        return block.select(BUCKET)[:1].append_column("centre", centre)
+
+    def cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(ones.to_numpy(zero_copy_only=False), others.to_numpy(zero_copy_only=False))
+        return pa.array([np.dot(*unit_vectors(np.stack(pair))) for pair in pairs], pa.float64())
+
+    crowd = placed.join(crowded, BUCKET)
+    one_block = crowd.where(links.block_among("blocks") == 0).groupBy(BUCKET)
+    to_centre = computed(cosines, "double", "vector", "centre")
+    centred = crowd.select(*BUCKET, F.lit(None).cast("array<double>").alias("centre")).schema
+    cliques = linker.lookup(
+        crowd.join(linker.lookup(one_block.applyInArrow(centre_of, centred)), BUCKET)
+        .where(to_centre >= math.sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN)
+        .groupBy("member", "copies")
+        .agg(F.max(F.struct("blocks", *BUCKET)).alias("home"))
+    )
+    totals = cliques.groupBy("home").agg(F.min("member"), F.sum("copies"))
+    known = cliques.join(linker.lookup(totals.toDF("home", "lowest", "total")), "home").select(
+        "member", "lowest", F.col("total") - F.col("copies")
+    )
+
+    clique = F.col("home.bucket")
+    placed = placed.join(cliques.drop("copies"), "member", "left")
+    main = placed.join(crowded, BUCKET).groupBy(BUCKET).agg(F.mode(clique).alias("main"))
+    settled = F.coalesce(clique == F.col("main"), F.lit(False))
+    placed = placed.join(linker.lookup(main), BUCKET, "left").withColumns(
+        {"clique": F.coalesce(clique, F.lit(NO_CLIQUE)), "settled": settled}
+    )
+    return placed.drop("home", "main"), known
+
+
 def _has_direction(vector: Column) -> Column:
     # Spark orders NaN above infinity.
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobmarket.llm.tasks import ship_package
 from jobmarket.operators.components import connected_components
 from jobmarket.operators.joins import broadcast_if_small
-from jobmarket.operators.partitions import spread
+from jobmarket.operators.partitions import spread, width_of
 from jobmarket.sources.storage import checkpoint
 
 # Takes two tables of members and tells, as a matrix, which pairs are similar.
@@ -38,72 +38,101 @@ def distinct_members(rows: DataFrame, *content: Column) -> DataFrame:
     )
 
 
-def find_links(
-    members: DataFrame,
-    compare: Comparison,
-    scope: Sequence[str] = (),
-    block_members: int = BLOCK_MEMBERS,
-) -> DataFrame:
-    """Compare the members that share one of their ``buckets`` and all ``scope`` columns.
+def place(members: DataFrame) -> DataFrame:
+    """Each member once for every ``bucket`` among its ``buckets``."""
+    return members.withColumn("bucket", F.explode("buckets"))
 
-    Members also have ``copies`` and a ``size``, the number of values that they bring. A crowded
-    bucket is cut into blocks, and each pair of blocks is a tile of its own, so no task holds more
-    than two blocks and no pair is left out. Returns ``(member, neighbour, n_links)``.
-    """
-    ship_package(members.sparkSession)
-    bucket = [*scope, "bucket"]
-    placed = members.withColumn("bucket", F.explode("buckets"))
-    places = F.sum(F.greatest(F.lit(1), F.col("size") / VALUES_PER_PLACE))
-    crowded = (
-        placed.groupBy(*bucket)
-        .agg(F.ceil(places / block_members).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiled = (
-        placed.join(broadcast_if_small(crowded), bucket, "left")
-        .withColumn("block", F.pmod(F.xxhash64("member", "bucket"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    )
-    tile = [*bucket, "low", "high"]
-    result = members.select(
-        "member", F.col("member").alias("neighbour"), F.col("copies").alias("n_links")
-    )
 
-    def link(rows: pa.Table) -> pa.Table:
-        return _link_tile(rows, compare)
+def block_among(blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("member", "bucket"), blocks)
 
-    return checkpoint(spread(tiled, *tile).groupBy(*tile).applyInArrow(link, result.schema))
 
+class Linker:
+    """Links the ``rows`` of ``(id, digest)``, a checkpoint, through their placed members.
 
-def with_classes(rows: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each ``(id, digest)`` its ``n_links`` and ``component_id``. Copies link with each other.
-
-    The component is named after the lowest id that links lead to, the row's own included.
+    ``bucket`` names the columns that make one. A member's ``size`` is its number of values.
     """
 
-    def facts(source: DataFrame, member: str, reached: str, n_links: Column) -> DataFrame:
-        return source.select(
-            F.col(member)["digest"].alias("digest"),
-            F.col(reached)["id"].alias("component_id"),
-            n_links.alias("n_links"),
+    def __init__(self, rows: DataFrame, bucket: Sequence[str], block_members: int) -> None:
+        ship_package(rows.sparkSession)
+        self.rows, self.bucket, self.block_members = rows, list(bucket), block_members
+        self._width = width_of(rows)
+
+    def narrowed(self, result: DataFrame) -> DataFrame:
+        """A result that is smaller than the input needs no more partitions than that has."""
+        return result.coalesce(self._width)
+
+    def lookup(self, result: DataFrame) -> DataFrame:
+        return broadcast_if_small(self.narrowed(result))
+
+    def crowded_buckets(self, placed: DataFrame) -> DataFrame:
+        """The buckets that need several ``blocks``, as a side for joins."""
+        sized = placed.groupBy(self.bucket).agg(self._blocks_for(F.lit(True)).alias("blocks"))
+        return self.lookup(sized.where(F.col("blocks") > 1))
+
+    def find_links(self, placed: DataFrame, compare: Comparison) -> DataFrame:
+        """``(member, neighbour, n_links)`` from comparing the members of each bucket.
+
+        A crowded bucket is cut into blocks, and each pair of blocks is a tile of its own, so no
+        task holds more than two. The ``settled`` members of a bucket are known to belong together
+        and are not compared with each other, so a crowd of near copies does not cost its square.
+        """
+        settled = F.col("settled")
+        layouts = placed.groupBy(self.bucket).agg(
+            self._blocks_for(~settled).alias("open"), self._blocks_for(settled).alias("closed")
+        )
+        unusual = self.lookup(layouts.where((F.col("open") > 1) | (F.col("closed") > 0)))
+        n_open, n_closed = F.coalesce("open", F.lit(1)), F.coalesce("closed", F.lit(0))
+        block = F.when(settled, n_open + block_among(n_closed)).otherwise(block_among(n_open))
+        n_partners = F.when(settled, n_open).otherwise(n_open + n_closed)
+        tiled = (
+            placed.join(unusual, self.bucket, "left")
+            .where(n_partners > 0)
+            .withColumn("block", block)
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+            .withColumn("low", F.least("block", "partner"))
+            .withColumn("high", F.greatest("block", "partner"))
+        )
+        tile = [*self.bucket, "low", "high"]
+        result = placed.select("member", "member", "copies").toDF("member", "neighbour", "n_links")
+
+        def link(rows: pa.Table) -> pa.Table:
+            return _link_tile(rows, compare)
+
+        found = checkpoint(spread(tiled, *tile).groupBy(tile).applyInArrow(link, result.schema))
+        return self.narrowed(found)
+
+    def classes(self, members: DataFrame, links: DataFrame) -> DataFrame:
+        """Each row with its ``n_links`` and ``component_id``. Copies link with each other.
+
+        The component is named after the lowest id that links lead to, the row's own included.
+        """
+
+        def facts(source: DataFrame, member: str, reached: str, n_links: Column) -> DataFrame:
+            return source.select(
+                F.col(member)["digest"].alias("digest"),
+                F.col(reached)["id"].alias("component_id"),
+                n_links.alias("n_links"),
+            )
+
+        components = connected_components(links.select("member", "neighbour"))
+        classes = (
+            facts(members.where(F.col("copies") > 1), "member", "member", F.col("copies") - 1)
+            .union(facts(links, "member", "member", F.col("n_links")))
+            .union(facts(components, "node", "root", F.lit(0)))
+            .groupBy("digest")
+            .agg(F.min("component_id").alias("component_id"), F.sum("n_links").alias("n_links"))
+        )
+        return self.rows.join(self.lookup(classes), "digest", "left").withColumns(
+            {
+                "component_id": F.coalesce("component_id", "id"),
+                "n_links": F.coalesce("n_links", F.lit(0)),
+            }
         )
 
-    components = connected_components(links.select("member", "neighbour"))
-    classes = (
-        facts(members.where(F.col("copies") > 1), "member", "member", F.col("copies") - 1)
-        .union(facts(links, "member", "member", F.col("n_links")))
-        .union(facts(components, "node", "root", F.lit(0)))
-        .groupBy("digest")
-        .agg(F.min("component_id").alias("component_id"), F.sum("n_links").alias("n_links"))
-    )
-    return rows.join(broadcast_if_small(classes), "digest", "left").withColumns(
-        {
-            "component_id": F.coalesce("component_id", "id"),
-            "n_links": F.coalesce("n_links", F.lit(0)),
-        }
-    )
+    def _blocks_for(self, chosen: Column) -> Column:
+        places = F.when(chosen, F.greatest(F.lit(1), F.col("size") / VALUES_PER_PLACE)).otherwise(0)
+        return F.ceil(F.sum(places) / self.block_members)
 
 
 def _link_tile(tile: pa.Table, compare: Comparison) -> pa.Table:

@@ -1,7 +1,7 @@
 """Exact self-join of documents by the Jaccard similarity of their word n-grams.
 
 The join itself is a walk through a prefix tree of globally ordered sets (``set_trie``). The steps
-before it decide which sets must meet in one tree, and none of them loses a link:
+before it (here and in ``shingle_counts``) decide which sets must meet, and none loses a link:
 
 1. A document drops out if too few of its lowest shingles occur anywhere else. For most this is the
    end, and only a third of their hashes has been shuffled.
@@ -10,56 +10,33 @@ before it decide which sets must meet in one tree, and none of them loses a link
 4. Similar sets share a shingle among their first few in that order. All members that have a shingle
    there go to the bucket of one leader among them. A member therefore travels once per leader,
    which is two or three times, and not once per shingle.
+5. In a crowded bucket, the members that links lead to from the leader are one component already.
+   Unless links are to be counted, they are compared only with the bucket's other members.
 
 Shingles are compared by 57-bit hashes. The prefix bounds are those of Wang, Li and Feng, "Can We
 Beat the Prefix Filtering?" (2012).
 """
 
 import math
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
 from jobmarket.llm import links
 from jobmarket.llm.set_trie import Sets, similar_sets
-from jobmarket.llm.shingles import SHINGLE_BITS, digest_of, shingle_sets
-from jobmarket.llm.tasks import Batches, computed, list_array, list_parts, map_batches, slices
+from jobmarket.llm.shingle_counts import rarest_first, screen, sets_in_lots
+from jobmarket.llm.shingles import TEXT_BYTES_AT_ONCE, Similarity, digest_of, shingle_sets
+from jobmarket.llm.tasks import computed, list_parts, slices
 from jobmarket.operators.joins import broadcast_if_small
-from jobmarket.operators.partitions import shuffle_partitions
+from jobmarket.operators.partitions import shuffle_partitions, spread
 from jobmarket.sources.storage import checkpoint
 
-TEXT_BYTES_AT_ONCE = 8 * 2**20
 SHINGLES_PER_SHARD = 2**21
-# The share of a set that the screen looks at beyond the shortest prefix that would do. A longer
-# look must find that many more shared shingles, so a stray common phrase lets no document through.
-SCREEN_MARGIN = Fraction(3, 20)
-# In place of a shingle that is already known to be shared, and in place of its owner.
-VOUCHER, NO_OWNER = -1, 0
 LEADER_HASH_BITS = 36
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link when ``threshold`` or more of their ``width``-word shingles are in both."""
-
-    width: int = 5
-    threshold: Fraction = Fraction(4, 5)
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("The width must be positive, and the threshold above 0 and at most 1")
-
-    def screened(self, size: int) -> int:
-        """How many of a set's lowest shingles the screen looks at, if it has as many."""
-        return size - math.ceil(self.threshold * size) + math.ceil(SCREEN_MARGIN * size)
+# Members further than this from the leader are compared with everyone, so the bound loses nothing.
+HOPS_FROM_LEADER = 3
 
 
 def jaccard_join(
@@ -67,30 +44,46 @@ def jaccard_join(
     similarity: Similarity = Similarity(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = False,
     block_members: int = links.BLOCK_MEMBERS,
 ) -> DataFrame:
-    """Per row: its id, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per row: its id, ``n_shingles``, and ``component_id``, the lowest id that links lead to.
 
-    The component is the lowest id that links lead to, and ``n_links`` counts the other rows linked
-    directly. A row without an id or without words links with nothing. A repeated row is a copy like
-    any other and gets its own result row. Other columns are ignored.
+    ``count_links`` adds ``n_links``, the other rows linked directly. That takes every comparison
+    inside a group of near copies, whose cost then grows with the square of its size.
+
+    A row without an id or without words links with nothing. A repeated row is a copy like any other
+    and gets its own result row. Other columns are ignored.
     """
     texts = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
     rows = checkpoint(_summaries(texts, similarity))
     n_shingles = rows.agg(F.sum("size")).first()[0] or 0
     shards = max(4 * shuffle_partitions(rows), math.ceil(n_shingles / SHINGLES_PER_SHARD))
-    passed = _screen(texts, rows, similarity, shards)
-    suspects = broadcast_if_small(links.distinct_members(passed, F.max("size").alias("size")))
-    ordered = _rarest_first(_sets_of(suspects, texts, similarity), similarity, shards)
+    linker = links.Linker(rows, ["bucket"], block_members)
+
+    passed = screen(texts, rows, similarity, shards)
+    suspects = linker.lookup(links.distinct_members(passed, F.max("size").alias("size")))
+    sets = checkpoint(sets_in_lots(suspects, texts, similarity))
+    sets = checkpoint(linker.narrowed(rarest_first(sets, similarity, shards)))
+    sets = checkpoint(linker.narrowed(_with_buckets(sets, linker)))
 
     def compare(stored: pa.Table, walkers: pa.Table) -> np.ndarray:
         return similar_sets(_as_sets(stored), _as_sets(walkers), similarity.threshold)
 
-    found = links.find_links(_with_buckets(ordered), compare, block_members=block_members)
+    placed = links.place(sets).withColumn("settled", F.lit(False))
+    if count_links or (crowded := linker.crowded_buckets(placed)).isEmpty():
+        found = linker.find_links(placed, compare)
+    else:
+        followers = linker.lookup(_followers(placed.join(crowded, "bucket"), compare))
+        placed = placed.join(followers, ["bucket", "member"], "left")
+        found = linker.find_links(placed.withColumn("settled", F.isnotnull("leader")), compare)
+        found = found.union(followers.select("member", "leader", F.lit(0)))
+
     # Copies share all their shingles, so every set that has one is among the suspects.
-    return links.with_classes(rows, suspects, found).select(
+    classes = linker.classes(suspects, found).select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -110,12 +103,11 @@ def drop_near_duplicates(
         .toDF(id_column, "stays", "rows")
         .where(~F.col("stays") | (F.col("rows") > 1))
     )
-    repeated = documents.join(exceptions.where("stays"), id_column, "semi")
-    return (
-        documents.join(exceptions, id_column, "anti")
-        .unionByName(repeated.dropDuplicates([id_column, text_column]))
-        .to(documents.schema.toNullable())
-    )
+    kept, repeated = documents.join(exceptions, id_column, "anti"), exceptions.where("stays")
+    if not repeated.isEmpty():
+        copies = documents.join(repeated, id_column, "semi")
+        kept = kept.union(copies.dropDuplicates([id_column, text_column]))
+    return kept.to(documents.schema.toNullable())
 
 
 def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -136,175 +128,56 @@ def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _screen(texts: DataFrame, rows: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
-    """The rows that share enough of their lowest shingles with the rest of the corpus."""
-    packets = map_batches(
-        texts.select(F.xxhash64("id").alias("owner"), "text"),
-        partial(_send_lowest, similarity, shards),
-        "shard long, shingles array<long>, owners array<long>",
-    )
-    shared = (
-        packets.groupBy("shard")
-        .applyInArrow(_owners_of_shared, "owner long")
-        .groupBy("owner")
-        .count()
-    )
-    least_overlap = _share(similarity.threshold, F.col("size"))
-    return (
-        rows.join(shared, F.xxhash64("id") == F.col("owner"))
-        .where(F.col("count") >= _share(SCREEN_MARGIN, least_overlap))
-        .select(rows.columns)
-    )
-
-
-def _send_lowest(similarity: Similarity, shards: int, batches: Batches) -> Batches:
-    """A slice of texts sends a shingle to its shard once, however common it is.
-
-    If the slice repeats it, it goes without an owner, and its owners get a voucher instead.
-    """
-    for batch in batches:
-        all_owners = iter(batch["owner"].to_pylist())
-        for part in filter(len, slices(batch["text"], TEXT_BYTES_AT_ONCE)):
-            sets = shingle_sets(part, similarity.width)
-            lowest = [found[: similarity.screened(len(found))] for found in sets]
-            owners = np.repeat(list(islice(all_owners, len(sets))), list(map(len, lowest)))
-            shingles = np.concatenate(lowest)
-            is_repeated = _is_repeated(shingles)
-            repeated = np.unique(shingles[is_repeated])
-            routes = np.where(is_repeated, owners, shingles)
-            yield _packets(
-                np.r_[routes, repeated] % shards,
-                shingles=np.r_[np.where(is_repeated, VOUCHER, shingles), repeated],
-                owners=np.r_[owners, np.full(len(repeated), NO_OWNER)],
-            )
-
-
-def _owners_of_shared(packets: pa.Table) -> pa.Table:
-    shingles, owners = _unpacked(packets, "shingles", "owners")
-    return pa.table({"owner": owners[(shingles == VOUCHER) | _is_repeated(shingles)]})
-
-
-def _sets_of(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members with all their ``shingles``, in numbered ``lot``s that fit in memory."""
-    rows = texts.join(members, F.col("id") == F.col("member.id"))
-    carried = members.columns
-
-    def read(batches: Batches) -> Batches:
-        for batch in batches:
-            done = 0
-            for part in filter(len, slices(batch["text"], TEXT_BYTES_AT_ONCE)):
-                lot, sets = batch.slice(done, len(part)), shingle_sets(part, similarity.width)
-                done += len(part)
-                columns = {name: lot[name] for name in carried}
-                columns["lot"] = pa.repeat(lot["lot"][0], len(lot))
-                columns["shingles"] = pa.array(sets, pa.list_(pa.int64()))
-                # Should an id stand for several texts, the digest tells which one is meant.
-                digests = pa.array(map(digest_of, sets), pa.binary())
-                yield pa.record_batch(columns).filter(pc.equal(digests, lot["member"].field(1)))
-
-    schema = StructType([*members.schema]).add("lot", "long").add("shingles", ArrayType(LongType()))
-    numbered = rows.withColumn("lot", F.monotonically_increasing_id())
-    return checkpoint(map_batches(numbered, read, schema))
-
-
-def _rarest_first(sets: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
-    """Each set's ``ranks`` in the global order, and how many of them are its ``prefix``.
-
-    A lot asks for each of its shingles once, so no shingle crowds a shard. Those of a single set
-    would come first and can match nothing, so they only shorten its prefix. A set with none left
-    is dropped.
-    """
-    asked = map_batches(
-        sets.select("lot", "shingles"),
-        partial(_ask_for_ranks, shards),
-        "shard long, shingles array<long>, counts array<long>, lot long",
-    )
-    answers = asked.groupBy("shard").applyInArrow(_rank_shingles, "asker long, ranks array<long>")
-    return checkpoint(
-        sets.groupBy("lot")
-        .cogroup(answers.groupBy("asker"))
-        .applyInArrow(_apply_ranks, sets.schema)
-        .select("member", "copies", "size", F.col("shingles").alias("ranks"))
-        .withColumn("prefix", F.size("ranks") - _share(similarity.threshold, F.col("size")) + 1)
-        .where(F.col("prefix") > 0)
-    )
-
-
-def _ask_for_ranks(shards: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for lot in batch["lot"].unique():
-            in_lot = batch["shingles"].filter(pc.equal(batch["lot"], lot)).flatten().to_numpy()
-            shingles, counts = np.unique(in_lot, return_counts=True)
-            packets = _packets(shingles % shards, shingles=shingles, counts=counts)
-            yield packets.append_column("lot", pa.repeat(lot, len(packets)))
-
-
-def _rank_shingles(packets: pa.Table) -> pa.Table:
-    """A rank is a shingle below the logarithm of the number of sets that have it."""
-    shingles, counts = _unpacked(packets, "shingles", "counts")
-    _, numbers = np.unique(shingles, return_inverse=True)
-    totals = np.bincount(numbers, counts)[numbers]
-    ranks = np.log2(totals).astype(np.int64) << SHINGLE_BITS | shingles
-    askers = pc.list_parent_indices(packets["shingles"]).to_numpy()[totals > 1]
-    lengths = np.bincount(askers, minlength=len(packets))
-    return pa.table({"asker": packets["lot"], "ranks": list_array(ranks[totals > 1], lengths)})
-
-
-def _apply_ranks(lot: pa.Table, answers: pa.Table) -> pa.Table:
-    [ranks], [shingles] = _unpacked(answers, "ranks"), _unpacked(lot, "shingles")
-    places = pc.index_in(shingles, pa.array(ranks % 2**SHINGLE_BITS))
-    owners = pc.list_parent_indices(lot["shingles"]).filter(places.is_valid()).to_numpy()
-    found = ranks[places.drop_null().to_numpy()]
-    ordered = list_array(found[np.lexsort((found, owners))], np.bincount(owners, minlength=len(lot)))
-    return lot.drop_columns("shingles").append_column("shingles", ordered)
-
-
-def _with_buckets(ordered: DataFrame) -> DataFrame:
+def _with_buckets(ordered: DataFrame, linker: links.Linker) -> DataFrame:
     """Add the ``buckets`` of the leaders of a set's prefix shingles.
 
     The set with the longest prefix leads, because it is likely to lead the other shingles too.
     """
     tie_break = F.shiftrightunsigned(F.xxhash64("member"), 64 - LEADER_HASH_BITS)
-    postings = ordered.select(
-        "member",
-        (tie_break - F.shiftleft("prefix", LEADER_HASH_BITS)).alias("own_bucket"),
-        F.slice("ranks", 1, F.col("prefix").cast("int")).alias("ranks"),
-    ).select("member", "own_bucket", F.explode("ranks").alias("rank"))
-    # Stored, the leaders are a join side along which Spark can split a very common shingle.
-    leaders = checkpoint(
+    ordered = ordered.withColumn("own_bucket", tie_break - F.shiftleft("prefix", LEADER_HASH_BITS))
+    prefix = F.slice("ranks", 1, F.col("prefix").cast("int"))
+    postings = ordered.select("member", "own_bucket", F.explode(prefix).alias("rank"))
+    leaders = (
         postings.groupBy("rank")
         .agg(F.min("own_bucket").alias("bucket"), F.count("*").alias("sets"))
         .where(F.col("sets") > 1)
         .drop("sets")
     )
+    # Stored, the leaders are a join side along which Spark can split a very common shingle.
     buckets = (
-        postings.join(leaders.hint("merge"), "rank")
+        postings.join(checkpoint(linker.narrowed(leaders)).hint("merge"), "rank")
         .groupBy("member")
         .agg(F.collect_set("bucket").alias("buckets"))
     )
-    return checkpoint(ordered.join(buckets, "member"))
-
-
-def _as_sets(members: pa.Table) -> Sets:
-    return Sets(list_parts(members["ranks"]), members["size"].to_numpy())
+    return ordered.join(buckets, "member")
 
 
-def _share(fraction: Fraction, size: Column) -> Column:
-    return F.ceil(size * fraction.numerator / fraction.denominator)
-
-
-def _packets(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row of lists per shard, which shuffles far more cheaply than a row per value."""
-    order = np.argsort(shards, kind="stable")
-    numbers, lengths = np.unique(shards, return_counts=True)
-    lists = {name: list_array(values[order], lengths) for name, values in columns.items()}
-    return pa.record_batch({"shard": numbers, **lists})
+def _followers(crowd: DataFrame, compare: links.Comparison) -> DataFrame:
+    """``(bucket, member, leader)`` for those whom links inside their block lead to from the leader.
 
+    To that end the leader of a crowded bucket visits every block of it.
+    """
 
-def _unpacked(packets: pa.Table, *names: str) -> list[np.ndarray]:
-    return [pc.list_flatten(packets[name]).to_numpy() for name in names]
+    def follow(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("leads", "descending"), ("member", "ascending")])
+        hops = np.r_[0, np.full(len(block) - 1, -1)]
+        for hop in range(HOPS_FROM_LEADER):
+            frontier, unreached = np.flatnonzero(hops == hop), np.flatnonzero(hops < 0)
+            if len(frontier) and len(unreached):
+                linked = compare(block.take(unreached), block.take(frontier))
+                hops[unreached[linked.any(axis=1)]] = hop + 1
+        # The leader is reported by the first block only.
+        least_hops = 1 if block["block"][0].as_py() else 0
+        reached = block.select(["bucket", "member"]).filter(hops >= least_hops)
+        return reached.append_column("leader", pa.repeat(block["member"][0], len(reached)))
+
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = F.when(F.col("leads"), every_block).otherwise(F.array(links.block_among("blocks")))
+    crowd = crowd.withColumn("leads", F.col("bucket") == F.col("own_bucket"))
+    in_blocks = spread(crowd.withColumn("block", F.explode(blocks)), "bucket", "block")
+    result = crowd.select("bucket", "member", F.col("member").alias("leader"))
+    return in_blocks.groupBy("bucket", "block").applyInArrow(follow, result.schema)
 
 
-def _is_repeated(values: np.ndarray) -> np.ndarray:
-    _, numbers, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[numbers] > 1
+def _as_sets(members: pa.Table) -> Sets:
+    return Sets(list_parts(members["ranks"]), members["size"].to_numpy())

@@ -25,10 +25,7 @@ reached AS (
     SELECT doc_id, doc_id AS root FROM documents
     UNION
     SELECT other, root FROM reached JOIN links USING (doc_id) WHERE root < other)
-SELECT doc_id,
-    coalesce(any_value(n), 0) AS n_shingles,
-    min(root) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(root) AS component_id
 FROM reached LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id
 """

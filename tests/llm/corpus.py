@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobmarket.llm.links import Linker
 from tests.builders import arrow_table, frame
 
 SCHEMAS = {
@@ -78,10 +79,10 @@ def write_tables(folder: Path, **rows: Sequence[dict | tuple]) -> str:
     return str(folder)
 
 
-def classes_of(ids: Sequence[int], links: Iterable[tuple[int, int]]) -> dict[int, tuple[int, int]]:
+def classes_of(ids: Sequence[int], pairs: Iterable[tuple[int, int]]) -> dict[int, tuple[int, int]]:
     """For each id, the lowest id that links lead to and its number of links."""
     neighbours = {node: set() for node in ids}
-    for one, other in links:
+    for one, other in pairs:
         neighbours[one].add(other)
         neighbours[other].add(one)
     roots = {}
@@ -92,3 +93,16 @@ def classes_of(ids: Sequence[int], links: Iterable[tuple[int, int]]) -> dict[int
                 roots[node] = root
                 pending.extend(neighbours[node])
     return {node: (roots[node], len(neighbours[node])) for node in ids}
+
+
+def watch_unsettled(monkeypatch) -> list[int]:
+    """Gets, for each bucket, how many members are left to be compared with all the others."""
+    counts, find_links = [], Linker.find_links
+
+    def watched(linker: Linker, placed: DataFrame, compare) -> DataFrame:
+        unsettled = placed.where(~F.col("settled")).groupBy(linker.bucket).count()
+        counts.extend(row["count"] for row in unsettled.collect())
+        return find_links(linker, placed, compare)
+
+    monkeypatch.setattr(Linker, "find_links", watched)
+    return counts

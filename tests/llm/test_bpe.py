@@ -47,8 +47,8 @@ def test_scan_and_heap_merge_as_the_library_does(library, merges, word):
 
 def test_a_memo_that_forgets_gives_the_same_ids(library):
     memo = WordMemo(lambda words: [ids_of(library, word) for word in words], max_bytes=300)
-    for round_number in range(30):
-        texts = [jumble(20 * round_number + number) for number in range(20)]
+    for batch in range(30):
+        texts = [jumble(20 * batch + number) for number in range(20)]
         encoded = memo.encode(pa.array(["cut off", *texts])[1:])
         assert encoded.to_pylist() == [ids_of(library, text) for text in texts]
         assert memo.words.nbytes <= 300

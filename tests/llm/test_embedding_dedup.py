@@ -6,10 +6,10 @@ import pytest
 from jobmarket.llm.cap_filters import PARTS, CapFilters, ProductCode, unit_vectors
 from jobmarket.llm.embedding_dedup import near_duplicate_vectors
 from tests.builders import frame, tuples
-from tests.llm.corpus import SCHEMAS, classes_of, with_clashes
+from tests.llm.corpus import SCHEMAS, classes_of, watch_unsettled, with_clashes
 
 
-def at_cosine(vectors: np.ndarray, cosine: float, chance: np.random.Generator) -> np.ndarray:
+def at_cosine(vectors: np.ndarray, cosine, chance: np.random.Generator) -> np.ndarray:
     aside = chance.standard_normal(vectors.shape)
     aside = unit_vectors(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
@@ -39,10 +39,11 @@ def test_pairs_at_the_threshold_share_one_of_few_filters(dimensions, words):
     assert len(passed) < 50 * len(ones)
 
 
-def test_links_equal_those_of_brute_force_also_in_a_crowd(spark, many_partitions):
+def test_no_link_is_false_and_hardly_any_is_missed_also_in_a_crowd(spark, many_partitions):
     chance = np.random.default_rng(1)
     lone = unit_vectors(chance.standard_normal((600, 64)))
-    crowd = at_cosine(np.repeat(lone[:1], 300, axis=0), 0.99, chance)
+    closeness = chance.uniform(0.985, 0.9999, (300, 1))
+    crowd = at_cosine(np.repeat(lone[:1], 300, axis=0), closeness, chance)
     near, far = at_cosine(lone[:100], 0.985, chance), at_cosine(lone[100:200], 0.979, chance)
     vectors = np.concatenate([lone, near, far, crowd, lone[:20], 3 * lone[:20]]).astype(np.float32)
     labels = np.arange(len(vectors)) % 2
@@ -54,7 +55,21 @@ def test_links_equal_those_of_brute_force_also_in_a_crowd(spark, many_partitions
     result = near_duplicate_vectors(
         frame(spark, SCHEMAS["embeddings"], rows), group_column="label", block_members=64
     )
-    assert tuples(result) == [(one, n, root, one == root) for one, (root, n) in classes.items()]
+    found = tuples(result)
+    assert [(one, root, kept) for one, _, root, kept in found] == [
+        (one, root, one == root) for one, (root, _) in classes.items()
+    ]
+    assert all(n_links <= classes[one][1] for one, n_links, _, _ in found)
+    assert sum(n_links for _, n_links, _, _ in found) >= CapFilters().recall * 2 * linked.sum()
+
+
+def test_the_links_of_a_tight_crowd_are_counted_without_comparing_its_pairs(spark, monkeypatch):
+    chance, unsettled = np.random.default_rng(2), watch_unsettled(monkeypatch)
+    crowd = at_cosine(np.repeat(unit_vectors(chance.random((1, 64))), 500, axis=0), 0.999, chance)
+    rows = frame(spark, SCHEMAS["embeddings"], list(enumerate(crowd.tolist())))
+    result = near_duplicate_vectors(rows, block_members=64)
+    assert set(tuples(result, "n_links", "component_id")) == {(499, 0)}
+    assert max(unsettled, default=0) <= 64
 
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_are_copies(spark):

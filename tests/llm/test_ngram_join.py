@@ -9,12 +9,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jobmarket.llm import queries
-from jobmarket.llm.ngram_join import Similarity, drop_near_duplicates, jaccard_join
+from jobmarket.llm.ngram_join import drop_near_duplicates, jaccard_join
 from jobmarket.llm.queries_sql import NGRAM_JACCARD_JOIN_SQL
 from jobmarket.llm.set_trie import Sets, build_trie, similar_sets
+from jobmarket.llm.shingles import Similarity
 from tests.builders import frame, tuples
 from tests.comparison import assert_matches_sql
-from tests.llm.corpus import ODD_TEXTS, classes_of, edited, numbered, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    classes_of,
+    edited,
+    numbered,
+    prose,
+    watch_unsettled,
+    with_clashes,
+)
 
 
 def by_all_pairs(texts: list[str | None], similarity: Similarity = Similarity()) -> list[tuple]:
@@ -78,13 +87,23 @@ def test_crowds_chains_borderline_and_odd_texts(spark, many_partitions):
     texts.append(edited(ODD_TEXTS[-1], 5, 100))
     random.Random(0).shuffle(texts)
     documents = with_clashes(numbered(spark, texts)).repartition(3)
-    assert tuples(jaccard_join(documents, block_members=16)) == by_all_pairs(texts)
+    expected = by_all_pairs(texts)
+    assert tuples(jaccard_join(documents, count_links=True, block_members=16)) == expected
+    assert tuples(jaccard_join(documents, block_members=8)) == [row[:3] for row in expected]
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    base = prose(1, 200)
+    unsettled = watch_unsettled(monkeypatch)
+    crowd = numbered(spark, (edited(base, seed, 1) for seed in range(400)))
+    assert set(tuples(jaccard_join(crowd, block_members=32), "component_id")) == {(0,)}
+    assert max(unsettled, default=0) <= 32
 
 
 def test_other_settings_on_texts_that_overlap_by_chance(spark):
     texts = [prose(seed, 3 + seed % 25, vocabulary=5) for seed in range(150)]
     similarity = Similarity(width=2, threshold=Fraction(3, 5))
-    result = jaccard_join(numbered(spark, texts), similarity, block_members=32)
+    result = jaccard_join(numbered(spark, texts), similarity, count_links=True, block_members=32)
     assert tuples(result) == by_all_pairs(texts, similarity)
 
 
@@ -92,7 +111,7 @@ def test_one_document_of_each_group_stays_despite_null_and_repeated_ids(spark):
     text, other = prose(1, 200), prose(2, 200)
     kept = [(None, text), (1, text), (3, other), (4, None), (5, None), (6, ""), (7, "")]
     rows = [*kept, (1, text), (2, edited(text, 1, 1)), (2, text), (8, other)]
-    documents = with_clashes(frame(spark, "doc_id long, text string", rows).select("text", "doc_id"))
+    documents = with_clashes(frame(spark, "text string, doc_id long", [row[::-1] for row in rows]))
     result = drop_near_duplicates(documents)
     assert result.columns == documents.columns
     assert tuples(result, "doc_id", "text") == kept
