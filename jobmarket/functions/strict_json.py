@@ -36,12 +36,17 @@ def parse_object(body: Column, schema: StructType) -> Column:
 
     unopened = F.replace(F.replace(body, F.lit("[")), F.lit("{"))
     may_be_deep = F.octet_length(body) - F.octet_length(unopened) >= READABLE_DEPTH
-    readable = _split_nested(body, READABLE_DEPTH)["text"]
-    parts = F.when(may_be_deep, readable).otherwise(F.array(body))
-    return let(
-        F.transform(parts, parse),
-        lambda parsed: F.when(F.forall(parsed, lambda one: one.isNotNull()), F.get(parsed, 0)),
-    )
+
+    def attempt(found: Column, in_parts: Column) -> Column:
+        cut = F.when(in_parts, _split_nested(body, READABLE_DEPTH)["text"]).otherwise(F.array(body))
+        parsed = let(
+            F.transform(cut, parse),
+            lambda parts: F.when(F.forall(parts, lambda part: part.isNotNull()), F.get(parts, 0)),
+        )
+        return F.when(found.isNull() & (~in_parts | may_be_deep), parsed).otherwise(found)
+
+    # Only a body that fails as a whole is tried again in parts.
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast(schema), attempt)
 
 
 def parse_list(body: Column) -> Column:

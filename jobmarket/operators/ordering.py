@@ -38,7 +38,8 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     Only the slices' sizes are collected, one number per shuffle partition.
     """
     sliced = sorted_slices(rows, order)
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    has_several = sliced.rdd.getNumPartitions() > 1
+    sizes = dict(sliced.groupBy(SLICE).count().collect()) if has_several else {}
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     starts = F.from_json(F.lit(json.dumps(list(accumulate(in_order, initial=1)))), "array<bigint>")
     return sliced.select(*rows.columns, (F.get(starts, SLICE) + F.col(PLACE)).alias(name))
