@@ -15,10 +15,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from tokenizers.pre_tokenizers import ByteLevel
 
-from jobmarket.llm.tasks import computed, list_array, slices
+from jobmarket.llm.tasks import computed, keep_batches_small, list_array, slices
 from jobmarket.llm.word_memo import WordMemo, stay_whole
 
 NO_MERGE = sys.maxsize
@@ -40,6 +40,7 @@ class BytePairCodec:
         _check_supported(json.loads(self.definition))
 
     def encode(self, text: Column | str) -> Column:
+        keep_batches_small(SparkSession.active())
         return computed(lambda texts: _load(self.definition).encode(texts), "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.llm import links
 from jobmarket.llm.cap_filters import PARTS, CapFilters, unit_vectors
-from jobmarket.llm.tasks import computed, list_array
+from jobmarket.llm.tasks import computed, list_array, map_groups
 from jobmarket.sources.storage import checkpoint
 
 # A code has a filter for every so many vectors of a group, so buckets do not grow with the group.
@@ -98,11 +98,11 @@ def _settle_cliques(
         return pa.array([np.dot(*unit_vectors(np.stack(pair))) for pair in pairs], pa.float64())
 
     crowd = placed.join(crowded, BUCKET)
-    one_block = crowd.where(links.block_among("blocks") == 0).groupBy(BUCKET)
+    one_block = crowd.where(links.block_among("blocks") == 0)
     to_centre = computed(cosines, "double", "vector", "centre")
     centred = crowd.select(*BUCKET, F.lit(None).cast("array<double>").alias("centre")).schema
     cliques = linker.lookup(
-        crowd.join(linker.lookup(one_block.applyInArrow(centre_of, centred)), BUCKET)
+        crowd.join(linker.lookup(map_groups(one_block, BUCKET, centre_of, centred)), BUCKET)
         .where(to_centre >= math.sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN)
         .groupBy("member", "copies")
         .agg(F.max(F.struct("blocks", *BUCKET)).alias("home"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.llm.tasks import ship_package
+from jobmarket.llm.tasks import map_groups
 from jobmarket.operators.components import connected_components
 from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.partitions import spread, width_of
@@ -54,7 +54,6 @@ class Linker:
     """
 
     def __init__(self, rows: DataFrame, bucket: Sequence[str], block_members: int) -> None:
-        ship_package(rows.sparkSession)
         self.rows, self.bucket, self.block_members = rows, list(bucket), block_members
         self._width = width_of(rows)
 
@@ -99,7 +98,7 @@ class Linker:
         def link(rows: pa.Table) -> pa.Table:
             return _link_tile(rows, compare)
 
-        found = checkpoint(spread(tiled, *tile).groupBy(tile).applyInArrow(link, result.schema))
+        found = checkpoint(map_groups(spread(tiled, *tile), tile, link, result.schema))
         return self.narrowed(found)
 
     def classes(self, members: DataFrame, links: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from jobmarket.llm import links
 from jobmarket.llm.set_trie import Sets, similar_sets
 from jobmarket.llm.shingle_counts import rarest_first, screen, sets_in_lots
 from jobmarket.llm.shingles import TEXT_BYTES_AT_ONCE, Similarity, digest_of, shingle_sets
-from jobmarket.llm.tasks import computed, list_parts, slices
+from jobmarket.llm.tasks import computed, keep_batches_small, list_parts, map_groups, slices
 from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.partitions import shuffle_partitions, spread
 from jobmarket.sources.storage import checkpoint
@@ -55,6 +55,7 @@ def jaccard_join(
     A row without an id or without words links with nothing. A repeated row is a copy like any other
     and gets its own result row. Other columns are ignored.
     """
+    keep_batches_small(documents.sparkSession)
     texts = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
     rows = checkpoint(_summaries(texts, similarity))
     n_shingles = rows.agg(F.sum("size")).first()[0] or 0
@@ -176,7 +177,7 @@ def _followers(crowd: DataFrame, compare: links.Comparison) -> DataFrame:
     crowd = crowd.withColumn("leads", F.col("bucket") == F.col("own_bucket"))
     in_blocks = spread(crowd.withColumn("block", F.explode(blocks)), "bucket", "block")
     result = crowd.select("bucket", "member", F.col("member").alias("leader"))
-    return in_blocks.groupBy("bucket", "block").applyInArrow(follow, result.schema)
+    return map_groups(in_blocks, ["bucket", "block"], follow, result.schema)
 
 
 def _as_sets(members: pa.Table) -> Sets:

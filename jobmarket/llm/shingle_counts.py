@@ -22,7 +22,7 @@ from jobmarket.llm.shingles import (
     digest_of,
     shingle_sets,
 )
-from jobmarket.llm.tasks import Batches, list_array, map_batches, slices
+from jobmarket.llm.tasks import Batches, list_array, map_batches, map_groups, slices
 
 # The share of a set that the screen looks at beyond the shortest prefix that would do. A longer
 # look must find that many more shared shingles, so a stray common phrase lets no document through.
@@ -39,15 +39,10 @@ def screen(texts: DataFrame, rows: DataFrame, similarity: Similarity, shards: in
         partial(_send_lowest, similarity, shards),
         "shard long, shingles array<long>, owners array<long>",
     )
-    shared = (
-        packets.groupBy("shard")
-        .applyInArrow(_owners_of_shared, "owner long")
-        .groupBy("owner")
-        .count()
-    )
+    shared = map_groups(packets, ["shard"], _owners_of_shared, "owner long")
     least_overlap = _share_of(similarity.threshold, F.col("size"))
     return (
-        rows.join(shared, F.xxhash64("id") == F.col("owner"))
+        rows.join(shared.groupBy("owner").count(), F.xxhash64("id") == F.col("owner"))
         .where(F.col("count") >= _share_of(SCREEN_MARGIN, least_overlap))
         .select(rows.columns)
     )
@@ -88,7 +83,7 @@ def rarest_first(sets: DataFrame, similarity: Similarity, shards: int) -> DataFr
         partial(_ask_for_ranks, shards),
         "shard long, shingles array<long>, counts array<long>, lot long",
     )
-    answers = asked.groupBy("shard").applyInArrow(_rank_shingles, "asker long, ranks array<long>")
+    answers = map_groups(asked, ["shard"], _rank_shingles, "asker long, ranks array<long>")
     least_overlap = _share_of(similarity.threshold, F.col("size"))
     return (
         sets.groupBy("lot")

@@ -3,7 +3,7 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,6 +19,10 @@ from jobmarket.sources import storage
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 7 * 2**20
+LARGE_GROUP_BYTES = 2**20
+
 _applications_served: set[str] = set()
 _shipping = threading.Lock()
 
@@ -42,12 +46,44 @@ def ship_package(spark: SparkSession) -> None:
         _applications_served.add(context.applicationId)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches, unless it has been set.
+
+    A worker holds several copies of a batch, and what long texts turn into is larger still.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SMALL_BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def map_groups(
+    rows: DataFrame,
+    key: Sequence[str],
+    function: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """``applyInArrow`` likewise. The caller must see to it that no group is too large."""
+    ship_package(rows.sparkSession)
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = function(group)
+        if group.nbytes > LARGE_GROUP_BYTES:
+            _release_memory()
+        return result
+
+    return rows.groupBy(*key).applyInArrow(apply, schema)
 
 
 def computed(function: Callable[..., pa.Array], data_type: str, *inputs: Column | str) -> Column:
@@ -60,7 +96,7 @@ def computed(function: Callable[..., pa.Array], data_type: str, *inputs: Column
 
     def compute(*arrays: pa.Array) -> pa.Array:
         result = function(*arrays)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         return result
 
     return F.arrow_udf(compute, data_type).asNondeterministic()(*inputs)
@@ -85,3 +121,9 @@ def list_parts(lists: pa.ChunkedArray) -> list[np.ndarray]:
     """Each list of a column as an array."""
     ends = np.cumsum(pc.list_value_length(lists).to_numpy())
     return np.split(pc.list_flatten(lists).to_numpy(), ends[:-1])
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators give no memory back unasked."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

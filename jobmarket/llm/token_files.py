@@ -146,7 +146,6 @@ def _encode_shard(definition: bytes, by_word: bool, end_id: int, batches: Batche
                 }
             )
             doc_ids, written = doc_ids[len(texts) :], written + len(ids)
-    pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)

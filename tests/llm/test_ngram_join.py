@@ -100,7 +100,8 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert max(unsettled, default=0) <= 32
 
 
-def test_other_settings_on_texts_that_overlap_by_chance(spark):
+def test_other_settings_on_texts_that_overlap_by_chance(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     texts = [prose(seed, 3 + seed % 25, vocabulary=5) for seed in range(150)]
     similarity = Similarity(width=2, threshold=Fraction(3, 5))
     result = jaccard_join(numbered(spark, texts), similarity, count_links=True, block_members=32)
