@@ -194,6 +194,48 @@ UNION ALL SELECT 'vw_top_hiring_companies', 6, count(*) FROM ({reports.VW_TOP_HI
 UNION ALL SELECT 'vw_location_heatmap', 5, count(*) FROM ({reports.VW_LOCATION_HEATMAP_SQL})
 """
 
+VIEW_TOTALS = f"""
+SELECT 'vw_vacancies_full' AS view_name, 14 AS n_columns, count(*) AS n_rows,
+       count(*) AS vacancy_total, NULL::BIGINT AS company_total,
+       sum(list_sum([min_salary_usd, max_salary_usd])) AS usd_total
+FROM ({reports.VW_VACANCIES_FULL_SQL})
+UNION ALL
+SELECT 'vw_skill_demand', 3, count(*), sum(vacancy_count)::BIGINT, sum(company_count)::BIGINT, NULL
+FROM ({reports.VW_SKILL_DEMAND_SQL})
+UNION ALL
+SELECT 'vw_salary_by_category', 6, count(*), sum(vacancy_count)::BIGINT, NULL,
+       sum(list_sum([avg_min_usd, avg_max_usd, floor_usd, ceiling_usd]))
+FROM ({reports.VW_SALARY_BY_CATEGORY_SQL})
+UNION ALL
+SELECT 'vw_daily_posting_trend', 4, count(*), sum(vacancies_posted)::BIGINT,
+       sum(unique_companies)::BIGINT, NULL
+FROM ({reports.VW_DAILY_POSTING_TREND_SQL})
+UNION ALL
+SELECT 'vw_top_hiring_companies', 6, count(*), sum(open_positions)::BIGINT, NULL,
+       sum(avg_max_salary_usd)
+FROM ({reports.VW_TOP_HIRING_COMPANIES_SQL})
+UNION ALL
+SELECT 'vw_location_heatmap', 5, count(*), sum(vacancy_count)::BIGINT, sum(company_count)::BIGINT,
+       sum(avg_min_usd)
+FROM ({reports.VW_LOCATION_HEATMAP_SQL})
+"""
+
+DASHBOARD_REFRESH_SQL = f"""
+SELECT 'before' AS stage, * FROM ({VIEW_TOTALS})
+UNION ALL (
+    WITH {BATCH}, {ADDITIONS},
+    all_companies AS (FROM companies UNION ALL FROM new_companies),
+    all_skills AS (FROM skills UNION ALL FROM new_skills),
+    all_vacancies AS (FROM vacancies UNION ALL FROM new_vacancies),
+    all_links AS (FROM vacancy_skill UNION ALL SELECT h_id, skill_id FROM new_links)
+    SELECT 'after', * FROM (
+        WITH companies AS (FROM all_companies), skills AS (FROM all_skills),
+             vacancies AS (FROM all_vacancies), vacancy_skill AS (FROM all_links)
+        {VIEW_TOTALS}
+    )
+)
+"""
+
 CURATE_VACANCIES_SQL = f"""
 WITH {RELEVANT}, {SKILL_TEXTS}
 SELECT h_id, title, position, category, publish_date, company_en AS company, t.skills, country,

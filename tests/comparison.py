@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from jobmarket.schemas import WAREHOUSE_TABLES
 from jobmarket.sources.tables import Tables
 
+# The last bits of a sum of doubles depend on its order, so it is compared in single precision.
+SUMS_OF_DOUBLES = {"usd_total"}
+
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
@@ -48,8 +51,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    fields = [
-        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
-    ]
-    return table.cast(pa.schema(fields))
+    return table.cast(pa.schema((field.name, _compared_as(field)) for field in table.schema))
+
+
+def _compared_as(field: pa.Field) -> pa.DataType:
+    if pa.types.is_timestamp(field.type):
+        return pa.timestamp("us")
+    return pa.float32() if field.name in SUMS_OF_DOUBLES else field.type
