@@ -1,5 +1,7 @@
 """Raw answers to requests for a vacancy: parsing them and telling the usable from the rest."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
@@ -23,10 +25,9 @@ def scan(responses: DataFrame) -> DataFrame:
     and the typed ``document``; the others keep their ``body``. So does an accepted row with an
     amount too large for its column, which is null in the document.
     """
-    # Amounts are parsed as variants because Spark would read the text "500" as a decimal.
-    parsed = parse_object(F.col("body"), record(**document_fields(amount=VariantType())))
+    parsed = F.when(succeeded(), _parsed_body())
     # Behind a generator the parse is not copied into the filters that callers put on the outcome.
-    decoded = responses.withColumn("document", F.explode(F.array(F.when(succeeded(), parsed))))
+    decoded = responses.withColumn("document", F.explode(F.array(parsed)))
 
     document = F.col("document")
     malformed, overflows = document.isNull(), F.lit(False)
@@ -93,5 +94,11 @@ def overview(scanned: DataFrame) -> DataFrame:
     ).distinct()
 
 
+@cache
+def _parsed_body() -> Column:
+    """Amounts are parsed as variants because Spark would read the text "500" as a decimal."""
+    return parse_object(F.col("body"), record(**document_fields(amount=VariantType())))
+
+
 def _is_not_a_number(value: Column) -> Column:
     return F.schema_of_variant(value).rlike("^(STRING|BOOLEAN|ARRAY|OBJECT)")
