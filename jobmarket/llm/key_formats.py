@@ -2,6 +2,7 @@
 
 import base64
 import json
+import re
 
 # The ASN.1 tags that keys use, and the bit that marks a tag as holding further elements.
 INTEGER, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -9,6 +10,11 @@ CONSTRUCTED = 0x20
 # The object ids under which PKCS #5 and PKCS #12 list their password-based ciphers.
 PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+# The first bytes of an OpenPGP secret-key packet, and the ids of that standard's key algorithms.
+OPENPGP_SECRET_KEY = (b"\x94", b"\x95", b"\x96", b"\xc5")
+OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+# A block cipher and its initialization vector, which is one block long.
+CIPHER_AND_VECTOR = re.compile(r"[A-Z0-9-]+-CBC,((?:[0-9A-Fa-f]{16}){1,2})")
 # The lengths in bytes that a signature has under each JSON Web Signature algorithm.
 SIGNATURE_LENGTHS = {
     "HS256": [32],
@@ -35,11 +41,22 @@ def decode_base64(text: str) -> bytes:
 def private_key_format(data: bytes) -> str | None:
     """The encoding of a private key that fills the bytes exactly. Public keys give none."""
     try:
-        return _openssh_format(data) if data.startswith(OPENSSH_MAGIC) else _der_format(data)
+        if data.startswith(OPENSSH_MAGIC):
+            return _openssh_format(data)
+        if data.startswith(OPENPGP_SECRET_KEY):
+            return _openpgp_format(data)
+        return _der_format(data)
     except ValueError:
         return None
 
 
+def encrypted_key_format(cipher_header: str, data: bytes) -> str | None:
+    """For a PEM key under a password: whether the bytes are whole blocks of the cipher it names."""
+    cipher = CIPHER_AND_VECTOR.fullmatch(cipher_header)
+    fits = cipher and data and len(data) % len(bytes.fromhex(cipher[1])) == 0
+    return "pem-encrypted" if fits else None
+
+
 def signed_token_format(header: str, signature: str) -> str | None:
     """The algorithm of a token whose header names one that its signature fits."""
     try:
@@ -108,6 +125,31 @@ def _openssh_format(data: bytes) -> str | None:
     return None if skip_fields(rest, int.from_bytes(n_keys) + 1) else "openssh"
 
 
+def _openpgp_format(data: bytes) -> str | None:
+    key, rest = _openpgp_packet(memoryview(data))
+    while rest:
+        _, rest = _openpgp_packet(rest)
+    # The time of creation lies between these two.
+    (version, *_, algorithm), material = _take(key, 6)
+    is_key = version in (4, 5, 6) and algorithm in OPENPGP_ALGORITHMS and material
+    return "openpgp" if is_key else None
+
+
+def _openpgp_packet(data: memoryview) -> tuple[memoryview, memoryview]:
+    """The body of the first packet, in the old or the new framing, and the bytes after it."""
+    (header,), rest = _take(data, 1)
+    if header < 0x80:
+        raise ValueError("No packet starts here")
+    if header < 0xC0:
+        length, rest = _take(rest, 1 << (header & 3))
+        return _take(rest, int.from_bytes(length))
+    (first,), rest = _take(rest, 1)
+    if first < 192:
+        return _take(rest, first)
+    more, rest = _take(rest, 4 if first == 255 else 1)
+    return _take(rest, int.from_bytes(more) + (0 if first == 255 else (first - 192) * 256 + 192))
+
+
 def _take(data: memoryview, count: int) -> tuple[memoryview, memoryview]:
     if count > len(data):
         raise ValueError("A length reaches beyond the data")

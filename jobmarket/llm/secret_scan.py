@@ -12,7 +12,12 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column
 
-from jobmarket.llm.key_formats import decode_base64, private_key_format, signed_token_format
+from jobmarket.llm.key_formats import (
+    decode_base64,
+    encrypted_key_format,
+    private_key_format,
+    signed_token_format,
+)
 from jobmarket.llm.tasks import computed, slices
 
 TEXT_BYTES_AT_ONCE = 4 * 2**20
@@ -32,8 +37,13 @@ PATTERNS = {
 PATTERN_KINDS = list(PATTERNS)
 PRIVATE_KEY, SIGNED_TOKEN = "private_key", "signed_token"
 
-ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s\\]++)-----END \1-----")
-LINE_BREAKS = re.compile(r"\s|\\[rn]")
+ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]++|-(?!----))++)-----END \1-----")
+LINE_BREAK = re.compile(r"[\r\n]|\\[rn]")
+ARMOUR_CHECKSUM = re.compile(r"=[A-Za-z0-9+/]{4}$")
+# Two or more long lines of base64 without armour, and the start of the next line.
+WRAPPED = re.compile(
+    r"(?<![A-Za-z0-9+/])((?:[A-Za-z0-9+/]{48,80}+\r?\n[ \t]*+){2,}+)[A-Za-z0-9+/]{0,80}+=*"
+)
 # No key or signed token is shorter than this run of the characters that they are written in.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{48,}+=*")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{48,}+=*")
@@ -79,13 +89,39 @@ def scan(text: str) -> list[Finding]:
 
 
 def _confirmed(text: str) -> Iterator[Finding]:
+    """Blocks of several lines, and the single runs between them."""
     done = 0
+    for block in sorted([*_armoured(text), *_wrapped(text)], key=lambda finding: finding.start):
+        if block.start >= done:
+            yield from _confirmed_runs(text, done, block.start)
+            yield block
+            done = block.end
+    yield from _confirmed_runs(text, done, len(text))
+
+
+def _armoured(text: str) -> Iterator[Finding]:
     for block in ARMOURED.finditer(text):
-        if structure := private_key_format(decode_base64(LINE_BREAKS.sub("", block[2]))):
-            yield from _confirmed_runs(text, done, block.start())
+        lines = [line.partition(":") for line in LINE_BREAK.split(block[2])]
+        headers = {name.strip(): value.strip() for name, colon, value in lines if colon}
+        content = "".join(piece for line, colon, _ in lines if not colon for piece in line.split())
+        data = decode_base64(ARMOUR_CHECKSUM.sub("", content))
+        structure = private_key_format(data)
+        if not structure and block[1].endswith("PRIVATE KEY"):
+            structure = encrypted_key_format(headers.get("DEK-Info", ""), data)
+        if structure:
             yield Finding(PRIVATE_KEY, *block.span(), structure)
-            done = block.end()
-    yield from _confirmed_runs(text, done, len(text))
+
+
+def _wrapped(text: str) -> Iterator[Finding]:
+    for block in WRAPPED.finditer(text):
+        first, *_, last = block[1].split()
+        # What follows a line of full width is either one more line or the next word of the text.
+        readings = (block[0], block[1]) if len(last) >= len(first) else (block[1],)
+        for lines in map(str.rstrip, readings):
+            data = decode_base64("".join(lines.split()))
+            if finding := _finding_in(data, block.start(), block.start() + len(lines)):
+                yield finding
+                break
 
 
 def _confirmed_runs(text: str, start: int, end: int) -> Iterator[Finding]:
@@ -96,8 +132,14 @@ def _confirmed_runs(text: str, start: int, end: int) -> Iterator[Finding]:
         for run in ENCODED.finditer(text, *candidate.span()):
             digits = HEXADECIMAL.fullmatch(run[0])
             data = bytes.fromhex(digits[1]) if digits else decode_base64(run[0])
-            if structure := private_key_format(data):
-                yield Finding(PRIVATE_KEY, *run.span(), structure)
-            # Settings files often hold a whole key file or token in a second encoding.
-            elif inner := next(_confirmed(data.decode("latin-1")), None):
-                yield Finding(inner.kind, *run.span(), f"encoded-{inner.structure}")
+            if finding := _finding_in(data, *run.span()):
+                yield finding
+
+
+def _finding_in(data: bytes, start: int, end: int) -> Finding | None:
+    """What the span is, given the bytes that it decodes to."""
+    if structure := private_key_format(data):
+        return Finding(PRIVATE_KEY, start, end, structure)
+    # Settings files often hold a whole key file or token in a second encoding.
+    inner = next(_confirmed(data.decode("latin-1")), None)
+    return inner and Finding(inner.kind, start, end, f"encoded-{inner.structure}")

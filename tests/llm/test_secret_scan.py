@@ -33,8 +33,8 @@ def encoded(data: bytes) -> str:
     return base64.b64encode(data).decode()
 
 
-def armoured(data: bytes, label: str = "PRIVATE KEY") -> str:
-    lines = textwrap.wrap(encoded(data), 64)
+def armoured(data: bytes, label: str = "PRIVATE KEY", headers: tuple[str, ...] = ()) -> str:
+    lines = [*headers, *textwrap.wrap(encoded(data), 64)]
     return "\n".join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
 
 
@@ -47,7 +47,11 @@ P, Q, MATERIAL = 2**521 - 1, 2**607 - 1, bytes(range(200, 232))
 RSA = der(0x30, integers(0, P * Q, 65537, 5, P, Q, 5, 5, 5))
 ED25519 = der(0x30, der(0x06, bytes.fromhex("2b6570")))
 PBES2 = der(0x30, der(0x06, bytes.fromhex("2a864886f70d01050d")))
+OPENPGP_KEY = b"\x04\0\0\0\0\x16" + MATERIAL * 7
+OPENPGP = b"\x95" + len(OPENPGP_KEY).to_bytes(2) + OPENPGP_KEY + b"\xb4\x06nobody"
+UNDER_PASSWORD = ("Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{'0F' * 16}", "")
 KEYS = {
+    "openpgp": OPENPGP,
     "pkcs1": RSA,
     "dsa": der(0x30, integers(0, P, Q, 2, 3, 4)),
     "sec1": der(0x30, integers(1), der(0x04, MATERIAL), der(0xA0, der(0x06, b"\x2a\x03"))),
@@ -70,6 +74,29 @@ def test_a_key_is_confirmed_in_every_encoding(structure):
     assert confirmed(f"data: {twice}") == [("private_key", twice, f"encoded-{structure}")]
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n    ", r"\n"])
+def test_armour_may_have_headers_and_a_checksum(line_break):
+    with_checksum = armoured(OPENPGP, "PGP PRIVATE KEY BLOCK", ("Comment: made-up", "")).replace(
+        "-----END", "=AAAA\n-----END"
+    )
+    locked = armoured(MATERIAL * 4, "RSA PRIVATE KEY", UNDER_PASSWORD)
+    for structure, block in {"openpgp": with_checksum, "pem-encrypted": locked}.items():
+        block = block.replace("\n", line_break)
+        assert confirmed(f"key: {block} end") == [("private_key", block, structure)]
+
+
+@pytest.mark.parametrize("length", [bytes([192, 230 - 192]), b"\xff" + (230).to_bytes(4)])
+def test_openpgp_keys_in_the_new_framing(length):
+    assert private_key_format(b"\xc5" + length + OPENPGP_KEY + b"\xcd\x06nobody") == "openpgp"
+
+
+@pytest.mark.parametrize("width", range(48, 81))
+def test_a_key_without_armour_is_confirmed_across_its_lines(width):
+    for structure, data in {"pkcs1": RSA, "encoded-pkcs1": armoured(RSA).encode()}.items():
+        block = "\n  ".join(textwrap.wrap(encoded(data).rstrip("="), width))
+        assert confirmed(f"key: |\n  {block}\nnext: 1") == [("private_key", block, structure)]
+
+
 def test_a_signed_token_is_confirmed():
     signed = token(b'{"alg":"HS256","typ":"JWT"}', 32)
     assert confirmed(f"see eyes.{signed}. Next") == [("signed_token", signed, "jws-HS256")]
@@ -84,13 +111,19 @@ def test_a_signed_token_is_confirmed():
         armoured(der(0x30, integers(1), der(0x04, MATERIAL), der(0xA0, b"\x06\x09\x2a"))),
         armoured(der(0x30, ED25519, der(0x03, b"\0" + MATERIAL)), "PUBLIC KEY"),
         armoured(b"your key goes here" * 5),
+        armoured(OPENPGP[:-1], "PGP PRIVATE KEY BLOCK"),
+        armoured(b"\x99" + OPENPGP[1:], "PGP PUBLIC KEY BLOCK"),
+        armoured(MATERIAL * 4 + b"\0", "RSA PRIVATE KEY", UNDER_PASSWORD),
+        armoured(MATERIAL * 4, "MESSAGE", UNDER_PASSWORD),
+        "-----BEGIN PRIVATE KEY-----\n" * 50_000,
+        textwrap.fill(encoded(bytes(range(256)) * 100), 76),
         encoded(bytes(range(256))),
         token(b'{"alg":"HS256"}', 31),
         token(b'{"alg":"none"}', 32),
         token(b'{"alg":["HS256"]}', 32),
         token(b'{"alg":' + b"[" * 100_000, 32),
     ],
-    ids=range(11),
+    ids=range(17),
 )
 def test_lookalikes_are_not_confirmed(text):
     assert confirmed(text) == []
