@@ -10,10 +10,13 @@ from pyspark.sql.types import StructType
 from jobmarket.schemas import WAREHOUSE_TABLES, Table
 from jobmarket.session import run_together
 from jobmarket.sources import storage
+from jobmarket.sources.changes import Journal
 from jobmarket.sources.counting import counted
+from jobmarket.sources.editions import COMPLETE
 from jobmarket.sources.tables import Tables, table_path
 
 BYTE_ORDER_MARK = "\ufeff"
+PARTS = "part-*.csv"
 
 # A sheet holds 1,048,576 rows. The bound also keeps reading parallel, since a file with line breaks
 # inside its values cannot be split between tasks.
@@ -30,23 +33,26 @@ DIALECT = {
 def write_csv(rows: DataFrame, path: str, files: int | None = None, bom: bool = True) -> int:
     """Replace the export at ``path``, a folder of complete CSV files, and return its row count.
 
-    ``files=1`` gathers a small table in one file. A path that holds anything but an earlier export
-    is refused rather than overwritten.
+    ``files=1`` gathers a small table in one file. An earlier export stays whole until the new one
+    is written, and its files are then kept in ``_history``. A path that holds anything else is
+    refused.
     """
-    _require_export_or_nothing(rows.sparkSession, path)
+    spark = rows.sparkSession
+    _require_export_or_nothing(spark, path)
     if files:
         rows = rows.repartition(files)
     if bom:
         rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
     rows, row_count = counted(rows)
-    rows.write.options(
-        **DIALECT,
-        lineSep="\n",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path, mode="overwrite")
+    with _next_export(spark, path) as draft:
+        rows.write.options(
+            **DIALECT,
+            lineSep="\n",
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            maxRecordsPerFile=ROWS_PER_FILE,
+        ).csv(draft)
     return row_count()
 
 
@@ -94,8 +100,24 @@ def imported(
         yield Tables(lambda table: copied[table.name][0]), counts
 
 
+@contextmanager
+def _next_export(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder whose files take the place of the export's if the block ends well."""
+    journal = Journal(spark, f"{path}/_history")
+    journal.recover()
+    with journal.draft("export") as change:
+        draft = f"{change.folder}/new"
+        yield journal.path(draft)
+        for file in storage.find(spark, path, COMPLETE) + storage.find(spark, path, PARTS):
+            change.moves.append((f"../{file}", f"{change.replaced}/{file}"))
+        for file in storage.find(spark, journal.path(draft), PARTS):
+            change.moves.append((f"{draft}/{file}", f"../{file}"))
+        journal.commit(change)
+    storage.write_bytes(spark, f"{path}/{COMPLETE}", b"")
+
+
 def _require_export_or_nothing(spark: SparkSession, path: str) -> None:
     visible = set(storage.find(spark, path, "[!._]*"))
-    foreign = visible - set(storage.find(spark, path, "part-*.csv"))
+    foreign = visible - set(storage.find(spark, path, PARTS))
     if foreign:
         raise FileExistsError(f"{path} is not an earlier export: it holds {min(foreign)}")

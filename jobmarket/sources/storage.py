@@ -66,11 +66,17 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def remove_own(spark: SparkSession, folder: str) -> None:
-    """Delete a folder. Only for one that the caller has just made, under a random name."""
+    """Delete a folder. Only for one that the caller has itself made in this run."""
     file_system, path = _resolve(spark, folder)
     file_system.delete(path, True)
 
 
+def make_way(spark: SparkSession, location: str, keep_in: str) -> None:
+    """Free a location for writing. What an earlier try left there is kept in another folder."""
+    if exists(spark, location):
+        move(spark, location, f"{keep_in}/{uuid.uuid4().hex}/{posixpath.basename(location)}")
+
+
 def own_attempt() -> dict[str, str]:
     """Write options that give an append a work folder of its own.
 

@@ -45,6 +45,7 @@ def start_intake(
     spark = detail_responses.sparkSession
     accepted, quarantine = accepted_table(spark, job_dir), quarantine_table(spark, job_dir)
     seen = PartitionedLog(spark, f"{job_dir}/seen", _day_number())
+    hourly = result_table(spark, job_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with staged(spark, first_per_key(batch, ["seq"], ["seq"])) as scanned:
@@ -63,7 +64,7 @@ def start_intake(
         tallies = _tally(stored["sound"], F.lit(responses.ACCEPTED)).unionByName(
             _tally(stored["faulty"], F.col("reason"))
         )
-        result_table(spark, job_dir).add(batch_id, tallies, key=["hour_start", "outcome"])
+        hourly.add(batch_id, tallies, key=["hour_start", "outcome"])
 
     return runner.start(responses.scan(detail_responses), update, job_dir, interval)
 

@@ -1,4 +1,8 @@
-"""Parquet tables that a streaming job can write twice for one batch without harm."""
+"""Parquet tables that a streaming job can write twice for one batch without harm.
+
+A run deletes only what it has itself written and outlived. What an earlier try left of a replayed
+batch is kept in the table's folder ``_replaced``, which readers ignore.
+"""
 
 import math
 from collections import defaultdict
@@ -12,8 +16,9 @@ from pyspark.sql.types import StructType
 from jobmarket.sources import storage
 from jobmarket.sources.tables import no_rows
 
-# One slot is being written, one is current, and one may still have readers.
-SNAPSHOT_SLOTS = 3
+REPLACED = "_replaced"
+# One version is current, a replay needs the one before it, and a third may still have readers.
+SNAPSHOT_VERSIONS = 3
 MAX_PIECES = 8
 WHOLE, MORE = "whole", "more"
 
@@ -28,7 +33,7 @@ class BatchLog:
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the batch's rows and return them as stored."""
         partition = f"{self.path}/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(partition)
+        _write_anew(rows, partition, self.path)
         return self.spark.read.schema(rows.schema).parquet(partition)
 
     def read(self) -> DataFrame:
@@ -86,15 +91,20 @@ class PartitionedLog:
         self, batch_id: int, rows: DataFrame, current: dict[int, list[str]], whole: list[int]
     ) -> None:
         if batch_id == 0:
-            rows.limit(0).write.parquet(f"{self.path}/columns", mode="overwrite")
+            _write_anew(rows.limit(0), f"{self.path}/columns", self.path)
+        folders = {
+            part: f"{self.path}/part={part}/piece={batch_id}-{WHOLE if part in whole else MORE}"
+            for part in current
+        }
+        for folder in folders.values():
+            storage.make_way(self.spark, folder, f"{self.path}/{REPLACED}")
         piece = F.when(self.part.isin(whole), f"{batch_id}-{WHOLE}").otherwise(f"{batch_id}-{MORE}")
         placed = rows.withColumns({"part": self.part, "piece": piece}).hint("rebalance", "part")
-        writer = placed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=["part", "piece"])
-        for part, earlier in current.items():
-            own = f"{self.path}/part={part}/piece={batch_id}-{WHOLE if part in whole else MORE}"
+        writer = placed.write.options(**storage.own_attempt())
+        writer.parquet(self.path, mode="append", partitionBy=["part", "piece"])
+        for part, own in folders.items():
             # A replay of this batch would need the pieces before it again.
-            outlived = self._written[part] - {own, *earlier}
+            outlived = self._written[part] - {own, *current[part]}
             for folder in outlived:
                 storage.remove_own(self.spark, folder)
             self._written[part] = self._written[part] - outlived | {own}
@@ -115,19 +125,23 @@ class PartitionedLog:
         return reader.parquet(*pieces) if pieces else no_rows(self.spark, schema)
 
 
-@dataclass(frozen=True)
 class Snapshot:
     """A table that each batch replaces. The previous version stays whole while that happens."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._written: set[int] = set()
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the table as of this batch and return it as stored."""
-        slot = self._slot(batch_id)
-        rows.write.mode("overwrite").parquet(slot)
-        storage.write_mark(self.spark, slot, "batch", batch_id)
-        return self.spark.read.schema(rows.schema).parquet(slot)
+        version = self._version(batch_id)
+        _write_anew(rows, version, self.path)
+        storage.write_mark(self.spark, version, "batch", batch_id)
+        outlived = {own for own in self._written if own <= batch_id - SNAPSHOT_VERSIONS}
+        for own in outlived:
+            storage.remove_own(self.spark, self._version(own))
+        self._written = self._written - outlived | {batch_id}
+        return self.spark.read.schema(rows.schema).parquet(version)
 
     def add(self, batch_id: int, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store the previous batch's table with the changes added to the totals of each key."""
@@ -138,18 +152,17 @@ class Snapshot:
         """The table as the previous batch left it."""
         if batch_id == 0:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._slot(batch_id - 1))
+        return self.spark.read.schema(schema).parquet(self._version(batch_id - 1))
 
     def read(self) -> DataFrame:
         """The table as of the last batch that finished writing it."""
-        slots = map(self._slot, range(SNAPSHOT_SLOTS))
-        written = {storage.read_mark(self.spark, slot, "batch") for slot in slots} - {None}
-        if not written:
-            raise FileNotFoundError(f"No batch has written {self.path} yet")
-        return self.spark.read.parquet(self._slot(max(written)))
+        for name in reversed(storage.find(self.spark, self.path, "version-*")):
+            if storage.read_mark(self.spark, f"{self.path}/{name}", "batch") is not None:
+                return self.spark.read.parquet(f"{self.path}/{name}")
+        raise FileNotFoundError(f"No batch has written {self.path} yet")
 
-    def _slot(self, batch_id: int) -> str:
-        return f"{self.path}/slot-{batch_id % SNAPSHOT_SLOTS}"
+    def _version(self, batch_id: int) -> str:
+        return f"{self.path}/version-{batch_id:012}"
 
 
 def sum_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -165,3 +178,8 @@ def sum_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def result_table(spark: SparkSession, job_dir: str) -> Snapshot:
     """Where a job keeps the report that it updates after each batch."""
     return Snapshot(spark, f"{job_dir}/result")
+
+
+def _write_anew(rows: DataFrame, folder: str, table_dir: str) -> None:
+    storage.make_way(rows.sparkSession, folder, f"{table_dir}/{REPLACED}")
+    rows.write.parquet(folder)

@@ -22,6 +22,7 @@ def start_skill_demand(
     adds the pairs that are new to the counts. Its cost does not grow with the postings before it.
     """
     spark = postings.sparkSession
+    demand = result_table(spark, job_dir)
     by_vacancy = F.col("by_vacancy")
     pairs = (
         flatten(identified(postings))
@@ -42,6 +43,6 @@ def start_skill_demand(
             F.count("h_id").alias("vacancy_count"), F.count("company").alias("company_count")
         )
         with staged(spark, gains) as changes:
-            result_table(spark, job_dir).add(batch_id, changes, key=["skill_name"])
+            demand.add(batch_id, changes, key=["skill_name"])
 
     return runner.start(first_arrivals, update, job_dir, interval)

@@ -6,8 +6,10 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobmarket.schemas import COMPANIES, DATE, LONG, TEXT, record
+from jobmarket.sources import storage
 from jobmarket.sources.csv_files import BYTE_ORDER_MARK, read_csv, write_csv
 from tests.builders import frame, tuples
 from tests.comparison import rows_of
@@ -45,6 +47,33 @@ def test_an_export_replaces_an_earlier_one_even_with_no_rows(spark, tmp_path):
     write_csv(frame(spark, COMPANIES, [(1, "Acme", None)]), path)
     assert write_csv(frame(spark, COMPANIES, []), path) == 0
     assert read_csv(spark, path, COMPANIES.schema).collect() == []
+    earlier = tmp_path.glob("companies.csv/_history/changes/*/replaced/part-*.csv")
+    assert any("Acme" in part.read_text() for part in earlier)
+
+
+def test_a_failed_export_leaves_the_earlier_one_whole(spark, tmp_path):
+    path, rows = str(tmp_path / "companies.csv"), frame(spark, COMPANIES, [(1, "Acme", None)])
+    write_csv(rows, path)
+    failing = rows.repartition(2).withColumn("name", F.raise_error(F.col("name")).cast("string"))
+    with pytest.raises(Exception, match="Acme"):
+        write_csv(failing, path)
+    assert tuples(read_csv(spark, path, COMPANIES.schema)) == [(1, "Acme", None)]
+
+
+def test_an_export_that_stopped_among_its_moves_leaves_no_rows_behind(spark, tmp_path, monkeypatch):
+    path, move = str(tmp_path / "companies.csv"), storage.move
+
+    def move_all_but_old_files(spark, source, target):
+        if "/replaced/" in target:
+            raise OSError("stopped")
+        move(spark, source, target)
+
+    write_csv(frame(spark, COMPANIES, [(1, "First", None)]), path)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(storage, "move", move_all_but_old_files)
+        write_csv(frame(spark, COMPANIES, [(2, "Second", None)]), path)
+    write_csv(frame(spark, COMPANIES, [(3, "Third", None)]), path)
+    assert tuples(read_csv(spark, path, COMPANIES.schema)) == [(3, "Third", None)]
 
 
 @pytest.mark.parametrize("target", ["", "notes.txt"])

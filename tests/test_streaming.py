@@ -12,7 +12,7 @@ from jobmarket.plans.queries import trial_warehouse
 from jobmarket.schemas import DETAIL_RESPONSES, POSTINGS, SEARCH_PAGES, SKILLS, Table
 from jobmarket.sources.tables import open_folder
 from jobmarket.streaming import crawls, hiring, ingest, outputs, runner, skills
-from jobmarket.streaming.outputs import PartitionedLog, result_table, sum_by
+from jobmarket.streaming.outputs import BatchLog, PartitionedLog, result_table, sum_by
 from tests import odd_tables
 from tests.builders import at, frame, page, posting, response, salary, tuples, write_file
 from tests.comparison import contents_of, rows_of
@@ -101,7 +101,7 @@ def test_a_late_earlier_version_takes_the_place_of_the_one_counted(scene):
     ]
 
 
-def test_the_daily_trend_over_more_batches_than_there_are_snapshot_slots(scene):
+def test_the_daily_trend_over_more_batches_than_a_snapshot_keeps_versions(scene):
     for rows in (
         [posting(2, "1", company="Later", **on(7)), posting(1, "1", company="Acme", **on(2))],
         [posting(3, "not an id", **on(2))],
@@ -153,6 +153,31 @@ def test_the_files_of_a_partition_do_not_grow_with_the_batches(spark, tmp_path,
     assert len(list(tmp_path.glob("part=0/piece=*"))) <= 3
 
 
+def test_a_run_deletes_only_the_snapshots_that_it_wrote(spark, tmp_path):
+    for batch_ids in (range(2), range(1, 7)):
+        totals = result_table(spark, str(tmp_path))
+        for batch_id in batch_ids:
+            totals.add(batch_id, frame(spark, "key long, n long", [(0, 1)]), ["key"])
+    assert tuples(totals.read()) == [(0, 7)]
+    versions = (path.name.removeprefix("version-") for path in tmp_path.glob("result/version-*"))
+    assert sorted(map(int, versions)) == [0, 4, 5, 6]
+
+
+def test_a_replay_takes_the_place_of_the_earlier_try_and_keeps_its_files(spark, tmp_path):
+    def attempt(value: int) -> set[str]:
+        rows = frame(spark, "key long, n long", [(0, value)])
+        plain = BatchLog(spark, str(tmp_path / "plain"))
+        parted = PartitionedLog(spark, str(tmp_path / "parted"), F.col("key"))
+        latest = result_table(spark, str(tmp_path))
+        plain.write(0, rows)
+        parted.append(0, rows)
+        latest.write(0, rows)
+        assert [tuples(table.read()) for table in (plain, parted, latest)] == [[(0, value)]] * 3
+        return {file.name for file in tmp_path.rglob("*.parquet")}
+
+    assert attempt(1) < attempt(2)
+
+
 def test_skill_demand_counts_each_vacancy_and_company_once(spark, scene):
     first = posting(1, "1", company="Acme", skills=["SQL", " sql"])
     scene.land(POSTINGS, [first, first, posting(2, "2", skills=["sql", "R"])])
