@@ -44,9 +44,13 @@ class KeyScope:
     def restrict(self, stored: DataFrame) -> DataFrame:
         return stored.where(self.in_range).join(self.ids, self.ids.columns, "semi")
 
+    def stored_keys(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored keys that have one of the batch's ids, as a side for joins."""
+        return broadcast_if_small(self.restrict(stored).select(*key))
+
     def not_stored(self, rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of the batch's rows whose key the stored table lacks."""
-        return rows.join(broadcast_if_small(self.restrict(stored).select(*key)), list(key), "anti")
+        return rows.join(self.stored_keys(stored, key), list(key), "anti")
 
 
 def _bytes_of(values: Column, data_type: DataType) -> Column:

@@ -1,7 +1,7 @@
 """The main job: from a crawler's landed pages and responses to exports, warehouse and views."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from functools import partial
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.plans.load import load_batch
 from jobmarket.plans.normalize import batch_tables
 from jobmarket.plans.publish import publish_warehouse_views
-from jobmarket.session import run_together
+from jobmarket.session import meanwhile, run_together
 from jobmarket.sources.csv_files import export_tables
 from jobmarket.sources.editions import publish_edition, read_edition
 from jobmarket.sources.storage import checkpoint, staged
@@ -35,11 +35,13 @@ class TableOutcome(NamedTuple):
 def scanned_responses(detail_responses: DataFrame, quarantine_dir: str) -> Iterator[DataFrame]:
     """The responses parsed once, until the block ends.
 
-    Rejected ones are set aside, and so are the bodies of those with an amount too large to store.
+    By then the rejected ones are set aside, as are those with an amount too large to store.
     """
-    with staged(detail_responses.sparkSession, responses.scan(detail_responses)) as scanned:
-        set_aside(responses.with_faults(scanned), quarantine_dir, "responses", key=["seq"])
-        yield scanned
+    spark = detail_responses.sparkSession
+    with staged(spark, responses.scan(detail_responses)) as scanned:
+        faulty = responses.with_faults(scanned)
+        with meanwhile(spark, partial(set_aside, faulty, quarantine_dir, "responses", ["seq"])):
+            yield scanned
 
 
 @contextmanager
@@ -65,16 +67,16 @@ def run_etl(
     spark = warehouse.spark
     exported: dict[str, int] = {}
     inserted: dict[str, int] = {}
-    with (
-        collected_batch(landed, warehouse.quarantine_dir) as collected,
-        staged(spark, collected) as batch,
-    ):
+    with ExitStack() as until_loaded:
+        # The parsed responses are dropped as soon as the batch has been taken from them.
+        with collected_batch(landed, warehouse.quarantine_dir) as collected:
+            batch = until_loaded.enter_context(staged(spark, collected))
         if batch.isEmpty():
             warehouse.create()
         else:
-            members = _checkpointed(spark, dimensions.members_of(batch))
-            exported = export_tables(spark, batch_tables(batch, members), export_dir)
-            warehouse.create()
+            with meanwhile(spark, warehouse.create):
+                members = _checkpointed(spark, dimensions.members_of(batch))
+                exported = export_tables(spark, batch_tables(batch, members), export_dir)
             inserted = load_batch(warehouse, batch, members)
     publish_warehouse_views(warehouse, policy)
     return [

@@ -14,6 +14,7 @@ from jobmarket.ingest import dimensions
 from jobmarket.operators.joins import KeyScope
 from jobmarket.plans.normalize import staged_batch
 from jobmarket.schemas import SKILLS, VACANCIES, VACANCY_SKILL, Table
+from jobmarket.session import meanwhile
 from jobmarket.sources.warehouse import Edit, Warehouse
 
 
@@ -31,23 +32,28 @@ def load_batch(
     Links come last, so that none is ever stored before its vacancy and skill.
     """
     warehouse.recover()
-    additions = dimensions.with_new_ids(members, warehouse.tables)
-    scope = KeyScope(batch, "h_id")
-
-    def unstored(table: Table, rows: DataFrame) -> Edit:
-        return Edit(scope.not_stored(rows, warehouse.read(table), table.primary_key))
-
-    def new_links() -> Edit:
-        skills = warehouse.read(SKILLS).unionByName(additions[SKILLS.name])
-        return unstored(VACANCY_SKILL, dimensions.skill_links(batch, skills))
-
-    return warehouse.change(
-        {
-            **{name: Edit(rows) for name, rows in additions.items()},
-            VACANCIES.name: partial(unstored, VACANCIES, batch),
-            VACANCY_SKILL.name: new_links,
-        }
-    )
+    number = partial(dimensions.with_new_ids, members, warehouse.tables)
+    with meanwhile(warehouse.spark, number) as additions:
+        scope = KeyScope(batch, "h_id")
+
+        def new_members(name: str) -> Edit:
+            return Edit(additions.result()[name])
+
+        def new_vacancies() -> Edit:
+            return Edit(scope.not_stored(batch, warehouse.read(VACANCIES), VACANCIES.primary_key))
+
+        def new_links() -> Edit:
+            stored = scope.stored_keys(warehouse.read(VACANCY_SKILL), VACANCY_SKILL.primary_key)
+            skills = warehouse.read(SKILLS).unionByName(new_members(SKILLS.name).rows)
+            return Edit(dimensions.skill_links(batch, skills).join(stored, stored.columns, "anti"))
+
+        return warehouse.change(
+            {
+                **{name: partial(new_members, name) for name in members},
+                VACANCIES.name: new_vacancies,
+                VACANCY_SKILL.name: new_links,
+            }
+        )
 
 
 def insert_vacancies(warehouse: Warehouse, batch: DataFrame) -> int:

@@ -1,7 +1,8 @@
 """Session defaults, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,3 +55,12 @@ def attempt_together(
             name: pool.submit(inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], T]) -> Iterator[Future[T]]:
+    """Run an action beside the block, which ends only once the action has and fails if it did."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        attempt = pool.submit(inheritable_thread_target(spark)(action))
+        yield attempt
+        attempt.result()
