@@ -1,4 +1,8 @@
-"""Near-duplicate vectors: join on spherical-cap filters, then verify every cosine."""
+"""Near-duplicate vectors: join on spherical-cap filters, then verify every cosine.
+
+A vector passes many filters and has a partner in few, if any. So a small sketch goes to each of
+them first, and the vector itself follows only where its sketch lay near another.
+"""
 
 import math
 from functools import partial
@@ -12,6 +16,8 @@ from pyspark.sql import functions as F
 from jobmarket.llm import links
 from jobmarket.llm.cap_filters import PARTS, CapFilters, unit_vectors
 from jobmarket.llm.tasks import computed, list_array, map_groups
+from jobmarket.llm.vector_sketches import may_link, sketches_of
+from jobmarket.operators.partitions import spread
 from jobmarket.sources.storage import checkpoint
 
 # A code has a filter for every so many vectors of a group, so buckets do not grow with the group.
@@ -53,12 +59,15 @@ def near_duplicate_vectors(
 
     distinct = links.distinct_members(rows, *(F.first(n).alias(n) for n in ("group", "vector")))
     buckets = computed(partial(_filters_passed, filters), "array<long>", "vector", "words")
+    sketch = computed(_sketch_each, "binary", "vector")
     members = checkpoint(
         linker.narrowed(distinct)
         .join(linker.lookup(_code_sizes(linker.rows)), "group")
-        .withColumns({"size": F.size("vector"), "buckets": buckets})
+        .withColumns({"size": F.size("vector"), "buckets": buckets, "sketch": sketch})
     )
-    placed, known = _settle_cliques(links.place(members), linker, filters.min_cosine)
+    crowded = linker.crowded_buckets(links.place(members))
+    placed = links.place(_screened(members, crowded, linker, filters.min_cosine))
+    placed, known = _settle_cliques(placed, crowded, linker, filters.min_cosine)
 
     def compare(ones: pa.Table, others: pa.Table) -> np.ndarray:
         cosines = _directions(ones["vector"]) @ _directions(others["vector"]).T
@@ -74,15 +83,45 @@ def near_duplicate_vectors(
     )
 
 
+def _screened(
+    members: DataFrame, crowded: DataFrame, linker: links.Linker, min_cosine: float
+) -> DataFrame:
+    """The members that may have a link, with just the ``buckets`` in which they may have one.
+
+    A linked pair keeps every bucket that it shares. Crowded buckets are kept without a look.
+    """
+
+    def with_neighbours(bucket: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(bucket["sketch"].to_pylist()), np.int8)
+        near = may_link(sketches.reshape(len(bucket), -1), bucket["size"][0].as_py(), min_cosine)
+        return bucket.select(["key", "bucket"]).filter(near.sum(axis=1) > 1)
+
+    # Members that happen to share a key only keep more of their buckets.
+    members = members.withColumn("key", F.xxhash64("member"))
+    sketched = links.place(members).select(*BUCKET, "key", "sketch")
+    in_crowds = sketched.join(crowded, BUCKET, "semi").select("key", "bucket")
+    others = spread(sketched.join(crowded, BUCKET, "anti"), *BUCKET)
+    promising = (
+        map_groups(others, BUCKET, with_neighbours, in_crowds.schema)
+        .union(in_crowds)
+        .groupBy("key")
+        .agg(F.collect_set("bucket").alias("promising"))
+    )
+    return (
+        members.join(linker.lookup(promising), "key")
+        .withColumn("buckets", F.array_intersect("buckets", "promising"))
+        .drop("key", "sketch", "promising")
+    )
+
+
 def _settle_cliques(
-    placed: DataFrame, linker: links.Linker, min_cosine: float
+    placed: DataFrame, crowded: DataFrame, linker: links.Linker, min_cosine: float
 ) -> tuple[DataFrame, DataFrame]:
     """Find the cores of crowded buckets, whose links can be counted without comparing any pair.
 
     Vectors within half the greatest angle of a centre all link with each other. Returns the placed
     members with their ``clique`` and whether it is ``settled`` in the bucket, and these links.
     """
-    crowded = linker.crowded_buckets(placed)
     if crowded.isEmpty():
         none = placed.select("member", "member", "copies").limit(0)
         return placed.withColumns({"clique": F.lit(NO_CLIQUE), "settled": F.lit(False)}), none
@@ -148,5 +187,14 @@ def _filters_passed(filters: CapFilters, vectors: pa.Array, words: pa.Array) ->
     return list_array(passed[owners.argsort()], np.bincount(owners, minlength=len(vectors)))
 
 
+def _sketch_each(vectors: pa.Array) -> pa.Array:
+    lengths, sketches = pc.list_value_length(vectors).to_numpy(), np.empty(len(vectors), object)
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for row, sketch in zip(alike, sketches_of(_directions(vectors.take(alike)))):
+            sketches[row] = sketch.tobytes()
+    return pa.array(sketches, pa.binary())
+
+
 def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_vectors(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))

@@ -3,8 +3,10 @@ from itertools import product
 import numpy as np
 import pytest
 
+from jobmarket.llm import links
 from jobmarket.llm.cap_filters import PARTS, CapFilters, ProductCode, unit_vectors
 from jobmarket.llm.embedding_dedup import near_duplicate_vectors
+from jobmarket.llm.vector_sketches import STRIDE, may_link, sketches_of
 from tests.builders import frame, tuples
 from tests.llm.corpus import SCHEMAS, classes_of, watch_unsettled, with_clashes
 
@@ -39,6 +41,33 @@ def test_pairs_at_the_threshold_share_one_of_few_filters(dimensions, words):
     assert len(passed) < 50 * len(ones)
 
 
+@pytest.mark.parametrize("dimensions", [5, 64, 385])
+@pytest.mark.parametrize("cosine", [0.5, 0.98, 0.99999])
+def test_sketches_never_rule_out_a_pair_at_the_threshold(dimensions, cosine):
+    chance, pairs = np.random.default_rng(3), 500
+    # The worst case: the vectors differ only in coordinates that the sketch holds.
+    vectors = np.zeros((2 * pairs, dimensions))
+    ones = unit_vectors(chance.standard_normal(vectors[:pairs, ::STRIDE].shape) ** 3)
+    vectors[:, ::STRIDE] = np.concatenate([ones, at_cosine(ones, cosine, chance)])
+    assert may_link(sketches_of(vectors), dimensions, cosine).diagonal(pairs).all()
+
+
+def test_only_vectors_with_a_close_sketch_are_sent_to_their_filters(spark, monkeypatch):
+    chance, sent, find_links = np.random.default_rng(4), set(), links.Linker.find_links
+
+    def watched(linker, placed, compare):
+        sent.update(number for (number,) in placed.select("member.id").collect())
+        return find_links(linker, placed, compare)
+
+    monkeypatch.setattr(links.Linker, "find_links", watched)
+    lone = unit_vectors(chance.standard_normal((500, 64)))
+    vectors = np.concatenate([at_cosine(lone[:10], 0.99, chance), lone])
+    rows = frame(spark, SCHEMAS["embeddings"], list(enumerate(vectors.tolist())))
+    result = near_duplicate_vectors(rows).where("n_links > 0")
+    assert tuples(result, "vec_id", "component_id") == [(n, n % 10) for n in range(20)]
+    assert sent == set(range(20))
+
+
 def test_no_link_is_false_and_hardly_any_is_missed_also_in_a_crowd(spark, many_partitions):
     chance = np.random.default_rng(1)
     lone = unit_vectors(chance.standard_normal((600, 64)))
