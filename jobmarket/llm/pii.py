@@ -57,7 +57,9 @@ def sanitize(
         (F.col("share") > disclosure.max_share) & (F.col("together") >= disclosure.min_documents)
     )
     to_hide = (
-        contexts.select("text_key", "entity", F.explode("terms").alias("term"))
+        _protected_texts(rows)
+        .select("text_key", "terms", F.explode("entities").alias("entity"))
+        .select("text_key", "entity", F.explode("terms").alias("term"))
         .join(broadcast_if_small(revealing.select("entity", "term")), ["entity", "term"], "semi")
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_set("term")).alias("to_hide"))
@@ -101,6 +103,23 @@ def disclosure_of_terms(rows: DataFrame, contexts: DataFrame) -> DataFrame:
     )
 
 
+def _protected_texts(rows: DataFrame) -> DataFrame:
+    """Each distinct text with identifiers: ``text_key``, ``copies``, ``entities`` and ``terms``."""
+    entities = F.array_distinct(F.first("identifiers.entity")).alias("entities")
+    terms = _distinct_terms(F.first("text")).alias("terms")
+    return checkpoint(
+        rows.where(F.size("identifiers") > 0)
+        .groupBy("text_key")
+        .agg(F.count("*").alias("copies"), entities, terms)
+    )
+
+
+def _distinct_terms(text: Column) -> Column:
+    # Words are set apart first, since the lower case of a letter can depend on what follows it.
+    spaced = F.trim(F.regexp_replace(text, f"[^{TERM_CHARACTERS}]+", " "))
+    return F.array_distinct(F.split(F.lower(spaced), " "))
+
+
 def _contexts(rows: DataFrame, width: int) -> DataFrame:
     """One row per identifier: its ``document``, ``text_key``, ``entity`` and nearby ``terms``."""
 

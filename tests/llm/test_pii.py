@@ -72,6 +72,17 @@ def test_terms_that_give_an_identifier_away_are_hidden_with_it(spark):
     ]
 
 
+def test_a_revealing_term_is_hidden_however_far_from_the_identifier(spark):
+    filler = " ".join(["write to the office at noon"] * 3)
+    texts = [f"Zorblat zj@mail.example {filler}"] * 9 + [f"Zorblat {filler} zj@mail.example"]
+    others = [f"Zorblat {filler}", *[filler] * 500]
+    assert sanitized(spark, texts + others) == [
+        *[f"[NAME] [EMAIL] {filler}"] * 9,
+        f"[NAME] {filler} [EMAIL]",
+        *others,
+    ]
+
+
 def test_the_threshold_is_a_share_of_the_information(spark):
     # The address is in 2 of 64 texts: 5 bits. Lund tells 4 of them, and Oslo 3.
     named = ["Lund Oslo a@b.example", "Lund Oslo Once a@b.example"]
