@@ -1,7 +1,7 @@
 """Removing personal data, and the words from which it could be worked out again.
 
 The protected entities of a document are the identifiers in it. Masking them is not enough when a
-rare name beside them tells just as much. So the whole corpus is asked how much each nearby term
+rare name tells just as much. So the whole corpus is asked how much each term of the document
 reveals: its pointwise mutual information with the entity, as a share of the entity's own
 information content. The method is from Sánchez and Batet, "C-sanitized" (2016).
 
@@ -27,12 +27,12 @@ TERM = "term"
 class Disclosure:
     """When a term reveals an entity.
 
-    It must stand within ``context_words`` of the entity in ``min_documents`` or more, and carry
-    more than ``max_share`` of its information. At a share of 1 it never occurs without the entity.
+    It must occur with the entity, at any distance, in ``min_documents`` or more distinct texts, and
+    carry more than ``max_share`` of its information. At a share of 1 it never occurs without the
+    entity.
     """
 
     max_share: float = 0.9
-    context_words: int = 8
     min_documents: int = 1
 
 
@@ -52,18 +52,7 @@ def sanitize(
     rows = rows.withColumns(
         {"text_key": F.unhex(F.md5(text)), "identifiers": find_identifiers(text)}
     )
-    contexts = _contexts(rows, disclosure.context_words)
-    revealing = disclosure_of_terms(rows, contexts).where(
-        (F.col("share") > disclosure.max_share) & (F.col("together") >= disclosure.min_documents)
-    )
-    to_hide = (
-        _protected_texts(rows)
-        .select("text_key", "terms", F.explode("entities").alias("entity"))
-        .select("text_key", "entity", F.explode("terms").alias("term"))
-        .join(broadcast_if_small(revealing.select("entity", "term")), ["entity", "term"], "semi")
-        .groupBy("text_key")
-        .agg(F.sort_array(F.collect_set("term")).alias("to_hide"))
-    )
+    to_hide = _revealing_terms(rows, disclosure)
     spans = let(F.col("identifiers"), lambda found: _all_spans(text, found, F.col("to_hide")))
     return (
         rows.join(broadcast_if_small(to_hide), "text_key", "left")
@@ -72,34 +61,32 @@ def sanitize(
     )
 
 
-def disclosure_of_terms(rows: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Per ``entity`` and nearby ``term``: the documents that have them ``together``, and the
-    ``share`` of the entity's information that the term gives away.
+def _revealing_terms(rows: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Per ``text_key``, the sorted terms ``to_hide``: those that reveal one of its entities."""
+    information = F.log(rows.count() / F.col("with_entity"))
 
-    The share is null for an entity that is in every document, since it tells nothing.
-    """
-    n_documents = rows.count()
-    in_documents = F.count_distinct("document")
-    pairs = checkpoint(
-        contexts.select("document", "entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(in_documents.alias("together"))
+    def reveals(together: Column) -> Column:
+        # The share is null for an entity that is in every document, since it tells nothing.
+        still_unknown = F.log(F.col("with_term") / together)
+        return F.try_divide(information - still_unknown, information) > disclosure.max_share
+
+    texts = _protected_texts(rows)
+    # A pair is in no more documents than the rarer of the two, so this drops none that reveals.
+    candidates = checkpoint(
+        _counted_terms(texts, rows)
+        .join(broadcast_if_small(_counted_entities(texts)), "text_key")
+        .where(reveals(F.least("with_term", "with_entity")))
     )
-    entities = contexts.groupBy("entity").agg(in_documents.alias("with_entity"))
-    distinct_terms = F.array_distinct(F.split(F.lower("text"), f"[^{TERM_CHARACTERS}]+"))
-    terms = (
-        rows.select(F.explode(distinct_terms).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-        .join(pairs.select("term").distinct(), "term")
+    revealing = (
+        candidates.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+        .where(reveals(F.col("together")) & (F.col("texts") >= disclosure.min_documents))
+        .select("entity", "term")
     )
-    information = F.log(n_documents / F.col("with_entity"))
-    still_unknown = F.log(F.greatest("with_term", "together") / F.col("together"))
     return (
-        pairs.join(broadcast_if_small(entities), "entity")
-        .join(broadcast_if_small(terms), "term", "left")
-        .withColumn("share", F.try_divide(information - still_unknown, information))
-        .select("entity", "term", "together", "share")
+        candidates.join(broadcast_if_small(revealing), ["entity", "term"], "semi")
+        .groupBy("text_key")
+        .agg(F.sort_array(F.collect_set("term")).alias("to_hide"))
     )
 
 
@@ -120,29 +107,32 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(spaced), " "))
 
 
-def _contexts(rows: DataFrame, width: int) -> DataFrame:
-    """One row per identifier: its ``document``, ``text_key``, ``entity`` and nearby ``terms``."""
-
-    def around_each(identifiers: Column) -> Column:
-        def around(terms: Column, starts: Column, identifier: Column) -> Column:
-            places = let(
-                count_at_most(starts, identifier["start"]),
-                lambda after: F.sequence(after - width, after + width - 1),
-            )
-            near = F.array_compact(F.transform(places, lambda at: F.get(terms, at)["term"]))
-            return F.struct(identifier["entity"].alias("entity"), near.alias("terms"))
+def _counted_terms(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each ``term`` of each text, and the number of rows ``with_term``."""
+    mentions = texts.select("text_key", "copies", F.explode("terms").alias("term"))
+    counts = (
+        rows.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("with_term"))
+        .join(mentions.select("term").distinct(), "term")
+    )
+    return mentions.join(broadcast_if_small(counts), "term")
 
-        def among(terms: Column) -> Column:
-            return let(
-                terms["start"],
-                lambda starts: F.transform(identifiers, lambda one: around(terms, starts, one)),
-            )
 
-        return F.when(F.size(identifiers) > 0, let(_free_terms(F.col("text"), identifiers), among))
+def _counted_entities(texts: DataFrame) -> DataFrame:
+    """Each ``entity`` of each text, and the number of rows ``with_entity``.
 
-    numbered = rows.withColumn("document", F.monotonically_increasing_id())
-    return checkpoint(
-        numbered.select("document", "text_key", F.inline(let(F.col("identifiers"), around_each)))
+    Entities that are in just the same texts are revealed by the same terms, so they stand as one.
+    Otherwise a directory would cost the number of its addresses times the number of its words.
+    """
+    mentions = texts.select("text_key", "copies", F.explode("entities").alias("entity"))
+    counts = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("text_key")).alias("texts_key")
+    )
+    return (
+        mentions.join(broadcast_if_small(counts), "entity")
+        .select("text_key", F.col("texts_key").alias("entity"), "with_entity")
+        .distinct()
     )
 
 

@@ -1,6 +1,7 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -66,7 +67,7 @@ def test_terms_that_give_an_identifier_away_are_hidden_with_it(spark):
         "the xylophonist at 77b ZJ@mail.example +1 (555) 010-0199",
     ]
     assert sanitized(spark, texts + clean) == [
-        f"write to [NAME] Jones at [EMAIL] {filler} [NAME], Quux",
+        f"write to [NAME] Jones at [EMAIL] {filler} [NAME], [NAME]",
         "the [REMOVED] at [NUMBER] [EMAIL] [PHONE]",
         *clean,
     ]
@@ -83,6 +84,54 @@ def test_a_revealing_term_is_hidden_however_far_from_the_identifier(spark):
     ]
 
 
+def test_a_term_counts_with_an_identifier_wherever_it_stands(spark):
+    filler = " ".join(["write to the office at noon"] * 3)
+    near, far = f"Zorblat zj@mail.example {filler} Quux", f"Zorblat Quux {filler} zj@mail.example"
+    assert sanitized(spark, [near] * 2 + [far] * 8 + [filler] * 100) == [
+        *[f"[NAME] [EMAIL] {filler} [NAME]"] * 2,
+        *[f"[NAME] [NAME] {filler} [EMAIL]"] * 8,
+        *[filler] * 100,
+    ]
+
+
+def test_copies_of_a_text_add_no_support(spark):
+    texts = ["Lund Once a@b.example"] * 2 + ["Lund a@b.example"] + ["other"] * 20
+    assert sanitized(spark, texts, min_documents=2)[:3] == [
+        *["[NAME] Once [EMAIL]"] * 2,
+        "[NAME] [EMAIL]",
+    ]
+
+
+def test_the_hidden_terms_are_those_of_scoring_every_pair(spark):
+    chance, addresses = random.Random(0), [f"p{number}@mail.example" for number in range(25)]
+    texts = []
+    for _ in range(400):
+        owners = chance.sample(range(25), chance.choice([0, 0, 0, 1, 2]))
+        words = [f"w{int(chance.paretovariate(0.6))}" for _ in range(30)]
+        words += [addresses[owner] for owner in owners]
+        words += [f"p{owner}" for owner in [*owners, chance.randrange(200)] if chance.randrange(2)]
+        texts.append(" ".join(chance.sample(words, len(words))))
+    texts += texts[:40]
+    places = {}
+    for place, text in enumerate(texts):
+        for word in [*text.split(), *re.findall(r"\w+", text)]:
+            places.setdefault(word, set()).add(place)
+
+    def share(term: str, address: str) -> float:
+        prior = len(places[address]) / len(texts)
+        given_term = len(places[term] & places[address]) / len(places[term])
+        return math.log(given_term / prior) / -math.log(prior)
+
+    def rewritten(word: str, words: list[str]) -> str:
+        if word in addresses:
+            return "[EMAIL]"
+        reveals = any(share(word, other) > 0.7 for other in words if other in addresses)
+        return "[NUMBER]" if reveals else word
+
+    expected = [" ".join(rewritten(word, text.split()) for word in text.split()) for text in texts]
+    assert sanitized(spark, texts, max_share=0.7) == expected
+
+
 def test_the_threshold_is_a_share_of_the_information(spark):
     # The address is in 2 of 64 texts: 5 bits. Lund tells 4 of them, and Oslo 3.
     named = ["Lund Oslo a@b.example", "Lund Oslo Once a@b.example"]
