@@ -11,13 +11,15 @@ before it (here and in ``shingle_counts``) decide which sets must meet, and none
    there go to the bucket of one leader among them. A member therefore travels once per leader,
    which is two or three times, and not once per shingle.
 5. In a crowded bucket, the members that links lead to from the leader are one component already.
-   Unless links are to be counted, they are compared only with the bucket's other members.
+   They are compared only with the bucket's other members. If links are to be counted, that goes
+   just for the crowd's core, whose members are so near its centre that all link with each other.
 
 Shingles are compared by 57-bit hashes. The prefix bounds are those of Wang, Li and Feng, "Can We
 Beat the Prefix Filtering?" (2012).
 """
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ SHINGLES_PER_SHARD = 2**21
 LEADER_HASH_BITS = 36
 # Members further than this from the leader are compared with everyone, so the bound loses nothing.
 HOPS_FROM_LEADER = 3
+# A core is named after a bucket, and those are negative.
+NO_CORE = 0
 
 
 def jaccard_join(
@@ -49,8 +53,8 @@ def jaccard_join(
 ) -> DataFrame:
     """Per row: its id, ``n_shingles``, and ``component_id``, the lowest id that links lead to.
 
-    ``count_links`` adds ``n_links``, the other rows linked directly. That takes every comparison
-    inside a group of near copies, whose cost then grows with the square of its size.
+    ``count_links`` adds ``n_links``, the other rows linked directly. The core of a group of near
+    copies is counted without comparing its pairs; the rest costs its size times the group's.
 
     A row without an id or without words links with nothing. A repeated row is a copy like any other
     and gets its own result row. Other columns are ignored.
@@ -72,8 +76,11 @@ def jaccard_join(
         return similar_sets(_as_sets(stored), _as_sets(walkers), similarity.threshold)
 
     placed = links.place(sets).withColumn("settled", F.lit(False))
-    if count_links or (crowded := linker.crowded_buckets(placed)).isEmpty():
+    if (crowded := linker.crowded_buckets(placed)).isEmpty():
         found = linker.find_links(placed, compare)
+    elif count_links:
+        cores = _cores(placed.join(crowded, "bucket"), linker, similarity.threshold)
+        found = _counted_links(placed, cores, linker, compare)
     else:
         followers = linker.lookup(_followers(placed.join(crowded, "bucket"), compare))
         placed = placed.join(followers, ["bucket", "member"], "left")
@@ -180,5 +187,53 @@ def _followers(crowd: DataFrame, compare: links.Comparison) -> DataFrame:
     return map_groups(in_blocks, ["bucket", "block"], follow, result.schema)
 
 
+def _cores(crowd: DataFrame, linker: links.Linker, threshold: Fraction) -> DataFrame:
+    """``(member, copies, core)`` for groups in which every pair is certain to link.
+
+    The centre of a bucket has the c shingles that most of one block have. Two sets that together
+    lack m of them and have e others share at least c - m out of at most c + e. So they link if
+    m + threshold * e <= (1 - threshold) * c, and a member of the core uses half of that at most.
+    """
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        ranks, counts = np.unique(np.concatenate(list_parts(block["ranks"])), return_counts=True)
+        centre = pa.array([ranks[2 * counts > len(block)]], pa.list_(pa.int64()))
+        return block.select(["bucket"])[:1].append_column("centre", centre)
+
+    one_block = crowd.where(links.block_among("blocks") == 0).select("bucket", "ranks")
+    centres = map_groups(one_block, ["bucket"], centre_of, "bucket long, centre array<long>")
+    n_centre, overlap = F.size("centre").cast("long"), F.size(F.array_intersect("ranks", "centre"))
+    part, whole = threshold.as_integer_ratio()
+    deviation = whole * (n_centre - overlap) + part * (F.col("size") - overlap)
+    return linker.lookup(
+        crowd.join(linker.lookup(centres), "bucket")
+        .where(2 * deviation <= (whole - part) * n_centre)
+        .groupBy("member", "copies")
+        .agg(F.max(F.struct("blocks", "bucket"))["bucket"].alias("core"))
+    )
+
+
+def _counted_links(
+    placed: DataFrame, cores: DataFrame, linker: links.Linker, compare: links.Comparison
+) -> DataFrame:
+    """All links: those inside a core from its size, and the others from comparing."""
+
+    def compare_across_cores(stored: pa.Table, walkers: pa.Table) -> np.ndarray:
+        one, other = stored["core"].to_numpy()[:, None], walkers["core"].to_numpy()
+        return compare(stored, walkers) & ((one != other) | (one == NO_CORE))
+
+    totals = cores.groupBy("core").agg(F.min("member"), F.sum("copies"))
+    known = cores.join(linker.lookup(totals.toDF("core", "lowest", "total")), "core").select(
+        "member", "lowest", F.col("total") - F.col("copies")
+    )
+    placed = placed.join(cores.drop("copies"), "member", "left")
+    main = placed.where(F.isnotnull("core")).groupBy("bucket").agg(F.mode("core").alias("main"))
+    settled = F.coalesce(F.col("core") == F.col("main"), F.lit(False))
+    placed = placed.join(linker.lookup(main), "bucket", "left").withColumns(
+        {"core": F.coalesce("core", F.lit(NO_CORE)), "settled": settled}
+    )
+    return linker.find_links(placed.drop("main"), compare_across_cores).union(known)
+
+
 def _as_sets(members: pa.Table) -> Sets:
     return Sets(list_parts(members["ranks"]), members["size"].to_numpy())

@@ -39,7 +39,7 @@ def quality_classifier(documents: DataFrame, labels: DataFrame) -> QualityClassi
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: four fifths of their 5-word shingles in common."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    return jaccard_join(read_table(spark, data_dir, "documents"), count_links=True)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,7 @@ def test_sets_with_the_same_start_share_an_edge():
 
 def test_sample_documents_match_sql(spark, medium_dir):
     result = queries.ngram_jaccard_join(spark, medium_dir)
+    assert "n_links" in result.columns
     assert_matches_sql(result, NGRAM_JACCARD_JOIN_SQL, medium_dir)
 
 
@@ -100,6 +101,17 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert max(unsettled, default=0) <= 32
 
 
+def test_the_links_of_a_core_are_counted_without_comparing_its_pairs(spark, monkeypatch):
+    base = prose(1, 200)
+    unsettled = watch_unsettled(monkeypatch)
+    core = [edited(base, seed, 1) for seed in range(300)]
+    fringe = [edited(base, seed, 3 + seed % 4) for seed in range(300, 320)]
+    texts = [*core, *fringe, *core[:5], *fringe[:5]]
+    result = jaccard_join(numbered(spark, texts), count_links=True, block_members=32)
+    assert tuples(result) == by_all_pairs(texts)
+    assert max(unsettled) <= len(fringe)
+
+
 def test_other_settings_on_texts_that_overlap_by_chance(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     texts = [prose(seed, 3 + seed % 25, vocabulary=5) for seed in range(150)]
