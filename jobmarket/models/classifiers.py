@@ -1,5 +1,8 @@
 """Learning a vacancy's category and standard position, and a skill's type."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,8 @@ from jobmarket.curation.skills import TECHNICAL, classify
 from jobmarket.functions import fields
 from jobmarket.models import features
 from jobmarket.operators.joins import broadcast_if_small
-from jobmarket.operators.partitions import spread
+from jobmarket.operators.ordering import number_rows
+from jobmarket.operators.partitions import width_for
 from jobmarket.operators.ranking import commonest
 from jobmarket.sources.storage import checkpoint
 
@@ -15,12 +19,17 @@ from jobmarket.sources.storage import checkpoint
 OWN_SHARE = 0.8
 # Scores are whole millionths, so that the order in which they are added cannot decide a tie.
 SCORE_UNIT = 1e-6
+ROWS_PER_BLOCK = 100_000
+# Within a block, about this many pairs of a row and a label are scored at a time.
+SCORES_AT_ONCE = 2**13
 
 
 def predict_categories(vacancies: DataFrame, test_every: int = 5) -> DataFrame:
     """``(h_id, split, category, predicted_category)``, learned from title and skills alone."""
     split = features.split(F.col("category").isNotNull(), "h_id", test_every)
-    rows = features.with_job_terms(vacancies.withColumn("split", split))
+    rows = features.with_job_terms(vacancies.withColumn("split", split)).select(
+        "h_id", "split", "category", "terms"
+    )
     return predict_labels(rows, "category", "predicted_category").select(
         "h_id", "split", "category", "predicted_category"
     )
@@ -70,6 +79,9 @@ def predict_labels(
     number of labels and terms. A term counts only for the labels that it was seen with. Of the
     labels that share no term with a row, only the commonest can win. Without ``guess``, a row that
     would get it merely for that gets null.
+
+    Rows are scored in blocks. A term's evidence travels once to each block that has the term, and
+    the sums per row and label never leave their task.
     """
     rows = rows.withColumn("terms", F.sort_array(F.array_distinct("terms")))
     examples = features.training_rows(rows).select(F.col(label).alias(into), "terms")
@@ -82,40 +94,87 @@ def predict_labels(
     if not n_terms:
         return rows.withColumn(into, default)
 
-    # Rows with the same terms are scored once.
-    rows = rows.withColumn("bag", F.unhex(F.md5(F.to_json("terms"))))
-    bags = spread(rows.select("bag", "terms").distinct(), "bag")
-    best = (
-        bags.select("bag", F.explode("terms").alias("term"))
-        .join(broadcast_if_small(_evidence(examples, labels, into, n_terms)), "term")
-        .groupBy("bag", into, "prior")
-        .agg((F.col("prior") + F.sum("evidence")).alias("score"))
-        .where(F.col("score") > _score(F.lit(n_default)))
-        .groupBy("bag")
-        .agg(commonest(into, "score").alias(into))
+    numbered = broadcast_if_small(number_rows(labels, [into], "label_id"))
+    n_blocks = width_for(rows.sparkSession, rows.count(), ROWS_PER_BLOCK)
+    block = F.pmod(F.xxhash64(*rows.columns), n_blocks)
+    blocks = rows.withColumn("block", block).repartition(n_blocks, "block")
+    needed = (
+        blocks.select(F.col("block").alias("needed_in"), F.explode_outer("terms").alias("term"))
+        .distinct()
+        .join(_evidence(examples, numbered, into, n_terms).hint("merge"), "term")
+        .repartition(n_blocks, "needed_in")
+    )
+    named = _with_best_labels(blocks, needed).join(
+        numbered.select("label_id", into), "label_id", "left"
     )
-    predicted = rows.join(broadcast_if_small(best), "bag", "left").drop("bag")
-    return predicted.withColumn(into, F.coalesce(into, default))
+    likeliest = F.when(F.col("score") > _score(F.lit(n_default)), F.col(into)).otherwise(default)
+    return named.select(*rows.columns, likeliest.alias(into))
 
 
 def _evidence(examples: DataFrame, labels: DataFrame, label: str, n_terms: int) -> DataFrame:
-    """Per term and label: the label's ``prior``, and the ``evidence`` that the term adds."""
-    together = checkpoint(
-        examples.select(label, F.explode("terms").alias("term")).groupBy("term", label).count()
+    """Per term, three arrays: its ``label_ids``, their ``priors``, and the ``evidence`` it adds."""
+    together = examples.select(label, F.explode("terms").alias("term")).groupBy("term", label)
+    seen_with = F.struct(
+        "label_id",
+        _score(F.col("n")).cast("int").alias("prior"),
+        (F.col("count") / F.col("n_terms")).alias("share"),
     )
-    overall = together.groupBy("term").agg((F.sum("count") / n_terms).alias("overall"))
-    lift = F.col("count") / F.col("n_terms") / F.col("overall")
+
+    def evidence(seen: Column) -> Column:
+        lift = seen["share"] / F.col("overall")
+        return _score(1 + lift * OWN_SHARE / (1 - OWN_SHARE)).cast("int")
+
     return (
-        together.join(overall, "term")
+        together.count()
         .join(labels, label)
+        .groupBy("term")
+        .agg(F.collect_list(seen_with).alias("seen"), (F.sum("count") / n_terms).alias("overall"))
         .select(
             "term",
-            label,
-            _score(F.col("n")).alias("prior"),
-            _score(1 + lift * OWN_SHARE / (1 - OWN_SHARE)).alias("evidence"),
+            F.col("seen.label_id").alias("label_ids"),
+            F.col("seen.prior").alias("priors"),
+            F.transform("seen", evidence).alias("evidence"),
         )
     )
 
 
+def _with_best_labels(blocks: DataFrame, needed: DataFrame) -> DataFrame:
+    """Add each row's best ``score`` and its lowest ``label_id``; both 0 without a known term."""
+
+    def score_block(rows: pa.Table, known: pa.Table) -> pa.Table:
+        label_ids, priors, evidence = (
+            pc.list_flatten(known[name]).to_numpy() for name in ("label_ids", "priors", "evidence")
+        )
+        # Unknown terms point to an extra entry at the end, which has no labels.
+        widths = np.append(pc.list_value_length(known["label_ids"]).to_numpy(), 0)
+        ends, n_ids = np.cumsum(widths), label_ids.max(initial=0) + 1
+        places = pc.index_in(pc.list_flatten(rows["terms"]), known["term"].combine_chunks())
+        terms = places.fill_null(known.num_rows).to_numpy()
+        owners = np.repeat(
+            np.arange(rows.num_rows), pc.list_value_length(rows["terms"]).fill_null(0).to_numpy()
+        )
+        best_ids, best_scores = np.zeros((2, rows.num_rows), np.int64)
+        step = max(SCORES_AT_ONCE // widths.max(initial=1), 1)
+        for first in range(0, rows.num_rows, step):
+            some = slice(*np.searchsorted(owners, [first, first + step]))
+            width = widths[terms[some]]
+            entries = np.repeat(ends[terms[some]] - width.cumsum(), width) + np.arange(width.sum())
+            pairs = np.repeat(owners[some], width) * n_ids + label_ids[entries]
+            order = np.argsort(pairs)
+            pairs, entries = pairs[order], entries[order]
+            starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+            scores = np.add.reduceat(evidence[entries], starts, dtype=np.int64)
+            scores += priors[entries[starts]]
+            row, label_id = np.divmod(pairs[starts], n_ids)
+            np.maximum.at(best_scores, row, scores)
+            is_best = scores == best_scores[row]
+            scored, lowest = np.unique(row[is_best], return_index=True)
+            best_ids[scored] = label_id[is_best][lowest]
+        return rows.append_column("label_id", [best_ids]).append_column("score", [best_scores])
+
+    paired = blocks.groupBy("block").cogroup(needed.groupBy("needed_in"))
+    return paired.applyInArrow(score_block, f"{blocks.schema.toDDL()}, label_id LONG, score LONG")
+
+
 def _score(odds: Column) -> Column:
     return F.floor(F.log(odds) / SCORE_UNIT)

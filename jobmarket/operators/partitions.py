@@ -1,6 +1,8 @@
 """Choosing the number of tasks where the size of the input is a poor guide."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TASKS_PER_GROUP = 1000
@@ -20,6 +22,11 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *key)
 
 
+def width_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Enough tasks for every core to have one, and for none to get many more than its share."""
+    return max(math.ceil(n_rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def width_of(stored: DataFrame) -> int:
     """The most tasks worth starting for anything that is smaller than this checkpoint."""
     return max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism)
