@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TASKS_PER_GROUP = 1000
+NARROW_ROWS_PER_TASK = 500_000
 
 
 def task_group() -> Column:
@@ -22,6 +23,17 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *key)
 
 
+def side_by_side(key: str, *tables: DataFrame) -> list[DataFrame]:
+    """Shuffle narrow tables alike, so that joins and groups by the key stay in tasks of one size.
+
+    A row of ids takes a few bytes in a file and about a hundred in a sort or hash table, so the
+    tasks are sized by rows and not, as Spark would, by bytes. The tables must be cheap to count.
+    """
+    n_rows = max(table.count() for table in tables)
+    width = width_for(tables[0].sparkSession, n_rows, NARROW_ROWS_PER_TASK)
+    return [table.repartition(width, key) for table in tables]
+
+
 def width_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
     """Enough tasks for every core to have one, and for none to get many more than its share."""
     return max(math.ceil(n_rows / rows_per_task), spark.sparkContext.defaultParallelism)

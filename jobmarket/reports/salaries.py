@@ -11,6 +11,7 @@ from jobmarket.functions.ratios import mean, percentage
 from jobmarket.operators.as_of import join_as_of
 from jobmarket.operators.median import medians
 from jobmarket.operators.ordering import number_rows
+from jobmarket.operators.partitions import side_by_side
 
 
 def disclosed(curated: DataFrame) -> DataFrame:
@@ -65,8 +66,9 @@ def by_skill(
     """Each skill's exact median minimum in dollars, and its ratio to that of the whole market."""
     pay = vacancies.select("h_id", policy.to_usd("min_salary").alias("usd"))
     market_median = medians(pay, "usd").select("median").scalar()
+    links, pay = side_by_side("h_id", links, pay)
     return (
-        medians(links.join(pay, "h_id").distinct(), "usd", by=["skill_id"])
+        medians(links.join(pay.hint("merge"), "h_id").distinct(), "usd", by=["skill_id"])
         .where(F.col("n_values") > 0)
         .join(skills, F.col("skill_id") == F.col("id"))
         .select(
