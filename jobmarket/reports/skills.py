@@ -9,6 +9,7 @@ from jobmarket.curation import skills as curation
 from jobmarket.functions.dates import month_start
 from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.pairs import frequent_pairs
+from jobmarket.operators.partitions import side_by_side
 from jobmarket.operators.ranking import top_per_key, top_rows
 from jobmarket.sources.storage import checkpoint
 
@@ -89,8 +90,10 @@ def monthly_trend(vacancies: DataFrame, skills: DataFrame, links: DataFrame) ->
     month_before = F.when(follows_on, F.lag("n").over(by_month)).otherwise(0)
     # One row per calendar month, however many vacancies there are.
     month_sizes = F.broadcast(dated.groupBy("month").count())
+    links, dated = side_by_side("h_id", links, dated)
+    dated_links = links.join(dated.hint("merge"), "h_id")
     return (
-        curation.redirect_links(links.join(dated, "h_id"), curation.canonical_ids(skills))
+        curation.redirect_links(dated_links, curation.canonical_ids(skills))
         .groupBy(F.col("skill_id").alias("id"), "month")
         .agg(F.count("*").alias("n"))
         .withColumn("change", F.col("n") - month_before)

@@ -50,3 +50,10 @@ def test_links_meet_salaries_in_tasks_of_one_size(stored, n_tasks, monkeypatch):
     pay = salaries.by_skill(stored.vacancies, stored.skills, stored.vacancy_skill)
     assert found == {n_tasks}
     assert tuples(pay, "n_disclosed", "median_min_usd") == [(50 * n_tasks, 500)] * 2
+
+
+def test_links_meet_months_in_tasks_of_one_size(stored, n_tasks, monkeypatch):
+    monkeypatch.setattr(partitions, "NARROW_ROWS_PER_TASK", 100, raising=False)
+    trend = skills.monthly_trend(stored.vacancies, stored.skills, stored.vacancy_skill)
+    assert widths(trend, "h_id") == {n_tasks}
+    assert tuples(trend, "n", "share") == [(50 * n_tasks, 1)] * 2
