@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.operators.joins import broadcast_if_small
-from jobmarket.operators.partitions import spread
+from jobmarket.operators.partitions import spread, width_for
 from jobmarket.operators.ranking import top_per_key
-from jobmarket.sources.storage import checkpoint, counted_checkpoint
+from jobmarket.sources.storage import checkpoint
 
 MAX_SHORT_BASKET = 200
+PAIRS_PER_TASK = 2_000_000
 
 
 def frequent_pairs(
@@ -23,13 +24,16 @@ def frequent_pairs(
     counted on the map side, at a bounded cost per row. A long basket is not expanded, since that
     costs the square of its length: it is searched for the candidate pairs instead.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sizes, n_baskets = counted_checkpoint(sizes)
-    long_baskets = broadcast_if_small(sizes.where(F.col("size") > max_short_basket))
+    sizes = checkpoint(contents.groupBy("basket").agg(F.count("*").alias("size")))
+    size = F.col("size")
+    items_and_pairs = F.when(size <= max_short_basket, size * (size + 1) / 2)
+    n_baskets, work = sizes.agg(F.count("*"), F.sum(items_and_pairs)).first()
+    width = width_for(contents.sparkSession, work or 0, PAIRS_PER_TASK)
+    long_baskets = broadcast_if_small(sizes.where(size > max_short_basket))
     common = contents.groupBy("item").count().where(F.col("count") >= min_count).select("item")
     contents = contents.join(broadcast_if_small(common), "item", "semi")
 
-    counts = _count_in_short_baskets(contents.join(long_baskets, "basket", "anti"))
+    counts = _count_in_short_baskets(contents.join(long_baskets, "basket", "anti"), width)
     if not long_baskets.isEmpty():
         long_contents = checkpoint(contents.join(long_baskets, "basket"))
         proposed = _propose_from_long_baskets(long_contents, min_count, max_short_basket)
@@ -69,8 +73,10 @@ def plan_probes(
     return spread(asking, *block).join(holding.hint("merge"), block).drop(*block)
 
 
-def _count_in_short_baskets(contents: DataFrame) -> DataFrame:
-    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _count_in_short_baskets(contents: DataFrame, width: int) -> DataFrame:
+    """A task holds every pair that it meets, so ``width`` must follow the pairs, not the items."""
+    by_basket = contents.repartition(width, "basket").groupBy("basket")
+    baskets = by_basket.agg(F.sort_array(F.collect_list("item")).alias("items"))
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))
     return (
         baskets.select("items", F.posexplode("items").alias("place", "item_a"))

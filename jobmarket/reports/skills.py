@@ -113,7 +113,8 @@ def asked_together(
     vacancies: DataFrame, skills: DataFrame, links: DataFrame, min_vacancies: int = 5
 ) -> DataFrame:
     """Pairs of skills that share ``min_vacancies`` or more, and their lift over chance."""
-    sound = checkpoint(curation.links_of(curation.links_to(links, skills), vacancies).distinct())
+    links, ids = side_by_side("h_id", curation.links_to(links, skills), vacancies.select("h_id"))
+    sound = checkpoint(curation.links_of(links, ids.hint("merge")).distinct())
     pairs = frequent_pairs(sound.select("h_id", "skill_id").toDF("basket", "item"), min_vacancies)
     in_use = checkpoint(curation.linked_skills(skills, sound))
     for side in "ab":

@@ -57,3 +57,18 @@ def test_links_meet_months_in_tasks_of_one_size(stored, n_tasks, monkeypatch):
     trend = skills.monthly_trend(stored.vacancies, stored.skills, stored.vacancy_skill)
     assert widths(trend, "h_id") == {n_tasks}
     assert tuples(trend, "n", "share") == [(50 * n_tasks, 1)] * 2
+
+
+def test_links_are_checked_and_paired_in_tasks_of_one_size(stored, n_tasks, monkeypatch):
+    monkeypatch.setattr(partitions, "NARROW_ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 75, raising=False)
+    found = []
+
+    def watched_pairs(contents, min_count):
+        found.append(contents.rdd.getNumPartitions())
+        return pairs.frequent_pairs(contents, min_count)
+
+    monkeypatch.setattr(skills, "frequent_pairs", watched_pairs)
+    together = skills.asked_together(stored.vacancies, stored.skills, stored.vacancy_skill)
+    assert found == [n_tasks] and widths(together, "basket") == {2 * n_tasks}
+    assert tuples(together, "skill_a", "skill_b", "n_both") == [("go", "sql", 50 * n_tasks)]
