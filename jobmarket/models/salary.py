@@ -3,7 +3,7 @@
 import logging
 import math
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ log = logging.getLogger(__name__)
 PRIOR_VACANCIES = 4
 # A salary that is off by a factor of three counts half, and one in the wrong unit next to nothing.
 OUTLIER_SCALE = math.log(3)
-# Terms are hashed to weights. With more terms than this bound suits, they share weights more often.
-WEIGHTS_PER_TERM, MAX_WEIGHTS = 8, 2**22
+# Common terms are hashed into one vector of weights, which the driver receives at every step of a
+# fit. The terms that it has no room for each get a row in a table, which stays on the executors.
+WEIGHTS_PER_TERM, MAX_WEIGHTS = 8, 2**15
 EXAMPLES_PER_TASK = 500_000
 SETTLED = 0.02
 MAX_FITS, MAX_ITERATIONS = 10, 1000
@@ -53,20 +54,67 @@ def estimate_minimums(
     n_terms = examples.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()[0]
     n_weights = min(2 ** (WEIGHTS_PER_TERM * n_terms + 1024).bit_length(), MAX_WEIGHTS)
     hashing = HashingTF(numFeatures=n_weights, binary=True, inputCol="terms", outputCol="features")
-    spread_out = examples.repartition(n_train // EXAMPLES_PER_TASK + 1)
-    model = _fit_robustly(checkpoint(hashing.transform(spread_out).drop("terms")), median)
-    finite = F.greatest(F.lit(-LOG_RANGE), F.least("prediction", F.lit(LOG_RANGE)))
-    estimated = model.transform(hashing.transform(rows))
+    common = _common_terms(examples, MAX_WEIGHTS // WEIGHTS_PER_TERM)
+
+    def encode(some: DataFrame) -> DataFrame:
+        return hashing.transform(_set_rare_apart(some, common) if common else some).drop("terms")
+
+    spread_out = checkpoint(encode(examples.repartition(n_train // EXAMPLES_PER_TASK + 1)))
+    model, effects = _fit_robustly(spread_out, median)
+    estimated, logarithm = model.transform(encode(rows)), F.col("prediction")
+    if effects is not None:
+        numbered = checkpoint(estimated.select(*shown, "prediction", "row", "rare"))
+        estimated, logarithm = _with_sum(numbered, effects, "effect"), logarithm + F.col("effect")
+    finite = F.greatest(F.lit(-LOG_RANGE), F.least(logarithm, F.lit(LOG_RANGE)))
     return estimated.select(*shown, F.exp(finite).alias("estimated_usd"))
 
 
-def _fit_robustly(examples: DataFrame, median: float) -> LinearRegressionModel:
-    """Minimize the Cauchy loss: fit again and again, weighing rows by their last residuals."""
+def _common_terms(examples: DataFrame, room: int) -> list[str] | None:
+    """As many of the commonest terms as there is room for, or None if there is room for all."""
+    counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
+    leaders = [row.term for row in counts.orderBy(F.desc("count"), "term").take(room + 1)]
+    return leaders[:room] if len(leaders) > room else None
+
+
+def _set_rare_apart(rows: DataFrame, common: list[str]) -> DataFrame:
+    """Move all other ``terms`` to ``rare``, as hashes. A checkpoint must then fix ``row``."""
+    others = StopWordsRemover(
+        inputCol="terms", outputCol="rare", stopWords=common, caseSensitive=True
+    )
+    return others.transform(rows).withColumns(
+        {
+            "terms": F.array_except("terms", "rare"),
+            "rare": F.array_distinct(F.transform("rare", lambda term: F.xxhash64(term))),
+            "row": F.monotonically_increasing_id(),
+        }
+    )
+
+
+def _with_sum(rows: DataFrame, by_term: DataFrame, value: str) -> DataFrame:
+    """Add the sum of a column of ``by_term`` over each row's rare terms."""
+    sums = (
+        rows.select("row", F.explode("rare").alias("term"))
+        .join(by_term.select("term", value).hint("merge"), "term")
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.sum(value).alias(value))
+    )
+    return rows.join(sums.hint("merge"), "row", "left").fillna(0.0, [value])
+
+
+def _fit_robustly(
+    examples: DataFrame, median: float
+) -> tuple[LinearRegressionModel, DataFrame | None]:
+    """Minimize the Cauchy loss: fit again and again, weighing rows by their last residuals.
+
+    Common and rare terms take turns, each explaining what the others leave. Returns the model of
+    the former, and ``(term, effect)`` of the latter if there are any.
+    """
 
     def weight(estimate: Column) -> Column:
         return 1 / (1 + ((F.col("label") - estimate) / OUTLIER_SCALE) ** 2)
 
-    weighted = examples.withColumn("weight", weight(F.lit(median)))
+    weighted, effects, move = examples.withColumn("weight", weight(F.lit(median))), None, 0.0
     for _ in range(MAX_FITS):
         model = LinearRegression(
             weightCol="weight",
@@ -77,12 +125,53 @@ def _fit_robustly(examples: DataFrame, median: float) -> LinearRegressionModel:
             maxIter=MAX_ITERATIONS,
         ).fit(weighted)
         fitted, new_weight = model.transform(weighted), weight(F.col("prediction"))
+        if "rare" in examples.columns:
+            fitted, effects, move = _improve_rare(fitted, effects)
         shift = fitted.agg(F.avg(F.abs(new_weight - F.col("weight")))).first()[0]
-        if shift < SETTLED and model.summary.totalIterations < MAX_ITERATIONS:
-            return model
-        weighted = checkpoint(fitted.withColumn("weight", new_weight).drop("prediction"))
+        if max(shift, move) < SETTLED and model.summary.totalIterations < MAX_ITERATIONS:
+            return model, effects
+        weighted = fitted.withColumn("weight", new_weight).drop("prediction")
+        if effects is None:
+            weighted = checkpoint(weighted)
     log.warning("The salary model had not converged after %d fits", MAX_FITS)
-    return model
+    return model, effects
+
+
+def _improve_rare(
+    fitted: DataFrame, effects: DataFrame | None
+) -> tuple[DataFrame, DataFrame, float]:
+    """Move each rare term towards its own best effect, all as far as lowers the loss most.
+
+    Returns the rows with that move taken out of their labels, the new effects, and the root mean
+    square of the move.
+    """
+    pull = F.col("weight") * (F.col("label") - F.col("prediction"))
+    mentions = fitted.select(
+        F.explode("rare").alias("term"), "weight", pull.alias("pull"), F.lit(0.0).alias("effect")
+    )
+    if effects is not None:
+        mentions = mentions.unionByName(effects, allowMissingColumns=True)
+    slope = F.sum("pull") - PRIOR_VACANCIES * F.sum("effect")
+    steps = checkpoint(
+        mentions.groupBy("term").agg(
+            F.sum("effect").alias("effect"),
+            slope.alias("slope"),
+            (slope / (F.sum("weight") + PRIOR_VACANCIES)).alias("step"),
+        )
+    )
+    # Every partition sends a gradient in the next fit, so the join must not add to their number.
+    moved = checkpoint(
+        _with_sum(fitted, steps, "step").repartition(fitted.rdd.getNumPartitions(), F.hash("row"))
+    )
+    step, move = F.col("step"), F.col("step") ** 2 * F.col("weight")
+    gain, squares = steps.agg(F.sum(step * F.col("slope")), F.sum(step**2)).first()
+    squared_moves, total = moved.agg(F.sum(move), F.sum("weight")).first()
+    length = gain / (squared_moves + PRIOR_VACANCIES * squares) if squares else 0.0
+    return (
+        moved.withColumn("label", F.col("label") - length * step).drop("step"),
+        steps.select("term", (F.col("effect") + length * step).alias("effect")),
+        length * math.sqrt(squared_moves / total),
+    )
 
 
 def _penalty(weighted: DataFrame) -> float:

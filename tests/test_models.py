@@ -135,6 +135,30 @@ def test_a_well_paid_minority_is_not_taken_for_a_mistake(spark):
     assert estimates == pytest.approx(posted, rel=0.15)
 
 
+def test_rare_terms_move_the_estimate_without_passing_through_the_driver(spark, monkeypatch):
+    fit, widths = salary.LinearRegression.fit, []
+
+    def watched_fit(regression, examples):
+        model = fit(regression, examples)
+        widths.append(model.numFeatures)
+        return model
+
+    monkeypatch.setattr(salary.LinearRegression, "fit", watched_fit)
+    commoner = ";".join(f"skill {number}" for number in range(9000))
+    jobs = [(500, "Plain", commoner)] * 9 + [(500, "Plain", None)] * 60
+    jobs += [(800, "Rich", None), (320, "Poor", None)] * 8
+    rows = [
+        vacancy(h_id, (usd, None, "USD"), company=company, skills=skills)
+        for h_id, (usd, company, skills) in zip(TRAIN_IDS, jobs)
+    ]
+    rows += [vacancy(1001, company=company) for company in ("Poor", "Unseen", "Rich", "Rich")]
+    estimated = salary.estimate_minimums(frame(spark, VACANCIES, rows)).where("h_id > 1000")
+    # Eight vacancies against a prior of four keep two thirds of a company's effect.
+    expected = [500 * (usd / 500) ** (2 / 3) for usd in (320, 500, 800, 800)]
+    assert [usd for (usd,) in tuples(estimated, "estimated_usd")] == pytest.approx(expected, 0.03)
+    assert max(widths) <= 2**15
+
+
 @pytest.mark.parametrize("amounts", [[], [0], [700], [700, 700], [1, 10**15]])
 def test_estimates_are_positive_as_soon_as_one_row_trains(spark, amounts):
     rows = [vacancy(h_id, (usd, None, "USD")) for h_id, usd in enumerate(amounts, 1)]
