@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import math
 import posixpath
 import re
 import uuid
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.functions.dates import month_number
 from jobmarket.operators.joins import broadcast_if_small
-from jobmarket.schemas import TABLES, VACANCIES, WAREHOUSE_TABLES, Table
+from jobmarket.schemas import TABLES, VACANCIES, VACANCY_SKILL, WAREHOUSE_TABLES, Table
 from jobmarket.session import run_together
 from jobmarket.sources import storage
 from jobmarket.sources.changes import Change, Journal
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 
 BUCKET_COLUMN = "h_id"
 CORES_PER_BUCKET = 4
+# Rows times columns that one task is to sort or join. A bucket is read by one task.
+VALUES_PER_TASK = 3_000_000
 # The folders of the vacancies: 202509 for September 2025, and 0 for the undated ones.
 MONTH = "publish_month"
 # Rows that differ in this optional column are written to different files, and equal ones to one.
@@ -46,8 +49,9 @@ class Warehouse:
 
     Vacancies are filed by month of publication. They and their links are also hashed into
     ``buckets`` and sorted by ``h_id``, so loads and views join the two largest tables without
-    shuffling them. The number is fixed when the warehouse is created, by default at one for every
-    four cores, and is remembered at its location.
+    shuffling them. The number is fixed when the warehouse is created and is remembered at its
+    location. By default it follows the size of the tables that ``fill`` starts the warehouse with,
+    and is at least one for every four cores.
 
     ``database`` is their name in the catalog and defaults to one made from the location.
     """
@@ -69,6 +73,7 @@ class Warehouse:
             raise ValueError(f"{location} was created with {stored_buckets} buckets, not {buckets}")
         by_cores = max(spark.sparkContext.defaultParallelism // CORES_PER_BUCKET, 2)
         self.buckets = stored_buckets or buckets or by_cores
+        self._buckets_chosen = buckets is not None
         self.quarantine_dir = f"{self.location}/quarantine"
         self.tables = Tables(self.read)
         self.journal = Journal(spark, self.location)
@@ -100,6 +105,10 @@ class Warehouse:
 
     def fill(self, source: Tables, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
         """Create the tables and copy the source's rows into those that have none yet."""
+        if not self._buckets_chosen:
+            needed = (_tasks_for(source.read(table)) for table in tables if _has_buckets(table))
+            stored_buckets = storage.read_mark(self.spark, self.location, "buckets")
+            self.buckets = stored_buckets or max([self.buckets, *needed])
         self.create(tables)
         empty = (table for table in tables if not self.files(table))
         self.change({table.name: Edit(source.read(table)) for table in empty})
@@ -188,6 +197,9 @@ class Warehouse:
         if FILE_NUMBER in rows.columns:
             keys.append(FILE_NUMBER)
             rows = rows.repartition(FILE_NUMBER)
+        elif table is VACANCY_SKILL and self.buckets > self.spark.sparkContext.defaultParallelism:
+            # Links take so few bytes that rebalancing would give one task many buckets to sort.
+            rows = rows.repartition(self.buckets, BUCKET_COLUMN)
         elif _has_buckets(table):
             rows = rows.hint("rebalance", *keys)
         rows, row_count = counted(
@@ -198,7 +210,8 @@ class Warehouse:
 
         folder = posixpath.basename(self._folder(table))
         pattern = "*/" * len(keys) + "*.parquet"
-        for file in storage.file_sizes(self.spark, self.journal.path(staging), pattern):
+        files = list(storage.file_sizes(self.spark, self.journal.path(staging), pattern))
+        for file in files:
             month, bucket, *_ = file.split("/")
             # Spark takes a file's bucket from the end of its name.
             name = f"part-{uuid.uuid4()}_{int(bucket.removeprefix('bucket=')):05}.parquet"
@@ -231,6 +244,10 @@ def home_of(file: str) -> tuple[str, ...]:
     return posixpath.dirname(file), *re.findall(r"_(\d+)\.parquet$", file)
 
 
+def _tasks_for(rows: DataFrame) -> int:
+    return max(math.ceil(rows.count() * len(rows.columns) / VALUES_PER_TASK), 1)
+
+
 def _has_buckets(table: Table) -> bool:
     return BUCKET_COLUMN in table.columns
 

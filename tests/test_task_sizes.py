@@ -38,6 +38,27 @@ def widths(rows, key: str) -> set[int]:
     return set(map(int, re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\)", plan_of(rows))))
 
 
+@pytest.mark.parametrize(("table", "values"), [(VACANCIES, 600), (VACANCY_SKILL, 200)])
+def test_a_new_warehouse_has_buckets_for_its_rows(
+    spark, stored, n_tasks, monkeypatch, table, values
+):
+    monkeypatch.setattr(warehouse, "VALUES_PER_TASK", values, raising=False)
+    filled = queries.trial_warehouse(spark, stored, table)
+    assert warehouse.Warehouse(spark, filled.location).buckets == n_tasks
+    by_vacancy = filled.read(table).groupBy("h_id").count()
+    assert by_vacancy.select(F.spark_partition_id()).distinct().count() == n_tasks
+    assert tuples(filled.read(table)) == tuples(stored.read(table))
+
+
+def test_buckets_that_were_chosen_or_are_in_use_stay(spark, stored, monkeypatch, tmp_path):
+    monkeypatch.setattr(warehouse, "VALUES_PER_TASK", 200)
+    chosen = warehouse.Warehouse(spark, str(tmp_path), buckets=3)
+    chosen.fill(stored, [VACANCIES])
+    reopened = warehouse.Warehouse(spark, str(tmp_path))
+    reopened.fill(stored, [VACANCY_SKILL])
+    assert (chosen.buckets, reopened.buckets) == (3, 3)
+
+
 def test_links_meet_salaries_in_tasks_of_one_size(stored, n_tasks, monkeypatch):
     monkeypatch.setattr(partitions, "NARROW_ROWS_PER_TASK", 100, raising=False)
     medians, found = salaries.medians, set()
