@@ -69,10 +69,12 @@ def count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows are shuffled first: counting them in the scan would hold nearly all in its memory."""
     is_after = F.col("is_after")
     return (
         before.withColumn("is_after", F.lit(False))
         .unionByName(after.withColumn("is_after", F.lit(True)))
+        .repartition(*before.columns)
         .groupBy(before.columns)
         .agg(F.count_if(~is_after).alias("rows_before"), F.count_if(is_after).alias("rows_after"))
     )

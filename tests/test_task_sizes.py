@@ -59,6 +59,14 @@ def test_buckets_that_were_chosen_or_are_in_use_stay(spark, stored, monkeypatch,
     assert (chosen.buckets, reopened.buckets) == (3, 3)
 
 
+def test_differences_are_counted_only_after_the_shuffle(stored):
+    links = stored.vacancy_skill
+    differences = corrections.count_differences(links, links.where("h_id > 0"))
+    _, scan_side = plan_of(differences).split("Exchange")
+    assert "Aggregate" not in scan_side
+    assert tuples(differences) == [(0, 1, 1, 0), (0, 2, 1, 0)]
+
+
 def test_links_meet_salaries_in_tasks_of_one_size(stored, n_tasks, monkeypatch):
     monkeypatch.setattr(partitions, "NARROW_ROWS_PER_TASK", 100, raising=False)
     medians, found = salaries.medians, set()
