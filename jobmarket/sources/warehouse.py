@@ -6,10 +6,11 @@ import math
 import posixpath
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -196,7 +197,8 @@ class Warehouse:
         rows, keys = edit.rows.withColumns(homes), list(homes)
         if FILE_NUMBER in rows.columns:
             keys.append(FILE_NUMBER)
-            rows = rows.repartition(FILE_NUMBER)
+            n_tasks = _tasks_for(rows.select(table.columns))
+            rows = rows.repartitionByRange(n_tasks, FILE_NUMBER, table.columns[0])
         elif table is VACANCY_SKILL and self.buckets > self.spark.sparkContext.defaultParallelism:
             # Links take so few bytes that rebalancing would give one task many buckets to sort.
             rows = rows.repartition(self.buckets, BUCKET_COLUMN)
@@ -211,6 +213,8 @@ class Warehouse:
         folder = posixpath.basename(self._folder(table))
         pattern = "*/" * len(keys) + "*.parquet"
         files = list(storage.file_sizes(self.spark, self.journal.path(staging), pattern))
+        if FILE_NUMBER in keys:
+            files = self._join_pieces(table, self.journal.path(staging), files)
         for file in files:
             month, bucket, *_ = file.split("/")
             # Spark takes a file's bucket from the end of its name.
@@ -221,6 +225,25 @@ class Warehouse:
             change.moves.append((f"{folder}/{file}", f"{change.replaced}/{file}"))
         return row_count()
 
+    def _join_pieces(self, table: Table, staging: str, files: Sequence[str]) -> list[str]:
+        """One file per folder. Pieces that several tasks sorted are streamed into it in order."""
+        pieces = defaultdict(list)
+        for file in sorted(files):
+            pieces[posixpath.dirname(file)].append(file)
+
+        def join(folder: str) -> str:
+            if len(pieces[folder]) == 1:
+                return pieces[folder][0]
+            reader, whole = self.spark.read.schema(table.schema), f"{folder}/whole"
+            in_order = (reader.parquet(f"{staging}/{piece}") for piece in pieces[folder])
+            rows = reduce(lambda earlier, later: earlier.union(later), in_order)
+            rows.coalesce(1).write.parquet(f"{staging}/{whole}")
+            [name] = storage.find(self.spark, f"{staging}/{whole}", "*.parquet")
+            return f"{whole}/{name}"
+
+        joins = {folder: partial(join, folder) for folder in pieces}
+        return list(run_together(self.spark, joins).values())
+
     def _with_month(self, table: Table) -> DataFrame:
         self.spark.catalog.refreshTable(self.name_of(table))
         return self.spark.table(self.name_of(table))

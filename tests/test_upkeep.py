@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import date
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from jobmarket.plans import publish
@@ -108,6 +109,27 @@ def test_compaction_survives_a_stop_and_spares_large_files(spark, warehouse, sto
     assert set(compact(warehouse, target_bytes=100_000).values()) == {0}
 
 
+def test_a_large_merge_is_sorted_by_many_tasks_into_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("jobmarket.sources.warehouse.VALUES_PER_TASK", 200, raising=False)
+    warehouse = Warehouse(spark, str(tmp_path), buckets=1)
+    warehouse.create()
+    for start in range(3):
+        links = spark.range(start, 1200, 3).selectExpr("id AS h_id", "1L AS skill_id")
+        warehouse.append(VACANCY_SKILL, links)
+    commit, sorted_at_once = warehouse.commit, []
+
+    def watched_commit(table, change):
+        pieces = (tmp_path / change.folder).glob("**/file_number=*/*.parquet")
+        sorted_at_once.extend(pq.read_metadata(piece).num_rows for piece in pieces)
+        commit(table, change)
+
+    monkeypatch.setattr(warehouse, "commit", watched_commit)
+    compact(warehouse)
+    [merged] = tmp_path.glob("vacancy_skill.parquet/*.parquet")
+    assert pq.read_table(merged).to_pydict() == {"h_id": [*range(1200)], "skill_id": [1] * 1200}
+    assert max(sorted_at_once) <= 200
+
+
 def test_a_repair_tells_why_rows_went_and_is_then_done(spark, warehouse, stored):
     warehouse.fill(stored)
     warehouse.append(VACANCY_SKILL, frame(spark, VACANCY_SKILL, [(3, 4), (3, 4)]))
