@@ -1,5 +1,8 @@
 """Skill demand, kept current from postings in any order."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +12,6 @@ from jobmarket.sources.storage import staged
 from jobmarket.streaming import runner
 from jobmarket.streaming.outputs import result_table
 
-SALTS = 16
-
 
 def start_skill_demand(
     postings: DataFrame, job_dir: str, interval: str | None = None
@@ -32,11 +33,9 @@ def start_skill_demand(
             "skill_name",
             F.when(by_vacancy, F.col("h_id")).alias("h_id"),
             F.when(~by_vacancy, F.col("company")).alias("company"),
-            F.pmod("seq", SALTS).alias("salt"),
         )
     )
-    # In one step, every repeat of a popular pair would be shuffled to the same task.
-    first_arrivals = pairs.dropDuplicates().drop("salt").dropDuplicates()
+    first_arrivals = _without_close_repeats(pairs).dropDuplicates()
 
     def update(new_pairs: DataFrame, batch_id: int) -> None:
         gains = new_pairs.groupBy("skill_name").agg(
@@ -46,3 +45,17 @@ def start_skill_demand(
             demand.add(batch_id, changes, key=["skill_name"])
 
     return runner.start(first_arrivals, update, job_dir, interval)
+
+
+def _without_close_repeats(rows: DataFrame) -> DataFrame:
+    """Each row once per Arrow batch, so that a popular one does not crowd the task that keeps it.
+
+    On a stream, ``distinct`` would pass every row through another state store.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema)

@@ -193,6 +193,15 @@ def test_skill_demand_counts_each_vacancy_and_company_once(spark, scene):
     assert all(spark.conf.get(name, None) is None for name in runner.STATE_STORE_DEFAULTS)
 
 
+def test_skill_demand_keeps_a_pair_once_and_thins_out_a_popular_one(scene):
+    scene.land(POSTINGS, [posting(n, str(n), company="Acme", skills=["sql"]) for n in range(100)])
+    query = skills.start_skill_demand(scene.stream(POSTINGS), scene.job_dir)
+    query.awaitTermination()
+    [state] = query.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (101, 0)
+    assert tuples(scene.result()) == [("sql", 100, 1)]
+
+
 def test_intake_routes_each_response_once_and_counts_by_utc_hour(spark, scene, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
     sound = response(1, 1, "1", {"id": "1"}, fetched_at=at(minutes=59))
