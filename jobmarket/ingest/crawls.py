@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.ingest import listings
 from jobmarket.ingest.responses import is_accepted
-from jobmarket.operators.ranking import first_per_key
+from jobmarket.operators.ranking import first_per_key, first_per_key_evenly
 
 FOUND = "found"
 LISTED_ID = ["crawl_id", "vacancy_id"]
@@ -44,7 +44,7 @@ def collected_documents(matches: DataFrame, scanned: DataFrame) -> DataFrame:
     documents = scanned.where(is_accepted()).select(F.col("seq").alias("detail_seq"), "document")
     return (
         first_per_key(found, ["h_id"], ["seq"])
-        .join(first_per_key(documents, ["detail_seq"], ["detail_seq"]), "detail_seq")
+        .join(first_per_key_evenly(documents, ["detail_seq"], ["detail_seq"]), "detail_seq")
         .select("seq", "h_id", "document.*")
     )
 

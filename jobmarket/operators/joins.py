@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, TimestampType
 
+from jobmarket.operators.partitions import width_like
 from jobmarket.sources.storage import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -22,11 +23,21 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     Beyond ``max_bytes`` both sides are shuffled. Adaptive execution can then split a crowded key,
     which it could not if the lookup came straight from an aggregation by that key.
     """
-    fields = (_bytes_of(lookup[field.name], field.dataType) for field in lookup.schema)
-    measured = Observation()
-    size = F.sum(sum(fields, F.lit(ROW_OVERHEAD_BYTES))).alias("bytes")
-    stored = checkpoint(lookup.observe(measured, size))
-    return stored.hint("broadcast" if (measured.get["bytes"] or 0) <= max_bytes else "merge")
+    stored, n_bytes = _measured(lookup)
+    return stored.hint("broadcast" if n_bytes <= max_bytes else "merge")
+
+
+def key_set(keys: DataFrame, width: int) -> DataFrame:
+    """The side of a semi or anti join on all its columns, computed once.
+
+    Few keys are broadcast. Many are shuffled into at least ``width`` tasks, and Spark then
+    shuffles the other side to match.
+    """
+    stored, n_bytes = _measured(keys)
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return stored.hint("broadcast")
+    width = max(width, width_like(stored, stored.count()))
+    return stored.repartition(width, *stored.columns).hint("merge")
 
 
 class KeyScope:
@@ -39,18 +50,32 @@ class KeyScope:
 
     def __init__(self, batch: DataFrame, column: str) -> None:
         self.ids = batch.select(column)
-        self.in_range = F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+        lowest, highest, self.n_ids = batch.agg(F.min(column), F.max(column), F.count("*")).first()
+        self.in_range = F.col(column).between(lowest, highest)
+        # Spark takes one column of a wide table for far smaller than it is, and would broadcast it.
+        if self.n_ids * (ROW_OVERHEAD_BYTES + FIELD_BYTES) > MAX_BROADCAST_BYTES:
+            self.ids = self.ids.hint("merge")
 
     def restrict(self, stored: DataFrame) -> DataFrame:
         return stored.where(self.in_range).join(self.ids, self.ids.columns, "semi")
 
-    def stored_keys(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored keys that have one of the batch's ids, as a side for joins."""
-        return broadcast_if_small(self.restrict(stored).select(*key))
+    def not_stored(
+        self, rows: DataFrame, stored: DataFrame, key: Sequence[str], most_rows: int | None = None
+    ) -> DataFrame:
+        """Those of the batch's rows whose key the stored table lacks.
+
+        Where an id can have several rows, ``most_rows`` bounds their number and sizes the tasks.
+        """
+        width = width_like(rows, most_rows or self.n_ids)
+        return rows.join(key_set(self.restrict(stored).select(*key), width), list(key), "anti")
 
-    def not_stored(self, rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of the batch's rows whose key the stored table lacks."""
-        return rows.join(self.stored_keys(stored, key), list(key), "anti")
+
+def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:
+    fields = (_bytes_of(lookup[field.name], field.dataType) for field in lookup.schema)
+    measured = Observation()
+    size = F.sum(sum(fields, F.lit(ROW_OVERHEAD_BYTES))).alias("bytes")
+    stored = checkpoint(lookup.observe(measured, size))
+    return stored, measured.get["bytes"] or 0
 
 
 def _bytes_of(values: Column, data_type: DataType) -> Column:

@@ -12,6 +12,7 @@ from jobmarket.ingest import dimensions
 from jobmarket.ingest.dimensions import Dimension
 from jobmarket.ingest.postings import flatten, latest_versions
 from jobmarket.operators.joins import broadcast_if_small
+from jobmarket.operators.partitions import width_like
 from jobmarket.schemas import SKILLS, VACANCIES, VACANCY_SKILL, Table
 from jobmarket.sources.storage import counted_checkpoint, staged
 from jobmarket.sources.tables import set_aside
@@ -40,7 +41,7 @@ def apply_edits(warehouse: Warehouse, postings: DataFrame) -> dict[str, int]:
     A vacancy keeps its first date of publication. Returns the keys changed in each table.
     """
     warehouse.recover()
-    latest = latest_versions(postings).join(warehouse.read(VACANCIES), "h_id", "semi")
+    latest = latest_versions(postings).join(warehouse.read(VACANCIES).hint("merge"), "h_id", "semi")
     with staged(warehouse.spark, flatten(latest)) as batch:
         additions = dimensions.with_new_ids(dimensions.members_of(batch), warehouse.tables)
         changed = warehouse.change({name: Edit(rows) for name, rows in additions.items()})
@@ -54,27 +55,35 @@ def apply_edits(warehouse: Warehouse, postings: DataFrame) -> dict[str, int]:
         )
         warehouse.replace(VACANCIES, edited.select("h_id"), edited)
 
-        links = warehouse.read(VACANCY_SKILL).join(batch, "h_id", "semi")
+        links = warehouse.read(VACANCY_SKILL).join(batch.hint("merge"), "h_id", "semi")
         wanted = dimensions.skill_links(batch, warehouse.read(SKILLS))
+        most_rows = warehouse.read(VACANCY_SKILL).count() + dimensions.most_links(batch)
         differences, changed[VACANCY_SKILL.name] = counted_checkpoint(
-            count_differences(links, wanted.select(LINK))
+            count_differences(links, wanted.select(LINK), most_rows)
         )
         _settle_links(warehouse, differences)
     return changed
 
 
-def count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each distinct row that two tables have unequally often: ``rows_before``, ``rows_after``."""
-    return _counts(before, after).where(F.col("rows_before") != F.col("rows_after"))
+def count_differences(
+    before: DataFrame, after: DataFrame, most_rows: int | None = None
+) -> DataFrame:
+    """Each distinct row that two tables have unequally often: ``rows_before``, ``rows_after``.
+
+    ``most_rows`` bounds the rows of both together, and saves counting them to size the tasks.
+    """
+    if most_rows is None:
+        most_rows = before.unionByName(after).count()
+    return _counts(before, after, most_rows).where(F.col("rows_before") != F.col("rows_after"))
 
 
-def _counts(before: DataFrame, after: DataFrame) -> DataFrame:
+def _counts(before: DataFrame, after: DataFrame, most_rows: int) -> DataFrame:
     """Rows are shuffled first: counting them in the scan would hold nearly all in its memory."""
     is_after = F.col("is_after")
     return (
         before.withColumn("is_after", F.lit(False))
         .unionByName(after.withColumn("is_after", F.lit(True)))
-        .repartition(*before.columns)
+        .repartition(width_like(before, most_rows), *before.columns)
         .groupBy(before.columns)
         .agg(F.count_if(~is_after).alias("rows_before"), F.count_if(is_after).alias("rows_after"))
     )
@@ -89,7 +98,7 @@ def _repair_links(warehouse: Warehouse) -> int:
     naming = vacancies.withColumn("skill_names", F.array_remove(split_list("skills"), ""))
     named = dimensions.skill_links(naming, warehouse.read(SKILLS)).select(LINK)
     differences, n_changed = counted_checkpoint(
-        _counts(links, named.union(moved))
+        _counts(links, named.union(moved), 2 * links.count() + dimensions.most_links(naming))
         .withColumn("rows_after", F.least("rows_after", F.lit(1)))
         .where(F.col("rows_before") != F.col("rows_after"))
     )

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.functions.dates import month_number
-from jobmarket.operators.joins import broadcast_if_small
+from jobmarket.operators.joins import key_set
+from jobmarket.operators.partitions import width_like
 from jobmarket.schemas import TABLES, VACANCIES, VACANCY_SKILL, WAREHOUSE_TABLES, Table
 from jobmarket.session import run_together
 from jobmarket.sources import storage
@@ -39,10 +40,14 @@ FILE_NUMBER = "file_number"
 
 
 class Edit(NamedTuple):
-    """Rows to add to a table, and the files, relative to its folder, that they replace."""
+    """Rows to add to a table, and the files, relative to its folder, that they replace.
+
+    ``most_rows`` is an upper bound for their number, by which the writing tasks are sized.
+    """
 
     rows: DataFrame
     replaces: Sequence[str] = ()
+    most_rows: int | None = None
 
 
 class Warehouse:
@@ -106,13 +111,14 @@ class Warehouse:
 
     def fill(self, source: Tables, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
         """Create the tables and copy the source's rows into those that have none yet."""
+        n_rows = count_rows(self.spark, source.by_name(filter(_has_buckets, tables)))
         if not self._buckets_chosen:
-            needed = (_tasks_for(source.read(table)) for table in tables if _has_buckets(table))
+            needed = (_tasks_for(TABLES[name], n) for name, n in n_rows.items())
             stored_buckets = storage.read_mark(self.spark, self.location, "buckets")
             self.buckets = stored_buckets or max([self.buckets, *needed])
         self.create(tables)
-        empty = (table for table in tables if not self.files(table))
-        self.change({table.name: Edit(source.read(table)) for table in empty})
+        empty = source.by_name(table for table in tables if not self.files(table))
+        self.change({name: Edit(rows, most_rows=n_rows.get(name)) for name, rows in empty.items()})
 
     def recover(self) -> None:
         """Finish what a stopped job began. Every job that writes starts with this."""
@@ -145,22 +151,24 @@ class Warehouse:
     def row_counts(self) -> dict[str, int]:
         return count_rows(self.spark, self.tables.by_name(WAREHOUSE_TABLES))
 
-    def append(self, table: Table, rows: DataFrame) -> int:
+    def append(self, table: Table, rows: DataFrame, most_rows: int | None = None) -> int:
         """Append the rows and return their number."""
-        return self.change({table.name: Edit(rows)})[table.name]
+        return self.change({table.name: Edit(rows, most_rows=most_rows)})[table.name]
 
     def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Take out all rows that match one of ``keys`` and add ``rows``, in one change.
 
         Only the files that hold such a key are written again.
         """
-        keys = broadcast_if_small(keys)
+        rows = rows.select(table.columns)
+        most_rows = self.read(table).unionByName(rows).count()
+        keys = key_set(keys, width_like(rows, most_rows))
         located = self._with_month(table).select(*keys.columns, "_metadata.file_name")
         holders = located.join(keys, keys.columns, "semi").select("file_name").distinct()
         names = {row["file_name"] for row in holders.collect()}
         files = [file for file in self.files(table) if posixpath.basename(file) in names]
         others = self.read_files(table, files).join(keys, keys.columns, "anti")
-        self.change({table.name: Edit(others.unionByName(rows.select(table.columns)), files)})
+        self.change({table.name: Edit(others.unionByName(rows), files, most_rows)})
 
     def change(self, edits: Mapping[str, Edit | Callable[[], Edit]]) -> dict[str, int]:
         """Write to several tables at once, commit in the order given, and count the rows written.
@@ -189,16 +197,19 @@ class Warehouse:
 
     def _write(self, table: Table, edit: Edit, change: Change) -> int:
         """Write the rows to the change's folder, and note in it where each file is to go."""
-        bucket = F.pmod(F.hash(BUCKET_COLUMN), self.buckets)
-        homes = {
-            MONTH: month_number("publish_date") if table is VACANCIES else F.lit(0),
-            "bucket": bucket if _has_buckets(table) else F.lit(0),
-        }
+        # With a constant among these, Spark's writer would sort all rows a second time.
+        homes = {MONTH: month_number("publish_date")} if table is VACANCIES else {}
+        if _has_buckets(table):
+            homes["bucket"] = F.pmod(F.hash(BUCKET_COLUMN), self.buckets)
         rows, keys = edit.rows.withColumns(homes), list(homes)
         if FILE_NUMBER in rows.columns:
             keys.append(FILE_NUMBER)
-            n_tasks = _tasks_for(rows.select(table.columns))
+            n_tasks = _tasks_for(table, rows.count())
             rows = rows.repartitionByRange(n_tasks, FILE_NUMBER, table.columns[0])
+        elif _has_buckets(table) and edit.most_rows is not None:
+            # With a multiple of the buckets, each task gets rows of one bucket only.
+            per_bucket = math.ceil(_tasks_for(table, edit.most_rows) / self.buckets)
+            rows = rows.repartition(self.buckets * per_bucket, BUCKET_COLUMN)
         elif table is VACANCY_SKILL and self.buckets > self.spark.sparkContext.defaultParallelism:
             # Links take so few bytes that rebalancing would give one task many buckets to sort.
             rows = rows.repartition(self.buckets, BUCKET_COLUMN)
@@ -209,21 +220,24 @@ class Warehouse:
         )
         staging = f"{change.folder}/new"
         rows.write.partitionBy(*keys).parquet(self.journal.path(staging))
+        n_rows = row_count()
 
         folder = posixpath.basename(self._folder(table))
         pattern = "*/" * len(keys) + "*.parquet"
-        files = list(storage.file_sizes(self.spark, self.journal.path(staging), pattern))
+        written = storage.file_sizes(self.spark, self.journal.path(staging), pattern)
+        # Spark can write a file even for no rows, which would make an empty table look filled.
+        files = list(written) if n_rows else []
         if FILE_NUMBER in keys:
             files = self._join_pieces(table, self.journal.path(staging), files)
         for file in files:
-            month, bucket, *_ = file.split("/")
+            place = dict(re.findall(r"(\w+)=([^/]+)/", file))
             # Spark takes a file's bucket from the end of its name.
-            name = f"part-{uuid.uuid4()}_{int(bucket.removeprefix('bucket=')):05}.parquet"
-            home = f"{folder}/{month}" if table is VACANCIES else folder
+            name = f"part-{uuid.uuid4()}_{int(place.get('bucket', 0)):05}.parquet"
+            home = f"{folder}/{MONTH}={place[MONTH]}" if table is VACANCIES else folder
             change.moves.append((f"{staging}/{file}", f"{home}/{name}"))
         for file in edit.replaces:
             change.moves.append((f"{folder}/{file}", f"{change.replaced}/{file}"))
-        return row_count()
+        return n_rows
 
     def _join_pieces(self, table: Table, staging: str, files: Sequence[str]) -> list[str]:
         """One file per folder. Pieces that several tasks sorted are streamed into it in order."""
@@ -267,8 +281,8 @@ def home_of(file: str) -> tuple[str, ...]:
     return posixpath.dirname(file), *re.findall(r"_(\d+)\.parquet$", file)
 
 
-def _tasks_for(rows: DataFrame) -> int:
-    return max(math.ceil(rows.count() * len(rows.columns) / VALUES_PER_TASK), 1)
+def _tasks_for(table: Table, n_rows: int) -> int:
+    return max(math.ceil(n_rows * len(table.columns) / VALUES_PER_TASK), 1)
 
 
 def _has_buckets(table: Table) -> bool:
