@@ -83,11 +83,6 @@ def skill_links(batch: DataFrame, skills: DataFrame) -> DataFrame:
     return links.select("h_id", "skill_id", "skill_name")
 
 
-def most_links(batch: DataFrame) -> int:
-    """An upper bound for the number of a batch's links, without making them."""
-    return batch.agg(F.sum(F.array_size("skill_names"))).first()[0] or 0
-
-
 def with_dimension_ids(batch: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``company_id`` and ``location_id`` from dimensions that hold each member once."""
     company_ids = companies.select(F.col("name").alias("company"), F.col("id").alias("company_id"))

@@ -172,7 +172,6 @@ def apply_vacancy_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections.apply_edits(warehouse, tables.postings)
     link_changes = (
         corrections.count_differences(tables.vacancy_skill, warehouse.read(VACANCY_SKILL))
-        .repartition(warehouse.buckets, "h_id")
         .groupBy("h_id")
         .agg(
             F.count_if(F.col("rows_before") == 0).alias("links_added"),
