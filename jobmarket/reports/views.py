@@ -8,16 +8,24 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 from jobmarket.functions.money import EXTREMES, LENIENT, STRICT, CurrencyPolicy
+from jobmarket.operators import partitions
+from jobmarket.schemas import VACANCY_SKILL
 from jobmarket.sources.tables import Tables
 
 
-def view_definitions(policy: CurrencyPolicy | None = None) -> dict[str, str]:
+def view_definitions(
+    policy: CurrencyPolicy | None = None, link_tasks: int | None = None
+) -> dict[str, str]:
     """Each view's query, with a placeholder like ``{vacancies}`` for every table it reads.
 
     By default the views differ in how they treat euros and unknown currencies. Give a ``policy``
-    to make them all convert alike.
+    to make them all convert alike. ``link_tasks`` is the number of tasks that count the links.
     """
     lenient, extremes, strict = (policy or default for default in (LENIENT, EXTREMES, STRICT))
+
+    def dealt_by(key: str) -> str:
+        return f"/*+ REPARTITION({link_tasks}, {key}) */" if link_tasks else ""
+
     return {
         "vw_vacancies_full": f"""
             SELECT h_id, title, position, category, publish_date, company, country, location,
@@ -28,15 +36,21 @@ def view_definitions(policy: CurrencyPolicy | None = None) -> dict[str, str]:
             FROM {{vacancies}}
         """,
         # Names are attached after counting, so a skill meets its name once per company at most.
-        "vw_skill_demand": """
-            WITH demand AS (
-                SELECT skill_id, company, count(*) AS n_links
-                FROM {vacancy_skill} JOIN {vacancies} USING (h_id)
-                GROUP BY skill_id, company
+        "vw_skill_demand": f"""
+            WITH asked AS (
+                SELECT {dealt_by("skill_id, company")} skill_id, company
+                FROM {{vacancy_skill}} JOIN {{vacancies}} USING (h_id)
+            ),
+            demand AS (
+                SELECT skill_id, company, count(*) AS n_links FROM asked GROUP BY skill_id, company
+            ),
+            named AS (
+                SELECT {dealt_by("name, company")} name, company, n_links
+                FROM demand JOIN {{skills}} ON id = skill_id
             )
             SELECT name AS skill_name, sum(n_links) AS vacancy_count,
                    count(DISTINCT company) AS company_count
-            FROM demand JOIN {skills} ON id = skill_id
+            FROM named
             GROUP BY name
         """,
         "vw_salary_by_category": f"""
@@ -92,6 +106,10 @@ def evaluate_view(name: str, tables: Tables, policy: CurrencyPolicy | None = Non
     """A view's rows over any set of tables, without putting anything in the catalog."""
     query = view_definitions(policy)[name]
     frames = {table: getattr(tables, table) for table in tables_of(query)}
+    links = frames.get(VACANCY_SKILL.name)
+    # Nearly every link is a pair of skill and company of its own, which takes a hash table entry.
+    if links is not None and (n_links := links.count()) > partitions.NARROW_ROWS_PER_TASK:
+        query = view_definitions(policy, partitions.width_like(links, n_links))[name]
     return next(iter(frames.values())).sparkSession.sql(query, **frames)
 
 
