@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.functions.dates import month_number
-from jobmarket.operators.joins import broadcast_if_small
+from jobmarket.operators.joins import key_set
+from jobmarket.operators.partitions import width_like
 from jobmarket.schemas import TABLES, VACANCIES, VACANCY_SKILL, WAREHOUSE_TABLES, Table
 from jobmarket.session import run_together
 from jobmarket.sources import storage
@@ -154,13 +155,15 @@ class Warehouse:
 
         Only the files that hold such a key are written again.
         """
-        keys = broadcast_if_small(keys)
+        rows = rows.select(table.columns)
+        most_rows = self.read(table).unionByName(rows).count()
+        keys = key_set(keys, width_like(rows, most_rows))
         located = self._with_month(table).select(*keys.columns, "_metadata.file_name")
         holders = located.join(keys, keys.columns, "semi").select("file_name").distinct()
         names = {row["file_name"] for row in holders.collect()}
         files = [file for file in self.files(table) if posixpath.basename(file) in names]
         others = self.read_files(table, files).join(keys, keys.columns, "anti")
-        self.change({table.name: Edit(others.unionByName(rows.select(table.columns)), files)})
+        self.change({table.name: Edit(others.unionByName(rows), files)})
 
     def change(self, edits: Mapping[str, Edit | Callable[[], Edit]]) -> dict[str, int]:
         """Write to several tables at once, commit in the order given, and count the rows written.
