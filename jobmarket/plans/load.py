@@ -39,9 +39,6 @@ def load_batch(
         def new_members(name: str) -> Edit:
             return Edit(additions.result()[name])
 
-        def new_vacancies() -> Edit:
-            return Edit(scope.not_stored(batch, warehouse.read(VACANCIES), VACANCIES.primary_key))
-
         def new_links() -> Edit:
             stored = scope.stored_keys(warehouse.read(VACANCY_SKILL), VACANCY_SKILL.primary_key)
             skills = warehouse.read(SKILLS).unionByName(new_members(SKILLS.name).rows)
@@ -50,7 +47,7 @@ def load_batch(
         return warehouse.change(
             {
                 **{name: partial(new_members, name) for name in members},
-                VACANCIES.name: new_vacancies,
+                VACANCIES.name: partial(_missing, warehouse, VACANCIES, batch, scope, scope.n_ids),
                 VACANCY_SKILL.name: new_links,
             }
         )
@@ -58,7 +55,8 @@ def load_batch(
 
 def insert_vacancies(warehouse: Warehouse, batch: DataFrame) -> int:
     """Append only the vacancies whose id is not stored. A stored one never changes."""
-    return _insert(warehouse, VACANCIES, batch, batch)
+    scope = KeyScope(batch, "h_id")
+    return _insert(warehouse, VACANCIES, batch, scope, scope.n_ids)
 
 
 def insert_links(warehouse: Warehouse, batch: DataFrame) -> int:
@@ -67,10 +65,20 @@ def insert_links(warehouse: Warehouse, batch: DataFrame) -> int:
     A stored vacancy can gain links but never loses one.
     """
     links = dimensions.skill_links(batch, warehouse.read(SKILLS))
-    return _insert(warehouse, VACANCY_SKILL, links, batch)
+    scope = KeyScope(batch, "h_id")
+    return _insert(warehouse, VACANCY_SKILL, links, scope, dimensions.most_links(batch))
 
 
-def _insert(warehouse: Warehouse, table: Table, rows: DataFrame, batch: DataFrame) -> int:
+def _insert(
+    warehouse: Warehouse, table: Table, rows: DataFrame, scope: KeyScope, most_rows: int
+) -> int:
     warehouse.recover()
-    new_rows = KeyScope(batch, "h_id").not_stored(rows, warehouse.read(table), table.primary_key)
-    return warehouse.append(table, new_rows)
+    edit = _missing(warehouse, table, rows, scope, most_rows)
+    return warehouse.append(table, edit.rows, most_rows)
+
+
+def _missing(
+    warehouse: Warehouse, table: Table, rows: DataFrame, scope: KeyScope, most_rows: int
+) -> Edit:
+    rows, stored = rows.select(table.columns), warehouse.read(table)
+    return Edit(scope.not_stored(rows, stored, table.primary_key), most_rows=most_rows)
