@@ -6,14 +6,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from jobmarket.ingest import postings
+from jobmarket.ingest import crawls, postings, responses
 from jobmarket.operators import joins, pairs, partitions
 from jobmarket.plans import corrections, load, queries
 from jobmarket.reports import salaries, skills, views
-from jobmarket.schemas import POSTINGS, SKILLS, VACANCIES, VACANCY_SKILL
-from jobmarket.sources import warehouse
+from jobmarket.schemas import (
+    DETAIL_RESPONSES,
+    POSTINGS,
+    SEARCH_PAGES,
+    SKILLS,
+    VACANCIES,
+    VACANCY_SKILL,
+)
+from jobmarket.sources import storage, warehouse
 from jobmarket.sources.tables import Tables, open_folder
-from tests.builders import START, frame, posting, tuples, vacancy, write_folder
+from tests.builders import START, frame, page, posting, response, tuples, vacancy, write_folder
 from tests.comparison import plan_of
 
 
@@ -208,3 +215,14 @@ def test_a_large_month_is_loaded_in_tasks_of_one_size(spark, monkeypatch, tmp_pa
     load.load_postings(loaded, frame(spark, POSTINGS, rows))
     assert max(rows_per_file(tmp_path / "vacancies.parquet")) <= 100
     assert tuples(loaded.read_period(day, day), "h_id") == [(n,) for n in range(400)]
+
+
+def test_fetched_documents_are_sorted_in_tasks_of_one_size(spark, n_tasks, monkeypatch):
+    monkeypatch.setattr(partitions, "WIDE_ROWS_PER_TASK", 10)
+    ids = [str(n) for n in range(5 * n_tasks)]
+    answers = frame(spark, DETAIL_RESPONSES, [response(int(n), 1, n, {"id": n}) for n in ids] * 2)
+    scanned = storage.checkpoint(responses.scan(answers))
+    matches = crawls.match_listings(frame(spark, SEARCH_PAGES, [page(1, 1, 0, ids)]), scanned)
+    documents = crawls.collected_documents(storage.checkpoint(matches), scanned)
+    assert widths(documents, "detail_seq") == {n_tasks}
+    assert tuples(documents, "h_id") == [(int(n),) for n in ids]
