@@ -59,14 +59,15 @@ class KeyScope:
     def restrict(self, stored: DataFrame) -> DataFrame:
         return stored.where(self.in_range).join(self.ids, self.ids.columns, "semi")
 
-    def stored_keys(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored keys that have one of the batch's ids, as a side for joins."""
-        return broadcast_if_small(self.restrict(stored).select(*key))
-
-    def not_stored(self, rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of the batch's rows whose key the stored table lacks."""
-        known = key_set(self.restrict(stored).select(*key), width_like(rows, self.n_ids))
-        return rows.join(known, list(key), "anti")
+    def not_stored(
+        self, rows: DataFrame, stored: DataFrame, key: Sequence[str], most_rows: int | None = None
+    ) -> DataFrame:
+        """Those of the batch's rows whose key the stored table lacks.
+
+        Where an id can have several rows, ``most_rows`` bounds their number and sizes the tasks.
+        """
+        width = width_like(rows, most_rows or self.n_ids)
+        return rows.join(key_set(self.restrict(stored).select(*key), width), list(key), "anti")
 
 
 def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:
