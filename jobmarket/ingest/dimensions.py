@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.operators.joins import broadcast_if_small
+from jobmarket.operators.joins import broadcast_if_small, join_evenly
 from jobmarket.operators.surrogate_keys import first_mentions, new_members
 from jobmarket.schemas import COMPANIES, LOCATIONS, SKILLS, Table
 from jobmarket.session import run_together
@@ -79,8 +79,7 @@ def skill_links(batch: DataFrame, skills: DataFrame) -> DataFrame:
     """``(h_id, skill_id, skill_name)`` for each vacancy and skill, with the ids of ``skills``."""
     ids = skills.groupBy(F.col("name").alias("skill_name")).agg(F.min("id").alias("skill_id"))
     named = batch.select("h_id", F.explode(F.array_distinct("skill_names")).alias("skill_name"))
-    links = named.join(broadcast_if_small(ids), "skill_name")
-    return links.select("h_id", "skill_id", "skill_name")
+    return join_evenly(named, ids, "skill_name").select("h_id", "skill_id", "skill_name")
 
 
 def most_links(batch: DataFrame) -> int:

@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, TimestampType
 
-from jobmarket.operators.partitions import width_like
-from jobmarket.sources.storage import checkpoint
+from jobmarket.operators import partitions
+from jobmarket.operators.partitions import width_for, width_like
+from jobmarket.operators.ranking import CROWDED_SAMPLES, SAMPLES_PER_TASK
+from jobmarket.sources.storage import checkpoint, counted_checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 32
 FIELD_BYTES = 8
+PIECE = "_piece"
+PIECES = "_pieces"
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -27,6 +31,33 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return stored.hint("broadcast" if n_bytes <= max_bytes else "merge")
 
 
+def join_evenly(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join of narrow rows with a lookup, in tasks of one size however common a key is.
+
+    A small lookup is broadcast. Otherwise a sample sizes the tasks and finds the crowded keys,
+    whose rows are dealt into pieces that each meet a copy of the key's lookup row. Spark would
+    split such a key only once it has millions of rows. The result does not depend on the sample.
+    """
+    stored, n_bytes = _measured(lookup)
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(stored.hint("broadcast"), key)
+
+    share = min(SAMPLES_PER_TASK / partitions.NARROW_ROWS_PER_TASK, 1.0)
+    sample, n_sampled = counted_checkpoint(rows.select(key).sample(share, seed=0))
+    width = width_for(rows.sparkSession, round(n_sampled / share), partitions.NARROW_ROWS_PER_TASK)
+    sizes = sample.groupBy(key).agg(F.ceil(F.count("*") / CROWDED_SAMPLES).alias(PIECES))
+    crowded = broadcast_if_small(sizes.where(F.col(PIECES) > 1))
+    n_pieces = F.coalesce(PIECES, F.lit(1))
+
+    def in_pieces(side: DataFrame, piece: Column) -> DataFrame:
+        dealt = side.join(crowded, key, "left").select(*side.columns, piece.alias(PIECE))
+        return dealt.repartition(width, key, PIECE)
+
+    pieces = in_pieces(rows, F.pmod(F.xxhash64(*rows.columns), n_pieces))
+    copies = in_pieces(stored, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return pieces.join(copies.hint("merge"), [key, PIECE]).drop(PIECE)
+
+
 def key_set(keys: DataFrame, width: int) -> DataFrame:
     """The side of a semi or anti join on all its columns, computed once.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.operators.ordering import number_rows
+from jobmarket.operators.partitions import width_like
+from jobmarket.sources.storage import counted_checkpoint
 
 
 def first_mentions(mentions: DataFrame, key: Sequence[str], arrival: str) -> DataFrame:
@@ -26,8 +28,12 @@ def new_members(
     """
     highest_id = 0
     if stored is not None:
-        members = members.join(stored.select(*key).distinct(), list(key), "anti")
-        highest_id = stored.agg(F.max("id")).first()[0] or 0
+        highest_id, n_stored = stored.agg(F.zeroifnull(F.max("id")), F.count("*")).first()
+        # Spark would otherwise join before grouping, and sort all mentions of a name in one task.
+        members, n_members = counted_checkpoint(members)
+        width = width_like(members, max(n_members, n_stored))
+        known = stored.select(*key).repartition(width, *key).hint("merge")
+        members = members.join(known, list(key), "anti")
     return number_rows(members, order, "id").select(
         (F.col("id") + highest_id).alias("id"),
         *(column for column in members.columns if column not in order),

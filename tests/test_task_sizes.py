@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from jobmarket.ingest import crawls, postings, responses
-from jobmarket.operators import joins, pairs, partitions
+from jobmarket.ingest import crawls, dimensions, postings, responses
+from jobmarket.operators import joins, ordering, pairs, partitions, surrogate_keys
 from jobmarket.plans import corrections, load, queries
 from jobmarket.reports import salaries, skills, views
 from jobmarket.schemas import (
@@ -238,3 +238,55 @@ def test_links_meet_stored_ones_in_tasks_of_one_size(
     inserted = load.load_postings(loaded, frame(spark, POSTINGS, rows))
     assert edit_tasks[VACANCY_SKILL.name] == n_tasks
     assert inserted[VACANCY_SKILL.name] == 50 * n_tasks
+
+
+@pytest.fixture
+def popular_skill(spark, n_tasks):
+    """A batch with, per task, 100 vacancies that each ask for "go" and for a skill of their own."""
+    return spark.range(100 * n_tasks).selectExpr(
+        "id AS seq", "id AS h_id", "array('go', concat('rare ', id)) AS skill_names"
+    )
+
+
+def test_stored_names_meet_each_member_once_and_not_each_mention(
+    stored, popular_skill, n_tasks, monkeypatch
+):
+    monkeypatch.setattr(partitions, "WIDE_ROWS_PER_TASK", 101)
+    found = []
+
+    def watched_numbering(rows, order, name):
+        found.append(rows)
+        return ordering.number_rows(rows, order, name)
+
+    monkeypatch.setattr(surrogate_keys, "number_rows", watched_numbering)
+    added = dimensions.SKILL.new_rows(popular_skill, stored.skills)
+    [unknown] = found
+    assert "explode" not in plan_of(unknown) and tasks_of(unknown) == n_tasks
+    assert tuples(added) == [(n + 3, f"rare {n}") for n in range(100 * n_tasks)]
+
+
+def test_a_popular_skill_gets_its_id_in_tasks_of_one_size(
+    popular_skill, n_tasks, monkeypatch, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(partitions, "NARROW_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(joins, "ROW_OVERHEAD_BYTES", joins.MAX_BROADCAST_BYTES // 100)
+    links = dimensions.skill_links(popular_skill, dimensions.SKILL.new_rows(popular_skill))
+    per_task = links.groupBy(F.spark_partition_id()).count()
+    assert max(n for _, n in tuples(per_task)) <= 500
+    assert tuples(links) == [
+        link for n in range(100 * n_tasks) for link in [(n, 1, "go"), (n, n + 2, f"rare {n}")]
+    ]
+
+
+@pytest.mark.parametrize("n_rows", [0, 400])
+@pytest.mark.parametrize("rows_per_task", [100, 10**9])
+def test_an_even_join_gives_the_rows_of_a_plain_one(spark, monkeypatch, n_rows, rows_per_task):
+    monkeypatch.setattr(partitions, "NARROW_ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    name = "array('once', 'twice', 'unknown', NULL)[int(id % 4)] AS name"
+    rows = spark.range(n_rows).selectExpr("id DIV 8 AS h_id", name)
+    lookup = spark.range(5).selectExpr(
+        "id", "array('once', 'twice', 'twice', 'unused', NULL)[int(id)] AS name"
+    )
+    assert tuples(joins.join_evenly(rows, lookup, "name")) == tuples(rows.join(lookup, "name"))
